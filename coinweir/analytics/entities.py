@@ -31,7 +31,9 @@ def articles(news: DataFrame, *columns: str) -> DataFrame:
     ``topic_names``.
     """
     narrow = news.selectExpr("url", *RECEIPT_ORDER, *(f"{_ARTICLE_LISTS.get(name, name)} AS {name}" for name in columns))
-    return newest_per(narrow.where("url IS NOT NULL"), ["url"], columns)
+    # Grouping sorts on a key's first bytes, which all urls share. A hash in front settles most comparisons.
+    keyed = narrow.where("url IS NOT NULL").withColumn("url_hash", F.xxhash64("url"))
+    return newest_per(keyed, ["url_hash", "url"], columns).drop("url_hash")
 
 
 def dated_articles(news: DataFrame, *columns: str) -> DataFrame:

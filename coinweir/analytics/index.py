@@ -59,16 +59,26 @@ def _ids_and_weights(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("fetch_id", "last_update", "constituents.id AS ids", "constituents.weight AS weights")
 
 
-def _holdings(baskets: DataFrame, *keys: str) -> DataFrame:
-    """One row per basket and ``coin_id``; a coin listed twice has its greater ``weight``."""
-    return (
-        baskets.select(*keys, F.inline(F.arrays_zip("ids", "weights")).alias("coin_id", "weight"))
-        .where("coin_id IS NOT NULL")
-        .groupBy(*keys, "coin_id")
-        .agg(F.max(finite(F.col("weight"))).alias("weight"))
+def _each_coin_once(baskets: DataFrame) -> DataFrame:
+    """Leave in ``ids`` and ``weights`` one entry per non-null id, with its greatest finite weight if it has any.
+
+    Nearly all lists are like that already, and only the others are sorted.
+    """
+    entries = F.sort_array(F.arrays_zip("ids", F.transform("weights", finite).alias("weights")), asc=False)
+    is_tidy = F.expr("array_size(array_except(ids, array(NULL))) = array_size(ids)")
+    firsts = F.expr("filter(entries, (entry, i) -> entry.ids IS NOT NULL AND NOT entry.ids <=> get(entries, i - 1).ids)")
+    untidy = with_computed_once(baskets, "entries", F.when(~is_tidy, entries))
+    return with_computed_once(untidy, "entries", firsts).withColumns(
+        {"ids": F.coalesce("entries.ids", "ids"), "weights": F.coalesce("entries.weights", "weights")}
     )
 
 
+def _holdings(baskets: DataFrame) -> DataFrame:
+    """One row per basket and listed ``coin_id``, with its ``weight``."""
+    listed = baskets.select("*", F.posexplode("ids").alias("place", "coin_id"))
+    return listed.withColumn("weight", finite(F.get("weights", F.col("place"))))
+
+
 def membership_changes(snapshots: DataFrame) -> DataFrame:
     """The coins that entered or left between one day's last basket and the next basket's day."""
     listed = entities.timed_snapshots(_ids_and_weights(snapshots.where(F.exists("constituents", F.isnotnull))))
@@ -80,7 +90,7 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
         "stack(2, day, before, 'entered', after, day, 'left') AS (day, previous_day, change)", "ids", "weights"
     ).dropna(subset=["day", "previous_day"])
     return (
-        _holdings(sides, "day", "previous_day", "change")
+        _holdings(_each_coin_once(sides))
         .groupBy("day", "coin_id", "previous_day")
         .agg(F.max("change").alias("change"), F.max("weight").alias("weight"), F.count("*").alias("sides"))
         .where("sides = 1")
@@ -88,47 +98,53 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _heaviest_first() -> Column:
+    """The basket's finite weights in falling order, followed by those that aren't."""
+    falling = F.sort_array("weights", asc=False)
+    # NaN and infinity would sort to the top, but are too rare to test every weight for.
+    cleaned = F.sort_array(F.transform("weights", finite), asc=False)
+    return F.when(finite(F.array_max("weights")).isNotNull(), falling).otherwise(cleaned)
 
 
 def concentration(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: the share of the largest coin, of the ten largest, and the Herfindahl index.
 
-    Shares are of the weights actually listed, so cut-short lists still add up to 1. Each snapshot
-    is worked out within its own row, without a shuffle.
+    Shares are of the positive weights actually listed, so cut-short lists still add up to 1. A
+    snapshot is summed up in the task that reads it, and only that one row is shuffled.
     """
-    entries = F.zip_with("ids", "weights", lambda coin, weight: F.struct((-finite(weight)).alias("negated"), coin.alias("id")))
-    heaviest_first = F.sort_array(F.filter(entries, lambda entry: entry["id"].isNotNull() & (entry["negated"] < 0)))
-    ranked = with_computed_once(_ids_and_weights(snapshots), "ranked", heaviest_first).where("array_size(ranked) > 0")
-    listed = ranked.withColumns({"ids": F.col("ranked.id"), "coin_count": F.array_size(F.array_distinct("ranked.id"))})
-    firsts = F.filter("ranked", lambda entry, place: F.array_position("ids", entry["id"]) == place + 1)
-    counted = F.when(F.col("coin_count") == F.array_size("ids"), F.col("ranked")).otherwise(firsts)
-    summed = listed.withColumn("negated", counted["negated"]).withColumn("total", _sum(F.col("negated")))
-    total = F.col("total")
-    return summed.select(
-        "fetch_id",
-        parse_time(F.col("last_update")).alias("last_update"),
-        "coin_count",
-        F.get("ids", 0).alias("top_coin_id"),
-        (F.get("negated", 0) / total).alias("top_share"),
-        (_sum(F.slice("negated", 1, 10)) / total).alias("top10_share"),
-        F.aggregate("negated", F.lit(0.0), lambda hhi, weight: hhi + (weight / total) * (weight / total)).alias("hhi"),
+    ranked = with_computed_once(_each_coin_once(_ids_and_weights(snapshots)), "top_ten", F.slice(_heaviest_first(), 1, 10))
+    topped = ranked.withColumns(
+        {"top": F.get("top_ten", 0), "top_ten": F.expr("aggregate(top_ten, 0d, (total, weight) -> total + greatest(weight, 0))")}
+    )
+    weight = F.col("weight")
+    total, of_top = F.sum(weight), weight / F.col("top")
+    return (
+        _holdings(with_computed_once(topped, "last_update", parse_time(F.col("last_update"))))
+        .where(weight > 0)
+        .groupBy("fetch_id", "last_update")
+        .agg(
+            F.count("*").cast("int").alias("coin_count"),
+            F.min(F.when(weight == F.col("top"), F.col("coin_id"))).alias("top_coin_id"),
+            (F.max(weight) / total).alias("top_share"),
+            (F.max("top_ten") / total).alias("top10_share"),
+            (F.sum(of_top * of_top) / F.pow(F.sum(of_top), 2)).alias("hhi"),
+        )
     )
 
 
 def monthly_weights(snapshots: DataFrame) -> DataFrame:
     """Each coin's weight and best rank per month, over the snapshots that hold it.
 
-    Snapshots are shuffled once, as lists. Ranking then stays within one snapshot's coins and
-    reuses that partitioning.
+    Snapshots are shuffled as lists, and a rank is a position in the snapshot's own sorted list, so
+    the hundredfold rows of single coins are never sorted or shuffled.
     """
     baskets = newest_per(entities.timed_snapshots(_ids_and_weights(snapshots)), ["time"], ["ids", "weights"], ["fetch_id"])
+    ranked = _each_coin_once(baskets).withColumns({"ranking": _heaviest_first(), "month": utc_month(F.col("time"))})
     return (
-        _holdings(baskets, "time")
+        _holdings(ranked)
         .where("weight IS NOT NULL")
-        .withColumn("rank", F.rank().over(Window.partitionBy("time").orderBy(F.desc("weight"))))
-        .groupBy("coin_id", utc_month(F.col("time")).alias("month"))
+        .withColumn("rank", F.array_position("ranking", F.col("weight")).cast("int"))
+        .groupBy("coin_id", "month")
         .agg(
             F.count("*").alias("snapshot_count"),
             F.avg("weight").alias("avg_weight"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinweir.analytics.entities import mentions
-from coinweir.folders import read_parquet
+from coinweir.folders import read_folder
 from coinweir.functions.numbers import finite
 from coinweir.functions.times import parse_time, utc_month
 from coinweir.operators.evaluation import with_required
@@ -49,7 +49,7 @@ def reach(spark: SparkSession, folder: str) -> DataFrame:
     """From stored summaries alone: each ticker's distinct articles and publishers per month, and to date."""
     to_date = Window.partitionBy("ticker").orderBy("month")
     return (
-        read_parquet(spark, folder, _REACH_SCHEMA)
+        read_folder(spark, folder, _REACH_SCHEMA)
         .groupBy("ticker", "month")
         .agg(F.hll_union_agg("urls").alias("urls"), F.hll_union_agg("sources").alias("sources"))
         .select(
@@ -100,9 +100,10 @@ def heavy_tickers(news: DataFrame, share: float = 0.005, tolerance: float = 0.00
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(ticker, {tracked})").alias("summary"), F.count("*").alias("entries"))
     )
+    # Spark can't combine zero summaries; with a grouping key, an empty partition has no group to combine.
     return (
-        summaries.selectExpr(f"approx_top_k_combine(summary, {tracked}) AS summary", "sum(entries) AS total_mentions")
-        .where("total_mentions > 0")
+        summaries.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("entries").alias("total_mentions"))
         .selectExpr(f"inline(approx_top_k_estimate(summary, {most})) AS (ticker, mention_estimate)", "total_mentions")
         .where(F.col("mention_estimate") >= (share - tolerance / 2) * F.col("total_mentions"))
     )

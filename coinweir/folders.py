@@ -1,10 +1,13 @@
 """Questions about folders on any file system that Spark can reach."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coinweir.session import defaults
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -34,15 +37,26 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
-def modified_millis(spark: SparkSession, location: str) -> int:
-    """When a file was last modified, in milliseconds since 1970."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getModificationTime()
+def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """A file's unescaped path, and when it was last modified in milliseconds since 1970."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return path.toString(), file_system.getFileStatus(path).getModificationTime()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table of ``uri``, made without carrying the listing through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_table = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(as_table, spark).toDF("uri")
 
 
-def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Scan a Parquet folder; one that was never written reads as an empty table."""
-    return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []))
+def read_folder(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """Scan a table folder; one that was never written reads as an empty table."""
+    # Spark would list each partition folder in a task of its own, which costs more than the listing.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.load([escape_glob(folder)] if exists(spark, folder) else [], file_format, schema)
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

@@ -9,21 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
 
 
-def parse_single_value(text: Column) -> Column:
-    """Parse text that is exactly one JSON value; anything else gives null.
+def parse_document(column: str) -> Column:
+    """Parse a text column that holds exactly one JSON object or array; anything else gives null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first item of a pair whose second is its checksum: the pair only comes out whole
     if nothing trails the value.
     """
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-
-    def first_if_whole(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
-
-    return F.get(F.transform(F.array(pair), first_if_whole), 0)
+    return F.expr(rf"""CASE WHEN {column} RLIKE r'\A\s*+[\[{{]' THEN transform(
+        array(try_parse_json(concat('[', {column}, ',', string(xxhash64({column})), ']'))),
+        pair -> if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({column}), variant_get(pair, '$[0]'), NULL)
+    )[0] END""")
 
 
 def has_key(value: Column, key: str) -> Column:

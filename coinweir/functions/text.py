@@ -26,6 +26,11 @@ def file_stem(path: Column) -> Column:
     return F.regexp_replace(file_name(path), r"\.json\z", "")
 
 
+def percent_decoded(path: Column) -> Column:
+    """Undo the ``%20`` escapes of a path, in which a plus sign is just a plus sign."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def join_distinct(items: Column) -> Column:
     """Join a list's non-null items with commas, each once, in first-seen order; no items give ``''``."""
     return F.concat_ws(",", F.array_distinct(items))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinweir.analytics.entities import dated_articles
-from coinweir.folders import read_parquet, require_replaceable
+from coinweir.folders import read_folder, require_replaceable
 from coinweir.functions.labels import SENTIMENT_LABELS
 from coinweir.functions.text import distinct_words
 from coinweir.functions.times import as_utc
@@ -69,7 +69,7 @@ def predict(articles: DataFrame, model_folder: str) -> DataFrame:
 
     The other columns must identify the article. A model trained on nothing answers neutral.
     """
-    model = read_parquet(articles.sparkSession, model_folder, _MODEL_SCHEMA)
+    model = read_folder(articles.sparkSession, model_folder, _MODEL_SCHEMA)
     identity = [name for name in articles.columns if name not in ("title", "summary")]
     candidates = (
         F.struct(F.sum(column).alias("evidence"), F.lit(label == FALLBACK_LABEL).alias("wins_ties"), F.lit(label).alias("label"))

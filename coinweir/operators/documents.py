@@ -19,6 +19,11 @@ from coinweir.operators.joins import fits_broadcast
 
 PAYLOAD_KEYS = ("data", "feed", "feeds")
 
+# The files that may hold their records as a list, as an object keyed by id, or as one bare record.
+_TAKES_LIST = "NOT (feed = 'index' AND folder = 'daily')"
+_TAKES_KEYED_OBJECT = "feed IN ('categories', 'coins', 'etf')"
+_TAKES_SINGLE_RECORD = "feed = 'fear_greed' OR (feed = 'index' AND folder = 'daily')"
+
 # Just enough of a record to count the flat rows it gives.
 _OUTLINE = "constituents array<struct<>>, topics array<struct<>>, ticker_sentiment array<struct<>>"
 
@@ -27,9 +32,7 @@ def with_document(files: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body: null unless it is exactly one JSON object or array."""
     # JSON may repeat a key, and the last one counts; by default Spark calls that malformed.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = with_computed_once(files, "document", json_values.parse_single_value(F.col("body")))
-    document = F.col("document")
-    return parsed.withColumn("document", F.when(container_kind(document).isNotNull(), document))
+    return with_computed_once(files, "document", json_values.parse_document("body"))
 
 
 def with_payload(files: DataFrame) -> DataFrame:
@@ -47,21 +50,17 @@ def with_payload(files: DataFrame) -> DataFrame:
     return with_computed_once(with_document(files), "payload", payload)
 
 
-def payload_records(record_type: DataType) -> Column:
+def _payload_records(record_type: DataType) -> Column:
     """The ``payload`` column as a list of records, in the forms that its feed and folder allow.
 
     A payload of another form gives null, and a record that isn't an object a null item.
     """
-    payload, feed = F.col("payload"), F.col("feed")
-    is_daily_index = (feed == "index") & (F.col("folder") == "daily")
-    listed = payload.try_cast(ArrayType(record_type))
-    keyed_by_id = F.map_values(payload.try_cast(MapType(StringType(), record_type)))
-    has_fields = F.array_size(F.map_keys(payload.try_cast("map<string, struct<>>"))) > 0
-    single = F.array_repeat(payload.try_cast(record_type), has_fields.cast("int"))
+    payload = F.col("payload")
+    one_unless_empty = F.expr("int(array_size(map_keys(try_cast(payload AS map<string, struct<>>))) > 0)")
     return F.coalesce(
-        F.when(~is_daily_index, listed),
-        F.when(feed.isin("categories", "coins", "etf"), keyed_by_id),
-        F.when(is_daily_index | (feed == "fear_greed"), single),
+        F.when(F.expr(_TAKES_LIST), payload.try_cast(ArrayType(record_type))),
+        F.when(F.expr(_TAKES_KEYED_OBJECT), F.map_values(payload.try_cast(MapType(StringType(), record_type)))),
+        F.when(F.expr(_TAKES_SINGLE_RECORD), F.array_repeat(payload.try_cast(record_type), one_unless_empty)),
     )
 
 
@@ -70,18 +69,15 @@ def with_records(files: DataFrame, record_type: DataType, read: Callable[[Column
 
     ``problem`` is null for a sound file, else ``malformed``, ``no_payload`` or ``wrong_shape``.
     """
-    read_all = F.transform(payload_records(record_type), lambda record: F.when(record.isNotNull(), read(record)))
-    records = F.col("records")
-    problem = (
-        F.when(F.isnull("document"), "malformed")
-        .when(F.isnull("payload"), "no_payload")
-        .when(records.isNull() | F.exists(records, F.isnull), "wrong_shape")
-    )
+    records = F.transform(_payload_records(record_type), lambda record: F.when(record.isNotNull(), read(record)))
+    problem = F.expr("""CASE
+        WHEN document IS NULL THEN 'malformed'
+        WHEN payload IS NULL THEN 'no_payload'
+        WHEN records IS NULL OR exists(records, record -> record IS NULL) THEN 'wrong_shape' END""")
     return (
-        with_computed_once(with_payload(files), "records", read_all)
+        with_computed_once(with_payload(files), "records", records)
         .withColumn("problem", problem)
-        .withColumn("records", F.when(F.isnull("problem"), records))
-        .drop("document", "payload")
+        .selectExpr("* EXCEPT (document, payload, records)", "if(problem IS NULL, records, NULL) AS records")
     )
 
 
@@ -115,7 +111,7 @@ def _counts(flat_rows_per_record: Column) -> dict[str, Column]:
 
 def with_payload_counts(payloads: DataFrame) -> DataFrame:
     """Add ``record_count`` and ``flat_row_count`` to sound payloads that are already unwrapped."""
-    return payloads.withColumns(_counts(F.transform(payload_records(DataType.fromDDL(_OUTLINE)), _flat_rows_of)))
+    return payloads.withColumns(_counts(F.transform(_payload_records(DataType.fromDDL(_OUTLINE)), _flat_rows_of)))
 
 
 def inspect(files: DataFrame) -> DataFrame:

@@ -41,24 +41,26 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     measure small enough to broadcast, the links stay where they are and only scores travel.
     """
     both_ways = stage(links, "links").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-    nodes = checkpoint(both_ways.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("link_weight")))
+    degrees = F.count("*").alias("neighbour_count"), F.sum("weight").alias("link_weight")
+    nodes = checkpoint(both_ways.groupBy("node").agg(*degrees))
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(even_share))
     few_nodes = fits_broadcast(scores)
-    outflow = (F.col("score") / F.col("link_weight")).alias("outflow")
-    # Links run both ways, so what arrives at a node also gives its own link count and weight.
-    totals = (
-        F.count("*").alias("neighbour_count"),
-        F.sum("weight").alias("link_weight"),
-        ((1 - damping) * even_share + damping * F.sum(F.col("outflow") * F.col("weight"))).alias("score"),
-    )
-    for iteration in range(1, iterations + 1):
-        sent = scores.select(F.col("node").alias("neighbour"), outflow)
-        arriving = both_ways.join(F.broadcast(sent), "neighbour") if few_nodes else skew_join(both_ways, sent, ["neighbour"])
-        scores = arriving.groupBy("node").agg(*totals)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores
+    # A node has fewer links than there are nodes, so with few of them no partition can be hot.
+    held = (both_ways.repartition("node") if few_nodes else both_ways).persist()
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("outflow") * F.col("weight"))).alias("score")
+    try:
+        held.count()
+        for iteration in range(1, iterations + 1):
+            sent = scores.selectExpr("node AS neighbour", "score / link_weight AS outflow")
+            arriving = held.join(F.broadcast(sent), "neighbour") if few_nodes else skew_join(held, sent, ["neighbour"])
+            # Links run both ways, so what arrives at a node also gives its own degrees, without a join.
+            scores = arriving.groupBy("node").agg(*degrees, score)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = stage(scores, "scores")
+        return scores
+    finally:
+        held.unpersist()
 
 
 def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:

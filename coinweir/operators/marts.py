@@ -1,7 +1,7 @@
 """The six warehouse tables, each a projection of its feed's lake rows.
 
 Column names, order and types are what dashboards rely on. A value that doesn't fit its column
-becomes null; no row is dropped.
+becomes null; no row is dropped. ``keep`` names further columns to carry along at the end.
 """
 
 from pyspark.sql import DataFrame
@@ -18,19 +18,19 @@ from coinweir.workspace import checkpoint
 TAG_LISTS = ("tags", "tag_names", "tag_groups")
 
 
-def fear_greed(rows: DataFrame) -> DataFrame:
+def fear_greed(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per mood reading. The label is the feed's own, never recomputed."""
-    return rows.select(F.col("value").try_cast("int"), "value_classification", "update_time")
+    return rows.select(F.col("value").try_cast("int"), "value_classification", "update_time", *keep)
 
 
-def index_constituents(rows: DataFrame) -> DataFrame:
+def index_constituents(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per index snapshot and coin. The 24-hour change stays in the lake."""
     return rows.selectExpr(
-        "id AS coin_id", "name AS coin_name", "symbol", "weight", "url", "index_value", "last_update"
+        "id AS coin_id", "name AS coin_name", "symbol", "weight", "url", "index_value", "last_update", *keep
     )
 
 
-def categories(rows: DataFrame) -> DataFrame:
+def categories(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per coin category and load."""
     return rows.select(
         "id",
@@ -44,6 +44,7 @@ def categories(rows: DataFrame) -> DataFrame:
         "last_updated",
         "market_cap_change",
         "volume_change",
+        *keep,
     )
 
 
@@ -53,7 +54,7 @@ def join_tag_lists(rows: DataFrame) -> DataFrame:
     return renamed.withColumns({name: join_distinct(F.col(name)) for name in TAG_LISTS})
 
 
-def coin_metadata(rows: DataFrame) -> DataFrame:
+def coin_metadata(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per coin and load. Links, platforms and addresses stay in the lake."""
     return join_tag_lists(rows).select(
         F.col("id").try_cast("int"),
@@ -67,10 +68,11 @@ def coin_metadata(rows: DataFrame) -> DataFrame:
         "notice",
         *TAG_LISTS,
         "date_added",
+        *keep,
     )
 
 
-def news(rows: DataFrame) -> DataFrame:
+def news(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per article and topic or ticker. Ticker scores become numbers; topic relevance stays text."""
     return rows.select(
         *ARTICLE_FIELDS,
@@ -80,12 +82,13 @@ def news(rows: DataFrame) -> DataFrame:
         "ticker",
         parse_number(F.col("ticker_sentiment_score")).alias("ticker_sentiment_score"),
         "ticker_sentiment_label",
+        *keep,
     )
 
 
-def etf_totals(rows: DataFrame) -> DataFrame:
+def etf_totals(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per trading day, under the provider's names. The date stays text."""
-    return rows.select("date", "totalNetInflow", "totalValueTraded", "totalNetAssets", "cumNetInflow")
+    return rows.select("date", "totalNetInflow", "totalValueTraded", "totalNetAssets", "cumNetInflow", *keep)
 
 
 def history_with_daily(readings: DataFrame) -> DataFrame:

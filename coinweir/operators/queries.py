@@ -21,8 +21,7 @@ _ARTICLE_LISTING = ("fetch_id", "item_no", "url", "title", "source", "time_publi
 
 
 def _landed(spark: SparkSession, data_dir: str, feed: str, folder: str = "daily") -> DataFrame:
-    files = read_table(spark, data_dir, "raw_files").where(F.col("feed") == feed)
-    return spread(landing.daily_files(files) if folder == "daily" else landing.history_files(files), "path")
+    return landing.files_of(read_table(spark, data_dir, "raw_files"), feed, folder)
 
 
 def _records(files: DataFrame, record_schema: str) -> DataFrame:

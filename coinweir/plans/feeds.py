@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinweir import schemas
@@ -27,12 +28,13 @@ class Feed:
     name: str
     record_schema: str
     table: str
-    mart: Callable[[DataFrame], DataFrame]
+    mart: Callable[..., DataFrame]
     time_column: str | None
     folder: str = "daily"
     flatten: Callable[[DataFrame, Sequence[str]], DataFrame] = _whole_records
     parse_times: Callable[[DataFrame], DataFrame] = normalize.parse_times
     is_full_history: bool = False
+    snapshot_per_file: bool = True
     exports_plain_csv: bool = False
     exports_quoted_csv: bool = False
     reports_incomplete: bool = False
@@ -41,6 +43,10 @@ class Feed:
         """The flat rows with parsed times. Parsing comes first: once per record, not per row."""
         return self.flatten(self.parse_times(records), keep)
 
+    def load_id(self, fingerprint: Column) -> Column:
+        """The id of a load of this feed, from a number that identifies its files."""
+        return F.concat_ws("-", F.lit(f"{self.name}-{self.folder}"), F.hex(fingerprint))
+
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return self.lake_rows(spark.read.schema(f"{self.record_schema}, {SNAPSHOT} string").parquet(), [SNAPSHOT])
 

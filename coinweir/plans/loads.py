@@ -7,21 +7,21 @@ file's stem, so running it again, whether it had finished or stopped halfway, do
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
-from coinweir.functions.text import file_stem
+from coinweir.functions.text import file_name, file_stem
 from coinweir.operators.documents import with_typed_records
-from coinweir.operators.evaluation import spread
 from coinweir.operators.unnest import record_rows
 from coinweir.plans.feeds import DAILY_FEEDS, HISTORY_FEEDS, Feed
 from coinweir.quality.files import quarantine_rows
 from coinweir.quality.records import lacking_name_or_symbol
 from coinweir.sinks import exports
-from coinweir.sinks.lake import SIDE_TABLES, SNAPSHOT, Lake
+from coinweir.sinks.lake import LINEAGE, SIDE_TABLES, SNAPSHOT, Lake
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources import landing
+from coinweir.sources.landing import FILE_ORDER
 from coinweir.workspace import checkpoint
 
 
@@ -41,8 +41,7 @@ def run_backfill(files: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFram
 
 def load_all(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Load every file of one feed's folder at once, as when filling a new warehouse."""
-    candidates = landing.daily_files(files) if feed.folder == "daily" else landing.history_files(files)
-    return load_files(spread(candidates.where(F.col("feed") == feed.name), "path"), feed, lake, warehouse)
+    return load_files(landing.files_of(files, feed.name, feed.folder), feed, lake, warehouse)
 
 
 def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -64,13 +63,10 @@ def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -
     shuffle. The warehouse is written after the lake, so it never holds what the lake couldn't
     restore, and the log comes last.
     """
-    documents = (
-        with_typed_records(files, feed.record_schema)
-        .withColumns({"body": F.when(F.isnotnull("problem"), F.col("body")), SNAPSHOT: file_stem(F.col("path"))})
-        .persist()
-    )
+    rejected_body = F.when(F.isnotnull("problem"), F.col("body"))
+    documents = with_typed_records(files, feed.record_schema).withColumn("body", rejected_body).persist()
     try:
-        rows = feed.lake_rows(record_rows(documents, ["path", SNAPSHOT]), ["path", SNAPSHOT])
+        rows = feed.lake_rows(record_rows(documents, FILE_ORDER), FILE_ORDER)
         outcomes = checkpoint(_outcomes(documents, rows, feed))
         load = _summarize(outcomes, feed)
         run_together(files.sparkSession, _lake_writes(documents, rows, feed, lake, load))
@@ -102,17 +98,28 @@ def _outcomes(documents: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _fingerprint() -> Column:
+    """Identifies one version of a file, wherever the landing area is mounted."""
+    return F.xxhash64(file_name(F.col("path")), "modified_at")
+
+
 def _summarize(outcomes: DataFrame, feed: Feed) -> Row:
     """The load's ``id``, whether it ``has_rejected`` files, and the path of the ``newest_loaded``."""
-    fingerprint = F.hex(F.bit_xor(F.xxhash64(*landing.FILE_ORDER)))
-    loaded = F.when(F.col("status") == "loaded", F.struct(*landing.FILE_ORDER))
+    loaded = F.when(F.col("status") == "loaded", F.struct(*FILE_ORDER))
     return outcomes.agg(
-        F.concat_ws("-", F.lit(f"{feed.name}-{feed.folder}"), fingerprint).alias("id"),
+        feed.load_id(F.bit_xor(_fingerprint())).alias("id"),
         F.bool_or(F.col("status") == "rejected").alias("has_rejected"),
         F.max(loaded)["path"].alias("newest_loaded"),
     ).first()
 
 
+def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:
+    if not feed.snapshot_per_file:
+        return rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))
+    naming = {SNAPSHOT: file_stem(F.col("path")), "load_id": F.lit(load_id), "snapshot_id": feed.load_id(_fingerprint())}
+    return rows.withColumns(naming).drop(*FILE_ORDER)
+
+
 def _lake_writes(documents: DataFrame, rows: DataFrame, feed: Feed, lake: Lake, load: Row) -> list[Callable[[], None]]:
     """The independent writes that this load owes the lake."""
     export_folder = partial(lake.export_folder, feed.name, feed.folder, load_id=load.id)
@@ -121,11 +128,11 @@ def _lake_writes(documents: DataFrame, rows: DataFrame, feed: Feed, lake: Lake,
         writes.append(partial(lake.record, "quarantine", load.id, quarantine_rows(documents)))
     if load.newest_loaded is None:
         return writes
-    writes.append(partial(lake.write, feed.name, feed.folder, rows.drop("path")))
+    writes.append(partial(lake.write, feed.name, feed.folder, _as_snapshots(rows, feed, load.id)))
     if feed.exports_plain_csv:
         writes.append(partial(exports.write_csv, feed.flatten(record_rows(documents), ()), export_folder("plain")))
     if feed.exports_quoted_csv:
-        writes.append(partial(exports.write_quoted_csv, rows.drop("path", SNAPSHOT), export_folder("quoted")))
+        writes.append(partial(exports.write_quoted_csv, rows.drop(*FILE_ORDER), export_folder("quoted")))
     if feed.reports_incomplete:
         writes.append(partial(lake.record, "incomplete", load.id, lacking_name_or_symbol(rows, ["path"])))
     return writes

@@ -1,6 +1,6 @@
 """Filling the warehouse from the lake alone, without the landed files."""
 
-import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from coinweir.folders import escape_glob
+from coinweir.functions.text import percent_decoded
 from coinweir.operators.normalize import TIME_COLUMNS, convert_nanos
 from coinweir.plans.feeds import Feed, find_feed
-from coinweir.sinks.lake import SNAPSHOT, Lake, newest_snapshots
+from coinweir.sinks.lake import LINEAGE, SNAPSHOT, Lake, newest_snapshots
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources.landing import FOLDERS
 
@@ -27,26 +28,36 @@ def snapshot_rows(rows: DataFrame, name: str | None) -> DataFrame:
     return convert_nanos(rows.where(F.col(SNAPSHOT) == F.lit(name)))
 
 
+def _with_lineage(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Let each snapshot that no load of ours wrote count as a load of its own, known by its name."""
+    by_name = feed.load_id(F.xxhash64(SNAPSHOT))
+    return rows.withColumns({name: F.coalesce(name, by_name) if name in rows.columns else by_name for name in LINEAGE})
+
+
 def publish_newest(catalog: DataFrame, rows: DataFrame, feed: Feed, warehouse: Warehouse) -> str | None:
-    """Publish the newest snapshot among a lake's ``rows`` and return its name.
+    """See that the warehouse has the newest snapshot among a lake's ``rows``, and return its name.
 
-    An empty lake publishes nothing, and publishing a snapshot again doesn't double it.
+    An empty lake publishes nothing, and neither does a snapshot that is in the warehouse already.
     """
     name = newest_snapshot_name(catalog, feed)
-    if name is None:
-        return None
-    table_rows = feed.mart(snapshot_rows(rows, name))
+    snapshot = _with_lineage(snapshot_rows(rows, name), feed)
+    origin = snapshot.select(*LINEAGE).first()
+    if origin is None:
+        return name
     if feed.is_full_history:
-        warehouse.replace(feed.table, table_rows)
-    else:
-        digest = hashlib.sha256(name.encode()).hexdigest()[:16]
-        warehouse.append(feed.table, table_rows, f"{feed.name}-{feed.folder}-{digest}")
+        warehouse.replace(feed.table, feed.mart(snapshot))
+    elif origin.snapshot_id == origin.load_id or not warehouse.has_load(feed.table, origin.load_id):
+        warehouse.append(feed.table, feed.mart(snapshot), origin.snapshot_id)
     return name
 
 
-def rebuild_table(snapshots: list[DataFrame], feed: Feed, warehouse: Warehouse) -> None:
-    """Replace the feed's table with all the given lake rows. Repeats stay, as they did when appended."""
-    warehouse.replace(feed.table, reduce(DataFrame.unionByName, (feed.mart(convert_nanos(rows)) for rows in snapshots)))
+def rebuild_table(snapshots: Sequence[DataFrame], feed: Feed, warehouse: Warehouse) -> None:
+    """Replace the feed's table with all the given lake rows. Repeats stay, as they did when appended.
+
+    Rows that name their load keep it, so a later run on an unchanged file still adds nothing.
+    """
+    tables = (feed.mart(convert_nanos(rows), *{"load_id"}.intersection(rows.columns)) for rows in snapshots)
+    warehouse.replace(feed.table, reduce(DataFrame.unionByName, tables))
 
 
 def _stored_rows(lake: Lake, feed: Feed) -> DataFrame:
@@ -77,10 +88,10 @@ def read_single_file_snapshots(spark: SparkSession, folder: str, feed: Feed) ->
         ]
     )
     rows = spark.read.schema(stored).option("pathGlobFilter", "*.parquet").parquet(escape_glob(folder))
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = percent_decoded(F.col("_metadata.file_name"))
     return convert_nanos(rows.withColumn(SNAPSHOT, F.regexp_replace(name, r"\.parquet\z", "")))
 
 
 def adopt_snapshots(folder: str, feed: Feed, lake: Lake) -> None:
     """Copy an existing folder of single-file snapshots into ``lake``, leaving the originals as they are."""
-    lake.write(feed.name, feed.folder, read_single_file_snapshots(lake.spark, folder, feed))
+    lake.write(feed.name, feed.folder, _with_lineage(read_single_file_snapshots(lake.spark, folder, feed), feed))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
-from coinweir.folders import read_parquet
+from coinweir.folders import read_folder
 from coinweir.functions.text import join_distinct
 from coinweir.operators.latest import newest_per
 from coinweir.operators.normalize import parse_times
 from coinweir.schemas import RECEIPT_ORDER, TABLES
 from coinweir.sinks.keyed_table import KeyedTable
-from coinweir.workspace import checkpoint
 
 DELIVERY = ("fetch_id", "item_no")
 
@@ -55,10 +54,11 @@ class ArticleStore:
         version = self.articles.next_version()
         # Deliveries count as merged once the articles of their version are committed. Until then a
         # retry, even with another batch, writes over them.
-        merged = read_parquet(self.spark, f"{self.root}/deliveries", "fetch_id bigint, item_no int, version bigint")
+        merged = read_folder(self.spark, f"{self.root}/deliveries", "fetch_id bigint, item_no int, version bigint")
         received = batch.select("url", *self._CONTENT, *RECEIPT_ORDER).distinct()
-        fresh = checkpoint(received.join(merged.where(F.col("version") < version), list(DELIVERY), "left_anti"))
-        fresh.select(*DELIVERY).write.mode("overwrite").parquet(f"{self.root}/deliveries/version={version}")
+        unseen = received.join(merged.where(F.col("version") < version), list(DELIVERY), "left_anti")
+        unseen.write.mode("overwrite").parquet(f"{self.root}/deliveries/version={version}")
+        fresh = read_folder(self.spark, f"{self.root}/deliveries/version={version}", unseen.schema)
 
         arrivals = parse_times(fresh).withColumns({"first_fetched_at": F.col("fetched_at"), "deliveries": F.lit(1)})
         stored = self.articles.read(before=version, matching=fresh.select("url"))

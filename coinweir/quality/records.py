@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coinweir.functions.labels import sentiment_label
 from coinweir.functions.numbers import finite, parse_number
-from coinweir.functions.text import ascii_lower, count_present
+from coinweir.functions.text import ascii_lower, list_length
 from coinweir.functions.times import parse_time
 from coinweir.operators.evaluation import with_required
 from coinweir.schemas import RECEIPT_ORDER
@@ -30,17 +30,21 @@ def lacking_name_or_symbol(constituents: DataFrame, keep: Sequence[str]) -> Data
 def weight_check(snapshots: DataFrame) -> DataFrame:
     """Per index snapshot, whether its list is whole: all weights there, near 100 in sum, no coin twice.
 
-    A cut-short reply still parses, and only its weights give it away. Needs no shuffle.
+    A cut-short reply still parses, and only its weights give it away. A snapshot is summed up in
+    the task that reads it, and only that one row is shuffled.
     """
-    ids, weights = F.col("constituents.id"), F.transform("constituents.weight", finite)
-    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + F.coalesce(weight, F.lit(0.0)))
-    listed = count_present(F.col("constituents"))
-    measured = snapshots.select(
-        "fetch_id",
-        listed.alias("constituent_count"),
-        (listed - count_present(weights)).alias("null_weights"),
-        (count_present(ids) - count_present(F.array_distinct(ids))).alias("repeated_ids"),
-        F.round(F.coalesce(total, F.lit(0.0)), 4).alias("weight_sum"),
+    distinct_ids = list_length(F.expr("array_except(constituents.id, array(NULL))")).alias("distinct_ids")
+    weight = finite(F.col("item.weight"))
+    measured = (
+        snapshots.select("fetch_id", "constituents", distinct_ids)
+        .withColumn("item", F.explode_outer("constituents"))
+        .groupBy("fetch_id")
+        .agg(
+            F.count("item").cast("int").alias("constituent_count"),
+            (F.count("item") - F.count(weight)).cast("int").alias("null_weights"),
+            (F.count("item.id") - F.max("distinct_ids")).cast("int").alias("repeated_ids"),
+            F.round(F.coalesce(F.sum(weight), F.lit(0.0)), 4).alias("weight_sum"),
+        )
     )
     adds_up = F.col("weight_sum").between(100 - WEIGHT_MARGIN, 100 + WEIGHT_MARGIN)
     return measured.withColumn("passed", (F.col("null_weights") == 0) & (F.col("repeated_ids") == 0) & adds_up)

@@ -1,6 +1,7 @@
-"""The Spark session used by the command line and by the tests."""
+"""Spark settings: a session for the command line, and defaults that single steps bring along."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +14,18 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loading six feeds takes more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local disk opens files far faster than an object store, so small inputs are worth splitting.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     app_name: str = "coinweir",
@@ -28,7 +37,23 @@ def build_session(
     Leave ``master`` unset under ``spark-submit``. Every job also runs on a session built
     elsewhere: results depend neither on its time zone nor on its ANSI mode.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the session leaves unset.
+
+    Other threads share the session, so this is for settings that affect speed and never results.
+    """
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

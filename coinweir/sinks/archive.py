@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir import folders
+from coinweir.folders import read_folder
 from coinweir.functions.times import utc_day
 from coinweir.operators import documents
 from coinweir.operators.joins import lookup_join
@@ -29,4 +29,4 @@ def write_archive(files: DataFrame, root: str) -> None:
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Scan the archive, with each ``payload`` as a variant; filters on feed and date prune folders."""
-    return spark.read.schema(_SCHEMA).json([folders.escape_glob(root)] if folders.exists(spark, root) else [])
+    return read_folder(spark, root, _SCHEMA, "json")

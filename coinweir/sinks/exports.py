@@ -50,13 +50,15 @@ def write_ragged_csv(rows: DataFrame, cells: Column, folder: str) -> None:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
 
-    records = rows.select(F.array_join(F.transform(cells, quoted_if_needed), ",", ""))
-    _replacing(records, folder).text(folder)
+    records = rows.select(F.array_join(F.transform(cells, quoted_if_needed), ",", "").alias("record"))
+    # Readers would skip a lone empty cell as a blank line.
+    _replacing(records.replace("", '""'), folder).text(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Scan an export of :func:`write_csv`; empty cells read as null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folders.escape_glob(folder))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
+    return reader.csv(folders.escape_glob(folder))
 
 
 def read_quoted_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """The table at ``root``, with one row per ``keys``. It takes one writer at a time.
 
+    If one of the keys follows the clock, naming it ``time_key`` lets reads skip older row groups.
     After ``compact_after`` commits the next one holds the whole table, which bounds the folders
     that a read merges. The older folders stay, for readers still on them; see :meth:`superseded`.
     """
@@ -35,6 +36,7 @@ class KeyedTable:
     root: str
     schema: str
     keys: Sequence[str]
+    time_key: str | None = None
     compact_after: int = 32
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
@@ -68,15 +70,15 @@ class KeyedTable:
         """The current rows, or those as they were ``before`` a version.
 
         ``matching`` holds some of the key columns and restricts the read to its values. Like any
-        filter on key columns, it takes effect before commits are merged, and the range of its first
-        column lets the scan skip row groups.
+        filter on key columns, it takes effect before commits are merged.
         """
         commits = self._live(before)
         entries = self._scan(commits)
         if matching is not None and commits:
-            first = matching.columns[0]
-            in_range = F.col(first).between(matching.agg(F.min(first)).scalar(), matching.agg(F.max(first)).scalar())
-            entries = entries.where(in_range).join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
+            if self.time_key in matching.columns:
+                first, last = (matching.agg(extreme(self.time_key)).scalar() for extreme in (F.min, F.max))
+                entries = entries.where(F.col(self.time_key).between(first, last))
+            entries = entries.join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
         rows = self._merged(entries) if len(commits) > 1 else entries
         return rows.drop("_version", "_deleted")
 
@@ -100,7 +102,7 @@ class KeyedTable:
         entries = entries.withColumn("_version", F.lit(version)).to(stored.schema)
         compacting = len(live) >= self.compact_after
         if compacting:
-            entries = self._merged(stored.unionByName(entries))
+            entries = self._merged(stored.unionByName(entries)).sortWithinPartitions(*self.keys)
         folder = f"{self.root}/{version:08d}-{'full' if compacting or not live else 'changes'}"
         entries.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 

@@ -13,14 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coinweir import folders
+from coinweir.functions.text import percent_decoded
 from coinweir.operators.latest import newest_per
+from coinweir.session import defaults
 from coinweir.sources.landing import FEED_FOLDERS_GLOB, FILE_ORDER
 
 SNAPSHOT = "snapshot_name"
 
+# Every lake row names the load that wrote it, and the load that its snapshot would be on its own.
+# The warehouse knows loads by these ids, so publishing from the lake can't repeat a load.
+LINEAGE = ("load_id", "snapshot_id")
+
 SIDE_TABLES = {
     "quarantine": "path string, feed string, folder string, modified_at timestamp, reason string, body string",
     "incomplete": "path string, coin_id bigint, last_update timestamp, missing string",
@@ -35,9 +41,14 @@ def write_snapshots(rows: DataFrame, folder: str, snapshot_column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(snapshot_column).parquet(folder)
 
 
-def gather_snapshots(rows: DataFrame, snapshot_column: str) -> DataFrame:
-    """Bring scattered rows together so that each snapshot is few files; a huge one is still split."""
-    return rows.hint("rebalance", snapshot_column)
+def write_scattered_snapshots(rows: DataFrame, folder: str, snapshot_column: str) -> None:
+    """Like :func:`write_snapshots` for rows in no order, which would leave a file per task and snapshot.
+
+    Each snapshot's rows are brought together first, though a huge one is still split over tasks.
+    """
+    # Opening files is most of the work of writing small snapshots, so even few bytes are shared out.
+    with defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        write_snapshots(rows.hint("rebalance", snapshot_column), folder, snapshot_column)
 
 
 def newest_snapshots(catalog: DataFrame) -> DataFrame:
@@ -72,8 +83,9 @@ class Lake:
         write_snapshots(rows, f"{self.root}/{feed}/{folder}", SNAPSHOT)
 
     def read(self, feed: str, folder: str, schema: StructType) -> DataFrame:
-        """Scan all snapshots of a feed's folder; a filter on ``snapshot_name`` prunes them."""
-        return folders.read_parquet(self.spark, f"{self.root}/{feed}/{folder}", schema)
+        """Scan all snapshots of a feed's folder, with their lineage; a filter on ``snapshot_name`` prunes them."""
+        stored = StructType([*schema, *(StructField(name, StringType()) for name in LINEAGE)])
+        return folders.read_folder(self.spark, f"{self.root}/{feed}/{folder}", stored)
 
     def catalog(self, pattern: str = FEED_FOLDERS_GLOB) -> DataFrame:
         """List the snapshot files in the ``<feed>/<folder>`` that match ``pattern``, without opening any."""
@@ -85,7 +97,7 @@ class Lake:
             "path",
             F.element_at(steps, -4).alias("feed"),
             F.element_at(steps, -3).alias("folder"),
-            F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias(SNAPSHOT),
+            percent_decoded(escaped_name).alias(SNAPSHOT),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
         )
@@ -96,7 +108,7 @@ class Lake:
 
     def recorded(self, side_table: str) -> DataFrame:
         """Scan a side table over all loads."""
-        return folders.read_parquet(self.spark, f"{self.root}/{side_table}", f"{SIDE_TABLES[side_table]}, load_id string")
+        return folders.read_folder(self.spark, f"{self.root}/{side_table}", f"{SIDE_TABLES[side_table]}, load_id string")
 
     def export_folder(self, feed: str, folder: str, kind: str, load_id: str) -> str:
         """Where one load's CSV copy of this kind goes."""

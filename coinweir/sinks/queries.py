@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir.folders import read_parquet
+from coinweir.folders import read_folder
 from coinweir.functions.times import utc_day
 from coinweir.operators import marts
 from coinweir.operators.documents import with_payload_counts
@@ -39,8 +39,8 @@ def lake_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun = records.where(F.col("snapshot_date") == records.agg(F.max("snapshot_date")).scalar()).withColumn("run_no", F.lit(2))
     folder = new_folder(spark, "lake")
     for run in (records, rerun):
-        lake.write_snapshots(lake.gather_snapshots(run, "snapshot_date"), folder, "snapshot_date")
-    return read_parquet(spark, folder, records.schema).select(*records.columns)
+        lake.write_scattered_snapshots(run, folder, "snapshot_date")
+    return read_folder(spark, folder, records.schema).select(*records.columns)
 
 
 def json_archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,16 @@ Appending never merges rows. It does recognise a load by its id, so a job can be
 any stop without doubling what it had already published.
 """
 
-import threading
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinweir import folders
+from coinweir.sinks.jdbc import JdbcWarehouse
 
 
 class Warehouse(Protocol):
@@ -26,7 +23,10 @@ class Warehouse(Protocol):
         """Add ``rows``, creating the table if needed. Repeating a ``load_id`` adds nothing more."""
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. A ``load_id`` column says which loads they stand for."""
+
+    def has_load(self, table: str, load_id: str) -> bool:
+        """Whether the table holds the rows of this load."""
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Scan a table; one that doesn't exist yet reads as empty."""
@@ -44,126 +44,22 @@ class FolderWarehouse:
         return f"{self.root}/{self.table_names.get(table, table)}"
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._folder(table)}/load_id={load_id}")
+        folder = f"{self._folder(table)}/load_id={load_id}"
+        if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(folder)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         folders.require_replaceable(self.spark, self._folder(table))
-        writer = rows.withColumn("load_id", F.lit("all")).write.partitionBy("load_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(table))
-
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        with_load = StructType(list(schema)).add("load_id", "string")
-        return folders.read_parquet(self.spark, self._folder(table), with_load).drop("load_id")
-
-
-_LEDGER = "coinweir_loads"
-_LEDGER_LOCK = threading.Lock()
-_STAGING_ATTEMPTS = 3
-
-
-@dataclass(frozen=True)
-class JdbcWarehouse:
-    """Tables in a SQL database. ``options`` are Spark's JDBC options, credentials included.
+        by_load = rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit("all"))
+        writer = by_load.write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(table))
 
-    Spark commits each partition on its own, so a failed job leaves part of its rows and a retried
-    task can insert its rows twice. Executors therefore fill a staging table. One transaction then
-    moves those rows, provided that their number is right, and notes the load in a ledger table.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
-
-    def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        target = self._create(table, rows)
-        with _LEDGER_LOCK:
-            if not self._exists(_LEDGER):
-                self._execute(
-                    f"CREATE TABLE {_LEDGER} (table_name VARCHAR(200) NOT NULL, load_id VARCHAR(200) NOT NULL,"
-                    " PRIMARY KEY (table_name, load_id))"
-                )
-        with self._transaction() as connection:
-            noted = _prepare(connection, f"SELECT 1 FROM {_LEDGER} WHERE table_name = ? AND load_id = ?", target, load_id)
-            if noted.executeQuery().next():
-                return
-        self._publish(target, rows, f"INSERT INTO {_LEDGER} VALUES (?, ?)", target, load_id)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        target = self._create(table, rows)
-        self._publish(target, rows, f"DELETE FROM {target}")
+    def has_load(self, table: str, load_id: str) -> bool:
+        return folders.holds(self.spark, f"{self._folder(table)}/load_id={load_id}", "part-*")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        target = self.table_names.get(table, table)
-        if not self._exists(target):
-            return self.spark.read.schema(schema).parquet()
-        return self.spark.read.jdbc(self.url, target, properties=dict(self.options)).select(*schema.names)
-
-    def _create(self, table: str, rows: DataFrame) -> str:
-        target = self.table_names.get(table, table)
-        self._insert(rows.limit(0), target)
-        return target
-
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self.url, table, "append", {"batchsize": "10000", "numPartitions": "32", **self.options})
-
-    def _publish(self, target: str, rows: DataFrame, first_statement: str, *values: str) -> None:
-        """Run ``first_statement`` and add ``rows`` to ``target``, both or neither."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows, target) as staging, self._transaction() as connection:
-                _prepare(connection, first_statement, *values).executeUpdate()
-                move = _prepare(connection, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
-                if move.executeLargeUpdate() == expected:
-                    connection.commit()
-                    return
-        raise RuntimeError(f"Staging for {target} did not hold the expected {expected} rows; nothing was published.")
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
-        staging = f"{target}_{uuid.uuid4().hex[:12]}"
-        try:
-            self._insert(rows, staging)
-            yield staging
-        finally:
-            if self._exists(staging):
-                self._execute(f"DROP TABLE {staging}")
-
-    @contextmanager
-    def _transaction(self):
-        """A connection whose work is undone unless the block commits it."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": _LEDGER})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
-
-    def _execute(self, statement: str) -> None:
-        with self._transaction() as connection:
-            _prepare(connection, statement).execute()
-            connection.commit()
-
-    def _exists(self, table: str) -> bool:
-        with self._transaction() as connection:
-            try:
-                _prepare(connection, f"SELECT 1 FROM {table} WHERE 1 = 0").executeQuery()
-            except Py4JJavaError:
-                return False
-        return True
-
-
-def _prepare(connection, statement: str, *values: str):
-    prepared = connection.prepareStatement(statement)
-    for place, value in enumerate(values, start=1):
-        prepared.setString(place, value)
-    return prepared
+        with_load = StructType(list(schema)).add("load_id", "string")
+        return folders.read_folder(self.spark, self._folder(table), with_load).drop("load_id")
 
 
 def refresh_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:

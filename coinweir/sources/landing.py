@@ -4,14 +4,13 @@ Jobs see it as a table with ``path``, ``feed``, ``folder``, ``modified_at`` and
 readers here make that table from a folder tree; the collected ``raw_files`` table already is one.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir import folders
-from coinweir.functions.text import file_name, file_stem
+from coinweir.functions.text import file_name, file_stem, percent_decoded
 from coinweir.functions.times import parse_iso_date
+from coinweir.operators.evaluation import spread
 from coinweir.operators.latest import newest_per
 from coinweir.operators.series import scan_series, total_after
 from coinweir.sources.tables import MAX_BYTES_PER_BATCH
@@ -42,16 +41,14 @@ def _blank_files(scan: DataFrame) -> DataFrame | None:
 
     A failed download often is one, and must be rejected rather than let an older file stand in.
     """
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    listing = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listed = DataFrame(spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
-    scanned = scan.select(F.substring_index("_metadata.file_path", "/", -3).alias("scanned"))
-    blank = listed.join(scanned, F.substring_index("value", "/", -3) == F.col("scanned"), "left_anti")
-    paths = [unquote(row.value).replace(":///", ":/", 1) for row in blank.toLocalIterator()]
-    if not paths:
+    spark = scan.sparkSession
+    listed = folders.listed_files(scan).withColumn("name", F.substring_index("uri", "/", -3))
+    scanned = scan.select(F.substring_index("_metadata.file_path", "/", -3).alias("name"))
+    blank = [folders.describe(spark, row.uri) for row in listed.join(scanned, "name", "left_anti").collect()]
+    if not blank:
         return None
-    found = spark.createDataFrame([(path, folders.modified_millis(spark, path)) for path in paths], "path string, at bigint")
-    return _as_landed(found, F.col("path"), F.timestamp_millis("at"), F.lit(""))
+    found = spark.createDataFrame(blank, "path string, millis bigint")
+    return _as_landed(found, F.col("path"), F.timestamp_millis("millis"), F.lit(""))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +58,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """
     feed_folders = [folders.escape_glob(folder) for folder in folders.matching(spark, root, FEED_FOLDERS_GLOB)]
     scan = spark.read.format("binaryFile").load(feed_folders)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = percent_decoded(F.col("_metadata.file_path"))
     files = _as_landed(scan, path, F.col("_metadata.file_modification_time"), F.col("content").cast("string"))
     blank = _blank_files(scan)
     return files if blank is None else files.unionByName(blank)
@@ -106,6 +103,13 @@ def history_files(files: DataFrame) -> DataFrame:
     )
 
 
+def files_of(files: DataFrame, feed: str, folder: str) -> DataFrame:
+    """One feed's daily or history files, shared out among the cores."""
+    candidates = daily_files(files) if folder == "daily" else history_files(files)
+    # A feed's files lie together, so most splits of the scan hold none of them.
+    return spread(candidates.where(F.col("feed") == feed), "path", splits_per_core=2)
+
+
 def newest_files(files: DataFrame) -> DataFrame:
     """The ``path`` and ``modified_at`` of the newest file of each feed and folder. No body is read."""
     return newest_per(files, ["feed", "folder"], ["path", "modified_at"], FILE_ORDER)

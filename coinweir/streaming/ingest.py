@@ -1,5 +1,6 @@
 """Loading every landed file once, instead of each day's newest."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coinweir.concurrency import run_together
 from coinweir.operators.evaluation import spread
-from coinweir.plans.feeds import DAILY_FEEDS, find_feed
+from coinweir.plans.feeds import DAILY_FEEDS, Feed, find_feed
 from coinweir.plans.loads import load_files
 from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import Warehouse
@@ -20,11 +21,16 @@ from coinweir.streaming.job import StreamJob
 APPENDING_FEEDS = tuple(feed.name for feed in DAILY_FEEDS if not feed.is_full_history)
 
 
+def _for_streaming(name: str, folder: str) -> Feed:
+    return replace(find_feed(name, folder), snapshot_per_file=False, exports_plain_csv=False, exports_quoted_csv=False)
+
+
 class IncrementalIngest(StreamJob):
     """Loads arriving files into the lake and the warehouse.
 
     The checkpoint fixes which files make up a batch, and a load is named after its files, so a
-    batch that is replayed after a stop lands on its own earlier output.
+    batch that is replayed after a stop lands on its own earlier output. Millions of small files
+    would make as many lake files, so a batch becomes one snapshot per feed, with each row's ``path``.
     """
 
     def __init__(self, lake: Lake, warehouse: Warehouse):
@@ -40,18 +46,14 @@ class IncrementalIngest(StreamJob):
         return self.lake.recorded("load_log").drop("load_id")
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        files = spread(batch, "path").persist()
+        files = spread(batch, "path", splits_per_core=2).persist()
+
+        def load_folder(name: str, folder: str) -> None:
+            own_files = files.where((F.col("feed") == name) & (F.col("folder") == folder))
+            load_files(own_files, _for_streaming(name, folder), self.lake, self.warehouse)
+
         try:
-            loads = [
-                partial(
-                    load_files,
-                    files.where((F.col("feed") == name) & (F.col("folder") == folder)),
-                    find_feed(name, folder),
-                    self.lake,
-                    self.warehouse,
-                )
-                for name, folder in files.select("feed", "folder").distinct().collect()
-            ]
-            run_together(self.spark, loads)
+            present = files.select("feed", "folder").distinct().collect()
+            run_together(self.spark, [partial(load_folder, name, folder) for name, folder in present])
         finally:
             files.unpersist()

@@ -1,34 +1,21 @@
 """What all streaming jobs share: where they keep their files, and how they start and stop."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinweir.folders import escape_glob
+from coinweir.session import defaults
 
 # State that never expires must not live on the heap, nor be uploaded whole with every batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job with its tables and checkpoints under ``root``. Starting it again there resumes it."""
 
@@ -46,7 +33,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start the queries: to run ``every`` interval, or else until they have caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with defaults(self.spark, _STATE_SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(*streams).items()

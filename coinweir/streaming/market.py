@@ -30,6 +30,7 @@ class MoodAlerts(StreamJob):
             f"{root}/readings",
             "hour bigint, time timestamp, value int, fetched_at timestamp, fetch_id bigint, item_no int",
             ["hour", "time"],
+            time_key="hour",
         )
         self.alerts = KeyedTable(
             spark,
@@ -37,6 +38,7 @@ class MoodAlerts(StreamJob):
             """hour bigint, alert_time timestamp, value int, band string, previous_time timestamp,
             previous_value int, previous_band string""",
             ["hour", "alert_time"],
+            time_key="hour",
         )
 
     def writers(self, received: DataFrame) -> dict[str, DataStreamWriter]:
@@ -126,12 +128,14 @@ class IndexMoodJoin(StreamJob):
             f"{root}/events",
             "hour bigint, time timestamp, fetch_id bigint, fear_greed int, index_value double",
             ["hour", "time", "fetch_id", "fear_greed"],
+            time_key="hour",
         )
         self.matches = KeyedTable(
             spark,
             f"{root}/matches",
             "hour bigint, fetch_id bigint, last_update timestamp, index_value double, reading_time timestamp, fear_greed int",
             ["hour", "fetch_id", "reading_time", "fear_greed"],
+            time_key="hour",
         )
 
     def writers(self, snapshots: DataFrame, received: DataFrame) -> dict[str, DataStreamWriter]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coinweir.folders import read_parquet
+from coinweir.folders import read_folder
 from coinweir.functions.numbers import parse_number
 from coinweir.functions.times import hour_number, millis, parse_time, utc_hour
 from coinweir.operators.evaluation import with_computed_once, with_required
@@ -41,7 +41,7 @@ class NewsDeduplication(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per url."""
-        return read_parquet(self.spark, f"{self.root}/articles", self._SCHEMA).drop("batch")
+        return read_folder(self.spark, f"{self.root}/articles", self._SCHEMA).drop("batch")
 
     def _append(self, articles: DataFrame, batch_id: int) -> None:
         articles.write.mode("overwrite").parquet(f"{self.root}/articles/batch={batch_id}")
@@ -62,6 +62,7 @@ class HourlySentiment(StreamJob):
             """hour_start timestamp, ticker string, mention_count bigint, scored bigint, score_sum double,
             min_score double, max_score double""",
             ["hour_start", "ticker"],
+            time_key="hour_start",
         )
 
     def writers(self, news: DataFrame) -> dict[str, DataStreamWriter]:
