@@ -9,7 +9,7 @@ from coinweir.functions.text import ascii_lower
 from coinweir.functions.times import parse_time, utc_month
 from coinweir.operators.evaluation import with_required
 from coinweir.operators.graph import connected_components, follow_to_roots
-from coinweir.operators.joins import skew_join
+from coinweir.operators.joins import salted_join, salts_of, skew_join
 from coinweir.operators.latest import newest_per
 from coinweir.operators.normalize import parse_times
 from coinweir.operators.series import scan_series, total_after
@@ -22,7 +22,8 @@ TICKER_PREFIX = "CRYPTO:"
 
 def contract_addresses(coin_records: DataFrame) -> DataFrame:
     """Each coin's current contract addresses with their host chains, which the warehouse table drops."""
-    current = coins(coin_records.withColumn("main_address", F.col("platform.token_address")), "symbol", "main_address", "contract_address")
+    records = coin_records.withColumn("main_address", F.col("platform.token_address"))
+    current = coins(records, "symbol", "main_address", "contract_address")
     return list_items(current, "contract_address").selectExpr(
         "id AS coin_id",
         "place",
@@ -60,15 +61,20 @@ def identity_groups(coin_records: DataFrame) -> DataFrame:
     The ids of a contract are each linked to its least id rather than to one another, so a
     placeholder address on a million coins makes a million links and not their square.
     """
-    entries = coin_records.where("id IS NOT NULL").selectExpr(
-        "id", "inline_outer(arrays_zip(contract_address.platform.coin.id, contract_address.contract_address)) AS (chain, address)"
-    )
+    places = F.arrays_zip("contract_address.platform.coin.id", "contract_address.contract_address")
+    entries = coin_records.where("id IS NOT NULL").select("id", F.inline_outer(places).alias("chain", "address"))
     listings = stage(entries.withColumn("address", ascii_lower(F.trim("address"))).distinct(), "listings")
     contracts = listings.where("chain IS NOT NULL AND address <> ''")
-    shared = contracts.groupBy("chain", "address").agg(F.min("id").alias("b"), F.count("*").alias("ids")).where("ids > 1")
-    members = connected_components(skew_join(contracts, shared, ["chain", "address"]).selectExpr("id AS a", "b"))
+    least_ids = contracts.groupBy("chain", "address").agg(F.min("id").alias("least_id"), salts_of("id"))
+    links = salted_join(contracts, least_ids, ["chain", "address"], "id").selectExpr("id AS a", "least_id AS b")
+    members = connected_components(links)
     sizes = members.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = listings.select("id").distinct().join(members, "id", "left").selectExpr("id AS coin_id", "coalesce(component, id) AS group_id")
+    grouped = (
+        listings.select("id")
+        .distinct()
+        .join(members, "id", "left")
+        .selectExpr("id AS coin_id", "coalesce(component, id) AS group_id")
+    )
     return skew_join(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
 
 
@@ -83,10 +89,16 @@ def news_coverage(coin_records: DataFrame, news: DataFrame) -> DataFrame:
         mentions(parse_times(articles(news, "time_published", "tickers", "scores")))
         .where(F.col("ticker").startswith(TICKER_PREFIX))
         .groupBy(F.substr("ticker", F.lit(len(TICKER_PREFIX) + 1)).alias("symbol"))
-        .agg(F.count("*").alias("mention_count"), F.avg("score").alias("avg_score"), F.max("time_published").alias("last_mentioned"))
+        .agg(
+            F.count("*").alias("mention_count"),
+            F.avg("score").alias("avg_score"),
+            F.max("time_published").alias("last_mentioned"),
+        )
+    )
+    symbols = current.groupBy("symbol").agg(
+        F.min("id").alias("owner"), (F.count("*") > 1).alias("shared_symbol"), salts_of("id")
     )
-    symbols = current.groupBy("symbol").agg(F.min("id").alias("owner"), (F.count("*") > 1).alias("shared_symbol"))
-    return skew_join(current, symbols.join(coverage, "symbol", "left"), ["symbol"], "left").selectExpr(
+    return salted_join(current, symbols.join(coverage, "symbol", "left"), ["symbol"], "id", "left").selectExpr(
         "id AS coin_id",
         "name",
         "symbol",
@@ -103,11 +115,13 @@ def category_leaderboard(category_records: DataFrame) -> DataFrame:
     Ranks are counted over the distinct values, in ranges, so no task sorts a whole month.
     """
     valued = category_records.where(F.isnotnull("id") & (finite(F.col("market_cap")) > 0))
-    dated = with_required(valued, "time", parse_time(F.col("last_updated"))).withColumn("month", utc_month(F.col("time")))
+    timed = with_required(valued, "time", parse_time(F.col("last_updated")))
+    dated = timed.withColumn("month", utc_month(F.col("time")))
     monthly = checkpoint(newest_per(dated, ["month", "id"], ["name", "market_cap", "volume"], ["time", *RECEIPT_ORDER]))
-    values = monthly.groupBy("month", "market_cap").count()
-    ranks = scan_series(values, ["month"], ["market_cap"], larger=total_after(F.col("count")))
-    ranked = skew_join(monthly, ranks.selectExpr("month", "market_cap", "larger + 1 AS cap_rank"), ["month", "market_cap"])
+    values = monthly.groupBy("month", "market_cap").agg(F.count("*").alias("tied"), salts_of("id"))
+    counted = scan_series(values, ["month"], ["market_cap"], larger=total_after(F.col("tied")))
+    ranks = counted.withColumn("cap_rank", F.col("larger") + 1).drop("tied", "larger")
+    ranked = salted_join(monthly, ranks, ["month", "market_cap"], "id")
     month_before = Window.partitionBy("id").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
     return ranked.withColumns(
         {

@@ -30,7 +30,9 @@ def articles(news: DataFrame, *columns: str) -> DataFrame:
     Besides the table's own, these can be the lists ``tickers``, ``scores``, ``relevances`` and
     ``topic_names``.
     """
-    narrow = news.selectExpr("url", *RECEIPT_ORDER, *(f"{_ARTICLE_LISTS.get(name, name)} AS {name}" for name in columns))
+    narrow = news.selectExpr(
+        "url", *RECEIPT_ORDER, *(f"{_ARTICLE_LISTS.get(name, name)} AS {name}" for name in columns)
+    )
     # Grouping sorts on a key's first bytes, which all urls share. A hash in front settles most comparisons.
     keyed = narrow.where("url IS NOT NULL").withColumn("url_hash", F.xxhash64("url"))
     return newest_per(keyed, ["url_hash", "url"], columns).drop("url_hash")
@@ -51,14 +53,22 @@ def mentions(with_tickers: DataFrame) -> DataFrame:
     """
     rows = with_tickers.withColumn("ticker", F.explode(F.array_distinct("tickers"))).where("ticker IS NOT NULL")
     place = F.array_position("tickers", F.col("ticker")).cast("int")
-    numbers = {name: parse_number(F.element_at(f"{name}s", place)) for name in ("score", "relevance") if f"{name}s" in rows.columns}
+    numbers = {
+        name: parse_number(F.element_at(f"{name}s", place))
+        for name in ("score", "relevance")
+        if f"{name}s" in rows.columns
+    }
     return rows.withColumns(numbers).drop("tickers", "scores", "relevances")
 
 
 def usable_readings(received: DataFrame) -> DataFrame:
     """Every delivered mood reading with a readable ``time`` and a ``value`` on the scale."""
     timed = merge_epoch_column(received.where("value BETWEEN 0 AND 100"), "epoch_seconds")
-    return with_required(timed, "time", F.col("update_time")).withColumn("value", F.col("value").cast("int")).drop("update_time")
+    return (
+        with_required(timed, "time", F.col("update_time"))
+        .withColumn("value", F.col("value").cast("int"))
+        .drop("update_time")
+    )
 
 
 def readings(received: DataFrame) -> DataFrame:

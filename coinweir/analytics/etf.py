@@ -81,7 +81,9 @@ def reconciliation(files: DataFrame, totals: DataFrame) -> DataFrame:
         return F.abs(F.round(F.col(total) - F.col("fund_sum"), 6)) > FILE_TOLERANCE
 
     fund_sum = reduce(lambda total, flow: total + flow, (F.coalesce(fund, F.lit(0.0)) for fund in FUNDS))
-    from_files = current_flows(files).select("trade_date", F.round(fund_sum, 6).alias("fund_sum"), F.col("Total").alias("stated_total"))
+    from_files = current_flows(files).select(
+        "trade_date", F.round(fund_sum, 6).alias("fund_sum"), F.col("Total").alias("stated_total")
+    )
     from_feed = current_inflows(totals).select("trade_date", (F.col("total_net_inflow") / 1e6).alias("feed_total"))
     status = (
         F.when(F.isnull("fund_sum"), "feed_only")

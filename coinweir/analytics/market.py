@@ -1,6 +1,6 @@
 """Views across feeds: the index, the mood, fund flows and the news side by side."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from coinweir.functions.numbers import finite
 from coinweir.functions.times import DAY_MILLIS
 from coinweir.operators.joins import skew_join
 from coinweir.operators.series import nearest_before, scan_series
-from coinweir.workspace import checkpoint
 
 MAX_LAG_DAYS = 3
 MIN_PAIRS = 5
@@ -18,7 +17,9 @@ MIN_PAIRS = 5
 # Means of equal scores can differ in their last bits; a spread this small is no variation.
 _ROUNDING_NOISE = 1e-14
 
-_stack = partial(reduce, lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True))
+
+def _stack(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def daily_overview(snapshots: DataFrame, received: DataFrame, totals: DataFrame, news: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def daily_overview(snapshots: DataFrame, received: DataFrame, totals: DataFrame,
     coverage = (
         entities.dated_articles(news, "overall_sentiment_score")
         .groupBy("day")
-        .agg(F.count("*").alias("article_count"), F.avg(finite(F.col("overall_sentiment_score"))).alias("news_sentiment"))
+        .agg(
+            F.count("*").alias("article_count"), F.avg(finite(F.col("overall_sentiment_score"))).alias("news_sentiment")
+        )
     )
     figures = _stack(
         [
@@ -36,41 +39,39 @@ def daily_overview(snapshots: DataFrame, received: DataFrame, totals: DataFrame,
             coverage,
         ]
     )
-    return figures.groupBy("day").agg(*(F.max(name).alias(name) for name in figures.columns[1:])).fillna({"article_count": 0})
+    return (
+        figures.groupBy("day")
+        .agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
+        .fillna({"article_count": 0})
+    )
 
 
 def news_context(news: DataFrame, received: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each article with the mood and index level of its time, and the last level of the 24 hours after.
 
-    Figures more than a day old count as unknown. The distinct publishing times are merged into
-    one timeline with the readings and levels, and the levels enter a second time, a day early, so
-    that all three lookups are one pass backwards.
+    Figures more than a day old count as unknown. Articles, readings and levels are merged into one
+    timeline, which the levels enter a second time a day early. All three lookups are then one look
+    backwards, with no join, and articles of the same instant can lie in different tasks.
     """
-    published = checkpoint(
-        entities.dated_articles(news).select("url", "time_published", F.unix_millis("time_published").alias("at"))
-    )
-    point = F.struct(F.unix_millis("time").alias("at"), "value")
-    moods = entities.readings(received).select(point["at"].alias("at"), point.alias("mood"), F.lit(0).alias("turn"))
-    levels = (
-        entities.levels(snapshots)
-        .select(point.alias("point"))
-        .selectExpr(f"stack(2, point.at, 1, point, NULL, point.at - {DAY_MILLIS}, 2, NULL, point) AS (at, turn, level, next_level)")
-    )
+    point = F.struct(F.unix_millis("time").alias("at"), "value").alias("point")
+    moods = entities.readings(received).select(point).selectExpr("point.at", "0 AS turn", "point AS mood")
+    now_and_early = f"stack(2, point.at, 1, point, NULL, point.at - {DAY_MILLIS}, 2, NULL, point)"
+    levels = entities.levels(snapshots).select(point).selectExpr(f"{now_and_early} AS (at, turn, level, next_level)")
     # At equal times the figures take their turn first, so an article sees those of its own instant.
-    asked = published.select("at").distinct().withColumn("turn", F.lit(3))
-    looks = {f"known_{name}": nearest_before(F.col(name)) for name in ("mood", "level", "next_level")}
-    answers = scan_series(_stack([moods, levels, asked]), [], ["at", "turn"], **looks).where("turn = 3")
-    context = answers.selectExpr(
-        "at",
-        f"if(known_mood.at >= at - {DAY_MILLIS}, known_mood.value, NULL) AS fear_greed",
-        f"if(known_level.at >= at - {DAY_MILLIS}, known_level.value, NULL) AS index_value",
-        "if(known_next_level.at > at, known_next_level.value, NULL) AS index_value_next",
+    articles = entities.dated_articles(news).selectExpr("unix_millis(time_published) AS at", "3 AS turn", "url")
+    looks = {name: nearest_before(F.col(name)) for name in ("mood", "level", "next_level")}
+    timeline = scan_series(_stack([moods, levels, articles]), [], ["at", "turn", "url"], **looks)
+    return timeline.where("url IS NOT NULL").selectExpr(
+        "url",
+        "timestamp_millis(at) AS time_published",
+        f"if(mood.at >= at - {DAY_MILLIS}, mood.value, NULL) AS fear_greed",
+        f"if(level.at >= at - {DAY_MILLIS}, level.value, NULL) AS index_value",
+        "if(next_level.at > at, next_level.value, NULL) AS index_value_next",
     )
-    return skew_join(published, context, ["at"]).drop("at")
 
 
 def _varies(column: str) -> Column:
-    return F.max(column) - F.min(column) > _ROUNDING_NOISE * F.max(F.abs(column))
+    return F.max(column) - F.min(column) > _ROUNDING_NOISE * F.greatest(F.max(F.abs(column)), F.lit(1.0))
 
 
 def sentiment_correlation(news: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -91,10 +92,15 @@ def sentiment_correlation(news: DataFrame, snapshots: DataFrame) -> DataFrame:
         .withColumn("lag_days", F.explode(F.sequence(F.lit(-MAX_LAG_DAYS), F.lit(MAX_LAG_DAYS))))
         .select(F.date_sub("day", "lag_days").alias("day"), "lag_days", "daily_return")
     )
-    pearson = F.try_divide(F.covar_pop("sentiment", "daily_return"), F.stddev_pop("sentiment") * F.stddev_pop("daily_return"))
+    pearson = F.try_divide(
+        F.covar_pop("sentiment", "daily_return"), F.stddev_pop("sentiment") * F.stddev_pop("daily_return")
+    )
     return (
         skew_join(sentiment, returns, ["day"])
         .groupBy("ticker", "lag_days")
-        .agg(F.count("*").alias("pair_count"), F.when(_varies("sentiment") & _varies("daily_return"), pearson).alias("correlation"))
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.when(_varies("sentiment") & _varies("daily_return"), pearson).alias("correlation"),
+        )
         .where(F.col("pair_count") >= MIN_PAIRS)
     )

@@ -11,6 +11,7 @@ from coinweir.workspace import checkpoint
 MIN_SHARED_ARTICLES = 2
 RANK_ITERATIONS = 20
 RANK_DAMPING = 0.85
+_LONG_LIST = 32
 
 
 def _ticker_sets(news: DataFrame) -> DataFrame:
@@ -18,12 +19,32 @@ def _ticker_sets(news: DataFrame) -> DataFrame:
     return articles(news, "tickers").select(tickers.alias("items"), F.lit(1).alias("weight"))
 
 
+def _without_rare_tickers(sets: DataFrame, common: DataFrame) -> DataFrame:
+    """Thin out the long lists to their ``common`` tickers; short ones cost less to pair than to regroup."""
+    is_long = F.array_size("items") > _LONG_LIST
+    entries = sets.where(is_long).select(
+        F.sha2(F.to_json("items"), 256).alias("list"), "weight", F.explode("items").alias("ticker")
+    )
+    thinned = (
+        skew_join(entries, common.select("ticker"), ["ticker"])
+        .groupBy("list", "weight")
+        .agg(F.sort_array(F.collect_list("ticker")).alias("items"))
+    )
+    return sets.where(~is_long).unionByName(thinned.drop("list"))
+
+
 def co_mentions(news: DataFrame, min_shared: int = MIN_SHARED_ARTICLES) -> DataFrame:
-    """The pairs of tickers that share articles, with their Jaccard overlap and their lift over chance."""
+    """The pairs of tickers that share articles, with their Jaccard overlap and their lift over chance.
+
+    Articles with the same tickers are counted together. A ticker with fewer than ``min_shared``
+    articles can't be in a reported pair, so it is taken out of long lists before they are paired.
+    """
     sets = checkpoint(_ticker_sets(news).groupBy("items").agg(F.sum("weight").alias("weight")))
     with_tickers = sets.where("array_size(items) > 0").agg(F.sum("weight")).scalar()
-    counts = sets.select(F.explode("items").alias("ticker"), "weight").groupBy("ticker").agg(F.sum("weight"))
-    pairs = co_occurrences(sets).toDF("ticker_a", "ticker_b", "pair_count").where(F.col("pair_count") >= min_shared)
+    entries = sets.select(F.explode("items").alias("ticker"), "weight")
+    counts = entries.groupBy("ticker").agg(F.sum("weight").alias("articles"))
+    candidates = _without_rare_tickers(sets, counts.where(F.col("articles") >= min_shared))
+    pairs = co_occurrences(candidates).where(F.col("weight") >= min_shared).toDF("ticker_a", "ticker_b", "pair_count")
     for side in "ab":
         pairs = skew_join(pairs, counts.toDF(f"ticker_{side}", f"count_{side}"), [f"ticker_{side}"])
     shared, count_a, count_b = (F.col(name).cast("double") for name in ("pair_count", "count_a", "count_b"))

@@ -12,7 +12,7 @@ from coinweir.functions.labels import LEANING_SCORE
 from coinweir.functions.numbers import finite
 from coinweir.functions.times import utc_week
 from coinweir.operators.evaluation import with_required
-from coinweir.operators.joins import skew_join
+from coinweir.operators.joins import salted_join, salts_of
 from coinweir.operators.series import trailing_totals
 from coinweir.workspace import checkpoint
 
@@ -45,12 +45,17 @@ def rolling_sentiment(news: DataFrame, hours: int = 24) -> DataFrame:
     Mentions of the same instant aren't in each other's window, so a score can be compared with
     what was known before it.
     """
-    mentioned = checkpoint(mentions(dated_articles(news, "tickers", "scores")).select("ticker", "url", "time_published", "score"))
+    mentioned = checkpoint(
+        mentions(dated_articles(news, "tickers", "scores")).select("ticker", "url", "time_published", "score")
+    )
     instants = mentioned.groupBy("ticker", "time_published").agg(
-        F.count("*").alias("prior_count"), F.count("score").alias("scored"), F.sum("score").alias("score_sum")
+        F.count("*").alias("prior_count"),
+        F.count("score").alias("scored"),
+        F.sum("score").alias("score_sum"),
+        salts_of("url"),
     )
     prior = trailing_totals(instants, ["ticker"], "time_published", ["prior_count", "scored", "score_sum"], hours)
-    return skew_join(mentioned, prior, ["ticker", "time_published"]).select(
+    return salted_join(mentioned, prior, ["ticker", "time_published"], "url").select(
         *mentioned.columns, "prior_count", F.round(F.try_divide("score_sum", "scored"), 12).alias("prior_avg_score")
     )
 
@@ -64,7 +69,9 @@ def weekly_topics(news: DataFrame) -> DataFrame:
         dated_articles(news, "topic_names", "overall_sentiment_score")
         .withColumn("topic", F.explode(topics))
         .groupBy(utc_week(F.col("time_published")).alias("week_start"), "topic")
-        .agg(F.count("*").alias("article_count"), F.avg(finite(F.col("overall_sentiment_score"))).alias("avg_sentiment"))
+        .agg(
+            F.count("*").alias("article_count"), F.avg(finite(F.col("overall_sentiment_score"))).alias("avg_sentiment")
+        )
         .withColumn("share", F.col("article_count") / F.max("article_count").over(week))
         .where("topic IS NOT NULL")
         .withColumn("week_rank", F.rank().over(week.orderBy(F.desc("article_count"))))
@@ -83,12 +90,14 @@ def source_bias(news: DataFrame) -> DataFrame:
         .groupBy("ticker", "day", "source")
         .agg(F.count("*").alias("own_count"), F.sum("score").alias("own_sum"))
     )
-    everyone = own.groupBy("ticker", "day").agg(F.sum("own_count").alias("all_count"), F.sum("own_sum").alias("all_sum"))
+    everyone = own.groupBy("ticker", "day").agg(
+        F.sum("own_count").alias("all_count"), F.sum("own_sum").alias("all_sum"), salts_of("source")
+    )
     own_count, own_sum = F.col("own_count"), F.col("own_sum")
     peer_mean = F.try_divide(F.col("all_sum") - own_sum, F.col("all_count") - own_count)
     compared = F.sum(F.when(peer_mean.isNotNull(), own_count).otherwise(0))
     return (
-        skew_join(own, everyone, ["ticker", "day"])
+        salted_join(own, everyone, ["ticker", "day"], "source")
         .groupBy("source")
         .agg(
             F.sum(own_count).alias("mention_count"),

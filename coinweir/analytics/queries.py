@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinweir.analytics import coins, etf, index, market, mood, network, news, sketches
+from coinweir.schemas import INDEX_WEIGHTS
 from coinweir.sinks.warehouse import FolderWarehouse, refresh_table
 from coinweir.sources.tables import read_table, read_tables
 from coinweir.workspace import new_folder
@@ -20,7 +21,7 @@ def index_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that entered or left the index, by day."""
-    return index.membership_changes(read_table(spark, data_dir, "index_snapshots"))
+    return index.membership_changes(read_table(spark, data_dir, "index_snapshots", INDEX_WEIGHTS))
 
 
 def index_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

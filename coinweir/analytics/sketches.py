@@ -103,7 +103,10 @@ def heavy_tickers(news: DataFrame, share: float = 0.005, tolerance: float = 0.00
     # Spark can't combine zero summaries; with a grouping key, an empty partition has no group to combine.
     return (
         summaries.groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("entries").alias("total_mentions"))
+        .agg(
+            F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
+            F.sum("entries").alias("total_mentions"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(summary, {most})) AS (ticker, mention_estimate)", "total_mentions")
         .where(F.col("mention_estimate") >= (share - tolerance / 2) * F.col("total_mentions"))
     )

@@ -75,7 +75,8 @@ members AS (
     FROM (SELECT day, unnest(constituents) AS c FROM baskets) WHERE c.id IS NOT NULL GROUP BY ALL),
 steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS previous_day FROM baskets QUALIFY previous_day IS NOT NULL),
 later AS (SELECT day, coin_id, previous_day, 'entered' AS change, weight FROM steps JOIN members ON held_on = day),
-earlier AS (SELECT day, coin_id, previous_day, 'left' AS change, weight FROM steps JOIN members ON held_on = previous_day)
+earlier AS (SELECT day, coin_id, previous_day, 'left' AS change, weight
+    FROM steps JOIN members ON held_on = previous_day)
 SELECT * FROM later ANTI JOIN earlier USING (day, coin_id)
 UNION ALL SELECT * FROM earlier ANTI JOIN later USING (day, coin_id)"""
 
@@ -99,7 +100,8 @@ weights AS (
     SELECT time, c.id, max(c.weight) AS weight FROM (SELECT time, unnest(constituents) AS c FROM kept)
     WHERE c.id IS NOT NULL AND isfinite(c.weight) GROUP BY ALL)
 SELECT id AS coin_id, date_trunc('month', time)::DATE AS month, count(*) AS snapshot_count, avg(weight) AS avg_weight,
-    min(weight) AS min_weight, max(weight) AS max_weight, min(place)::INT AS best_rank, arg_max(weight, time) AS last_weight
+    min(weight) AS min_weight, max(weight) AS max_weight, min(place)::INT AS best_rank,
+    arg_max(weight, time) AS last_weight
 FROM (SELECT *, rank() OVER (PARTITION BY time ORDER BY weight DESC) AS place FROM weights) GROUP BY ALL"""
 
 INDEX_TAG_EXPOSURE = f"""
@@ -144,7 +146,8 @@ WITH {_TOTALS},
 statements AS (FROM totals WHERE trade_date IS NOT NULL AND inflow IS NOT NULL {newest_per("trade_date, fetched_at")}),
 steps AS (SELECT *, lag(inflow) OVER (PARTITION BY trade_date ORDER BY fetched_at) AS old_inflow FROM statements)
 SELECT trade_date, (row_number() OVER (PARTITION BY trade_date ORDER BY fetched_at))::INT AS revision_no,
-    {utc("fetched_at")} AS revised_at, old_inflow, inflow AS new_inflow, (revised_at::DATE - trade_date)::INT AS days_after
+    {utc("fetched_at")} AS revised_at, old_inflow, inflow AS new_inflow,
+    (revised_at::DATE - trade_date)::INT AS days_after
 FROM steps WHERE inflow <> old_inflow"""
 
 ETF_CUMULATIVE_CHECK = f"""
@@ -159,7 +162,8 @@ FROM days WINDOW response AS (PARTITION BY fetch_id ORDER BY trade_date) QUALIFY
 ETF_FLOW_RECONCILIATION = f"""
 WITH {_TOTALS}, {_FLOWS},
 from_files AS (
-    SELECT trade_date, round(coalesce(list_sum([{", ".join(FUNDS)}]), 0), 6) AS fund_sum, Total AS stated_total FROM flows)
+    SELECT trade_date, round(coalesce(list_sum([{", ".join(FUNDS)}]), 0), 6) AS fund_sum, Total AS stated_total
+    FROM flows)
 SELECT trade_date, fund_sum, stated_total, inflow / 1e6 AS feed_total,
     CASE WHEN fund_sum IS NULL THEN 'feed_only' WHEN inflow IS NULL THEN 'file_only'
         WHEN stated_total IS NULL OR abs(round(stated_total - fund_sum, 6)) > 0.05 THEN 'bad_file_total'
@@ -265,7 +269,8 @@ chains(id, is_base, root, depth) AS (
     SELECT id, host_text IS NULL, id, 0 FROM hosted WHERE host_id IS NULL
     UNION ALL
     SELECT hosted.id, is_base, root, depth + 1 FROM hosted JOIN chains ON host_id = chains.id)
-SELECT id AS coin_id, host_id, CASE WHEN is_base THEN 'resolved' WHEN NOT is_base THEN 'broken' ELSE 'cycle' END AS status,
+SELECT id AS coin_id, host_id,
+    CASE WHEN is_base THEN 'resolved' WHEN NOT is_base THEN 'broken' ELSE 'cycle' END AS status,
     CASE WHEN is_base THEN root END AS base_id, CASE WHEN is_base THEN depth END AS depth
 FROM hosted LEFT JOIN chains USING (id)"""
 
@@ -274,7 +279,8 @@ WITH RECURSIVE listings AS MATERIALIZED (
     SELECT DISTINCT id, e.platform.coin.id AS chain,
         translate(trim(e.contract_address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
     FROM (SELECT id, unnest(contract_address) AS e FROM coin_records) WHERE id IS NOT NULL AND address <> ''),
-links AS MATERIALIZED (SELECT DISTINCT a.id, b.id AS other FROM listings AS a JOIN listings AS b USING (chain, address)),
+links AS MATERIALIZED (SELECT DISTINCT a.id, b.id AS other
+    FROM listings AS a JOIN listings AS b USING (chain, address)),
 reach(coin_id, member) AS (
     SELECT id, id FROM coin_records WHERE id IS NOT NULL
     UNION
@@ -303,7 +309,8 @@ FROM ranked LEFT JOIN ranked AS earlier ON earlier.id = ranked.id AND earlier.mo
 
 MARKET_DAILY_OVERVIEW = f"""
 WITH {ARTICLES}, {READINGS}, {SNAPSHOTS}, {_TOTALS},
-coverage AS (SELECT day, count(*) AS published, avg(overall) AS news_sentiment FROM articles WHERE day IS NOT NULL GROUP BY day)
+coverage AS (SELECT day, count(*) AS published, avg(overall) AS news_sentiment
+    FROM articles WHERE day IS NOT NULL GROUP BY day)
 SELECT day, close AS index_close, mood AS fear_greed, inflow AS etf_net_inflow, coalesce(published, 0) AS article_count,
     news_sentiment
 FROM closes FULL JOIN moods USING (day) FULL JOIN (SELECT trade_date AS day, inflow FROM inflows) USING (day)
@@ -337,7 +344,8 @@ WITH entries AS (
     SELECT e.ticker, date_trunc('month', {time_text("time_published")})::DATE AS month, url, source
     FROM (SELECT *, unnest(ticker_sentiment) AS e FROM news_articles) WHERE e.ticker IS NOT NULL AND month IS NOT NULL),
 running AS (SELECT *, count(DISTINCT url) OVER (PARTITION BY ticker ORDER BY month) AS to_date FROM entries)
-SELECT ticker, month, count(DISTINCT url) AS articles, count(DISTINCT source) AS sources, max(to_date) AS articles_to_date
+SELECT ticker, month, count(DISTINCT url) AS articles, count(DISTINCT source) AS sources,
+    max(to_date) AS articles_to_date
 FROM running GROUP BY ALL"""
 
 EXACT_TICKER_COUNTS = """

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir import catalog
-from coinweir.plans import loads, publish
+from coinweir.plans import collect, loads, publish
 from coinweir.plans.feeds import find_feed
 from coinweir.quality.files import check_files
 from coinweir.session import build_session
@@ -24,12 +24,24 @@ from coinweir.sinks.archive import write_archive
 from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import Warehouse, open_warehouse
 from coinweir.sources import flows, landing
+from coinweir.sources.tables import stream_table
 from coinweir.streaming.ingest import IncrementalIngest
+from coinweir.streaming.market import IndexMoodJoin, LatestCoinWeights, MoodAlerts
+from coinweir.streaming.news import HourlySentiment, NewsBursts, NewsDeduplication
 from coinweir.workspace import checkpoint
 
 REJECTED_FILES = 3
 _ROWS_SHOWN = 40
 
+_STREAMS = {
+    "news-dedup": (NewsDeduplication, "news_articles"),
+    "hourly-sentiment": (HourlySentiment, "news_articles"),
+    "news-bursts": (NewsBursts, "news_articles"),
+    "mood-alerts": (MoodAlerts, "fear_greed_readings"),
+    "coin-weights": (LatestCoinWeights, "index_snapshots"),
+    "index-mood": (IndexMoodJoin, "index_snapshots", "fear_greed_readings"),
+}
+
 
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -40,7 +52,9 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return open_warehouse(spark, args.warehouse, {name: str(value) for name, value in options.items()}, dict(args.table))
+    return open_warehouse(
+        spark, args.warehouse, {name: str(value) for name, value in options.items()}, dict(args.table)
+    )
 
 
 def _report(outcomes: DataFrame) -> int:
@@ -49,14 +63,26 @@ def _report(outcomes: DataFrame) -> int:
     return 0 if outcomes.where(rejected).isEmpty() else REJECTED_FILES
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(_ROWS_SHOWN, truncate=40)
+    return 0
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest daily file of each feed."""
-    return _report(loads.run_daily(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args)))
+    return _report(
+        loads.run_daily(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args))
+    )
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest history file of the mood, index and news feeds."""
-    return _report(loads.run_backfill(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args)))
+    return _report(
+        loads.run_backfill(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args))
+    )
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -69,9 +95,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load every file that has arrived since the last ingest."""
     lake = Lake(spark, args.lake)
     earlier_loads = checkpoint(lake.recorded("load_log").select("load_id").distinct())
-    job = IncrementalIngest(lake, _warehouse(spark, args))
-    for query in job.start(landing.stream_landing(spark, args.raw), every=args.every):
-        query.awaitTermination()
+    IncrementalIngest(lake, _warehouse(spark, args)).run(landing.stream_landing(spark, args.raw), every=args.every)
     return _report(lake.recorded("load_log").join(earlier_loads, "load_id", "left_anti").drop("load_id"))
 
 
@@ -110,10 +134,27 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> int:
 def flow_pages(spark: SparkSession, args: argparse.Namespace) -> int:
     """Extract the fund-flow table of saved web pages as CSV."""
     rows = flows.with_signed_amounts(flows.table_rows(flows.read_flow_pages(spark, args.source)))
-    exports.write_ragged_csv(rows, F.col("cells"), args.output)
+    exports.write_ragged_csv(checkpoint(rows), args.output)
     return 0
 
 
+def collect_tables(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the collected tables, which queries and streams read, up to date."""
+    collect.collect_feeds(landing.feed_files(landing.read_landing(spark, args.raw)), args.data)
+    if args.from_lake:
+        collect.collect_lake(Lake(spark, args.from_lake), args.data)
+    if args.from_flows:
+        collect.collect_flows(spark, args.from_flows, args.data)
+    return 0
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Start or resume a streaming job on the collected tables."""
+    job_type, *tables = _STREAMS[args.job]
+    streams = (stream_table(spark, args.data, table) for table in tables)
+    return _deliver(job_type(spark, args.state).run(*streams, every=args.every), args)
+
+
 def _query_arguments(query: catalog.Query, settings: Sequence[tuple[str, str]]) -> dict:
     readers = {int: int, float: float, date: date.fromisoformat}
     accepted = {
@@ -130,12 +171,7 @@ def _query_arguments(query: catalog.Query, settings: Sequence[tuple[str, str]])
 def run_query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on a folder of collected tables."""
     query = catalog.all_queries()[args.name]
-    result = query(spark, args.data, **_query_arguments(query, args.set))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(_ROWS_SHOWN, truncate=40)
-    return 0
+    return _deliver(query(spark, args.data, **_query_arguments(query, args.set)), args)
 
 
 def _list_queries() -> int:
@@ -147,19 +183,46 @@ def _list_queries() -> int:
 
 
 _ARGUMENTS = {
+    "--conf": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a Spark setting",
+    },
     "--raw": {"required": True, "help": "landing area, holding <feed>/<daily|history>/*.json"},
     "--lake": {"required": True, "help": "root of the Parquet lake"},
     "--warehouse": {"required": True, "help": "a jdbc: URL or a folder of tables"},
-    "--jdbc-options": {"type": Path, "metavar": "FILE", "help": "JSON object of Spark JDBC options, such as credentials"},
-    "--table": {"type": _assignment, "action": "append", "default": [], "metavar": "OURS=YOURS", "help": "rename a table"},
+    "--jdbc-options": {
+        "type": Path,
+        "metavar": "FILE",
+        "help": "JSON object of Spark JDBC options, such as credentials",
+    },
+    "--table": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "OURS=YOURS",
+        "help": "rename a table",
+    },
     "--feed": {"required": True, "choices": landing.FEED_NAMES},
     "--folder": {"default": "daily", "choices": landing.FOLDERS},
     "--every": {"metavar": "INTERVAL", "help": "keep running, looking for files every '5 minutes' or the like"},
     "--source": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder to write"},
+    "--from-lake": {"metavar": "LAKE", "help": "also collect this lake's listing and index rows"},
+    "--from-flows": {"metavar": "FOLDER", "help": "also collect the fund-flow files and pages in this folder"},
+    "job": {"choices": _STREAMS},
+    "--state": {"required": True, "help": "lasting folder for the job's checkpoints and tables"},
     "name": {"choices": catalog.all_queries(), "metavar": "NAME", "help": "see the list command"},
     "--data": {"required": True, "help": "folder holding <table>.parquet"},
-    "--set": {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query parameter"},
+    "--set": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a query parameter",
+    },
     "--save": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -176,6 +239,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int], Se
     "check": (check, ("--raw", "--lake")),
     "archive": (archive, ("--raw", "--output")),
     "flow-pages": (flow_pages, ("--source", "--output")),
+    "collect": (collect_tables, ("--raw", "--data", "--from-lake", "--from-flows")),
+    "stream": (stream, ("job", "--data", "--state", "--every", "--save")),
     "query": (run_query, ("name", "--data", "--set", "--save")),
 }
 
@@ -186,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.add_parser("list", help="List the named queries.")
     return parser
@@ -197,4 +262,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         return _list_queries()
-    return args.run(SparkSession.getActiveSession() or build_session(f"coinweir {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"coinweir {args.command}", settings=dict(args.conf))
+    return args.run(spark, args)

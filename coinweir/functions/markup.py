@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The rest of a tag after its name. A quoted attribute value may hold a ">".
-_TAG_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = r"</?[A-Za-z]" + _TAG_REST
-_HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+_HIDDEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _ENTITY = r"&#?\w{1,32};"
 _LAST_CODE_POINT = 0x10FFFF
 
@@ -21,7 +21,7 @@ def without_hidden(markup: Column) -> Column:
 
 
 def _element(tag: str) -> str:
-    return rf"(?is)<{tag}(?=[\s>]){_TAG_REST}(.*?)</{tag}\s*>"
+    return rf"(?is)<{tag}(?=[\s>]){_TAG_REST}((?:[^<]++|<(?!/{tag}\s*>))*+)</{tag}\s*>"
 
 
 def first_element(markup: Column, tag: str) -> Column:
@@ -64,11 +64,11 @@ def decode_entities(text: Column) -> Column:
         )
         return F.coalesce(character, piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|&|[^&]+"), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"{_ENTITY}|&|[^&]+"), 0), decode), "")
+    return F.when(text.rlike("&(?!nbsp;)"), decoded).otherwise(F.replace(text, F.lit("&nbsp;"), F.lit(html5["nbsp;"])))
 
 
 def visible_text(markup: Column) -> Column:
     """The text without tags and outer white space (no-break spaces too), entities decoded."""
-    text = decode_entities(F.regexp_replace(markup, _ANY_TAG, ""))
+    text = decode_entities(F.when(markup.contains("<"), F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup))
     return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")

@@ -18,7 +18,10 @@ _POINTS_PER_PARTITION = 1_000_000
 def category_measures(category_records: DataFrame) -> DataFrame:
     """Each category's newest positive figures as logarithms, since they span many orders of magnitude."""
     usable = category_records.where(
-        F.isnotnull("id") & (finite(F.col("market_cap")) > 0) & (finite(F.col("volume")) > 0) & (F.col("num_tokens") > 0)
+        F.isnotnull("id")
+        & (finite(F.col("market_cap")) > 0)
+        & (finite(F.col("volume")) > 0)
+        & (F.col("num_tokens") > 0)
     )
     return newest_per(usable, ["id"], ["market_cap", "volume", "num_tokens"]).selectExpr(
         "id", "ln(market_cap) AS log_cap", "ln(volume) - ln(market_cap) AS log_turnover", "ln(num_tokens) AS log_tokens"
@@ -46,7 +49,9 @@ def cluster_categories(category_records: DataFrame, centres_folder: str, cluster
     Each cluster's size and centre, in the measures' own units, are written to ``centres_folder``.
     """
     assigned = _assign(checkpoint(category_measures(category_records)), cluster_count)
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in MEASURES))
+    centres = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"), *(F.avg(name).alias(name) for name in MEASURES)
+    )
     require_replaceable(category_records.sparkSession, centres_folder)
     centres.write.mode("overwrite").parquet(centres_folder)
     return assigned

@@ -64,7 +64,9 @@ def examples(received: DataFrame, snapshots: DataFrame, news: DataFrame) -> Data
 
 def train(known: DataFrame, model_folder: str) -> LinearRegressionModel:
     """Fit the day-to-day change on :func:`examples` and save the model in a new folder."""
-    changes = known.where("actual IS NOT NULL").selectExpr("features", "CAST(actual - previous_value AS double) AS label")
+    changes = known.where("actual IS NOT NULL").selectExpr(
+        "features", "CAST(actual - previous_value AS double) AS label"
+    )
     regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", predictionCol="change")
     model = regression.fit(changes.withColumn("features", array_to_vector(F.col("features"))))
     model.write().save(model_folder)
@@ -79,7 +81,9 @@ def predict(unknown: DataFrame, model: LinearRegressionModel | None) -> DataFram
     return changed.select("day", "actual", "previous_value", F.round(on_scale, 6).alias("predicted"))
 
 
-def backtest(received: DataFrame, snapshots: DataFrame, news: DataFrame, trained_before: date, model_folder: str) -> DataFrame:
+def backtest(
+    received: DataFrame, snapshots: DataFrame, news: DataFrame, trained_before: date, model_folder: str
+) -> DataFrame:
     """Train on the days before a date, and forecast each later day whose outcome is known."""
     known = checkpoint(examples(received, snapshots, news).where("actual IS NOT NULL"))
     earlier = known.where(F.col("day") < trained_before)

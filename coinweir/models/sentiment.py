@@ -51,7 +51,9 @@ def train(labelled: DataFrame, model_folder: str) -> None:
 
     is_prior = F.col("word") == _EVERY_ARTICLE
     seen = sum((F.col(column) for column in shares), F.lit(0))
-    chi_squared = sum((F.pow(F.col(column) - seen * share, 2) / (seen * share) for column, share in shares.items()), F.lit(0))
+    chi_squared = sum(
+        (F.pow(F.col(column) - seen * share, 2) / (seen * share) for column, share in shares.items()), F.lit(0)
+    )
 
     def weight(column: str) -> Column:
         if column not in shares:
@@ -59,7 +61,9 @@ def train(labelled: DataFrame, model_folder: str) -> None:
         likelihood = F.log(F.col(column) + _SMOOTHING * shares[column]) - math.log(shares[column])
         return F.round(F.when(is_prior, F.log(column)).otherwise(likelihood) * 1e6).cast("bigint")
 
-    model = counts.where(is_prior | (chi_squared >= _CHI_SQUARED_CUT)).withColumns({column: weight(column) for column in totals})
+    model = counts.where(is_prior | (chi_squared >= _CHI_SQUARED_CUT)).withColumns(
+        {column: weight(column) for column in totals}
+    )
     require_replaceable(labelled.sparkSession, model_folder)
     model.write.mode("overwrite").parquet(model_folder)
 
@@ -72,11 +76,16 @@ def predict(articles: DataFrame, model_folder: str) -> DataFrame:
     model = read_folder(articles.sparkSession, model_folder, _MODEL_SCHEMA)
     identity = [name for name in articles.columns if name not in ("title", "summary")]
     candidates = (
-        F.struct(F.sum(column).alias("evidence"), F.lit(label == FALLBACK_LABEL).alias("wins_ties"), F.lit(label).alias("label"))
+        F.struct(
+            F.sum(column).alias("evidence"),
+            F.lit(label == FALLBACK_LABEL).alias("wins_ties"),
+            F.lit(label).alias("label"),
+        )
         for label, column in _COLUMNS.items()
     )
     weighted = lookup_join(articles.select(*identity, _words()), model, ["word"], "left")
-    return weighted.groupBy(*identity).agg(F.greatest(*candidates)["label"].alias("predicted_label"))
+    telling = weighted.where((F.col("word") == _EVERY_ARTICLE) | F.coalesce(*_COLUMNS.values()).isNotNull())
+    return telling.groupBy(*identity).agg(F.greatest(*candidates)["label"].alias("predicted_label"))
 
 
 def label_unseen(news: DataFrame, trained_before: date, model_folder: str) -> DataFrame:
@@ -89,4 +98,6 @@ def label_unseen(news: DataFrame, trained_before: date, model_folder: str) -> Da
     )
     is_training = F.isnotnull("label") & (F.col("time_published") < as_utc(trained_before))
     train(articles.where(is_training), model_folder)
-    return predict(articles.where(~is_training).selectExpr("url", "label AS given_label", "title", "summary"), model_folder)
+    return predict(
+        articles.where(~is_training).selectExpr("url", "label AS given_label", "title", "summary"), model_folder
+    )

@@ -49,7 +49,9 @@ def assign_themes(articles: DataFrame, theme_count: int = THEME_COUNT) -> DataFr
     vectorizer = PipelineModel(
         [
             CountVectorizerModel.from_vocabulary(vocabulary, "words", "present"),
-            ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"
+            ),
             Normalizer(inputCol="weighted", outputCol="features"),
         ]
     )
@@ -57,7 +59,9 @@ def assign_themes(articles: DataFrame, theme_count: int = THEME_COUNT) -> DataFr
     vectors = checkpoint(vectorizer.transform(laid_out).drop("words", "present", "weighted"))
     model = KMeans(k=theme_count, seed=1, maxIter=20, tol=1e-2, predictionCol="theme").fit(vectors)
     names = [
-        ", ".join(vocabulary[place] for place in (-centre).argsort(kind="stable")[:TERMS_PER_THEME] if centre[place] > 0)
+        ", ".join(
+            vocabulary[place] for place in (-centre).argsort(kind="stable")[:TERMS_PER_THEME] if centre[place] > 0
+        )
         for centre in model.clusterCenters()
     ]
     return model.transform(vectors).withColumn("top_terms", F.get(F.lit(names), F.col("theme"))).drop("features")

@@ -18,11 +18,11 @@ def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return with_computed_once(rows, name, value).where(F.isnotnull(name))
 
 
-def spread(rows: DataFrame, *keys: str, splits_per_core: int = 1) -> DataFrame:
-    """Give every core a share of a scan that has too few splits to keep them all busy.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core an even share of a scan that has too few splits to keep them all busy.
 
-    Documents compress so well that one split can hold minutes of parsing. A scan that already
-    has enough splits is left alone, so large inputs are never shuffled here.
+    Documents compress so well that one split can hold minutes of parsing, while its neighbours
+    hold none. A scan with plenty of splits is left alone, so large inputs are never shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < splits_per_core * cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows

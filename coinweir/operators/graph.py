@@ -7,7 +7,6 @@ from coinweir.operators.joins import fits_broadcast, skew_join
 from coinweir.workspace import checkpoint, stage
 
 _ITEMS_PER_BLOCK = 32
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def co_occurrences(baskets: DataFrame) -> DataFrame:
@@ -50,14 +49,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     held = (both_ways.repartition("node") if few_nodes else both_ways).persist()
     score = ((1 - damping) * even_share + damping * F.sum(F.col("outflow") * F.col("weight"))).alias("score")
     try:
-        held.count()
-        for iteration in range(1, iterations + 1):
+        for _ in range(iterations):
             sent = scores.selectExpr("node AS neighbour", "score / link_weight AS outflow")
             arriving = held.join(F.broadcast(sent), "neighbour") if few_nodes else skew_join(held, sent, ["neighbour"])
             # Links run both ways, so what arrives at a node also gives its own degrees, without a join.
-            scores = arriving.groupBy("node").agg(*degrees, score)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = stage(scores, "scores")
+            scores = checkpoint(arriving.groupBy("node").agg(*degrees, score))
         return scores
     finally:
         held.unpersist()
@@ -65,7 +61,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each walk by the known walk that starts where it ends."""
-    onward = known.selectExpr("id AS reached", "reached AS next_reached", "depth AS next_depth", "at_root AS next_at_root")
+    onward = known.selectExpr(
+        "id AS reached", "reached AS next_reached", "depth AS next_depth", "at_root AS next_at_root"
+    )
     return skew_join(walks, onward, ["reached"]).selectExpr(
         "id", "next_reached AS reached", "depth + next_depth AS depth", "next_at_root AS at_root"
     )
@@ -86,7 +84,9 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     while still_open not in (0, open_before):
         known = stage(known.where("at_root").unionByName(_hop(known.where("NOT at_root"), known)), "walks")
         open_before, still_open = still_open, known.where("NOT at_root").count()
-    return _hop(walks, known).selectExpr("id", "if(at_root, reached, NULL) AS root", "if(at_root, depth, NULL) AS depth")
+    return _hop(walks, known).selectExpr(
+        "id", "if(at_root, reached, NULL) AS root", "if(at_root, depth, NULL) AS depth"
+    )
 
 
 def _with_least_neighbour(edges: DataFrame, of_end: str) -> DataFrame:
@@ -96,7 +96,9 @@ def _with_least_neighbour(edges: DataFrame, of_end: str) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (id, is_leaf)")
-    return ends.groupBy("id").agg(F.expr("bool_or(is_leaf) AND count(*) > 1").alias("tangled")).where("tangled").isEmpty()
+    return (
+        ends.groupBy("id").agg(F.expr("bool_or(is_leaf) AND count(*) > 1").alias("tangled")).where("tangled").isEmpty()
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:

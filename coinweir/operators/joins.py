@@ -10,6 +10,9 @@ BROADCAST_LIMIT_SETTING = "spark.coinweir.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# As many as a 64-bit mask can list.
+_SALTS = 64
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of scalar columns against the broadcast limit.
@@ -24,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _join_in_place(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join without moving the key columns to the front."""
+    return rows.join(lookup, list(keys), how).select(*dict.fromkeys(rows.columns + lookup.columns))
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
 ) -> DataFrame:
@@ -43,5 +51,28 @@ def skew_join(
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored ``lookup``: by broadcast if it measures small, else by :func:`skew_join`."""
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return _join_in_place(rows, F.broadcast(lookup), keys, how)
     return skew_join(rows, lookup, keys, how)
+
+
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(_SALTS))
+
+
+def salts_of(spread_by: str) -> Column:
+    """An aggregate to add to a summary, noting the salts among each group's rows for :func:`salted_join`."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(spread_by))).alias("_salts")
+
+
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a per-key ``summary`` of themselves, each key spread by the column ``spread_by``.
+
+    A summary row is repeated only for the salts that its key's rows have. A hot key is thus cut
+    into 64 parts, while the many keys with a single row cost nothing extra.
+    """
+    salts = F.expr(f"""CASE WHEN _salts > 0 AND bit_count(_salts) = 1 THEN array(bit_count(_salts - 1))
+        ELSE filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1) END""")
+    repeated = summary.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return _join_in_place(rows.withColumn("_salt", _salt(spread_by)), repeated, [*keys, "_salt"], how).drop("_salt")

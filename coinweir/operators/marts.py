@@ -13,6 +13,7 @@ from coinweir.functions.times import utc_day
 from coinweir.operators.joins import lookup_join
 from coinweir.operators.normalize import merge_epoch_column
 from coinweir.operators.unnest import ARTICLE_FIELDS
+from coinweir.schemas import TAG_LIST_NAMES
 from coinweir.workspace import checkpoint
 
 TAG_LISTS = ("tags", "tag_names", "tag_groups")
@@ -50,7 +51,7 @@ def categories(rows: DataFrame, *keep: str) -> DataFrame:
 
 def join_tag_lists(rows: DataFrame) -> DataFrame:
     """Join each of the three tag lists on its own; afterwards their positions no longer line up."""
-    renamed = rows.withColumnsRenamed({"tag-names": "tag_names", "tag-groups": "tag_groups"})
+    renamed = rows.withColumnsRenamed(TAG_LIST_NAMES)
     return renamed.withColumns({name: join_distinct(F.col(name)) for name in TAG_LISTS})
 
 

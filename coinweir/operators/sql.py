@@ -20,7 +20,8 @@ from coinweir.sources.sql import FILES, IS_DAILY, IS_HISTORY, PAGE_CELLS
 _ARTICLE = "title, url, time_published, summary, source, overall_sentiment_score, overall_sentiment_label"
 _LANDED_ARTICLE = f"""
     {json_fields(json_text, "r", "title", "url", "time_published", "summary", "source")},
-    {json_fields(json_number, "r", "overall_sentiment_score")}, {json_fields(json_text, "r", "overall_sentiment_label")}"""
+    {json_fields(json_number, "r", "overall_sentiment_score")},
+    {json_fields(json_text, "r", "overall_sentiment_label")}"""
 _LANDED_CONSTITUENT = f"""
     {json_fields(json_number, "c", "weight")}, {json_fields(json_whole, "c", "id")},
     {json_fields(json_text, "c", "name", "symbol", "url")}"""
@@ -58,7 +59,8 @@ def landed_constituents(condition: str, time_field: str) -> str:
     return f"""
     WITH {FILES}
     SELECT path, {_LANDED_CONSTITUENT}, index_value, last_update
-    FROM (SELECT path, {json_number("r", "value")} AS index_value, {time_text(json_text("r", time_field))} AS last_update,
+    FROM (SELECT path, {json_number("r", "value")} AS index_value,
+        {time_text(json_text("r", time_field))} AS last_update,
             unnest({json_objects("r", "constituents")}) AS c
         FROM records WHERE feed = 'index' AND {condition})"""
 
@@ -82,15 +84,18 @@ KEYED_MAP_TO_ROWS = f"""
 WITH {FILES}
 SELECT path, {json_fields(json_whole, "r", "id")}, {json_fields(json_text, "r", "symbol")},
     {json_text(json_member("r", "platform"), "id")} AS platform_id,
-    {json_fields(json_text, json_member("r", "platform"), "token_address")}, {json_fields(json_whole, "r", "is_hidden")},
+    {json_fields(json_text, json_member("r", "platform"), "token_address")},
+    {json_fields(json_whole, "r", "is_hidden")},
     {json_fields(json_number, "r", "self_reported_circulating_supply", "self_reported_market_cap")},
     try_cast({json_text("r", "infinite_supply")} AS BOOLEAN) AS infinite_supply
 FROM records WHERE feed = 'coins' AND {IS_DAILY}"""
 
 RECORD_ARRAY_TO_ROWS = f"""
 WITH {FILES}
-SELECT path, {json_fields(json_text, "r", "id", "name", "title", "description")}, {json_fields(json_whole, "r", "num_tokens")},
-    {json_fields(json_number, "r", "avg_price_change", "market_cap", "volume")}, {json_fields(json_text, "r", "last_updated")},
+SELECT path, {json_fields(json_text, "r", "id", "name", "title", "description")},
+    {json_fields(json_whole, "r", "num_tokens")},
+    {json_fields(json_number, "r", "avg_price_change", "market_cap", "volume")},
+    {json_fields(json_text, "r", "last_updated")},
     {json_fields(json_number, "r", "market_cap_change", "volume_change")}
 FROM records WHERE feed = 'categories' AND {IS_DAILY}"""
 
@@ -125,11 +130,13 @@ FROM (SELECT *, unnest(ticker_sentiment) AS e FROM news_articles) WHERE e IS NOT
 NEWS_LONG_TABLE = typed_news(f"{NEWS_TOPICS} UNION ALL BY NAME {NEWS_TICKERS}")
 
 EPOCH_TO_UPDATE_TIME = f"""
-SELECT fetch_id, item_no, {utc("fetched_at")} AS fetched_at, value, value_classification, {reading_time()} AS update_time
+SELECT fetch_id, item_no, {utc("fetched_at")} AS fetched_at, value, value_classification,
+    {reading_time()} AS update_time
 FROM fear_greed_readings"""
 
 PARSE_TIME_COLUMNS = f"""
-SELECT * REPLACE ({utc("fetched_at")} AS fetched_at, {time_text("last_updated")} AS last_updated) FROM category_records"""
+SELECT * REPLACE ({utc("fetched_at")} AS fetched_at, {time_text("last_updated")} AS last_updated)
+FROM category_records"""
 
 NANOS_TO_TIMESTAMP = f"SELECT * REPLACE ({nanos('last_update')} AS last_update) FROM index_lake"
 
@@ -142,7 +149,8 @@ FROM coin_records"""
 
 ACCOUNTING_NEGATIVES = f"WITH {PAGE_CELLS} SELECT * FROM page_cells"
 
-MART_FEAR_GREED = f"SELECT try_cast(value AS INT) AS value, value_classification, update_time FROM ({EPOCH_TO_UPDATE_TIME})"
+MART_FEAR_GREED = f"""
+SELECT try_cast(value AS INT) AS value, value_classification, update_time FROM ({EPOCH_TO_UPDATE_TIME})"""
 
 MART_INDEX = f"SELECT {INDEX_TABLE_COLUMNS} FROM ({INDEX_CONSTITUENTS_DAILY})"
 
@@ -161,7 +169,8 @@ FROM records WHERE feed = 'etf' AND {IS_DAILY}"""
 HISTORY_PLUS_DAILY = f"""
 SELECT try_cast(value AS INT) AS value, value_classification, time AS update_time, origin,
     time IS NOT NULL AND count(DISTINCT origin) OVER (PARTITION BY time::DATE) = 2 AS day_in_both
-FROM (SELECT *, {reading_time()} AS time, if(epoch_seconds IS NULL, 'daily', 'history') AS origin FROM fear_greed_readings)"""
+FROM (SELECT *, {reading_time()} AS time, if(epoch_seconds IS NULL, 'daily', 'history') AS origin
+    FROM fear_greed_readings)"""
 
 PREVIOUS_DAY_SLICE = f"SELECT * FROM ({_ARTICLE_LISTING}) WHERE time_published::DATE = DATE '2025-06-06'"
 

@@ -60,14 +60,26 @@ class Feed:
 
 
 FEAR_GREED = Feed(
-    "fear_greed", schemas.FEAR_GREED_RECORD, "fear_greed", marts.fear_greed, "update_time", parse_times=_parse_reading_times
+    "fear_greed",
+    schemas.FEAR_GREED_RECORD,
+    "fear_greed",
+    marts.fear_greed,
+    "update_time",
+    parse_times=_parse_reading_times,
 )
 INDEX = Feed(
-    "index", schemas.INDEX_RECORD, "index_constituents", marts.index_constituents, "last_update", flatten=unnest.daily_constituents
+    "index",
+    schemas.INDEX_RECORD,
+    "index_constituents",
+    marts.index_constituents,
+    "last_update",
+    flatten=unnest.daily_constituents,
 )
 CATEGORIES = Feed("categories", schemas.CATEGORY_RECORD, "categories", marts.categories, "last_updated")
 COINS = Feed("coins", schemas.COIN_RECORD, "coin_metadata", marts.coin_metadata, "date_added")
-NEWS = Feed("news", schemas.NEWS_RECORD, "news", marts.news, "time_published", flatten=unnest.news_rows, exports_plain_csv=True)
+NEWS = Feed(
+    "news", schemas.NEWS_RECORD, "news", marts.news, "time_published", flatten=unnest.news_rows, exports_plain_csv=True
+)
 ETF = Feed("etf", schemas.ETF_RECORD, "etf_totals", marts.etf_totals, None, is_full_history=True)
 
 FEAR_GREED_HISTORY = replace(FEAR_GREED, folder="history", exports_quoted_csv=True)

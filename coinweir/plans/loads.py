@@ -116,7 +116,11 @@ def _summarize(outcomes: DataFrame, feed: Feed) -> Row:
 def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:
     if not feed.snapshot_per_file:
         return rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))
-    naming = {SNAPSHOT: file_stem(F.col("path")), "load_id": F.lit(load_id), "snapshot_id": feed.load_id(_fingerprint())}
+    naming = {
+        SNAPSHOT: file_stem(F.col("path")),
+        "load_id": F.lit(load_id),
+        "snapshot_id": feed.load_id(_fingerprint()),
+    }
     return rows.withColumns(naming).drop(*FILE_ORDER)
 
 

@@ -71,7 +71,8 @@ SELECT * EXCLUDE (path) REPLACE ({time_text("last_updated")} AS last_updated) FR
 
 COIN_METADATA_LOAD = coin_table(f"""(
     WITH {FILES}
-    SELECT {json_fields(json_whole, "r", "id")}, {json_fields(json_text, "r", "name", "symbol", "category", "description")},
+    SELECT {json_fields(json_whole, "r", "id")},
+        {json_fields(json_text, "r", "name", "symbol", "category", "description")},
         {json_fields(json_text, "r", "slug", "logo", "subreddit", "notice", "date_added")},
         json_extract_string(r, '$.tags[*]') AS tags, json_extract_string(r, '$."tag-names"[*]') AS tag_names,
         json_extract_string(r, '$."tag-groups"[*]') AS tag_groups
@@ -91,7 +92,8 @@ WAREHOUSE_REBUILD_FROM_LAKE = f"SELECT {INDEX_TABLE_COLUMNS} FROM ({NANOS_TO_TIM
 NEWS_ARTICLE_UPSERT = f"""
 SELECT url, title, source, {time_text("time_published")} AS time_published, overall_sentiment_score,
     overall_sentiment_label, min({utc("fetched_at")}) OVER article AS first_fetched_at,
-    max({utc("fetched_at")}) OVER article AS last_fetched_at, count(DISTINCT (fetch_id, item_no)) OVER article AS deliveries
+    max({utc("fetched_at")}) OVER article AS last_fetched_at,
+    count(DISTINCT (fetch_id, item_no)) OVER article AS deliveries
 FROM news_articles WHERE url IS NOT NULL WINDOW article AS (PARTITION BY url) {newest_per("url")}"""
 
 COIN_DIMENSION_UPSERT = f"""
@@ -106,10 +108,12 @@ FROM (FROM sides WHERE is_stored) AS stored FULL JOIN (FROM sides WHERE NOT is_s
 
 COIN_METADATA_HISTORY = f"""
 WITH sightings AS (
-    SELECT id, {utc("fetched_at")} AS valid_from, struct_pack(name, symbol, category, notice, tags := {joined("tags")}) AS coin
+    SELECT id, {utc("fetched_at")} AS valid_from,
+        struct_pack(name, symbol, category, notice, tags := {joined("tags")}) AS coin
     FROM coin_records WHERE id IS NOT NULL {newest_per("id, fetched_at")}),
 openings AS (FROM sightings QUALIFY coin IS DISTINCT FROM lag(coin) OVER (PARTITION BY id ORDER BY valid_from))
-SELECT id, (row_number() OVER history)::INT AS version, unnest(coin), valid_from, lead(valid_from) OVER history AS valid_to
+SELECT id, (row_number() OVER history)::INT AS version, unnest(coin), valid_from,
+    lead(valid_from) OVER history AS valid_to
 FROM openings WINDOW history AS (PARTITION BY id ORDER BY valid_from)"""
 
 INDEX_TABLE_COMPACTION = f"""

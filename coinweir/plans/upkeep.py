@@ -28,7 +28,11 @@ def coin_versions(coin_records: DataFrame) -> DataFrame:
         openings, ["id"], ["fetched_at"], earlier=total_before(F.lit(1)), valid_to=nearest_after(F.col("fetched_at"))
     )
     return versions.select(
-        "id", (F.col("earlier") + 1).cast("int").alias("version"), *TRACKED, F.col("fetched_at").alias("valid_from"), "valid_to"
+        "id",
+        (F.col("earlier") + 1).cast("int").alias("version"),
+        *TRACKED,
+        F.col("fetched_at").alias("valid_from"),
+        "valid_to",
     )
 
 

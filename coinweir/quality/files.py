@@ -54,7 +54,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
         return F.map_entries(F.transform_values(record, lambda _, value: json_kind(value)))
 
     described = documents.with_records(files, MapType(StringType(), VariantType()), field_kinds)
-    fields = described.select("path", "feed", "folder", "modified_at", F.inline(F.flatten("records")).alias("field", "kind"))
+    fields = described.select(
+        "path", "feed", "folder", "modified_at", F.inline(F.flatten("records")).alias("field", "kind")
+    )
     return (
         fields.groupBy(*fields.columns)
         .agg(F.count("*").alias("records"))
@@ -134,7 +136,12 @@ def run_ledger(files: DataFrame) -> DataFrame:
         }
     )
     is_new = F.col("run_date") == F.col("day")
-    status = F.when(~is_new, "unchanged").when(F.isnotnull("problem"), "rejected").when(written == 0, "empty").otherwise("loaded")
+    status = (
+        F.when(~is_new, "unchanged")
+        .when(F.isnotnull("problem"), "rejected")
+        .when(written == 0, "empty")
+        .otherwise("loaded")
+    )
     return (
         runs.withColumn("until", F.coalesce("day_before_next", last_day))
         .withColumn("run_date", F.explode(days_through(F.col("day"), F.col("until"))))

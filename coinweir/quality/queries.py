@@ -9,6 +9,7 @@ from coinweir.operators.normalize import parse_times
 from coinweir.operators.selection import LAST_RUN_DATE
 from coinweir.operators.unnest import daily_constituents
 from coinweir.quality import backfill, files, records
+from coinweir.schemas import INDEX_WEIGHTS
 from coinweir.sinks.lake import Lake
 from coinweir.sources.landing import daily_files, feed_files
 from coinweir.sources.tables import read_table
@@ -31,36 +32,38 @@ _TIME_COLUMN_TABLES = {
 }
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(feed_files(read_table(spark, data_dir, "raw_files")), "path")
+
+
 def payload_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed file; rejected ones are copied to a quarantine."""
-    landed = spread(feed_files(read_table(spark, data_dir, "raw_files")), "path")
-    return files.check_files(landed, Lake(spark, new_folder(spark, "lake")))
+    return files.check_files(_landed(spark, data_dir), Lake(spark, new_folder(spark, "lake")))
 
 
 def skip_empty_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that are worth loading: sound, and with at least one flat row."""
-    landed = spread(feed_files(read_table(spark, data_dir, "raw_files")), "path")
-    return files.with_data(landed).select("path", "feed", "folder", "record_count", "flat_row_count")
+    return files.with_data(_landed(spark, data_dir)).select("path", "feed", "folder", "record_count", "flat_row_count")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds that each feed's records have carried, and when."""
-    return files.schema_drift(spread(feed_files(read_table(spark, data_dir, "raw_files")), "path"))
+    return files.schema_drift(_landed(spark, data_dir))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days without a usable file, per feed."""
-    return files.feed_gaps(spread(daily_files(read_table(spark, data_dir, "raw_files")), "path"))
+    return files.feed_gaps(daily_files(_landed(spark, data_dir)))
 
 
 def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files whose data the lake lacks or holds in an outdated form."""
-    return files.unloaded(feed_files(read_table(spark, data_dir, "raw_files")), read_table(spark, data_dir, "lake_files"))
+    return files.unloaded(_landed(spark, data_dir), read_table(spark, data_dir, "lake_files"))
 
 
 def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily run loads and misses, and how the warehouse tables grow."""
-    return files.run_ledger(daily_files(read_table(spark, data_dir, "raw_files")))
+    return files.run_ledger(daily_files(_landed(spark, data_dir)))
 
 
 def missing_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def missing_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each index snapshot's weights are complete."""
-    return records.weight_check(read_table(spark, data_dir, "index_snapshots"))
+    return records.weight_check(read_table(spark, data_dir, "index_snapshots", INDEX_WEIGHTS))
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +100,4 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_window_coverage(spark: SparkSession, data_dir: str, run_date: date = LAST_RUN_DATE) -> DataFrame:
     """The index history held in each request window of the year before ``run_date``."""
-    return backfill.window_coverage(read_table(spark, data_dir, "index_snapshots"), run_date)
+    return backfill.window_coverage(read_table(spark, data_dir, "index_snapshots", INDEX_WEIGHTS), run_date)

@@ -135,5 +135,8 @@ def label_agreement(articles: DataFrame) -> DataFrame:
         .withColumn("expected_label", sentiment_label(F.col("score")))
         .withColumn("finding", finding)
         .groupBy(F.when(is_overall, "overall").otherwise("ticker").alias("level"), "expected_label")
-        .agg(F.count("*").alias("checked"), *(F.count_if(F.col("finding") == name).alias(name) for name in LABEL_FINDINGS))
+        .agg(
+            F.count("*").alias("checked"),
+            *(F.count_if(F.col("finding") == name).alias(name) for name in LABEL_FINDINGS),
+        )
     )

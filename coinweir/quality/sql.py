@@ -6,7 +6,8 @@ from coinweir.sources.sql import FILES, IS_DAILY, NEWEST_FIRST
 
 PAYLOAD_SHAPE_CHECK = f"""
 WITH {FILES}
-SELECT path, feed, folder, coalesce(problem, if(flat_row_count = 0, 'empty', 'ok')) AS verdict, record_count, flat_row_count
+SELECT path, feed, folder, coalesce(problem, if(flat_row_count = 0, 'empty', 'ok')) AS verdict, record_count,
+    flat_row_count
 FROM files"""
 
 SKIP_EMPTY_PAYLOADS = f"""
@@ -15,7 +16,8 @@ WITH {FILES} SELECT path, feed, folder, record_count, flat_row_count FROM files
 SCHEMA_DRIFT_REPORT = f"""
 WITH {FILES},
 fields AS (
-    SELECT path, feed, folder, modified_at, unnest(json_keys(r)) AS field, unnest(json_type(r, '$.*')) AS held FROM records)
+    SELECT path, feed, folder, modified_at, unnest(json_keys(r)) AS field, unnest(json_type(r, '$.*')) AS held
+    FROM records)
 SELECT feed, folder, field,
     CASE WHEN held = 'VARCHAR' THEN 'string' WHEN held IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(held) END AS kind,
@@ -29,7 +31,8 @@ covered AS (SELECT DISTINCT feed, modified_at::DATE AS day FROM files WHERE {IS_
 gaps AS (SELECT feed, day + 1 AS gap_start, lead(day) OVER (PARTITION BY feed ORDER BY day) - 1 AS gap_end FROM covered)
 SELECT *, (gap_end - gap_start + 1)::INT AS gap_days,
     (SELECT count(*) FROM files
-        WHERE files.feed = gaps.feed AND {IS_DAILY} AND modified_at::DATE BETWEEN gap_start AND gap_end) AS rejected_files
+        WHERE files.feed = gaps.feed AND {IS_DAILY}
+            AND modified_at::DATE BETWEEN gap_start AND gap_end) AS rejected_files
 FROM gaps WHERE gap_start <= gap_end"""
 
 UNLOADED_FILES = f"""
@@ -48,11 +51,13 @@ calendar AS (
     SELECT feed, unnest(generate_series(min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS run_date
     FROM daily GROUP BY feed),
 taken AS (
-    SELECT *, count(*) FILTER (day = run_date) OVER (PARTITION BY feed, run_date) - (day = run_date)::INT AS files_missed
+    SELECT *, count(*) FILTER (day = run_date) OVER (PARTITION BY feed,
+        run_date) - (day = run_date)::INT AS files_missed
     FROM calendar JOIN daily USING (feed) WHERE day <= run_date
     QUALIFY row_number() OVER (PARTITION BY feed, run_date ORDER BY {NEWEST_FIRST}) = 1),
 runs AS (
-    SELECT *, if(path = lag(path) OVER (PARTITION BY feed ORDER BY run_date), 'unchanged', status) AS outcome FROM taken)
+    SELECT *, if(path = lag(path) OVER (PARTITION BY feed ORDER BY run_date), 'unchanged', status) AS outcome
+    FROM taken)
 SELECT feed, run_date, path, outcome AS status, if(outcome = 'loaded', flat_row_count, 0) AS rows_written, files_missed,
     coalesce(if(feed = 'etf', arg_max(flat_row_count, run_date) FILTER (outcome = 'loaded') OVER so_far,
         sum(flat_row_count) FILTER (outcome = 'loaded') OVER so_far), 0)::BIGINT AS table_rows
@@ -66,7 +71,8 @@ FROM ({INDEX_CONSTITUENTS_DAILY}) WHERE name IS NULL OR symbol IS NULL"""
 INDEX_WEIGHT_CHECK = f"""
 WITH entries AS (SELECT fetch_id, unnest(constituents) AS c FROM index_snapshots)
 SELECT fetch_id, count(c)::INT AS constituent_count, (count(c) - count({finite("c.weight")}))::INT AS null_weights,
-    (count(c.id) - count(DISTINCT c.id))::INT AS repeated_ids, round(coalesce(sum({finite("c.weight")}), 0), 4) AS weight_sum,
+    (count(c.id) - count(DISTINCT c.id))::INT AS repeated_ids,
+    round(coalesce(sum({finite("c.weight")}), 0), 4) AS weight_sum,
     null_weights = 0 AND repeated_ids = 0 AND weight_sum BETWEEN 99.5 AND 100.5 AS passed
 FROM index_snapshots LEFT JOIN entries USING (fetch_id) GROUP BY fetch_id"""
 
@@ -113,12 +119,14 @@ expected AS (
         replace(lower(trim(label, ' ')), '_', '-') = lower(expected_label) AS alike
     FROM scores WHERE score IS NOT NULL)
 SELECT level, expected_label, count(*) AS checked, count(*) FILTER (label IS NULL) AS unlabelled,
-    count(*) FILTER (label = expected_label) AS matching, count(*) FILTER (label <> expected_label AND alike) AS misspelt,
+    count(*) FILTER (label = expected_label) AS matching,
+    count(*) FILTER (label <> expected_label AND alike) AS misspelt,
     count(*) FILTER (NOT alike) AS wrong
 FROM expected GROUP BY ALL"""
 
 BACKFILL_PROGRESS = f"""
-SELECT fetch_id, count(DISTINCT item_no) AS article_count, count(DISTINCT item_no) FILTER (time IS NULL) AS unreadable_count,
+SELECT fetch_id, count(DISTINCT item_no) AS article_count,
+    count(DISTINCT item_no) FILTER (time IS NULL) AS unreadable_count,
     min(time) AS oldest_published, min(time) - INTERVAL 1 MINUTE AS resume_at,
     coalesce(min(time) <= TIMESTAMP '2024-05-05 01:30:00', false) AS reached_start
 FROM (SELECT *, {time_text("time_published")} AS time FROM news_articles) GROUP BY fetch_id"""

@@ -38,6 +38,9 @@ _COIN_FIELDS = """
 
 COIN_RECORD = _COIN_FIELDS.format(tag_names="`tag-names`", tag_groups="`tag-groups`")
 
+# Outside the JSON and the lake, the two hyphenated fields have underscores.
+TAG_LIST_NAMES = {"tag-names": "tag_names", "tag-groups": "tag_groups"}
+
 NEWS_RECORD = """
     title string, url string, time_published string, authors array<string>, summary string,
     banner_image string, source string, category_within_source string, source_domain string,
@@ -59,6 +62,9 @@ RECEIPT_ORDER = ("fetched_at", "fetch_id", "item_no")
 
 _RECEIPT = "fetch_id bigint, item_no int, fetched_at timestamp"
 
+# The index snapshots without their constituents' names and links, which are most of their bytes.
+INDEX_WEIGHTS = "fetch_id bigint, last_update string, constituents array<struct<weight: double, id: bigint>>"
+
 TABLES = {
     "raw_files": "path string, feed string, folder string, modified_at timestamp, body string",
     "news_articles": f"{_RECEIPT}, {NEWS_RECORD}",

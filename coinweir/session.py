@@ -37,10 +37,19 @@ def build_session(
     Leave ``master`` unset under ``spark-submit``. Every job also runs on a session built
     elsewhere: results depend neither on its time zone nor on its ANSI mode.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        cores = str(spark.sparkContext.defaultParallelism)
+        _fill_in(spark, {**SINGLE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": cores})
+    return spark
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 @contextmanager
@@ -49,11 +58,9 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
     Other threads share the session, so this is for settings that affect speed and never results.
     """
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled:
             spark.conf.unset(name)

@@ -4,7 +4,7 @@ Spark's defaults would escape quotes with a backslash and trim outer spaces; bot
 An export is a folder of part files with a header each, and replaces the export before it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 
 
-def _replacing(rows: DataFrame, folder: str):
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     folders.require_replaceable(rows.sparkSession, folder)
     return rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
 
@@ -43,16 +43,11 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
     _replacing(_times_as_text(rows), folder).options(**_DIALECT, emptyValue="", quoteAll=True).csv(folder)
 
 
-def write_ragged_csv(rows: DataFrame, cells: Column, folder: str) -> None:
-    """Export rows whose lists of ``cells`` differ in length, as one record each and without a header."""
-
-    def quoted_if_needed(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
-
-    records = rows.select(F.array_join(F.transform(cells, quoted_if_needed), ",", "").alias("record"))
-    # Readers would skip a lone empty cell as a blank line.
-    _replacing(records.replace("", '""'), folder).text(folder)
+def write_ragged_csv(rows: DataFrame, folder: str) -> None:
+    """Export stored rows with their list of ``cells`` as columns ``cell_1`` and on; short rows end in empty cells."""
+    width = rows.agg(F.max(F.array_size("cells"))).first()[0] or 0
+    cells = (F.get("cells", place).alias(f"cell_{place + 1}") for place in range(width))
+    write_csv(rows.select("*", *cells).drop("cells"), folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -36,7 +36,9 @@ def lake_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(utc_day(F.col("fetched_at")).alias("snapshot_date"), F.lit(1).alias("run_no"), "*")
         .drop("fetched_at")
     )
-    rerun = records.where(F.col("snapshot_date") == records.agg(F.max("snapshot_date")).scalar()).withColumn("run_no", F.lit(2))
+    rerun = records.where(F.col("snapshot_date") == records.agg(F.max("snapshot_date")).scalar()).withColumn(
+        "run_no", F.lit(2)
+    )
     folder = new_folder(spark, "lake")
     for run in (records, rerun):
         lake.write_scattered_snapshots(run, folder, "snapshot_date")
@@ -71,7 +73,7 @@ def etf_flow_pages_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flow tables of the saved web pages as CSV with signed amounts, and return their cells."""
     pages = spread(read_table(spark, data_dir, "etf_flow_pages"), "page_id")
     rows = checkpoint(flows.with_signed_amounts(flows.table_rows(pages)))
-    exports.write_ragged_csv(rows, F.col("cells"), new_folder(spark, "flow-csv"))
+    exports.write_ragged_csv(rows, new_folder(spark, "flow-csv"))
     return flows.table_cells(rows)
 
 

@@ -106,8 +106,7 @@ def history_files(files: DataFrame) -> DataFrame:
 def files_of(files: DataFrame, feed: str, folder: str) -> DataFrame:
     """One feed's daily or history files, shared out among the cores."""
     candidates = daily_files(files) if folder == "daily" else history_files(files)
-    # A feed's files lie together, so most splits of the scan hold none of them.
-    return spread(candidates.where(F.col("feed") == feed), "path", splits_per_core=2)
+    return spread(candidates.where(F.col("feed") == feed), "path")
 
 
 def newest_files(files: DataFrame) -> DataFrame:
@@ -120,7 +119,9 @@ def catalog(files: DataFrame) -> DataFrame:
 
     ``name_date`` is for people to read: it needn't be the date of the file or of its data.
     """
-    listed = files.select("path", "feed", "folder", "modified_at", F.octet_length("body").cast("bigint").alias("size_bytes"))
+    listed = files.select(
+        "path", "feed", "folder", "modified_at", F.octet_length("body").cast("bigint").alias("size_bytes")
+    )
     name = file_name(F.col("path"))
     return scan_series(listed, ["feed", "folder"], FILE_ORDER, newer=total_after(F.lit(1))).select(
         "path",

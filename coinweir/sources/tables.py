@@ -9,9 +9,12 @@ from coinweir.schemas import TABLES
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a collected table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Scan a collected table under its declared schema, or under a narrower ``schema``.
+
+    Spark prunes columns by itself, but reads list items whole if a query asks whether they are null.
+    """
+    return spark.read.schema(schema or TABLES[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

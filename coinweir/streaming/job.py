@@ -10,11 +10,15 @@ from coinweir.session import defaults
 
 # State that never expires must not live on the heap, nor be uploaded whole with every batch.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_POLL_SECONDS = 5
+
 
 class StreamJob(ABC):
     """A job with its tables and checkpoints under ``root``. Starting it again there resumes it."""
@@ -39,12 +43,16 @@ class StreamJob(ABC):
                 for name, writer in self.writers(*streams).items()
             ]
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
-        queries = self.start(*streams)
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """Process all that has arrived since the last run and return the result, or go on ``every`` interval.
+
+        If one of the job's queries fails, the others are stopped and its error is raised.
+        """
+        queries = self.start(*streams, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()

@@ -69,7 +69,9 @@ class MoodAlerts(StreamJob):
         )
         redone = hours.where("redone").select("hour")
         context = self.readings.read(matching=hours.where("needed").select("hour")).select("time", "value")
-        alerts = band_changes(context).withColumn("hour", hour_number(F.col("alert_time"))).join(redone, "hour", "left_semi")
+        alerts = (
+            band_changes(context).withColumn("hour", hour_number(F.col("alert_time"))).join(redone, "hour", "left_semi")
+        )
         self.alerts.commit_difference(batch_id, self.alerts.read(before=batch_id, matching=redone), alerts)
 
 
@@ -95,7 +97,10 @@ class LatestCoinWeights(StreamJob):
             list_items(entities.timed_snapshots(snapshots), "constituents")
             .where("item.id IS NOT NULL")
             .groupBy(F.col("item.id").alias("coin_id"))
-            .agg(F.max_by(entry, F.expr("struct(time, fetch_id, -place)")).alias("latest"), F.min("time").alias("first_seen"))
+            .agg(
+                F.max_by(entry, F.expr("struct(time, fetch_id, -place)")).alias("latest"),
+                F.min("time").alias("first_seen"),
+            )
             .select("coin_id", "latest.*", "first_seen")
         )
         return {"coins": coins.writeStream.outputMode("update").foreachBatch(self._upsert)}
@@ -107,10 +112,14 @@ class LatestCoinWeights(StreamJob):
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.hold(batch)
         # The members so far may have dropped out, and they carry the latest snapshot so far.
-        unlisted = self.coins.read(before=batch_id).where("in_index").drop("in_index").join(listed, "coin_id", "left_anti")
+        unlisted = (
+            self.coins.read(before=batch_id).where("in_index").drop("in_index").join(listed, "coin_id", "left_anti")
+        )
         candidates = listed.unionByName(unlisted)
         snapshot = F.struct("last_seen", "fetch_id")
-        self.coins.commit(batch_id, candidates.withColumn("in_index", snapshot == candidates.agg(F.max(snapshot)).scalar()))
+        self.coins.commit(
+            batch_id, candidates.withColumn("in_index", snapshot == candidates.agg(F.max(snapshot)).scalar())
+        )
 
 
 class IndexMoodJoin(StreamJob):
@@ -133,7 +142,8 @@ class IndexMoodJoin(StreamJob):
         self.matches = KeyedTable(
             spark,
             f"{root}/matches",
-            "hour bigint, fetch_id bigint, last_update timestamp, index_value double, reading_time timestamp, fear_greed int",
+            """hour bigint, fetch_id bigint, last_update timestamp, index_value double,
+            reading_time timestamp, fear_greed int""",
             ["hour", "fetch_id", "reading_time", "fear_greed"],
             time_key="hour",
         )
@@ -154,13 +164,17 @@ class IndexMoodJoin(StreamJob):
 
         touched = arrived.select("hour").distinct()
         redone = touched.selectExpr("explode(sequence(hour, hour + 1)) AS hour")
-        context = checkpoint(self.events.read(matching=touched.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour")))
+        context = checkpoint(
+            self.events.read(matching=touched.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour"))
+        )
         snapshots = (
             context.where("fetch_id IS NOT NULL")
             .join(redone, "hour", "left_semi")
             .selectExpr("hour", "fetch_id", "time AS last_update", "index_value")
         )
-        readings = context.where("fetch_id IS NULL").selectExpr("explode(sequence(hour, hour + 1)) AS hour", "time AS reading_time", "fear_greed")
+        readings = context.where("fetch_id IS NULL").selectExpr(
+            "explode(sequence(hour, hour + 1)) AS hour", "time AS reading_time", "fear_greed"
+        )
         age = F.unix_millis("last_update") - F.unix_millis("reading_time")
         matches = skew_join(snapshots, readings, ["hour"], "left", also=age.between(0, HOUR_MILLIS - 1))
         self.matches.commit_difference(batch_id, self.matches.read(before=batch_id, matching=redone), matches)

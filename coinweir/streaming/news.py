@@ -132,7 +132,11 @@ class NewsBursts(StreamJob):
             .select("url", "published", F.explode("tickers").alias("ticker"))
             .where("ticker IS NOT NULL")
         )
-        return {"runs": first_sightings(entries, entries.columns).writeStream.outputMode("update").foreachBatch(self._extend)}
+        return {
+            "runs": first_sightings(entries, entries.columns)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._extend)
+        }
 
     def read(self) -> DataFrame:
         """One row per burst, those still going on included."""

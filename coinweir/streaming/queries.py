@@ -16,41 +16,45 @@ from coinweir.workspace import new_folder
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file once, and report what became of each."""
-    job = IncrementalIngest(Lake(spark, new_folder(spark, "lake")), FolderWarehouse(spark, new_folder(spark, "warehouse")))
-    return job.catch_up(stream_table(spark, data_dir, "raw_files"))
+    job = IncrementalIngest(
+        Lake(spark, new_folder(spark, "lake")), FolderWarehouse(spark, new_folder(spark, "warehouse"))
+    )
+    return job.run(stream_table(spark, data_dir, "raw_files"))
 
 
 def stream_news_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article once, out of overlapping news pages."""
     job = NewsDeduplication(spark, new_folder(spark, "news-dedup"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return job.run(stream_table(spark, data_dir, "news_articles"))
 
 
 def stream_ticker_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mention counts and scores per ticker, without articles fetched over two days late."""
     job = HourlySentiment(spark, new_folder(spark, "hourly-sentiment"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return job.run(stream_table(spark, data_dir, "news_articles"))
 
 
 def stream_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more articles on a ticker with no pause of over an hour."""
     job = NewsBursts(spark, new_folder(spark, "news-bursts"))
-    return job.catch_up(stream_table(spark, data_dir, "news_articles"))
+    return job.run(stream_table(spark, data_dir, "news_articles"))
 
 
 def stream_fear_greed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of the mood into another band, corrected for late readings."""
     job = MoodAlerts(spark, new_folder(spark, "mood-alerts"))
-    return job.catch_up(stream_table(spark, data_dir, "fear_greed_readings"))
+    return job.run(stream_table(spark, data_dir, "fear_greed_readings"))
 
 
 def stream_latest_coin_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's latest index weight, and whether it is still a member."""
     job = LatestCoinWeights(spark, new_folder(spark, "coin-weights"))
-    return job.catch_up(stream_table(spark, data_dir, "index_snapshots"))
+    return job.run(stream_table(spark, data_dir, "index_snapshots"))
 
 
 def stream_index_mood_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index snapshots with the mood readings of the hour before each."""
     job = IndexMoodJoin(spark, new_folder(spark, "index-mood"))
-    return job.catch_up(stream_table(spark, data_dir, "index_snapshots"), stream_table(spark, data_dir, "fear_greed_readings"))
+    return job.run(
+        stream_table(spark, data_dir, "index_snapshots"), stream_table(spark, data_dir, "fear_greed_readings")
+    )

@@ -35,7 +35,8 @@ GROUP BY ticker, run HAVING count(*) >= 3"""
 
 STREAM_FEAR_GREED_ALERTS = f"""
 WITH {READINGS}, banded AS (SELECT time, value, {mood_band("value")} AS band FROM readings)
-SELECT time AS alert_time, value, band, lag(time) OVER series AS previous_time, lag(value) OVER series AS previous_value,
+SELECT time AS alert_time, value, band, lag(time) OVER series AS previous_time,
+    lag(value) OVER series AS previous_value,
     lag(band) OVER series AS previous_band
 FROM banded WINDOW series AS (ORDER BY time) QUALIFY band <> previous_band"""
 

@@ -21,12 +21,83 @@ ANCHORS = [
     *(datetime(2025, 5, 29) + timedelta(days=days) for days in range(10)),
 ]
 STEPS = [timedelta(milliseconds=step) for step in (0, 0, 0, 1, -1, 900_000, 3_599_999, 3_600_000, 3_600_001, 7_200_000)]
-BAD_TIMES = [None, "", "pending", "T12", "2025", "2025-02-30T00:00:00Z", "20250101T240000", "2025-06-01 10:00:00", "20250601T100000\n"]
-NUMBER_TEXTS = ["0.15", "-0.15", "0.35", "-0.35", "0", "-0.0", " 0.5 ", "+.25", "1e-2", "0.7", "-0.61", "1e999", "NaN", "-", "", "1d", None]
+BAD_TIMES = [
+    None,
+    "",
+    "pending",
+    "T12",
+    "2025",
+    "2025-02-30T00:00:00Z",
+    "20250101T240000",
+    "2025-06-01 10:00:00",
+    "20250601T100000\n",
+]
+NUMBER_TEXTS = [
+    "0.15",
+    "-0.15",
+    "0.35",
+    "-0.35",
+    "0",
+    "-0.0",
+    " 0.5 ",
+    "+.25",
+    "1e-2",
+    "0.7",
+    "-0.61",
+    "1e999",
+    "NaN",
+    "-",
+    "",
+    "1d",
+    None,
+]
 DOUBLES = [0.15, -0.35, 0.0, -2.5, 1.0, 1.0, 2.5, 40.25, 59.75, 99.5, 1e6, nan, inf, -inf, None]
-TEXTS = ["a", "a", "b", "A", "a ", " ", "", "é", "😀", "￮", 'say "hi", \\ ok', "two\nlines", "cr\r\nlf", "lone\rcr", "#x", "null", None]
-TICKERS = ["CRYPTO:a", "CRYPTO:a", "CRYPTO:BTC", "CRYPTO:BTC", "COIN", "COIN", "FOREX:USD", "FOREX:USD", "CRYPTO:", "😀", "￮", "", None]
-LABELS = ["Bearish", "Somewhat-Bearish", "Neutral", "Somewhat-Bullish", "Bullish", " neutral", "Somewhat_Bullish", "\tBullish", "", None]
+TEXTS = [
+    "a",
+    "a",
+    "b",
+    "A",
+    "a ",
+    " ",
+    "",
+    "é",
+    "😀",
+    "￮",
+    'say "hi", \\ ok',
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "#x",
+    "null",
+    None,
+]
+TICKERS = [
+    "CRYPTO:a",
+    "CRYPTO:a",
+    "CRYPTO:BTC",
+    "CRYPTO:BTC",
+    "COIN",
+    "COIN",
+    "FOREX:USD",
+    "FOREX:USD",
+    "CRYPTO:",
+    "😀",
+    "￮",
+    "",
+    None,
+]
+LABELS = [
+    "Bearish",
+    "Somewhat-Bearish",
+    "Neutral",
+    "Somewhat-Bullish",
+    "Bullish",
+    " neutral",
+    "Somewhat_Bullish",
+    "\tBullish",
+    "",
+    None,
+]
 IDS = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 0, -7, 999, 1000, 2**31, 2**62, None]
 
 
@@ -107,7 +178,9 @@ class _Maker(random.Random):
     def coin(self) -> dict:
         def contract() -> dict:
             address = self.choice([" 0X{} ", "0x{}", "0xÉ{}", "0xé{}", " "]).format(self.randrange(150))
-            chain = self.choice([None, {"coin": None}] + [{"coin": {"id": self.choice(["1", "2", None])}, "name": "n"}] * 4)
+            chain = self.choice(
+                [None, {"coin": None}] + [{"coin": {"id": self.choice(["1", "2", None])}, "name": "n"}] * 4
+            )
             return {"contract_address": self.choice([address] * 5 + [None]), "platform": chain}
 
         tags = self.choice([None, [], [None], [""], ["", "x"], ["x", None, "y", "x"], ["x,y"], ["x"], ["x"], ["x"]])
@@ -117,7 +190,8 @@ class _Maker(random.Random):
             **dict.fromkeys(("tags", "tag_names", "tag-names"), tags),
             "date_added": self.choice([self.time_text(), "1969-12-31T23:59:59.9999Z"]),
             "platform": self.choice(
-                [None, {"id": self.choice([None, "", "01", "1", "-7"])}] + [{"id": str(self.randrange(100, 141)), "token_address": "0x1"}] * 6
+                [None, {"id": self.choice([None, "", "01", "1", "-7"])}]
+                + [{"id": str(self.randrange(100, 141)), "token_address": "0x1"}] * 6
             ),
             "contract_address": self.some(contract, 3),
         }
@@ -136,20 +210,40 @@ class _Maker(random.Random):
 
     def flow_file(self) -> str:
         def line() -> str:
-            day = self.choice([f"{self.randint(3, 28):0{self.randint(1, 2)}} Jun 2025"] * 8 + ["31 Jun 2025", "4 jun 2025", "Total", ""])
+            day = self.choice(
+                [f"{self.randint(3, 28):0{self.randint(1, 2)}} Jun 2025"] * 8
+                + ["31 Jun 2025", "4 jun 2025", "Total", ""]
+            )
             return ",".join([day, *(self.choice(NUMBER_TEXTS[:-1]) for _ in range(self.choice([0, 3, 12, 12, 14])))])
 
         header = self.choice([",".join(["Date", *FUNDS, "Total"])] * 5 + [line()])
         return self.choice(["\n", "\r\n"]).join([header, *(line() for _ in range(self.randint(0, 12))), ""])
 
     def flow_page(self) -> str:
-        cells = ["(1,012.5)", "(note)", "-", "", "&nbsp;<b>(3)</b> ", "&amp;lt;", "a, &quot;b&quot;", "&#45;", "(4", "\n7\n"]
+        cells = [
+            "(1,012.5)",
+            "(note)",
+            "-",
+            "",
+            "&nbsp;<b>(3)</b> ",
+            "&amp;lt;",
+            "a, &quot;b&quot;",
+            "&#45;",
+            "(4",
+            "\n7\n",
+        ]
 
         def row() -> str:
             tag = self.choice(["td", "td", "TD", "th"])
-            return "<tr>" + "".join(f"<{tag} x=1>{self.choice(cells)}</{tag}>" for _ in range(self.randint(0, 4))) + "</TR>"
-
-        return "".join(f"<table><tbody>{''.join(row() for _ in range(5))}</tbody></table>" for _ in range(self.randint(0, 2)))
+            return (
+                "<tr>"
+                + "".join(f"<{tag} x=1>{self.choice(cells)}</{tag}>" for _ in range(self.randint(0, 4)))
+                + "</TR>"
+            )
+
+        return "".join(
+            f"<table><tbody>{''.join(row() for _ in range(5))}</tbody></table>" for _ in range(self.randint(0, 2))
+        )
 
     def deliveries(self, make, count: int) -> list[dict]:
         rows = []
@@ -162,12 +256,25 @@ class _Maker(random.Random):
         return rows
 
     def body(self, feed: str) -> str:
-        make = {"fear_greed": self.reading, "index": self.snapshot, "coins": self.coin, "news": self.article, "etf": self.total}
+        make = {
+            "fear_greed": self.reading,
+            "index": self.snapshot,
+            "coins": self.coin,
+            "news": self.article,
+            "etf": self.total,
+        }
         records = [make.get(feed, self.category)() for _ in range(self.randint(1, 3))]
-        forms = [records] * 8 + [records[0]] * 4 + [dict(enumerate(records))] * 2 + [[*records, "{}"], [*records, None], [], {}, None, "[]", 7]
+        forms = (
+            [records] * 8
+            + [records[0]] * 4
+            + [dict(enumerate(records))] * 2
+            + [[*records, "{}"], [*records, None], [], {}, None, "[]", 7]
+        )
         payload, key = self.choice(forms), self.choice(["feed", "feeds"]) if feed == "news" else "data"
         status = {"timestamp": self.time_text(), "error_code": "0", "elapsed": self.choice([3, "3", 1.5, True])}
-        document = self.choice([{"feed": None, key: payload, "status": status}, {key: payload}] * 4 + [payload, {"status": None}])
+        document = self.choice(
+            [{"feed": None, key: payload, "status": status}, {key: payload}] * 4 + [payload, {"status": None}]
+        )
         text = json.dumps(document, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
         text = text.replace(": NaN", ': "1.5"').replace(": -Infinity", ": true").replace(": Infinity", ": [1]")
         return self.choice([text] * 15 + [f"\n {text} \r\n", text[:-1], text + "]", text + text, f"{text}, 1", ""])
@@ -175,13 +282,22 @@ class _Maker(random.Random):
     def landed_file(self, number: int) -> dict:
         feed = self.choice(["fear_greed", "index", "index", "categories", "coins", "news", "news", "etf", "other"])
         folder = self.choice(["daily"] * 5 + ["history"] * 3 + ["old"])
-        name = self.choice(["historical_2025-06-01", "historical 2025-02-30 2025-03-01", "historical=a%20+b:c", "x.json.y"])
+        name = self.choice(
+            ["historical_2025-06-01", "historical 2025-02-30 2025-03-01", "historical=a%20+b:c", "x.json.y"]
+        )
         path = f"raw/{feed}/{folder}/{name}_{number}{self.choice(['.json'] * 10 + ['.JSON', '.json.tmp'])}"
         return {"path": path, "feed": feed, "folder": folder, "modified_at": self.time(), "body": self.body(feed)}
 
     def lake_file(self, number: int, feed: str, folder: str, snapshot: str) -> dict:
         path = f"lake/{feed}/{folder}/{snapshot}/{number}{self.choice(['.parquet'] * 4 + ['.PARQUET', '_SUCCESS'])}"
-        return {"path": path, "feed": feed, "folder": folder, "snapshot_name": snapshot, "modified_at": self.time(), "size_bytes": number}
+        return {
+            "path": path,
+            "feed": feed,
+            "folder": folder,
+            "snapshot_name": snapshot,
+            "modified_at": self.time(),
+            "size_bytes": number,
+        }
 
     def lake_row(self) -> dict:
         nanos = (self.time() - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
@@ -204,13 +320,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "raw_files": files,
         "news_articles": make.deliveries(make.article, 600),
-        "index_snapshots": [{"fetch_id": number, "fetched_at": make.time(), **make.snapshot()} for number in make.sample(range(999), 200)],
+        "index_snapshots": [
+            {"fetch_id": number, "fetched_at": make.time(), **make.snapshot()}
+            for number in make.sample(range(999), 200)
+        ],
         "fear_greed_readings": make.deliveries(make.reading, 300),
         "coin_records": make.deliveries(make.coin, 300),
         "category_records": make.deliveries(make.category, 200),
         "etf_totals": make.deliveries(make.total, 300),
-        "etf_flow_files": [{"file_id": number, "fetched_at": make.choice(ANCHORS[:3]), "body": make.flow_file()} for number in range(15)],
-        "etf_flow_pages": [{"page_id": number, "fetched_at": make.time(), "html": make.flow_page()} for number in range(15)],
+        "etf_flow_files": [
+            {"file_id": number, "fetched_at": make.choice(ANCHORS[:3]), "body": make.flow_file()}
+            for number in range(15)
+        ],
+        "etf_flow_pages": [
+            {"page_id": number, "fetched_at": make.time(), "html": make.flow_page()} for number in range(15)
+        ],
         "lake_files": [make.lake_file(number, *make.choice(snapshots)) for number in range(300)],
         "index_lake": [make.lake_row() for _ in range(400)],
     }

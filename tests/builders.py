@@ -46,7 +46,9 @@ def add_part(folder: Path, name: str, rows: list) -> None:
 
 def received(*rows: dict, fetched_at: str = "2025-01-10T00:00") -> list[dict]:
     """Rows with receipt columns; later ones are newer."""
-    return [{"fetch_id": number, "item_no": 1, "fetched_at": at(fetched_at), **row} for number, row in enumerate(rows, 1)]
+    return [
+        {"fetch_id": number, "item_no": 1, "fetched_at": at(fetched_at), **row} for number, row in enumerate(rows, 1)
+    ]
 
 
 def as_body(content) -> str:
@@ -55,7 +57,10 @@ def as_body(content) -> str:
 
 def landed(spark: SparkSession, feed: str, *bodies, folder: str = "daily") -> DataFrame:
     """Landed files ``0.json``, ``1.json`` and so on, oldest first."""
-    rows = [(f"{place}.json", feed, folder, datetime(2025, 1, 1, 0, place), as_body(body)) for place, body in enumerate(bodies)]
+    rows = [
+        (f"{place}.json", feed, folder, datetime(2025, 1, 1, 0, place), as_body(body))
+        for place, body in enumerate(bodies)
+    ]
     return frame(spark, "raw_files", rows)
 
 

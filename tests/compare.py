@@ -37,7 +37,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def _plain(table: pa.Table) -> pa.Table:
     """Timestamps as UTC clock time, and no distinction by nullability."""
     return table.cast(
-        pa.schema((field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
+        pa.schema(
+            (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+            for field in table.schema
+        )
     )
 
 

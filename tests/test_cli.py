@@ -2,7 +2,10 @@ import pytest
 
 from coinweir.catalog import all_queries
 from coinweir.cli import REJECTED_FILES, main
-from tests.builders import land
+from coinweir.sources.tables import read_table
+from coinweir.streaming.market import LatestCoinWeights
+from tests.builders import at, land
+from tests.compare import tuples
 
 
 def test_daily_then_rebuild_into_a_renamed_table(spark, tmp_path, capsys):
@@ -17,14 +20,61 @@ def test_daily_then_rebuild_into_a_renamed_table(spark, tmp_path, capsys):
 def test_a_rejected_file_fails_only_the_ingest_that_met_it(spark, tmp_path):
     # A cut-off download, made up for the test.
     land(tmp_path / "raw", "news/daily/1.json", '{"feed": [')
-    command = ["ingest", "--raw", str(tmp_path / "raw"), "--lake", str(tmp_path / "lake"), "--warehouse", str(tmp_path / "w")]
+    command = [
+        "ingest",
+        "--raw",
+        str(tmp_path / "raw"),
+        "--lake",
+        str(tmp_path / "lake"),
+        "--warehouse",
+        str(tmp_path / "w"),
+    ]
     assert [main(command), main(command)] == [REJECTED_FILES, 0]
 
 
 def test_saved_pages_become_csv(spark, tmp_path):
     land(tmp_path, "pages/flows.html", "<tbody><tr></tr><tr><td>2 Oct 2024</td><td>(1,012.5)</td></tr></tbody>")
     assert main(["flow-pages", "--source", str(tmp_path / "pages"), "--output", str(tmp_path / "csv")]) == 0
-    assert "".join(part.read_text() for part in (tmp_path / "csv").glob("part-*")) == '2 Oct 2024,"-1,012.5"\n'
+    (part,) = (tmp_path / "csv").glob("*.csv")
+    header, record = part.read_text().splitlines()
+    assert header == "page_id,row_no,cell_1,cell_2"
+    assert record.endswith(',1,2 Oct 2024,"-1,012.5"')
+
+
+def test_landed_files_are_collected_once_and_feed_a_resumable_stream(spark, tmp_path):
+    raw, data, state = (str(tmp_path / name) for name in ("raw", "data", "state"))
+
+    def collect_and_stream() -> list:
+        assert main(["collect", "--raw", raw, "--data", data]) == 0
+        assert main(["stream", "coin-weights", "--data", data, "--state", state]) == 0
+        return sorted(tuples(LatestCoinWeights(spark, state).read().select("coin_id", "in_index")))
+
+    land(tmp_path / "raw", "index/daily/1.json", {"last_update": "20250102T000000", "constituents": [{"id": 1}]})
+    assert collect_and_stream() == [(1, True)]
+    days = [{"update_time": f"2025010{day}T000000", "constituents": [{"id": day}]} for day in (1, 3)]
+    land(tmp_path / "raw", "index/history/historical.json", days)
+    assert collect_and_stream() == [(1, False), (3, True)]
+    assert read_table(spark, data, "index_snapshots").select("fetch_id").distinct().count() == 3
+    assert [read_table(spark, data, name).count() for name in ("index_snapshots", "raw_files", "etf_totals")] == [
+        3,
+        2,
+        0,
+    ]
+
+
+def test_the_lake_and_the_flow_downloads_are_collected_for_their_queries(spark, tmp_path):
+    raw, lake, data = (str(tmp_path / name) for name in ("raw", "lake", "data"))
+    land(tmp_path / "raw", "index/daily/1.json", {"last_update": "20250102T000000", "constituents": [{"id": 1}]})
+    land(tmp_path, "flows/a.csv", "Date,IBIT\n02 Oct 2024,1.5\n")
+    assert main(["daily", "--raw", raw, "--lake", lake, "--warehouse", str(tmp_path / "warehouse")]) == 0
+    assert main(
+        ["collect", "--raw", raw, "--data", data, "--from-lake", lake, "--from-flows", str(tmp_path / "flows")]
+    ) == 0
+    queries = all_queries()
+    assert tuples(queries["lake_snapshot_publish"](spark, data).select("coin_id", "last_update")) == [
+        (1, at("2025-01-02"))
+    ]
+    assert tuples(queries["etf_fund_flow_trends"](spark, data).select("fund", "flow")) == [("IBIT", 1.5)]
 
 
 def test_a_query_takes_parameters_and_saves_its_result(spark, data_dir, tmp_path):

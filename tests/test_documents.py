@@ -22,7 +22,21 @@ def records(spark, feed: str, schema: str, *bodies):
 
 
 def test_a_body_must_be_exactly_one_object_or_array(spark):
-    bodies = ["", " ", "7", '"text"', "null", "<html>", '{"data": [', "[] []", "[],1", "[]]", "[{},]", "{'data': []}", "[NaN]"]
+    bodies = [
+        "",
+        " ",
+        "7",
+        '"text"',
+        "null",
+        "<html>",
+        '{"data": [',
+        "[] []",
+        "[],1",
+        "[]]",
+        "[{},]",
+        "{'data': []}",
+        "[NaN]",
+    ]
     assert findings(spark, "etf", *bodies) == ["malformed"] * len(bodies)
     assert findings(spark, "etf", "\n [{}] \r\n") == [(1, 1)]
 
@@ -45,8 +59,16 @@ def test_text_that_looks_like_json_is_still_text(spark):
 
 
 def test_news_gives_topics_plus_tickers_under_either_key(spark):
-    articles = [{"topics": [{}, {}, None], "ticker_sentiment": [{}, {}, {}]}, {"topics": None, "ticker_sentiment": [{}]}, {}]
-    assert findings(spark, "news", {"feed": articles}, {"feed": None, "feeds": articles}, {"feed": []}) == [(3, 6), (3, 6), (0, 0)]
+    articles = [
+        {"topics": [{}, {}, None], "ticker_sentiment": [{}, {}, {}]},
+        {"topics": None, "ticker_sentiment": [{}]},
+        {},
+    ]
+    assert findings(spark, "news", {"feed": articles}, {"feed": None, "feeds": articles}, {"feed": []}) == [
+        (3, 6),
+        (3, 6),
+        (0, 0),
+    ]
 
 
 def test_a_field_of_the_wrong_kind_costs_only_that_field(spark):
@@ -65,7 +87,9 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 def test_a_large_keyed_document_is_read_whole(spark):
     body = {"data": {f"{number:024}": {"num_tokens": number} for number in range(20_000)}}
-    assert tuples(records(spark, "categories", schemas.CATEGORY_RECORD, body).groupBy().sum("num_tokens")) == [(199_990_000,)]
+    assert tuples(records(spark, "categories", schemas.CATEGORY_RECORD, body).groupBy().sum("num_tokens")) == [
+        (199_990_000,)
+    ]
 
 
 def test_salvage_keeps_the_neighbours_of_a_bad_record(spark):
@@ -75,8 +99,16 @@ def test_salvage_keeps_the_neighbours_of_a_bad_record(spark):
 
 
 def test_envelope_description(spark):
-    status = {"timestamp": "2025-01-02T03:04:05.678Z", "error_code": "0", "error_message": "", "elapsed": 9, "credit_count": "1"}
-    files = landed(spark, "index", {"data": 7, "status": status}, {"data": None, "feeds": []}, {"data": None}, [1], '{"data": 1')
+    status = {
+        "timestamp": "2025-01-02T03:04:05.678Z",
+        "error_code": "0",
+        "error_message": "",
+        "elapsed": 9,
+        "credit_count": "1",
+    }
+    files = landed(
+        spark, "index", {"data": 7, "status": status}, {"data": None, "feeds": []}, {"data": None}, [1], '{"data": 1'
+    )
     assert [row[2:] for row in tuples(documents.describe_envelopes(files))] == [
         (True, "data", "scalar", at("2025-01-02T03:04:05.678"), "0", "", 9, None),
         (True, "feeds", "array", *[None] * 5),
@@ -102,6 +134,7 @@ def test_news_rows_are_the_union_of_topic_and_ticker_rows(spark, awkward_dir):
 def test_table_rows_skip_header_captions_comments_and_later_tables(spark):
     page = """<script>"<tbody></tbody>"</script><table><thead><tr><td>x</td></tr></thead><TBODY class="a>b">
         <tr><td>header</td></tr><tr><th>caption</th></tr><!-- <tr><td>old</td></tr> -->
-        <TR><TD align=right>(1.5)</TD><td></td></TR></TBODY></table><table><tbody><tr></tr><tr><td>y</td></tr></tbody></table>"""
+        <TR><TD align=right>(1.5)</TD><td></td></TR></TBODY></table>
+        <table><tbody><tr></tr><tr><td>y</td></tr></tbody></table>"""
     pages = frame(spark, "page_id bigint, html string", [(1, page), (2, "<p>No table</p>")])
     assert tuples(flows.with_signed_amounts(flows.table_rows(pages))) == [(1, 1, ["-1.5", ""])]

@@ -61,7 +61,12 @@ def test_calendar_functions_use_utc(spark, moments):
 
 def test_epoch_text(spark):
     unreadable = dict.fromkeys([None, "", "-1", "1.0", " 1", "1700000000000"])
-    check(spark, times.parse_epoch, "string", {"0": at("1970-01-01"), "1700000000": at("2023-11-14T22:13:20")} | unreadable)
+    check(
+        spark,
+        times.parse_epoch,
+        "string",
+        {"0": at("1970-01-01"), "1700000000": at("2023-11-14T22:13:20")} | unreadable,
+    )
 
 
 def test_nanoseconds_are_floored_exactly(spark):
@@ -77,7 +82,9 @@ def test_nanoseconds_are_floored_exactly(spark):
 
 def test_dates(spark):
     day = date(2024, 10, 2)
-    check(spark, times.parse_iso_date, "string", {"2024-10-02": day} | dict.fromkeys(["2024-10-2", "2023-02-29", "2024"]))
+    check(
+        spark, times.parse_iso_date, "string", {"2024-10-02": day} | dict.fromkeys(["2024-10-2", "2023-02-29", "2024"])
+    )
     unreadable = dict.fromkeys(["31 Feb 2024", "2 October 2024", "2 Okt 2024", "Total", "", None])
     check(spark, times.parse_spelled_date, "string", {"02 Oct 2024": day, "2 Oct 2024": day} | unreadable)
 
@@ -98,19 +105,38 @@ def test_accounting_negatives(spark):
 
 
 def test_labels_at_their_cut_points(spark):
-    moods = {0: "Extreme fear", 19: "Extreme fear", 20: "Fear", 59: "Neutral", 79: "Greed", 100: "Extreme greed", None: None}
+    moods = {
+        0: "Extreme fear",
+        19: "Extreme fear",
+        20: "Fear",
+        59: "Neutral",
+        79: "Greed",
+        100: "Extreme greed",
+        None: None,
+    }
     check(spark, labels.mood_band, "int", moods)
     scores = {-0.35: "Bearish", -0.15: "Somewhat-Bearish", 0.1499: "Neutral", 0.15: "Somewhat-Bullish", 0.35: "Bullish"}
     check(spark, labels.sentiment_label, "double", scores)
 
 
 def test_entities_decode_as_in_a_browser(spark):
-    texts = ["".join(f"&{name}" for name in html5 if name.endswith(";")), "&#45;&#x1F600;&#150;", "&amp;lt;", "a & b &zzz;"]
+    texts = [
+        "".join(f"&{name}" for name in html5 if name.endswith(";")),
+        "&#45;&#x1F600;&#150;",
+        "&amp;lt;",
+        "a & b &zzz;",
+    ]
     assert apply(spark, markup.decode_entities, "string", texts) == [html.unescape(written) for written in texts]
 
 
 def test_visible_text(spark):
-    cases = {'<a title="a > b">x</a>': "x", "&nbsp; 1 <b>2</b>\n": "1 2", "1 < 2": "1 < 2", "&lt;b&gt;": "<b>", "<br/>": ""}
+    cases = {
+        '<a title="a > b">x</a>': "x",
+        "&nbsp; 1 <b>2</b>\n": "1 2",
+        "1 < 2": "1 < 2",
+        "&lt;b&gt;": "<b>",
+        "<br/>": "",
+    }
     check(spark, markup.visible_text, "string", cases)
 
 

@@ -15,7 +15,12 @@ from coinweir.streaming.ingest import IncrementalIngest
 from tests.builders import at, land, landed
 from tests.compare import tuples
 
-ARTICLE = {"url": "u", "time_published": "20250102T030405", "topics": [{"topic": "t"}], "ticker_sentiment": [{"ticker": "X"}]}
+ARTICLE = {
+    "url": "u",
+    "time_published": "20250102T030405",
+    "topics": [{"topic": "t"}],
+    "ticker_sentiment": [{"ticker": "X"}],
+}
 
 
 @pytest.fixture
@@ -36,7 +41,9 @@ def snapshots(lake) -> set:
 
 
 def exported(lake, pattern: str) -> list[str]:
-    return [line for part in Path(lake.root).glob(f"exports/{pattern}/*/*.csv") for line in part.read_text().splitlines()]
+    return [
+        line for part in Path(lake.root).glob(f"exports/{pattern}/*/*.csv") for line in part.read_text().splitlines()
+    ]
 
 
 class FailingWarehouse(FolderWarehouse):
@@ -63,7 +70,9 @@ def test_daily_run_loads_each_feeds_newest_file(spark, raw, lake, warehouse):
     assert table(spark, warehouse, feeds.FEAR_GREED, "value") == [(3,)]
     assert snapshots(lake) == {("fear_greed", "daily", "b 50%+[x]=y"), ("news", "daily", "n"), ("index", "daily", "i")}
     assert tuples(lake.read("index", "daily", feeds.INDEX.lake_schema(spark)).select("percent_change_24h")) == [(2.5,)]
-    assert [row["time_published"] for row in csv.DictReader(exported(lake, "news/daily/plain"))] == ["20250102T030405"] * 2
+    assert [row["time_published"] for row in csv.DictReader(exported(lake, "news/daily/plain"))] == [
+        "20250102T030405"
+    ] * 2
 
 
 def test_an_empty_or_bad_file_publishes_nothing_and_no_older_file_stands_in(spark, raw, lake, warehouse):
@@ -172,7 +181,7 @@ def test_a_lake_written_by_pandas_is_adopted_with_exact_times(spark, tmp_path, l
 
 def test_ingest_loads_each_file_once_however_old_and_across_a_stop(spark, raw, lake, warehouse):
     def ingest(target) -> list:
-        log = IncrementalIngest(lake, target).catch_up(stream_landing(spark, str(raw)))
+        log = IncrementalIngest(lake, target).run(stream_landing(spark, str(raw)))
         return sorted(row.status for row in log.collect())
 
     land(raw, "fear_greed/daily/1.json", {"data": {"value": 1}}, "2025-06-01")

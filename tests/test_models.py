@@ -30,7 +30,9 @@ def test_a_saved_classifier_labels_new_text_to_its_last_word(spark, tmp_path):
     examples = [("Soars", None, "Bullish")] * 30 + [(None, "crash", "Bearish")] * 40
     sentiment.train(frame(spark, schema, examples), str(tmp_path / "model"))
     sentiment.train(frame(spark, schema, []), str(tmp_path / "untrained"))
-    articles = frame(spark, "id int, title string, summary string", [(1, None, "filler " * 9000 + "SOARS!"), (2, None, None)])
+    articles = frame(
+        spark, "id int, title string, summary string", [(1, None, "filler " * 9000 + "SOARS!"), (2, None, None)]
+    )
     assert dict(tuples(sentiment.predict(articles, str(tmp_path / "model")))) == {1: "Bullish", 2: "Bearish"}
     assert dict(tuples(sentiment.predict(articles, str(tmp_path / "untrained")))) == {1: "Neutral", 2: "Neutral"}
 
@@ -47,14 +49,22 @@ def test_forecast_is_competitive_saved_and_blind_to_the_future(spark, data_dir,
         snapshots.where(parse_time(F.col("last_update")) < as_utc(day)),
         news.where(parse_time(F.col("time_published")) < as_utc(day)),
     )
-    ahead = forecast.predict(known_by_then.where(F.col("day") == day), LinearRegressionModel.load(str(tmp_path / "model")))
+    ahead = forecast.predict(
+        known_by_then.where(F.col("day") == day), LinearRegressionModel.load(str(tmp_path / "model"))
+    )
     assert tuples(ahead) == [(day, None, *row[2:]) for row in rows if row[0] == day]
 
 
 def test_forecast_without_training_days_repeats_the_previous_value(spark, tmp_path):
-    moods = frame(spark, "fear_greed_readings", received(*({"update_time": f"2025050{day}T000000", "value": day} for day in (1, 2))))
+    moods = frame(
+        spark,
+        "fear_greed_readings",
+        received(*({"update_time": f"2025050{day}T000000", "value": day} for day in (1, 2))),
+    )
     inputs = moods, frame(spark, "index_snapshots", []), frame(spark, "news_articles", [])
-    assert tuples(forecast.backtest(*inputs, TRAINED_BEFORE, str(tmp_path / "model"))) == [(date(2025, 5, 2), 2, 1, 1.0)]
+    assert tuples(forecast.backtest(*inputs, TRAINED_BEFORE, str(tmp_path / "model"))) == [
+        (date(2025, 5, 2), 2, 1, 1.0)
+    ]
 
 
 def test_clusters_are_tight_and_repeatable(spark, data_dir, tmp_path):
@@ -63,7 +73,9 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, tmp_path):
     points, labels = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == {0, 1, 2, 3}
-    distances = np.stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(4)], axis=1)
+    distances = np.stack(
+        [((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(4)], axis=1
+    )
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(rows)), labels].sum() <= 0.6 * (points**2).sum()
     sizes = spark.read.parquet(str(tmp_path / "centres")).select("cluster", "size")
@@ -73,7 +85,10 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, tmp_path):
 
 def test_identical_categories_form_one_cluster(spark, tmp_path):
     alike = received(*({"id": name, "market_cap": 7.0, "volume": 3.0, "num_tokens": 3} for name in "abc"))
-    assert {row.cluster for row in clusters.cluster_categories(frame(spark, "category_records", alike), str(tmp_path)).collect()} == {0}
+    assert {
+        row.cluster
+        for row in clusters.cluster_categories(frame(spark, "category_records", alike), str(tmp_path)).collect()
+    } == {0}
 
 
 def test_planted_themes_are_recovered_with_their_share_and_sentiment(spark):
@@ -90,7 +105,9 @@ def test_planted_themes_are_recovered_with_their_share_and_sentiment(spark):
         for subject, (score, count) in planted.items()
         for number in range(count)
     ]
-    found = themes.monthly_themes(frame(spark, "news_articles", received(*articles, *articles[:9])), theme_count=4).collect()
+    found = themes.monthly_themes(
+        frame(spark, "news_articles", received(*articles, *articles[:9])), theme_count=4
+    ).collect()
     assert len(found) == 4
     for row in found:
         (subject,) = {term.rstrip("0123456789") for term in row.top_terms.split(", ")}

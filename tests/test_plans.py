@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinweir import workspace
 from coinweir.catalog import all_queries
-from coinweir.operators.joins import lookup_join, skew_join
+from coinweir.operators.joins import lookup_join, salted_join, salts_of, skew_join
 from coinweir.operators.series import scan_series, total_before
 from coinweir.sources.landing import read_landing
 from tests.builders import land
@@ -27,14 +27,18 @@ def plan(spark, data_dir, setting):
     return lambda name: plan_of(QUERIES[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["news_long_table", "index_constituents_daily", "mart_coin_metadata", "previous_day_slice"])
+@pytest.mark.parametrize(
+    "name", ["news_long_table", "index_constituents_daily", "mart_coin_metadata", "previous_day_slice"]
+)
 def test_flattening_is_one_scan_without_shuffle_or_python(plan, name):
     text = plan(name)
     assert text.count("FileScan") == 1
     assert not re.search("Exchange|Python", text)
 
 
-@pytest.mark.parametrize("name", ["skip_empty_payloads", "feed_gaps", "index_constituents_history", "json_document_scan"])
+@pytest.mark.parametrize(
+    "name", ["skip_empty_payloads", "feed_gaps", "index_constituents_history", "json_document_scan"]
+)
 def test_a_body_is_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1
 
@@ -82,8 +86,17 @@ def test_a_hot_join_key_is_split_over_tasks(spark, setting):
     assert "skew=true" in plan_of(joined)
 
 
+def test_salting_spreads_a_hot_key_and_loses_no_row(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("id", "CASE WHEN id % 10 > 1 THEN -1 WHEN id % 10 = 1 THEN id END AS key")
+    joined = salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("n"), salts_of("id")), ["key"], "id", "left")
+    assert dict(joined.groupBy("n").count().collect()) == {32_000: 32_000, 1: 4000, None: 4000}
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 12_000
+
+
 def test_a_hot_series_is_split_over_tasks(spark, as_if_large):
-    numbered = scan_series(spark.range(40_000).withColumn("key", F.lit("hot")), ["key"], ["id"], place=total_before(F.lit(1)))
+    numbered = scan_series(
+        spark.range(40_000).withColumn("key", F.lit("hot")), ["key"], ["id"], place=total_before(F.lit(1))
+    )
     tasks = numbered.where("place = id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in tasks) == 40_000
     assert max(row["count"] for row in tasks) < 20_000

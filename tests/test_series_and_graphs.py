@@ -38,11 +38,18 @@ def test_looks_carry_across_ranges(spark, as_if_large):
 @pytest.mark.parametrize("hours", [2, 24])
 def test_trailing_totals(spark, hours):
     pick, start = random.Random(2), datetime(1969, 12, 30)
-    times = {start + timedelta(minutes=20 * pick.randrange(400), milliseconds=pick.choice([-1, 0, 0, 1])) for _ in range(400)}
+    times = {
+        start + timedelta(minutes=20 * pick.randrange(400), milliseconds=pick.choice([-1, 0, 0, 1])) for _ in range(400)
+    }
     rows = [(pick.choice("ab"), time, pick.randrange(100)) for time in times]
-    totals = series.trailing_totals(frame(spark, "key string, time timestamp, n int", rows), ["key"], "time", ["n"], hours)
+    totals = series.trailing_totals(
+        frame(spark, "key string, time timestamp, n int", rows), ["key"], "time", ["n"], hours
+    )
     span = timedelta(hours=hours)
-    expected = [(key, time, sum(n for other, then, n in rows if other == key and time - span <= then < time)) for key, time, _ in rows]
+    expected = [
+        (key, time, sum(n for other, then, n in rows if other == key and time - span <= then < time))
+        for key, time, _ in rows
+    ]
     assert bag(totals) == bag(expected)
 
 
@@ -53,7 +60,10 @@ def test_a_later_page_keeps_its_places(spark):
 
 
 def test_co_occurrences_count_long_lists_in_full(spark):
-    baskets = [(list(range(size)), weight) for size, weight in [(0, 1), (1, 1), (2, 5), (32, 1), (33, 2), (33, 3), (34, 1), (150, 1)]]
+    baskets = [
+        (list(range(size)), weight)
+        for size, weight in [(0, 1), (1, 1), (2, 5), (32, 1), (33, 2), (33, 3), (34, 1), (150, 1)]
+    ]
     expected = Counter()
     for items, weight in baskets:
         expected.update(dict.fromkeys(combinations(items, 2), weight))
@@ -63,14 +73,24 @@ def test_co_occurrences_count_long_lists_in_full(spark):
 
 def test_long_chains_reach_their_root_and_cycles_never_do(spark):
     chain = [(0, None), *((number, number - 1) for number in range(1, 300))]
-    circle = [(1000 + number, 1000 + (number + 1) % 7) for number in range(7)] + [(2000, 1003), (2001, 2000), (3000, 3000)]
+    circle = [(1000 + number, 1000 + (number + 1) % 7) for number in range(7)] + [
+        (2000, 1003),
+        (2001, 2000),
+        (3000, 3000),
+    ]
     followed = graph.follow_to_roots(frame(spark, "id bigint, parent bigint", chain + circle))
-    assert bag(followed) == bag([(number, 0, number) for number, _ in chain] + [(number, None, None) for number, _ in circle])
+    assert bag(followed) == bag(
+        [(number, 0, number) for number, _ in chain] + [(number, None, None) for number, _ in circle]
+    )
 
 
 def test_components_of_a_shuffled_path_a_sorted_path_and_a_hub(spark):
     shuffled = random.Random(3).sample(range(100), 100)
     links = [*zip(shuffled, shuffled[1:]), *((number, number + 1) for number in range(200, 299))]
     links += [*((999, number) for number in range(500, 700)), (7, 7)]
-    expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys(range(201, 300), 200) | dict.fromkeys([*range(501, 700), 999], 500)
+    expected = (
+        dict.fromkeys(range(1, 100), 0)
+        | dict.fromkeys(range(201, 300), 200)
+        | dict.fromkeys([*range(501, 700), 999], 500)
+    )
     assert bag(graph.connected_components(frame(spark, "a bigint, b bigint", links))) == bag(list(expected.items()))

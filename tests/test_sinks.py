@@ -30,17 +30,19 @@ def failing(rows):
     return rows.withColumn("id", F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stopped")))
 
 
-def records_in(folder: Path, pattern: str = "*.csv", header_lines: int = 1) -> list[tuple]:
+def records_in(folder: Path) -> list[tuple]:
     records = []
-    for part in folder.glob(pattern):
+    for part in folder.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
-            records += list(map(tuple, csv.reader(lines)))[header_lines:]
+            records += list(map(tuple, csv.reader(lines)))[1:]
     return records
 
 
 @pytest.fixture(params=["folder", "database"])
 def any_warehouse(request, spark, tmp_path):
-    return open_warehouse(spark, str(tmp_path) if request.param == "folder" else database_url(), table_names={"t": "renamed"})
+    return open_warehouse(
+        spark, str(tmp_path) if request.param == "folder" else database_url(), table_names={"t": "renamed"}
+    )
 
 
 def test_appends_keep_equal_rows_but_not_a_repeated_load(spark, any_warehouse):
@@ -120,7 +122,9 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path_fact
 
     exports.write_csv(rows, str(folder))
     assert bag(records_in(folder)) == as_cells
-    assert bag(exports.read_csv(spark, str(folder), rows.schema)) == bag([tuple(cell or None for cell in pair) for pair in pairs])
+    assert bag(exports.read_csv(spark, str(folder), rows.schema)) == bag(
+        [tuple(cell or None for cell in pair) for pair in pairs]
+    )
 
     exports.write_quoted_csv(rows, str(folder))
     assert bag(records_in(folder)) == as_cells
@@ -129,14 +133,20 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path_fact
 
 
 def test_plain_csv_quotes_only_where_needed(spark, tmp_path):
-    exports.write_csv(frame(spark, "a string, b string, c string, d string", [("x y", None, "", 'q"')]).coalesce(1), str(tmp_path))
+    exports.write_csv(
+        frame(spark, "a string, b string, c string, d string", [("x y", None, "", 'q"')]).coalesce(1), str(tmp_path)
+    )
     assert next(tmp_path.glob("*.csv")).read_text() == 'a,b,c,d\nx y,,,"q"""\n'
 
 
-def test_ragged_csv(spark, tmp_path):
-    records = [("-1,012.5", 'a "b"', ""), ("two\nlines",), ("",)]
-    exports.write_ragged_csv(frame(spark, "cells array<string>", [(list(cells),) for cells in records]), F.col("cells"), str(tmp_path))
-    assert bag(records_in(tmp_path, "part-*", header_lines=0)) == bag(records)
+def test_ragged_rows_are_padded_to_the_widest(spark, tmp_path):
+    rows = [(1, ["-1,012.5", 'a "b"', ""]), (2, ["two\nlines"]), (3, [""])]
+    exports.write_ragged_csv(frame(spark, "row_no int, cells array<string>", rows), str(tmp_path))
+    assert sorted(records_in(tmp_path)) == [
+        ("1", "-1,012.5", 'a "b"', ""),
+        ("2", "two\nlines", "", ""),
+        ("3", "", "", ""),
+    ]
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
@@ -151,12 +161,18 @@ def test_keyed_table_applies_upserts_and_deletes_across_compaction(spark, tmp_pa
     expected, history = {}, []
     for version in range(5):
         upserts = {version: version, version + 1: None, None: version}
-        table.commit(version, frame(spark, table.schema, list(upserts.items())), frame(spark, "id bigint", [(version - 2,)]))
+        table.commit(
+            version, frame(spark, table.schema, list(upserts.items())), frame(spark, "id bigint", [(version - 2,)])
+        )
         expected = {key: value for key, value in (expected | upserts).items() if key != version - 2}
         history.append(bag(list(expected.items())))
     assert [bag(table.read(before=version + 1)) for version in range(5)] == history
     assert tuples(table.read(matching=frame(spark, "id bigint", [(0,), (3,)]))) == [(3, 3)]
-    assert [Path(folder).name for folder in table.superseded()] == ["00000000-full", "00000001-changes", "00000002-changes"]
+    assert [Path(folder).name for folder in table.superseded()] == [
+        "00000000-full",
+        "00000001-changes",
+        "00000002-changes",
+    ]
 
 
 def test_keyed_table_ignores_stopped_and_repeated_commits(spark, tmp_path):

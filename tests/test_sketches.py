@@ -12,7 +12,8 @@ from tests.compare import bag, run_sql, tuples
 @pytest.fixture(scope="module")
 def long_tail_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("long_tail")
-    ticker = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 < 8 THEN 'in' WHEN id % 1000 < 13 THEN 'out' ELSE string(id) END"
+    ticker = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 < 8 THEN 'in'
+        WHEN id % 1000 < 13 THEN 'out' ELSE string(id) END"""
     spark.range(0, 150_000, 1, 3).selectExpr(
         "string(id) AS url",
         "string(id % 2) AS source",
@@ -44,14 +45,18 @@ def test_reach_summaries_of_overlapping_loads_merge(spark, awkward_dir, tmp_path
 
 
 def test_quantiles_are_own_values_within_one_percent_of_their_rank(spark, tables):
-    exact = {source: (scores, delays) for source, scores, delays in tuples(run_sql(sql.SORTED_SCORES_AND_DELAYS, tables))}
+    exact = {
+        source: (scores, delays) for source, scores, delays in tuples(run_sql(sql.SORTED_SCORES_AND_DELAYS, tables))
+    }
     rows = tuples(queries.approx_sentiment_quantiles(spark, tables))
     assert sorted(row[0] for row in rows) == sorted(exact)
     for source, count, *estimates in rows:
         scores, delays = exact[source]
         assert count == len(scores)
         for estimate, values, share in zip(estimates, [scores] * 3 + [delays] * 2, [0.05, 0.5, 0.95, 0.5, 0.95]):
-            assert estimate in values[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            assert estimate in values[
+                max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)
+            ]
 
 
 def test_heavy_tickers_are_all_found_and_counted_closely(spark, tables, as_if_large):

@@ -41,7 +41,7 @@ def stop_after_second_batch(monkeypatch):
 
 def catch_up(spark, folder: Path, job_type, *tables: str):
     streams = (stream_table(spark, str(folder), name, files_per_batch=1) for name in tables)
-    return job_type(spark, str(folder / "job")).catch_up(*streams)
+    return job_type(spark, str(folder / "job")).run(*streams)
 
 
 def run_in_parts(spark, folder: Path, job_type, *tables: str):
@@ -85,9 +85,16 @@ def mention(url: str | None, published: str) -> dict:
 
 
 def test_rows_fetched_over_two_days_late_are_set_aside_with_a_reason(spark, tmp_path):
-    rows = mention("a", "20250108T000000"), mention("b", "20250107T235959"), mention(None, "20250110T000000"), mention("d", "?")
+    rows = (
+        mention("a", "20250108T000000"),
+        mention("b", "20250107T235959"),
+        mention(None, "20250110T000000"),
+        mention("d", "?"),
+    )
     add_part(tmp_path, "news_articles", received(*rows, fetched_at="2025-01-10T00:00"))
-    assert tuples(catch_up(spark, tmp_path, HourlySentiment, "news_articles")) == [("X", at("2025-01-08"), 1, None, None, None)]
+    assert tuples(catch_up(spark, tmp_path, HourlySentiment, "news_articles")) == [
+        ("X", at("2025-01-08"), 1, None, None, None)
+    ]
     set_aside = spark.read.parquet(str(tmp_path / "job" / "set_aside")).select("url", "reason")
     assert dict(tuples(set_aside)) == {"b": "late", None: "no_url", "d": "unreadable_time"}
 
@@ -96,14 +103,18 @@ def test_a_late_mention_joins_two_runs(spark, tmp_path):
     add_part(tmp_path, "news_articles", received(mention("a", "20250101T000000"), mention("c", "20250101T020000")))
     assert catch_up(spark, tmp_path, NewsBursts, "news_articles").isEmpty()
     add_part(tmp_path, "news_articles", received(mention("b", "20250101T010000")))
-    assert tuples(catch_up(spark, tmp_path, NewsBursts, "news_articles")) == [("X", at("2025-01-01"), at("2025-01-01T02:00"), 3)]
+    assert tuples(catch_up(spark, tmp_path, NewsBursts, "news_articles")) == [
+        ("X", at("2025-01-01"), at("2025-01-01T02:00"), 3)
+    ]
 
 
 def test_late_history_withdraws_an_alert_of_a_later_day(spark, tmp_path):
     def alerts_after(*readings: tuple[int, int]) -> list:
         rows = ({"update_time": f"202501{day:02}T000000", "value": value} for day, value in readings)
         add_part(tmp_path, "fear_greed_readings", received(*rows))
-        return tuples(catch_up(spark, tmp_path, MoodAlerts, "fear_greed_readings").select("alert_time", "previous_value"))
+        return tuples(
+            catch_up(spark, tmp_path, MoodAlerts, "fear_greed_readings").select("alert_time", "previous_value")
+        )
 
     assert alerts_after((1, 10), (20, 90)) == [(at("2025-01-20"), 10)]
     assert alerts_after((5, 85)) == [(at("2025-01-05"), 10)]

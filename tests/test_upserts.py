@@ -42,7 +42,9 @@ def test_repeated_and_old_batches_change_no_coin(spark, awkward_dir, tmp_path):
         dimension.merge(batch)
         assert bag(dimension.read().drop("action")) == values
         assert {row.action for row in dimension.read().collect()} <= {"unchanged", "kept"}
-    assert dimension.without_id.read().count() == coins.where("id IS NULL").select("fetch_id", "item_no").distinct().count()
+    assert dimension.without_id.read().count() == coins.where("id IS NULL").select(
+        "fetch_id", "item_no"
+    ).distinct().count()
 
 
 def test_compaction_accounts_for_every_row(spark, awkward_dir, warehouse):
@@ -50,4 +52,6 @@ def test_compaction_accounts_for_every_row(spark, awkward_dir, warehouse):
     first_run = bag(compact_index(rows, warehouse))
     compacted = compact_index(rows.repartition(3), warehouse)
     assert bag(compacted) == first_run
-    assert compacted.groupBy().sum("copies").first()[0] + warehouse.read("index_set_aside", rows.schema).count() == rows.count()
+    assert compacted.groupBy().sum("copies").first()[0] + warehouse.read(
+        "index_set_aside", rows.schema
+    ).count() == rows.count()
