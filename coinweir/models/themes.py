@@ -6,6 +6,7 @@ the words that weigh most in its centre.
 
 import math
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -23,12 +24,15 @@ from coinweir.workspace import checkpoint
 THEME_COUNT = 20
 TERMS_PER_THEME = 8
 
+# The theme of articles that have no word of the vocabulary.
+NO_THEME = -1
+
 # The model's dimensions: the commonest words that are neither one-offs nor in too many articles.
 VOCABULARY_SIZE = 20_000
 _MIN_ARTICLES = 2
 _MAX_ARTICLE_SHARE = 0.25
 
-_ARTICLES_PER_PARTITION = 100_000
+_ARTICLES_PER_PARTITION = 25_000
 
 
 def _word_weights(articles: DataFrame, article_count: int) -> dict[str, float]:
@@ -39,32 +43,38 @@ def _word_weights(articles: DataFrame, article_count: int) -> dict[str, float]:
     return {word: math.log(article_count / count) for word, count in commonest}
 
 
+def _vectorized(articles: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Replace ``words`` with ``features``, their weights scaled to unit length."""
+    steps = [
+        CountVectorizerModel.from_vocabulary(list(weights), "words", "present"),
+        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    return PipelineModel(steps).transform(articles).drop("words", "present", "weighted")
+
+
+def _without_theme(articles: DataFrame) -> DataFrame:
+    return articles.withColumns({"theme": F.lit(NO_THEME), "top_terms": F.lit("")})
+
+
+def _top_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = (-centre).argsort(kind="stable")[:TERMS_PER_THEME]
+    return ", ".join(vocabulary[place] for place in heaviest if centre[place] > 0)
+
+
 def assign_themes(articles: DataFrame, theme_count: int = THEME_COUNT) -> DataFrame:
     """Replace the ``words`` of stored articles, one per ``url``, with a ``theme`` and its ``top_terms``."""
     article_count = articles.count()
     weights = _word_weights(articles, article_count)
     if not weights:
-        return articles.withColumns({"theme": F.lit(0), "top_terms": F.lit("")}).drop("words")
-    vocabulary = list(weights)
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "present"),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"
-            ),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    laid_out = in_fixed_order(articles, "url", article_count, _ARTICLES_PER_PARTITION)
-    vectors = checkpoint(vectorizer.transform(laid_out).drop("words", "present", "weighted"))
-    model = KMeans(k=theme_count, seed=1, maxIter=20, tol=1e-2, predictionCol="theme").fit(vectors)
-    names = [
-        ", ".join(
-            vocabulary[place] for place in (-centre).argsort(kind="stable")[:TERMS_PER_THEME] if centre[place] > 0
-        )
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectors).withColumn("top_terms", F.get(F.lit(names), F.col("theme"))).drop("features")
+        return _without_theme(articles).drop("words")
+    vectors = checkpoint(_vectorized(in_fixed_order(articles, "url", article_count, _ARTICLES_PER_PARTITION), weights))
+    has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
+    clustering = KMeans(k=theme_count, seed=1, distanceMeasure="cosine", predictionCol="theme")
+    model = clustering.fit(vectors.where(has_words))
+    names = [_top_terms(centre, list(weights)) for centre in model.clusterCenters()]
+    themed = model.transform(vectors.where(has_words)).withColumn("top_terms", F.get(F.lit(names), F.col("theme")))
+    return themed.unionByName(_without_theme(vectors.where(~has_words))).drop("features")
 
 
 def monthly_themes(news: DataFrame, theme_count: int = THEME_COUNT) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from coinweir.analytics.entities import dated_articles
 from coinweir.functions.times import as_utc, parse_epoch, parse_time
 from coinweir.models import clusters, forecast, sentiment, themes
 from coinweir.models.queries import TRAINED_BEFORE
@@ -113,3 +114,10 @@ def test_planted_themes_are_recovered_with_their_share_and_sentiment(spark):
         (subject,) = {term.rstrip("0123456789") for term in row.top_terms.split(", ")}
         assert (row.avg_sentiment, row.article_count) == planted[subject]
         assert row.share == pytest.approx(row.article_count / len(articles))
+
+
+def test_every_dated_article_has_a_theme(spark, awkward_dir):
+    news = read_table(spark, awkward_dir, "news_articles")
+    found = themes.monthly_themes(news).collect()
+    assert themes.NO_THEME in {row.theme for row in found}
+    assert sum(row.article_count for row in found) == dated_articles(news).count()
