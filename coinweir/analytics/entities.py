@@ -30,9 +30,8 @@ def articles(news: DataFrame, *columns: str) -> DataFrame:
     Besides the table's own, these can be the lists ``tickers``, ``scores``, ``relevances`` and
     ``topic_names``.
     """
-    narrow = news.selectExpr(
-        "url", *RECEIPT_ORDER, *(f"{_ARTICLE_LISTS.get(name, name)} AS {name}" for name in columns)
-    )
+    wanted = (f"{_ARTICLE_LISTS.get(name, name)} AS {name}" for name in columns)
+    narrow = news.selectExpr("url", *RECEIPT_ORDER, *wanted)
     # Grouping sorts on a key's first bytes, which all urls share. A hash in front settles most comparisons.
     keyed = narrow.where("url IS NOT NULL").withColumn("url_hash", F.xxhash64("url"))
     return newest_per(keyed, ["url_hash", "url"], columns).drop("url_hash")

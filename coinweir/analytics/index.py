@@ -41,9 +41,8 @@ def daily_bars(snapshots: DataFrame) -> DataFrame:
 def daily_returns(snapshots: DataFrame) -> DataFrame:
     """Each day's ``close`` and ``daily_return``; null after a gap, which would pass for one day's move."""
     yesterday = Window.orderBy(F.unix_date("day")).rangeBetween(-1, -1)
-    return entities.daily_closes(snapshots).withColumn(
-        "daily_return", F.col("close") / F.max("close").over(yesterday) - 1
-    )
+    change = F.col("close") / F.max("close").over(yesterday) - 1
+    return entities.daily_closes(snapshots).withColumn("daily_return", change)
 
 
 def risk_series(snapshots: DataFrame) -> DataFrame:
@@ -52,9 +51,8 @@ def risk_series(snapshots: DataFrame) -> DataFrame:
     deviation = F.stddev_samp("daily_return").over(by_day.rangeBetween(1 - VOLATILITY_DAYS, 0))
     return (
         daily_returns(snapshots)
-        .withColumns(
-            {"volatility_30": deviation * math.sqrt(TRADING_DAYS_PER_YEAR), "peak": F.max("close").over(by_day)}
-        )
+        .withColumn("volatility_30", deviation * math.sqrt(TRADING_DAYS_PER_YEAR))
+        .withColumn("peak", F.max("close").over(by_day))
         .withColumn("drawdown", F.col("close") / F.col("peak") - 1)
     )
 
@@ -70,9 +68,7 @@ def _each_coin_once(baskets: DataFrame) -> DataFrame:
     """
     entries = F.sort_array(F.arrays_zip("ids", F.transform("weights", finite).alias("weights")), asc=False)
     is_tidy = F.expr("array_size(array_except(ids, array(NULL))) = array_size(ids)")
-    firsts = F.expr(
-        "filter(entries, (entry, i) -> entry.ids IS NOT NULL AND NOT entry.ids <=> get(entries, i - 1).ids)"
-    )
+    firsts = F.expr("filter(entries, (e, i) -> e.ids IS NOT NULL AND e.ids IS DISTINCT FROM get(entries, i - 1).ids)")
     untidy = with_computed_once(baskets, "entries", F.when(~is_tidy, entries))
     return with_computed_once(untidy, "entries", firsts).withColumns(
         {"ids": F.coalesce("entries.ids", "ids"), "weights": F.coalesce("entries.weights", "weights")}
@@ -88,15 +84,13 @@ def _holdings(baskets: DataFrame) -> DataFrame:
 def membership_changes(snapshots: DataFrame) -> DataFrame:
     """The coins that entered or left between one day's last basket and the next basket's day."""
     listed = entities.timed_snapshots(_ids_and_weights(snapshots.where(F.exists("constituents", F.isnotnull))))
-    baskets = newest_per(
-        listed.withColumn("day", utc_day(F.col("time"))), ["day"], ["ids", "weights"], ["time", "fetch_id"]
-    )
+    dated = listed.withColumn("day", utc_day(F.col("time")))
+    baskets = newest_per(dated, ["day"], ["ids", "weights"], ["time", "fetch_id"])
     by_day = Window.orderBy("day")
     neighbours = baskets.withColumns({"before": F.lag("day").over(by_day), "after": F.lead("day").over(by_day)})
     # Each basket takes part in two comparisons. A coin found on only one side of one has changed.
-    sides = neighbours.selectExpr(
-        "stack(2, day, before, 'entered', after, day, 'left') AS (day, previous_day, change)", "ids", "weights"
-    ).dropna(subset=["day", "previous_day"])
+    both_roles = "stack(2, day, before, 'entered', after, day, 'left') AS (day, previous_day, change)"
+    sides = neighbours.selectExpr(both_roles, "ids", "weights").dropna(subset=["day", "previous_day"])
     return (
         _holdings(_each_coin_once(sides))
         .groupBy("day", "coin_id", "previous_day")
@@ -120,9 +114,8 @@ def concentration(snapshots: DataFrame) -> DataFrame:
     Shares are of the positive weights actually listed, so cut-short lists still add up to 1. A
     snapshot is summed up in the task that reads it, and only that one row is shuffled.
     """
-    ranked = with_computed_once(
-        _each_coin_once(_ids_and_weights(snapshots)), "top_ten", F.slice(_heaviest_first(), 1, 10)
-    )
+    baskets = _each_coin_once(_ids_and_weights(snapshots))
+    ranked = with_computed_once(baskets, "top_ten", F.slice(_heaviest_first(), 1, 10))
     topped = ranked.withColumns(
         {
             "top": F.get("top_ten", 0),
@@ -151,9 +144,8 @@ def monthly_weights(snapshots: DataFrame) -> DataFrame:
     Snapshots are shuffled as lists, and a rank is a position in the snapshot's own sorted list, so
     the hundredfold rows of single coins are never sorted or shuffled.
     """
-    baskets = newest_per(
-        entities.timed_snapshots(_ids_and_weights(snapshots)), ["time"], ["ids", "weights"], ["fetch_id"]
-    )
+    timed = entities.timed_snapshots(_ids_and_weights(snapshots))
+    baskets = newest_per(timed, ["time"], ["ids", "weights"], ["fetch_id"])
     ranked = _each_coin_once(baskets).withColumns({"ranking": _heaviest_first(), "month": utc_month(F.col("time"))})
     return (
         _holdings(ranked)

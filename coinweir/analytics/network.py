@@ -22,9 +22,8 @@ def _ticker_sets(news: DataFrame) -> DataFrame:
 def _without_rare_tickers(sets: DataFrame, common: DataFrame) -> DataFrame:
     """Thin out the long lists to their ``common`` tickers; short ones cost less to pair than to regroup."""
     is_long = F.array_size("items") > _LONG_LIST
-    entries = sets.where(is_long).select(
-        F.sha2(F.to_json("items"), 256).alias("list"), "weight", F.explode("items").alias("ticker")
-    )
+    long_lists = sets.where(is_long).withColumn("list", F.sha2(F.to_json("items"), 256))
+    entries = long_lists.select("list", "weight", F.explode("items").alias("ticker"))
     thinned = (
         skew_join(entries, common.select("ticker"), ["ticker"])
         .groupBy("list", "weight")

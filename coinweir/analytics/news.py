@@ -45,9 +45,8 @@ def rolling_sentiment(news: DataFrame, hours: int = 24) -> DataFrame:
     Mentions of the same instant aren't in each other's window, so a score can be compared with
     what was known before it.
     """
-    mentioned = checkpoint(
-        mentions(dated_articles(news, "tickers", "scores")).select("ticker", "url", "time_published", "score")
-    )
+    scored = mentions(dated_articles(news, "tickers", "scores"))
+    mentioned = checkpoint(scored.select("ticker", "url", "time_published", "score"))
     instants = mentioned.groupBy("ticker", "time_published").agg(
         F.count("*").alias("prior_count"),
         F.count("score").alias("scored"),

@@ -52,9 +52,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return open_warehouse(
-        spark, args.warehouse, {name: str(value) for name, value in options.items()}, dict(args.table)
-    )
+    as_text = {name: str(value) for name, value in options.items()}
+    return open_warehouse(spark, args.warehouse, as_text, dict(args.table))
 
 
 def _report(outcomes: DataFrame) -> int:
@@ -73,16 +72,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest daily file of each feed."""
-    return _report(
-        loads.run_daily(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args))
-    )
+    files = landing.read_landing(spark, args.raw)
+    return _report(loads.run_daily(files, Lake(spark, args.lake), _warehouse(spark, args)))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest history file of the mood, index and news feeds."""
-    return _report(
-        loads.run_backfill(landing.read_landing(spark, args.raw), Lake(spark, args.lake), _warehouse(spark, args))
-    )
+    files = landing.read_landing(spark, args.raw)
+    return _report(loads.run_backfill(files, Lake(spark, args.lake), _warehouse(spark, args)))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -59,9 +59,8 @@ def decode_entities(text: Column) -> Column:
     named = _constant_map({f"&{name}": html5[name] for name in names if name.endswith(";")})
 
     def decode(piece: Column) -> Column:
-        character = F.when(piece.startswith("&#"), _numbered_character(piece)).when(
-            piece.startswith("&"), F.try_element_at(named, piece)
-        )
+        by_name = F.when(piece.startswith("&"), F.try_element_at(named, piece))
+        character = F.when(piece.startswith("&#"), _numbered_character(piece)).otherwise(by_name)
         return F.coalesce(character, piece)
 
     decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"{_ENTITY}|&|[^&]+"), 0), decode), "")

@@ -64,9 +64,7 @@ def examples(received: DataFrame, snapshots: DataFrame, news: DataFrame) -> Data
 
 def train(known: DataFrame, model_folder: str) -> LinearRegressionModel:
     """Fit the day-to-day change on :func:`examples` and save the model in a new folder."""
-    changes = known.where("actual IS NOT NULL").selectExpr(
-        "features", "CAST(actual - previous_value AS double) AS label"
-    )
+    changes = known.where("actual IS NOT NULL").selectExpr("features", "double(actual - previous_value) AS label")
     regression = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", predictionCol="change")
     model = regression.fit(changes.withColumn("features", array_to_vector(F.col("features"))))
     model.write().save(model_folder)

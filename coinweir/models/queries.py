@@ -26,9 +26,8 @@ def fear_greed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin categories grouped into four profiles."""
-    return clusters.cluster_categories(
-        read_table(spark, data_dir, "category_records"), new_folder(spark, "cluster-centres")
-    )
+    categories = read_table(spark, data_dir, "category_records")
+    return clusters.cluster_categories(categories, new_folder(spark, "cluster-centres"))
 
 
 def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,8 @@ def train(labelled: DataFrame, model_folder: str) -> None:
 
     is_prior = F.col("word") == _EVERY_ARTICLE
     seen = sum((F.col(column) for column in shares), F.lit(0))
-    chi_squared = sum(
-        (F.pow(F.col(column) - seen * share, 2) / (seen * share) for column, share in shares.items()), F.lit(0)
-    )
+    deviations = (F.pow(F.col(column) - seen * share, 2) / (seen * share) for column, share in shares.items())
+    chi_squared = sum(deviations, F.lit(0))
 
     def weight(column: str) -> Column:
         if column not in shares:
@@ -61,9 +60,8 @@ def train(labelled: DataFrame, model_folder: str) -> None:
         likelihood = F.log(F.col(column) + _SMOOTHING * shares[column]) - math.log(shares[column])
         return F.round(F.when(is_prior, F.log(column)).otherwise(likelihood) * 1e6).cast("bigint")
 
-    model = counts.where(is_prior | (chi_squared >= _CHI_SQUARED_CUT)).withColumns(
-        {column: weight(column) for column in totals}
-    )
+    telling = counts.where(is_prior | (chi_squared >= _CHI_SQUARED_CUT))
+    model = telling.withColumns({column: weight(column) for column in totals})
     require_replaceable(labelled.sparkSession, model_folder)
     model.write.mode("overwrite").parquet(model_folder)
 
@@ -98,6 +96,5 @@ def label_unseen(news: DataFrame, trained_before: date, model_folder: str) -> Da
     )
     is_training = F.isnotnull("label") & (F.col("time_published") < as_utc(trained_before))
     train(articles.where(is_training), model_folder)
-    return predict(
-        articles.where(~is_training).selectExpr("url", "label AS given_label", "title", "summary"), model_folder
-    )
+    others = articles.where(~is_training).selectExpr("url", "label AS given_label", "title", "summary")
+    return predict(others, model_folder)

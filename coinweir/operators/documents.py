@@ -5,6 +5,8 @@ Each body is parsed once, in the task that read it, and a broken one never fails
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from coinweir.functions.text import count_present
 from coinweir.functions.times import parse_time
 from coinweir.operators.evaluation import with_computed_once
 from coinweir.operators.joins import fits_broadcast
+from coinweir.schemas import STATUS
 
 PAYLOAD_KEYS = ("data", "feed", "feeds")
 
@@ -24,6 +27,9 @@ _TAKES_LIST = "NOT (feed = 'index' AND folder = 'daily')"
 _TAKES_KEYED_OBJECT = "feed IN ('categories', 'coins', 'etf')"
 _TAKES_SINGLE_RECORD = "feed = 'fear_greed' OR (feed = 'index' AND folder = 'daily')"
 
+# A record of these feeds gives one flat row per item of these lists; any other record gives one.
+_UNNESTED_LISTS = {"index": ("constituents",), "news": ("topics", "ticker_sentiment")}
+
 # Just enough of a record to count the flat rows it gives.
 _OUTLINE = "constituents array<struct<>>, topics array<struct<>>, ticker_sentiment array<struct<>>"
 
@@ -88,18 +94,24 @@ def with_typed_records(files: DataFrame, record_schema: str) -> DataFrame:
     no JSON number.
     """
     declared = DataType.fromDDL(record_schema)
-    return with_records(
-        files, json_values.with_raw_numbers(declared), lambda record: json_values.read_numbers(record, declared)
-    )
+    unchecked = json_values.with_raw_numbers(declared)
+    return with_records(files, unchecked, lambda record: json_values.read_numbers(record, declared))
+
+
+def _flat_rows_of_feed(record: Column, feed: str) -> Column:
+    return reduce(add, (count_present(record[name]) for name in _UNNESTED_LISTS[feed]))
 
 
 def _flat_rows_of(record: Column) -> Column:
-    feed = F.col("feed")
-    return (
-        F.when(feed == "index", count_present(record["constituents"]))
-        .when(feed == "news", count_present(record["topics"]) + count_present(record["ticker_sentiment"]))
-        .otherwise(1)
-    )
+    unnested = (F.when(F.col("feed") == feed, _flat_rows_of_feed(record, feed)) for feed in _UNNESTED_LISTS)
+    return F.coalesce(*unnested, F.lit(1))
+
+
+def gives_rows(feed: str) -> Column:
+    """Whether a file's typed ``records`` give any flat row; null if it has a problem."""
+    if feed not in _UNNESTED_LISTS:
+        return F.array_size("records") > 0
+    return F.exists("records", lambda record: _flat_rows_of_feed(record, feed) > 0)
 
 
 def _counts(flat_rows_per_record: Column) -> dict[str, Column]:
@@ -143,9 +155,7 @@ def describe_envelopes(files: DataFrame) -> DataFrame:
     payload_key = F.coalesce(*(F.when(member(document, key).isNotNull(), key) for key in PAYLOAD_KEYS))
     payload = F.coalesce(*(member(document, key) for key in PAYLOAD_KEYS))
     has_envelope = F.greatest(*(has_key(document, key) for key in (*PAYLOAD_KEYS, "status")))
-    status_type = DataType.fromDDL(
-        "timestamp string, error_code string, error_message string, elapsed bigint, credit_count bigint"
-    )
+    status_type = DataType.fromDDL(STATUS)
     raw_status = member(document, "status").try_cast(json_values.with_raw_numbers(status_type))
     return (
         with_document(files)

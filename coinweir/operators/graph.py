@@ -96,9 +96,8 @@ def _with_least_neighbour(edges: DataFrame, of_end: str) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (id, is_leaf)")
-    return (
-        ends.groupBy("id").agg(F.expr("bool_or(is_leaf) AND count(*) > 1").alias("tangled")).where("tangled").isEmpty()
-    )
+    nodes = ends.groupBy("id").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    return nodes.where("is_leaf AND degree > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

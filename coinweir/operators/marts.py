@@ -99,9 +99,8 @@ def history_with_daily(readings: DataFrame) -> DataFrame:
     by the calendar, so the readings themselves aren't shuffled.
     """
     origin = F.when(F.isnotnull("epoch_seconds"), "history").otherwise("daily")
-    rows = merge_epoch_column(readings.withColumn("origin", origin), "epoch_seconds").withColumn(
-        "day", utc_day(F.col("update_time"))
-    )
+    timed = merge_epoch_column(readings.withColumn("origin", origin), "epoch_seconds")
+    rows = timed.withColumn("day", utc_day(F.col("update_time")))
     is_history = F.col("origin") == "history"
     days = rows.groupBy("day").agg((F.bool_or(is_history) & F.bool_or(~is_history)).alias("day_in_both"))
     return lookup_join(rows, checkpoint(days), ["day"], "left").select(

@@ -169,9 +169,8 @@ def accounting_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_day_slice(spark: SparkSession, data_dir: str, run_date: date = selection.LAST_RUN_DATE) -> DataFrame:
     """The articles published on the day before ``run_date``."""
-    return selection.published_day_before(read_table(spark, data_dir, "news_articles"), run_date).select(
-        *_ARTICLE_LISTING
-    )
+    articles = read_table(spark, data_dir, "news_articles")
+    return selection.published_day_before(articles, run_date).select(*_ARTICLE_LISTING)
 
 
 def history_range_slice(spark: SparkSession, data_dir: str, run_date: date = selection.LAST_RUN_DATE) -> DataFrame:

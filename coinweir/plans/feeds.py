@@ -21,9 +21,13 @@ def _parse_reading_times(readings: DataFrame) -> DataFrame:
     return timed.select("update_time", *(name for name in timed.columns if name != "update_time"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Feed:
-    """One feed's daily or history files, and how their records become lake and warehouse rows."""
+    """One feed's daily or history files, and how their records become lake and warehouse rows.
+
+    Records go through ``parse_times`` and ``flatten`` into the lake, and from there through ``mart``
+    into ``table``. If each file ``is_full_history``, the newest replaces the table instead of adding to it.
+    """
 
     name: str
     record_schema: str
@@ -60,27 +64,52 @@ class Feed:
 
 
 FEAR_GREED = Feed(
-    "fear_greed",
-    schemas.FEAR_GREED_RECORD,
-    "fear_greed",
-    marts.fear_greed,
-    "update_time",
+    name="fear_greed",
+    record_schema=schemas.FEAR_GREED_RECORD,
     parse_times=_parse_reading_times,
+    time_column="update_time",
+    mart=marts.fear_greed,
+    table="fear_greed",
 )
 INDEX = Feed(
-    "index",
-    schemas.INDEX_RECORD,
-    "index_constituents",
-    marts.index_constituents,
-    "last_update",
+    name="index",
+    record_schema=schemas.INDEX_RECORD,
     flatten=unnest.daily_constituents,
+    time_column="last_update",
+    mart=marts.index_constituents,
+    table="index_constituents",
+)
+CATEGORIES = Feed(
+    name="categories",
+    record_schema=schemas.CATEGORY_RECORD,
+    time_column="last_updated",
+    mart=marts.categories,
+    table="categories",
+)
+COINS = Feed(
+    name="coins",
+    record_schema=schemas.COIN_RECORD,
+    time_column="date_added",
+    mart=marts.coin_metadata,
+    table="coin_metadata",
 )
-CATEGORIES = Feed("categories", schemas.CATEGORY_RECORD, "categories", marts.categories, "last_updated")
-COINS = Feed("coins", schemas.COIN_RECORD, "coin_metadata", marts.coin_metadata, "date_added")
 NEWS = Feed(
-    "news", schemas.NEWS_RECORD, "news", marts.news, "time_published", flatten=unnest.news_rows, exports_plain_csv=True
+    name="news",
+    record_schema=schemas.NEWS_RECORD,
+    flatten=unnest.news_rows,
+    time_column="time_published",
+    mart=marts.news,
+    table="news",
+    exports_plain_csv=True,
+)
+ETF = Feed(
+    name="etf",
+    record_schema=schemas.ETF_RECORD,
+    time_column=None,
+    mart=marts.etf_totals,
+    table="etf_totals",
+    is_full_history=True,
 )
-ETF = Feed("etf", schemas.ETF_RECORD, "etf_totals", marts.etf_totals, None, is_full_history=True)
 
 FEAR_GREED_HISTORY = replace(FEAR_GREED, folder="history", exports_quoted_csv=True)
 INDEX_HISTORY = replace(

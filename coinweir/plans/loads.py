@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
 from coinweir.functions.text import file_name, file_stem
-from coinweir.operators.documents import with_typed_records
+from coinweir.operators.documents import gives_rows, with_typed_records
 from coinweir.operators.unnest import record_rows
 from coinweir.plans.feeds import DAILY_FEEDS, HISTORY_FEEDS, Feed
 from coinweir.quality.files import quarantine_rows
@@ -46,14 +46,17 @@ def load_all(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) ->
 
 def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse: Warehouse) -> DataFrame:
     spark = files.sparkSession
-    newest = {row.feed: row.path for row in landing.newest_files(files).select("feed", "path").collect()}
-    loads = [
-        partial(load_files, files.where(F.col("path") == newest[feed.name]), feed, lake, warehouse)
-        for feed in feeds
-        if feed.name in newest
-    ]
-    no_files = spark.read.schema(SIDE_TABLES["load_log"]).parquet()
-    return reduce(DataFrame.unionByName, run_together(spark, loads), no_files)
+    newest = dict(landing.newest_files(files).select("feed", "path").collect())
+    if not newest:
+        return spark.read.schema(SIDE_TABLES["load_log"]).parquet()
+    # One search finds all the feeds' files. From here on, no step has a task per split of the landing area.
+    chosen = checkpoint(files.where(F.col("path").isin(*newest.values())).repartition(len(newest), "path"))
+
+    def load(feed: Feed) -> DataFrame:
+        return load_files(chosen.where(F.col("feed") == feed.name).coalesce(1), feed, lake, warehouse)
+
+    reports = run_together(spark, [partial(load, feed) for feed in feeds if feed.name in newest])
+    return reduce(DataFrame.unionByName, reports)
 
 
 def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -66,53 +69,50 @@ def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -
     rejected_body = F.when(F.isnotnull("problem"), F.col("body"))
     documents = with_typed_records(files, feed.record_schema).withColumn("body", rejected_body).persist()
     try:
+        load = _summarize(documents, feed)
         rows = feed.lake_rows(record_rows(documents, FILE_ORDER), FILE_ORDER)
-        outcomes = checkpoint(_outcomes(documents, rows, feed))
-        load = _summarize(outcomes, feed)
         run_together(files.sparkSession, _lake_writes(documents, rows, feed, lake, load))
         if load.newest_loaded is not None:
             if feed.is_full_history:
                 warehouse.replace(feed.table, feed.mart(rows.where(F.col("path") == load.newest_loaded)))
             else:
                 warehouse.append(feed.table, feed.mart(rows), load.id)
-        report = outcomes.drop("modified_at")
-        lake.record("load_log", load.id, report)
-        return report
+        return lake.record("load_log", load.id, _outcomes(documents, rows, feed))
     finally:
         documents.unpersist()
 
 
-def _outcomes(documents: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: its status, the number of its flat rows and the span of their times."""
-    time = F.col(feed.time_column) if feed.time_column else F.lit(None).cast("timestamp")
-    facts = documents.select("path", "modified_at", F.isnotnull("problem").alias("rejected")).unionByName(
-        rows.select("path", F.lit(True).alias("is_row"), time.alias("time")), allowMissingColumns=True
-    )
-    status = F.when(F.bool_or("rejected"), "rejected").when(F.count("is_row") == 0, "empty").otherwise("loaded")
-    return facts.groupBy(F.lit(feed.name).alias("feed"), "path").agg(
-        status.alias("status"),
-        F.count("is_row").alias("row_count"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.max("modified_at").alias("modified_at"),
-    )
-
-
 def _fingerprint() -> Column:
     """Identifies one version of a file, wherever the landing area is mounted."""
     return F.xxhash64(file_name(F.col("path")), "modified_at")
 
 
-def _summarize(outcomes: DataFrame, feed: Feed) -> Row:
+def _summarize(documents: DataFrame, feed: Feed) -> Row:
     """The load's ``id``, whether it ``has_rejected`` files, and the path of the ``newest_loaded``."""
-    loaded = F.when(F.col("status") == "loaded", F.struct(*FILE_ORDER))
-    return outcomes.agg(
+    return documents.agg(
         feed.load_id(F.bit_xor(_fingerprint())).alias("id"),
-        F.bool_or(F.col("status") == "rejected").alias("has_rejected"),
-        F.max(loaded)["path"].alias("newest_loaded"),
+        (F.count("problem") > 0).alias("has_rejected"),
+        F.max(F.when(gives_rows(feed.name), F.struct(*FILE_ORDER)))["path"].alias("newest_loaded"),
     ).first()
 
 
+def _outcomes(documents: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: its status, the number of its flat rows and the span of their times."""
+    per_file = documents.selectExpr("path", "problem")
+    per_row = rows.selectExpr("path", "true AS is_row", f"timestamp({feed.time_column or 'NULL'}) AS time")
+    status = F.when(F.count("problem") > 0, "rejected").when(F.count("is_row") == 0, "empty").otherwise("loaded")
+    return (
+        per_file.unionByName(per_row, allowMissingColumns=True)
+        .groupBy(F.lit(feed.name).alias("feed"), "path")
+        .agg(
+            status.alias("status"),
+            F.count("is_row").alias("row_count"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+    )
+
+
 def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:
     if not feed.snapshot_per_file:
         return rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))

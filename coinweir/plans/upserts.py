@@ -111,9 +111,8 @@ class CoinDimension:
 
     def _merge_coins(self, batch: DataFrame) -> None:
         version = self.coins.next_version()
-        arrivals = newest_per(batch, ["id"], [*self._VALUES, *RECEIPT_ORDER]).withColumn(
-            "tags", join_distinct(F.col("tags"))
-        )
+        newest = newest_per(batch, ["id"], [*self._VALUES, *RECEIPT_ORDER])
+        arrivals = newest.withColumn("tags", join_distinct(F.col("tags")))
         row = F.struct(F.struct(*RECEIPT_ORDER).alias("receipt"), F.struct(*self._VALUES).alias("values"))
         stored = self.coins.read(before=version).select("id", row.alias("stored"))
         paired = arrivals.select("id", row.alias("arrived")).join(stored, "id", "left")

@@ -54,9 +54,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
         return F.map_entries(F.transform_values(record, lambda _, value: json_kind(value)))
 
     described = documents.with_records(files, MapType(StringType(), VariantType()), field_kinds)
-    fields = described.select(
-        "path", "feed", "folder", "modified_at", F.inline(F.flatten("records")).alias("field", "kind")
-    )
+    field_and_kind = F.inline(F.flatten("records")).alias("field", "kind")
+    fields = described.select("path", "feed", "folder", "modified_at", field_and_kind)
     return (
         fields.groupBy(*fields.columns)
         .agg(F.count("*").alias("records"))

@@ -120,9 +120,8 @@ def label_agreement(articles: DataFrame) -> DataFrame:
     # The overall label goes in front of the ticker labels, so that one generator yields both levels.
     labels = F.concat(F.array("overall_sentiment_label"), F.coalesce("labels", F.array()))
     is_overall = F.col("place") == 0
-    score = F.when(is_overall, finite(F.col("overall_sentiment_score"))).otherwise(
-        parse_number(F.get("scores", F.col("place") - 1))
-    )
+    ticker_score = parse_number(F.get("scores", F.col("place") - 1))
+    score = F.when(is_overall, finite(F.col("overall_sentiment_score"))).otherwise(ticker_score)
     label, expected = F.col("label"), F.col("expected_label")
     finding = (
         F.when(label.isNull(), "unlabelled")

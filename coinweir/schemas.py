@@ -3,6 +3,8 @@
 Nothing is inferred from data, so a batch has the same columns whatever it happens to hold.
 """
 
+STATUS = "timestamp string, error_code string, error_message string, elapsed bigint, credit_count bigint"
+
 CONSTITUENTS = "array<struct<weight: double, id: bigint, name: string, symbol: string, url: string>>"
 
 FEAR_GREED_RECORD = "value bigint, update_time string, timestamp string, value_classification string"

@@ -66,6 +66,21 @@ class KeyedTable:
         others = [name for name in entries.columns if name not in self.keys]
         return newest_per(entries, self.keys, others, ["_version"]).where("NOT _deleted").select(*entries.columns)
 
+    def _whole(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The full commit's unchanged rows, which needn't be sorted or merged, and the changed ones."""
+        full = self._scan(commits[:1])
+        if len(commits) < 2:
+            return full
+        changes, key = self._scan(commits[1:]), F.struct(*self.keys)
+        unchanged = full.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        return unchanged.unionByName(self._merged(changes))
+
+    def _restricted(self, entries: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.time_key in matching.columns:
+            first, last = (matching.agg(extreme(self.time_key)).scalar() for extreme in (F.min, F.max))
+            entries = entries.where(F.col(self.time_key).between(first, last))
+        return entries.join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version.
 
@@ -73,13 +88,11 @@ class KeyedTable:
         filter on key columns, it takes effect before commits are merged.
         """
         commits = self._live(before)
-        entries = self._scan(commits)
         if matching is not None and commits:
-            if self.time_key in matching.columns:
-                first, last = (matching.agg(extreme(self.time_key)).scalar() for extreme in (F.min, F.max))
-                entries = entries.where(F.col(self.time_key).between(first, last))
-            entries = entries.join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
-        rows = self._merged(entries) if len(commits) > 1 else entries
+            entries = self._restricted(self._scan(commits), matching)
+            rows = self._merged(entries) if len(commits) > 1 else entries
+        else:
+            rows = self._whole(commits)
         return rows.drop("_version", "_deleted")
 
     def key_values(self, key: str) -> DataFrame:
@@ -112,9 +125,8 @@ class KeyedTable:
             self.commit(version, new)
             return
         row = F.struct(*old.columns)
-        sides = old.select(*self.keys, row.alias("old")).unionByName(
-            new.select(*self.keys, row.alias("new")), allowMissingColumns=True
-        )
+        before, after = old.select(*self.keys, row.alias("old")), new.select(*self.keys, row.alias("new"))
+        sides = before.unionByName(after, allowMissingColumns=True)
         paired = sides.groupBy(*self.keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         different = paired.where("old IS DISTINCT FROM new")
         self.commit(version, different.where("new IS NOT NULL").select("new.*"), different.where("new IS NULL"))

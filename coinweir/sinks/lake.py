@@ -38,9 +38,8 @@ SIDE_TABLES = {
 
 def write_snapshots(rows: DataFrame, folder: str, snapshot_column: str) -> None:
     """Replace the snapshots that ``rows`` has, and leave all others as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(snapshot_column).parquet(
-        folder
-    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(snapshot_column).parquet(folder)
 
 
 def write_scattered_snapshots(rows: DataFrame, folder: str, snapshot_column: str) -> None:
@@ -104,16 +103,17 @@ class Lake:
             F.col("length").alias("size_bytes"),
         )
 
-    def record(self, side_table: str, load_id: str, rows: DataFrame) -> None:
-        """Store one load's part of a side table; a retry of the load replaces that part."""
+    def record(self, side_table: str, load_id: str, rows: DataFrame) -> DataFrame:
+        """Store one load's part of a side table and return its scan; a retry of the load replaces that part."""
+        folder = f"{self.root}/{side_table}/load_id={load_id}"
         # Each task has only a few such rows; without gathering them it would leave a tiny file.
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/{side_table}/load_id={load_id}")
+        rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+        return folders.read_folder(self.spark, folder, SIDE_TABLES[side_table])
 
     def recorded(self, side_table: str) -> DataFrame:
         """Scan a side table over all loads."""
-        return folders.read_folder(
-            self.spark, f"{self.root}/{side_table}", f"{SIDE_TABLES[side_table]}, load_id string"
-        )
+        schema = f"{SIDE_TABLES[side_table]}, load_id string"
+        return folders.read_folder(self.spark, f"{self.root}/{side_table}", schema)
 
     def export_folder(self, feed: str, folder: str, kind: str, load_id: str) -> str:
         """Where one load's CSV copy of this kind goes."""

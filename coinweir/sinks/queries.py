@@ -36,9 +36,8 @@ def lake_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(utc_day(F.col("fetched_at")).alias("snapshot_date"), F.lit(1).alias("run_no"), "*")
         .drop("fetched_at")
     )
-    rerun = records.where(F.col("snapshot_date") == records.agg(F.max("snapshot_date")).scalar()).withColumn(
-        "run_no", F.lit(2)
-    )
+    last_day = records.agg(F.max("snapshot_date")).scalar()
+    rerun = records.where(F.col("snapshot_date") == last_day).withColumn("run_no", F.lit(2))
     folder = new_folder(spark, "lake")
     for run in (records, rerun):
         lake.write_scattered_snapshots(run, folder, "snapshot_date")

@@ -14,6 +14,7 @@ from coinweir.operators.evaluation import spread
 from coinweir.operators.latest import newest_per
 from coinweir.operators.series import scan_series, total_after
 from coinweir.sources.tables import MAX_BYTES_PER_BATCH
+from coinweir.workspace import checkpoint
 
 FEED_NAMES = ("fear_greed", "index", "categories", "coins", "news", "etf")
 HISTORY_FEED_NAMES = ("fear_greed", "index", "news")
@@ -119,9 +120,8 @@ def catalog(files: DataFrame) -> DataFrame:
 
     ``name_date`` is for people to read: it needn't be the date of the file or of its data.
     """
-    listed = files.select(
-        "path", "feed", "folder", "modified_at", F.octet_length("body").cast("bigint").alias("size_bytes")
-    )
+    # Cutting ranges reads its input twice, which must not mean reading the bodies twice.
+    listed = checkpoint(files.withColumn("size_bytes", F.octet_length("body").cast("bigint")).drop("body"))
     name = file_name(F.col("path"))
     return scan_series(listed, ["feed", "folder"], FILE_ORDER, newer=total_after(F.lit(1))).select(
         "path",

@@ -69,9 +69,8 @@ class MoodAlerts(StreamJob):
         )
         redone = hours.where("redone").select("hour")
         context = self.readings.read(matching=hours.where("needed").select("hour")).select("time", "value")
-        alerts = (
-            band_changes(context).withColumn("hour", hour_number(F.col("alert_time"))).join(redone, "hour", "left_semi")
-        )
+        moves = band_changes(context).withColumn("hour", hour_number(F.col("alert_time")))
+        alerts = moves.join(redone, "hour", "left_semi")
         self.alerts.commit_difference(batch_id, self.alerts.read(before=batch_id, matching=redone), alerts)
 
 
@@ -112,14 +111,12 @@ class LatestCoinWeights(StreamJob):
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         listed = self.hold(batch)
         # The members so far may have dropped out, and they carry the latest snapshot so far.
-        unlisted = (
-            self.coins.read(before=batch_id).where("in_index").drop("in_index").join(listed, "coin_id", "left_anti")
-        )
+        members = self.coins.read(before=batch_id).where("in_index").drop("in_index")
+        unlisted = members.join(listed, "coin_id", "left_anti")
         candidates = listed.unionByName(unlisted)
         snapshot = F.struct("last_seen", "fetch_id")
-        self.coins.commit(
-            batch_id, candidates.withColumn("in_index", snapshot == candidates.agg(F.max(snapshot)).scalar())
-        )
+        latest = candidates.agg(F.max(snapshot)).scalar()
+        self.coins.commit(batch_id, candidates.withColumn("in_index", snapshot == latest))
 
 
 class IndexMoodJoin(StreamJob):
@@ -164,9 +161,8 @@ class IndexMoodJoin(StreamJob):
 
         touched = arrived.select("hour").distinct()
         redone = touched.selectExpr("explode(sequence(hour, hour + 1)) AS hour")
-        context = checkpoint(
-            self.events.read(matching=touched.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour"))
-        )
+        needed = touched.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour")
+        context = checkpoint(self.events.read(matching=needed))
         snapshots = (
             context.where("fetch_id IS NOT NULL")
             .join(redone, "hour", "left_semi")

@@ -16,9 +16,8 @@ from coinweir.workspace import new_folder
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file once, and report what became of each."""
-    job = IncrementalIngest(
-        Lake(spark, new_folder(spark, "lake")), FolderWarehouse(spark, new_folder(spark, "warehouse"))
-    )
+    lake, warehouse = Lake(spark, new_folder(spark, "lake")), FolderWarehouse(spark, new_folder(spark, "warehouse"))
+    job = IncrementalIngest(lake, warehouse)
     return job.run(stream_table(spark, data_dir, "raw_files"))
 
 
@@ -55,6 +54,4 @@ def stream_latest_coin_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_index_mood_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index snapshots with the mood readings of the hour before each."""
     job = IndexMoodJoin(spark, new_folder(spark, "index-mood"))
-    return job.run(
-        stream_table(spark, data_dir, "index_snapshots"), stream_table(spark, data_dir, "fear_greed_readings")
-    )
+    return job.run(*(stream_table(spark, data_dir, name) for name in ("index_snapshots", "fear_greed_readings")))
