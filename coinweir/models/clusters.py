@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinweir.folders import require_replaceable
 from coinweir.functions.numbers import finite
 from coinweir.models.layout import in_fixed_order
 from coinweir.operators.latest import newest_per
@@ -46,12 +45,11 @@ def _assign(points: DataFrame, cluster_count: int) -> DataFrame:
 def cluster_categories(category_records: DataFrame, centres_folder: str, cluster_count: int = 4) -> DataFrame:
     """Give each category a ``cluster`` by k-means on its standardised measures.
 
-    Each cluster's size and centre, in the measures' own units, are written to ``centres_folder``.
+    Each cluster's size and centre, in the measures' own units, are written to the new ``centres_folder``.
     """
     assigned = _assign(checkpoint(category_measures(category_records)), cluster_count)
     centres = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"), *(F.avg(name).alias(name) for name in MEASURES)
     )
-    require_replaceable(category_records.sparkSession, centres_folder)
-    centres.write.mode("overwrite").parquet(centres_folder)
+    centres.write.parquet(centres_folder)
     return assigned

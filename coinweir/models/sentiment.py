@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinweir.analytics.entities import dated_articles
-from coinweir.folders import read_folder, require_replaceable
+from coinweir.folders import read_folder
 from coinweir.functions.labels import SENTIMENT_LABELS
 from coinweir.functions.text import distinct_words
 from coinweir.functions.times import as_utc
@@ -40,7 +40,7 @@ def _words() -> Column:
 
 
 def train(labelled: DataFrame, model_folder: str) -> None:
-    """Learn from rows with ``title``, ``summary`` and a valid ``label``, and save the model."""
+    """Learn from rows with ``title``, ``summary`` and a valid ``label``, and save the model in a new folder."""
     counts = checkpoint(
         labelled.select("label", _words())
         .groupBy("word")
@@ -62,8 +62,7 @@ def train(labelled: DataFrame, model_folder: str) -> None:
 
     telling = counts.where(is_prior | (chi_squared >= _CHI_SQUARED_CUT))
     model = telling.withColumns({column: weight(column) for column in totals})
-    require_replaceable(labelled.sparkSession, model_folder)
-    model.write.mode("overwrite").parquet(model_folder)
+    model.write.parquet(model_folder)
 
 
 def predict(articles: DataFrame, model_folder: str) -> DataFrame:

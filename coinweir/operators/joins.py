@@ -27,31 +27,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _join_in_place(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join without moving the key columns to the front."""
-    return rows.join(lookup, list(keys), how).select(*dict.fromkeys(rows.columns + lookup.columns))
-
-
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
 ) -> DataFrame:
     """Equi-join in a form whose hot keys adaptive execution can split over many tasks.
 
     Spark only splits a skewed partition when both sides come straight from a shuffle. A lookup
-    aggregated on the join keys keeps its partitioning instead, so the keys are joined as one
-    struct, by which neither side is partitioned yet. Null keys match nothing, and ``also`` is a
-    further condition on a match.
+    aggregated on the join keys keeps its partitioning instead, so the join also compares the keys'
+    hash, by which neither side is partitioned yet. ``also`` is a further condition on a match. The
+    lookup's other columns follow those of ``rows``.
     """
-    others = [column for column in lookup.columns if column not in keys]
-    keyed = lookup.dropna(subset=list(keys)).select(F.struct(*keys).alias("_key"), *others)
-    same_key = F.struct(*keys) == F.col("_key")
-    return rows.join(keyed, same_key if also is None else same_key & also, how).drop("_key")
+    renamed = [f"_{key}" for key in keys]
+    as_in_rows = {name: F.col(key).cast(rows.schema[key].dataType) for name, key in zip(renamed, keys)}
+    conditions = [F.xxhash64(*keys) == F.xxhash64(*renamed), *(F.col(key) == F.col(f"_{key}") for key in keys)]
+    if also is not None:
+        conditions.append(also)
+    return rows.join(lookup.withColumns(as_in_rows).drop(*keys), conditions, how).drop(*renamed)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored ``lookup``: by broadcast if it measures small, else by :func:`skew_join`."""
     if fits_broadcast(lookup):
-        return _join_in_place(rows, F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how).select(*dict.fromkeys(rows.columns + lookup.columns))
     return skew_join(rows, lookup, keys, how)
 
 
@@ -65,14 +62,20 @@ def salts_of(spread_by: str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a per-key ``summary`` of themselves, each key spread by the column ``spread_by``.
 
     A summary row is repeated only for the salts that its key's rows have. A hot key is thus cut
-    into 64 parts, while the many keys with a single row cost nothing extra.
+    into 64 parts, which adaptive execution may split further, while the many keys with a single
+    row cost nothing extra.
     """
     salts = F.expr(f"""CASE WHEN _salts > 0 AND bit_count(_salts) = 1 THEN array(bit_count(_salts - 1))
         ELSE filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1) END""")
     repeated = summary.withColumn("_salt", F.explode(salts)).drop("_salts")
-    return _join_in_place(rows.withColumn("_salt", _salt(spread_by)), repeated, [*keys, "_salt"], how).drop("_salt")
+    return skew_join(rows.withColumn("_salt", _salt(spread_by)), repeated, [*keys, "_salt"], how, also).drop("_salt")

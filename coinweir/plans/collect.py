@@ -5,7 +5,7 @@ millions of small files into a few large ones.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from coinweir.plans.feeds import INDEX
 from coinweir.sinks.lake import Lake
 from coinweir.sources import flows
 from coinweir.sources.landing import FILE_ORDER, FOLDERS
+from coinweir.sources.tables import read_table
 from coinweir.workspace import checkpoint, stage
 
 
@@ -77,6 +78,23 @@ def collect_feeds(files: DataFrame, data_dir: str) -> None:
     arrivals.write.mode("append").parquet(packed)
 
 
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed with any records: its table's rows, and the span of their fetch times."""
+    receipts = (
+        read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "fetched_at")
+        for table, (feed, _, _) in FEED_TABLES.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, receipts)
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+
+
 def _replace(rows: DataFrame, data_dir: str, table: str) -> None:
     folder = f"{data_dir}/{table}.parquet"
     require_replaceable(rows.sparkSession, folder)

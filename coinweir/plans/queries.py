@@ -8,11 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinweir.operators.evaluation import spread
 from coinweir.operators.selection import LAST_BATCH_START, split_by_fetch_time
-from coinweir.plans import feeds, loads, publish, upkeep
+from coinweir.plans import collect, feeds, loads, publish, upkeep
 from coinweir.plans.upserts import ArticleStore, CoinDimension
 from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import FolderWarehouse, Warehouse, refresh_table
+from coinweir.sources.landing import feed_files
 from coinweir.sources.tables import read_table, read_tables
 from coinweir.workspace import new_folder
 
@@ -86,6 +88,13 @@ def news_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_all(spark, data_dir, feeds.NEWS_HISTORY)
 
 
+def collected_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six per-feed tables anew from the landed files, and report what each holds."""
+    tables = new_folder(spark, "tables")
+    collect.collect_feeds(spread(feed_files(read_table(spark, data_dir, "raw_files")), "path"), tables)
+    return collect.table_sizes(spark, tables)
+
+
 def lake_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest daily index snapshot as the lake holds it, with its times converted."""
     catalog, rows = read_tables(spark, data_dir, "lake_files", "index_lake")

@@ -81,6 +81,11 @@ COIN_METADATA_LOAD = coin_table(f"""(
 ETF_TOTALS_LOAD = f"""{MART_ETF_TOTALS} AND path = (
     SELECT path FROM files WHERE feed = 'etf' AND {IS_DAILY} AND record_count > 0 ORDER BY {NEWEST_FIRST} LIMIT 1)"""
 
+COLLECTED_TABLE_BUILD = f"""
+WITH {FILES}
+SELECT feed, count(*) AS row_count, min(modified_at) AS first_fetched_at, max(modified_at) AS last_fetched_at
+FROM records GROUP BY feed"""
+
 LAKE_SNAPSHOT_SCAN = f"""{NANOS_TO_TIMESTAMP} WHERE snapshot_name = (
     SELECT snapshot_name FROM lake_files WHERE feed = 'index' AND {IS_DAILY} AND ends_with(path, '.parquet')
     ORDER BY {NEWEST_FIRST} LIMIT 1)"""

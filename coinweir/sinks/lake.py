@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from coinweir import folders
 from coinweir.functions.text import percent_decoded
+from coinweir.functions.times import utc_day
 from coinweir.operators.latest import newest_per
 from coinweir.session import defaults
 from coinweir.sources.landing import FEED_FOLDERS_GLOB, FILE_ORDER
@@ -36,6 +37,11 @@ SIDE_TABLES = {
 }
 
 
+def by_fetch_day(rows: DataFrame) -> DataFrame:
+    """Replace ``fetched_at`` with ``snapshot_date``, its UTC day, for rows that come from no named file."""
+    return rows.withColumn("snapshot_date", utc_day(F.col("fetched_at"))).drop("fetched_at")
+
+
 def write_snapshots(rows: DataFrame, folder: str, snapshot_column: str) -> None:
     """Replace the snapshots that ``rows`` has, and leave all others as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,10 +6,7 @@ Each writes to a new shared folder and returns what it reads back from there.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coinweir.folders import read_folder
-from coinweir.functions.times import utc_day
 from coinweir.operators import marts
 from coinweir.operators.documents import with_payload_counts
 from coinweir.operators.evaluation import spread
@@ -29,21 +26,6 @@ def newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.newest_snapshots(read_table(spark, data_dir, "lake_files"))
 
 
-def lake_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store category records as one snapshot per fetch day, then rerun the last day, which alone is replaced."""
-    records = (
-        parse_times(read_table(spark, data_dir, "category_records"))
-        .select(utc_day(F.col("fetched_at")).alias("snapshot_date"), F.lit(1).alias("run_no"), "*")
-        .drop("fetched_at")
-    )
-    last_day = records.agg(F.max("snapshot_date")).scalar()
-    rerun = records.where(F.col("snapshot_date") == last_day).withColumn("run_no", F.lit(2))
-    folder = new_folder(spark, "lake")
-    for run in (records, rerun):
-        lake.write_scattered_snapshots(run, folder, "snapshot_date")
-    return read_folder(spark, folder, records.schema).select(*records.columns)
-
-
 def json_archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the last sound payload of each feed and day, and count what the archive holds."""
     root = new_folder(spark, "archive")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coinweir.analytics import entities
 from coinweir.analytics.mood import band_changes
 from coinweir.functions.times import HOUR_MILLIS, hour_number
-from coinweir.operators.joins import skew_join
+from coinweir.operators.joins import salted_join, salts_of, skew_join
 from coinweir.operators.latest import newest_per
 from coinweir.operators.unnest import list_items
 from coinweir.schemas import RECEIPT_ORDER
@@ -172,5 +172,6 @@ class IndexMoodJoin(StreamJob):
             "explode(sequence(hour, hour + 1)) AS hour", "time AS reading_time", "fear_greed"
         )
         age = F.unix_millis("last_update") - F.unix_millis("reading_time")
-        matches = skew_join(snapshots, readings, ["hour"], "left", also=age.between(0, HOUR_MILLIS - 1))
+        candidates = skew_join(readings, snapshots.groupBy("hour").agg(salts_of("fetch_id")), ["hour"])
+        matches = salted_join(snapshots, candidates, ["hour"], "fetch_id", "left", also=age.between(0, HOUR_MILLIS - 1))
         self.matches.commit_difference(batch_id, self.matches.read(before=batch_id, matching=redone), matches)

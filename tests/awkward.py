@@ -263,7 +263,7 @@ class _Maker(random.Random):
             "news": self.article,
             "etf": self.total,
         }
-        records = [make.get(feed, self.category)() for _ in range(self.randint(1, 3))]
+        records = [make.get(feed, self.category)() for _ in range(self.randint(1, 4))]
         forms = (
             [records] * 8
             + [records[0]] * 4
@@ -277,7 +277,7 @@ class _Maker(random.Random):
         )
         text = json.dumps(document, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
         text = text.replace(": NaN", ': "1.5"').replace(": -Infinity", ": true").replace(": Infinity", ": [1]")
-        return self.choice([text] * 15 + [f"\n {text} \r\n", text[:-1], text + "]", text + text, f"{text}, 1", ""])
+        return self.choice([text] * 24 + [f"\n {text} \r\n", text[:-1], text + "]", text + text, f"{text}, 1", ""])
 
     def landed_file(self, number: int) -> dict:
         feed = self.choice(["fear_greed", "index", "index", "categories", "coins", "news", "news", "etf", "other"])
@@ -314,9 +314,15 @@ class _Maker(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all collected tables."""
     make = _Maker(seed)
-    files = [make.landed_file(number) for number in range(220)]
+    files = [make.landed_file(number) for number in range(330)]
     snapshots = [(file["feed"], file["folder"], file["path"].split("/")[-1][:-5]) for file in files]
     snapshots += [("index", "daily", name) for name in ("s1", "s2", "S3")] * 30
+    lake_files = [make.lake_file(number, *make.choice(snapshots)) for number in range(300)]
+    # Two snapshots tie for the latest file, so that only the path decides which is the newest.
+    lake_files += [
+        {**make.lake_file(0, "index", "daily", name), "path": f"{name}.parquet", "modified_at": datetime(2025, 7, 1)}
+        for name in ("s2", "S3")
+    ]
     return {
         "raw_files": files,
         "news_articles": make.deliveries(make.article, 600),
@@ -335,6 +341,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "etf_flow_pages": [
             {"page_id": number, "fetched_at": make.time(), "html": make.flow_page()} for number in range(15)
         ],
-        "lake_files": [make.lake_file(number, *make.choice(snapshots)) for number in range(300)],
+        "lake_files": lake_files,
         "index_lake": [make.lake_row() for _ in range(400)],
     }

@@ -81,15 +81,13 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, tmp_path):
     assert distances[np.arange(len(rows)), labels].sum() <= 0.6 * (points**2).sum()
     sizes = spark.read.parquet(str(tmp_path / "centres")).select("cluster", "size")
     assert dict(tuples(sizes)) == dict(enumerate(np.bincount(labels)))
-    assert bag(clusters.cluster_categories(categories.repartition(5), str(tmp_path / "centres"))) == bag(rows)
+    assert bag(clusters.cluster_categories(categories.repartition(5), str(tmp_path / "again"))) == bag(rows)
 
 
 def test_identical_categories_form_one_cluster(spark, tmp_path):
     alike = received(*({"id": name, "market_cap": 7.0, "volume": 3.0, "num_tokens": 3} for name in "abc"))
-    assert {
-        row.cluster
-        for row in clusters.cluster_categories(frame(spark, "category_records", alike), str(tmp_path)).collect()
-    } == {0}
+    clustered = clusters.cluster_categories(frame(spark, "category_records", alike), str(tmp_path / "centres"))
+    assert {row.cluster for row in clustered.collect()} == {0}
 
 
 def test_planted_themes_are_recovered_with_their_share_and_sentiment(spark):

@@ -38,7 +38,9 @@ def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
     def compare(name: str, tables: str) -> None:
         result = QUERIES[name](spark, folders[tables])
         if name in STATED:
-            assert_same(result, run_sql(STATED[name], folders[tables]))
+            expected = run_sql(STATED[name], folders[tables])
+            assert expected.num_rows > 0 or tables == "empty"
+            assert_same(result, expected)
         else:
             assert (result.toArrow().num_rows == 0) == (tables == "empty")
 

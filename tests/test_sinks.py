@@ -12,11 +12,12 @@ from coinweir.plans.sql import WAREHOUSE_REBUILD_FROM_LAKE
 from coinweir.sinks import exports
 from coinweir.sinks.jdbc import JdbcWarehouse
 from coinweir.sinks.keyed_table import KeyedTable
+from coinweir.sinks.lake import by_fetch_day, write_scattered_snapshots
 from coinweir.sinks.queries import warehouse_append
 from coinweir.sinks.sql import WAREHOUSE_APPEND
 from coinweir.sinks.warehouse import open_warehouse
 from tests.awkward import TEXTS
-from tests.builders import frame
+from tests.builders import at, frame
 from tests.compare import assert_same, bag, run_sql, tuples
 
 
@@ -156,6 +157,15 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_writing_a_snapshot_again_replaces_only_that_snapshot(spark, tmp_path):
+    schema = "name string, fetched_at timestamp"
+    first_run = [("a", at("2025-01-01T23:59")), ("b", at("2025-01-02T00:00")), ("c", at("2025-01-02T09:00"))]
+    for run in (first_run, [("d", at("2025-01-02T10:00"))]):
+        write_scattered_snapshots(by_fetch_day(frame(spark, schema, run)), str(tmp_path), "snapshot_date")
+    stored = spark.read.parquet(str(tmp_path)).selectExpr("name", "string(snapshot_date)")
+    assert sorted(tuples(stored)) == [("a", "2025-01-01"), ("d", "2025-01-02")]
+
+
 def test_keyed_table_applies_upserts_and_deletes_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], compact_after=3)
     expected, history = {}, []
