@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir import catalog
+from coinweir import catalog, folders
 from coinweir.plans import collect, loads, publish
 from coinweir.plans.feeds import find_feed
 from coinweir.quality.files import check_files
@@ -25,7 +25,7 @@ from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import Warehouse, open_warehouse
 from coinweir.sources import flows, landing
 from coinweir.sources.tables import stream_table
-from coinweir.streaming.ingest import IncrementalIngest
+from coinweir.streaming.ingest import run_ingest
 from coinweir.streaming.market import IndexMoodJoin, LatestCoinWeights, MoodAlerts
 from coinweir.streaming.news import HourlySentiment, NewsBursts, NewsDeduplication
 from coinweir.workspace import checkpoint
@@ -90,10 +90,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load every file that has arrived since the last ingest."""
-    lake = Lake(spark, args.lake)
-    earlier_loads = checkpoint(lake.recorded("load_log").select("load_id").distinct())
-    IncrementalIngest(lake, _warehouse(spark, args)).run(landing.stream_landing(spark, args.raw), every=args.every)
-    return _report(lake.recorded("load_log").join(earlier_loads, "load_id", "left_anti").drop("load_id"))
+    return _report(run_ingest(args.raw, Lake(spark, args.lake), _warehouse(spark, args), args.every))
 
 
 def publish_newest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -260,4 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         return _list_queries()
     spark = SparkSession.getActiveSession() or build_session(f"coinweir {args.command}", settings=dict(args.conf))
+    # A mistyped landing area would look like a day on which nothing arrived.
+    if "raw" in args and not folders.exists(spark, args.raw):
+        raise SystemExit(f"There is no landing area at {args.raw}.")
     return args.run(spark, args)

@@ -51,6 +51,11 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(as_table, spark).toDF("uri")
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows that costs no task: a scan of no files."""
+    return spark.read.schema(schema).parquet()
+
+
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Scan a table folder; one that was never written reads as an empty table."""
     # Spark would list each partition folder in a task of its own, which costs more than the listing.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinweir import schemas
+from coinweir.folders import empty_table
 from coinweir.operators import marts, normalize, unnest
 from coinweir.sinks.lake import SNAPSHOT
 
@@ -52,7 +53,7 @@ class Feed:
         return F.concat_ws("-", F.lit(f"{self.name}-{self.folder}"), F.hex(fingerprint))
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
-        return self.lake_rows(spark.read.schema(f"{self.record_schema}, {SNAPSHOT} string").parquet(), [SNAPSHOT])
+        return self.lake_rows(empty_table(spark, f"{self.record_schema}, {SNAPSHOT} string"), [SNAPSHOT])
 
     def lake_schema(self, spark: SparkSession) -> StructType:
         """The columns of this feed's snapshots."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
+from coinweir.folders import empty_table
 from coinweir.functions.text import file_name, file_stem
 from coinweir.operators.documents import gives_rows, with_typed_records
 from coinweir.operators.unnest import record_rows
@@ -48,7 +49,7 @@ def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse:
     spark = files.sparkSession
     newest = dict(landing.newest_files(files).select("feed", "path").collect())
     if not newest:
-        return spark.read.schema(SIDE_TABLES["load_log"]).parquet()
+        return empty_table(spark, SIDE_TABLES["load_log"])
     # One search finds all the feeds' files. From here on, no step has a task per split of the landing area.
     chosen = checkpoint(files.where(F.col("path").isin(*newest.values())).repartition(len(newest), "path"))
 

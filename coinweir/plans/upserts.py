@@ -8,7 +8,7 @@ from coinweir.folders import read_folder
 from coinweir.functions.text import join_distinct
 from coinweir.operators.latest import newest_per
 from coinweir.operators.normalize import parse_times
-from coinweir.schemas import RECEIPT_ORDER, TABLES
+from coinweir.schemas import RECEIPT, RECEIPT_ORDER, TABLES
 from coinweir.sinks.keyed_table import KeyedTable
 
 DELIVERY = ("fetch_id", "item_no")
@@ -50,15 +50,24 @@ class ArticleStore:
             ],
         )
 
+    def _unseen(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch's deliveries that no merge before ``version`` has counted, each once."""
+        received = batch.select("url", *self._CONTENT, *RECEIPT_ORDER).distinct()
+        if version == 0:
+            return received
+        # Copies share their fetch time, so only the batch's own span of the history can hold any.
+        first, last = (batch.agg(extreme("fetched_at")).scalar() for extreme in (F.min, F.max))
+        history = read_folder(self.spark, f"{self.root}/deliveries", f"{RECEIPT}, version bigint")
+        counted = history.where((F.col("version") < version) & F.col("fetched_at").between(first, last))
+        return received.join(counted, list(DELIVERY), "left_anti")
+
     def _merge_articles(self, batch: DataFrame) -> None:
         version = self.articles.next_version()
         # Deliveries count as merged once the articles of their version are committed. Until then a
         # retry, even with another batch, writes over them.
-        merged = read_folder(self.spark, f"{self.root}/deliveries", "fetch_id bigint, item_no int, version bigint")
-        received = batch.select("url", *self._CONTENT, *RECEIPT_ORDER).distinct()
-        unseen = received.join(merged.where(F.col("version") < version), list(DELIVERY), "left_anti")
-        unseen.write.mode("overwrite").parquet(f"{self.root}/deliveries/version={version}")
-        fresh = read_folder(self.spark, f"{self.root}/deliveries/version={version}", unseen.schema)
+        unseen, folder = self._unseen(batch, version), f"{self.root}/deliveries/version={version}"
+        unseen.write.mode("overwrite").parquet(folder)
+        fresh = read_folder(self.spark, folder, unseen.schema)
 
         arrivals = parse_times(fresh).withColumns({"first_fetched_at": F.col("fetched_at"), "deliveries": F.lit(1)})
         stored = self.articles.read(before=version, matching=fresh.select("url"))

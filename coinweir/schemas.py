@@ -62,20 +62,21 @@ FUNDS = ("IBIT", "FBTC", "BITB", "ARKB", "BTCO", "EZBC", "BRRR", "HODL", "BTCW",
 # Of two received rows, the newer is the greater in these columns.
 RECEIPT_ORDER = ("fetched_at", "fetch_id", "item_no")
 
-_RECEIPT = "fetch_id bigint, item_no int, fetched_at timestamp"
+# A response, a place in it, and when it arrived. Rows that agree in the first two are copies.
+RECEIPT = "fetch_id bigint, item_no int, fetched_at timestamp"
 
 # The index snapshots without their constituents' names and links, which are most of their bytes.
 INDEX_WEIGHTS = "fetch_id bigint, last_update string, constituents array<struct<weight: double, id: bigint>>"
 
 TABLES = {
     "raw_files": "path string, feed string, folder string, modified_at timestamp, body string",
-    "news_articles": f"{_RECEIPT}, {NEWS_RECORD}",
+    "news_articles": f"{RECEIPT}, {NEWS_RECORD}",
     "index_snapshots": f"fetch_id bigint, fetched_at timestamp, {INDEX_RECORD}",
-    "fear_greed_readings": f"""{_RECEIPT},
+    "fear_greed_readings": f"""{RECEIPT},
         value bigint, value_classification string, update_time string, epoch_seconds string""",
-    "coin_records": f"{_RECEIPT}, {_COIN_FIELDS.format(tag_names='tag_names', tag_groups='tag_groups')}",
-    "category_records": f"{_RECEIPT}, {CATEGORY_RECORD}",
-    "etf_totals": f"""{_RECEIPT},
+    "coin_records": f"{RECEIPT}, {_COIN_FIELDS.format(tag_names='tag_names', tag_groups='tag_groups')}",
+    "category_records": f"{RECEIPT}, {CATEGORY_RECORD}",
+    "etf_totals": f"""{RECEIPT},
         trade_date string, total_net_inflow double, total_value_traded double,
         total_net_assets double, cum_net_inflow double""",
     "etf_flow_files": "file_id bigint, fetched_at timestamp, body string",

@@ -16,6 +16,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coinweir.folders import empty_table
+
 LEDGER = "coinweir_loads"
 
 _CREATE_LEDGER = f"""CREATE TABLE {LEDGER} (
@@ -69,7 +71,7 @@ class JdbcWarehouse:
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         if not self._exists(self._name(table)):
-            return self.spark.read.schema(schema).parquet()
+            return empty_table(self.spark, schema)
         return self.spark.read.jdbc(self.url, self._name(table), properties=dict(self.options)).select(*schema.names)
 
     def _name(self, table: str) -> str:

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from coinweir import folders
 from coinweir.sinks.jdbc import JdbcWarehouse
 
+# The load id of rows that replaced a table.
+_WHOLE_TABLE = "all"
+
 
 class Warehouse(Protocol):
     """What the jobs need from a warehouse."""
@@ -32,6 +35,10 @@ class Warehouse(Protocol):
         """Scan a table; one that doesn't exist yet reads as empty."""
 
 
+def _overwrite(rows: DataFrame, folder: str, mode: str) -> None:
+    rows.write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", mode).parquet(folder)
+
+
 @dataclass(frozen=True)
 class FolderWarehouse:
     """Parquet tables at ``<root>/<table>/load_id=<id>/``."""
@@ -49,10 +56,20 @@ class FolderWarehouse:
             rows.write.mode("overwrite").parquet(folder)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        folders.require_replaceable(self.spark, self._folder(table))
-        by_load = rows if "load_id" in rows.columns else rows.withColumn("load_id", F.lit("all"))
-        writer = by_load.write.partitionBy("load_id").mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(table))
+        folder = self._folder(table)
+        folders.require_replaceable(self.spark, folder)
+        if "load_id" in rows.columns:
+            _overwrite(rows, folder, "static")
+            return
+        whole = rows.withColumn("load_id", F.lit(_WHOLE_TABLE))
+        if [part.rpartition("=")[2] for part in folders.matching(self.spark, folder, "load_id=*")] != [_WHOLE_TABLE]:
+            _overwrite(whole, folder, "static")
+            return
+        # A table of one part is swapped once the new part is complete; no rows would swap nothing.
+        old_files = folders.matching(self.spark, folder, "*/part-*")
+        _overwrite(whole, folder, "dynamic")
+        if folders.matching(self.spark, folder, "*/part-*") == old_files:
+            _overwrite(whole.limit(0), folder, "static")
 
     def has_load(self, table: str, load_id: str) -> bool:
         return folders.holds(self.spark, f"{self._folder(table)}/load_id={load_id}", "part-*")

@@ -13,6 +13,7 @@ from coinweir.functions.times import parse_iso_date
 from coinweir.operators.evaluation import spread
 from coinweir.operators.latest import newest_per
 from coinweir.operators.series import scan_series, total_after
+from coinweir.schemas import TABLES
 from coinweir.sources.tables import MAX_BYTES_PER_BATCH
 from coinweir.workspace import checkpoint
 
@@ -37,39 +38,46 @@ def _as_landed(files: DataFrame, path: Column, modified_at: Column, body: Column
     )
 
 
-def _blank_files(scan: DataFrame) -> DataFrame | None:
-    """The files of zero bytes, which Spark lists but leaves out of a scan.
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    feed_folders = [folders.escape_glob(folder) for folder in folders.matching(spark, root, FEED_FOLDERS_GLOB)]
+    return spark.read.format("binaryFile").load(feed_folders)
 
-    A failed download often is one, and must be rejected rather than let an older file stand in.
-    """
+
+def _left_out(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     listed = folders.listed_files(scan).withColumn("name", F.substring_index("uri", "/", -3))
     scanned = scan.select(F.substring_index("_metadata.file_path", "/", -3).alias("name"))
     blank = [folders.describe(spark, row.uri) for row in listed.join(scanned, "name", "left_anti").collect()]
     if not blank:
-        return None
+        return folders.empty_table(spark, TABLES["raw_files"])
     found = spark.createDataFrame(blank, "path string, millis bigint")
     return _as_landed(found, F.col("path"), F.timestamp_millis("millis"), F.lit(""))
 
 
+def blank_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files of zero bytes, which Spark lists but leaves out of scans and streams.
+
+    A failed download often is one, and must be rejected rather than go unnoticed.
+    """
+    return _left_out(_scan(spark, root))
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the landed files, one row each.
+    """Scan the landed files, blank ones included, one row each.
 
     All columns but ``body`` come from the listing, so filtering on them opens no other file.
     """
-    feed_folders = [folders.escape_glob(folder) for folder in folders.matching(spark, root, FEED_FOLDERS_GLOB)]
-    scan = spark.read.format("binaryFile").load(feed_folders)
+    scan = _scan(spark, root)
     path = percent_decoded(F.col("_metadata.file_path"))
     files = _as_landed(scan, path, F.col("_metadata.file_modification_time"), F.col("content").cast("string"))
-    blank = _blank_files(scan)
-    return files if blank is None else files.unionByName(blank)
+    return files.unionByName(_left_out(scan))
 
 
 def stream_landing(spark: SparkSession, root: str) -> DataFrame:
     """Read each landed file once, as it arrives and however old its modification time.
 
-    Files must appear complete, by renaming or atomic upload: a path is never read again, and a
-    file of zero bytes is passed over.
+    Files must appear complete, by renaming or atomic upload: a path is never read again. The
+    stream lacks the :func:`blank_files`.
     """
     arrivals = (
         spark.readStream.format("binaryFile")

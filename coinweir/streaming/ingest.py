@@ -13,14 +13,19 @@ from coinweir.plans.feeds import DAILY_FEEDS, Feed, find_feed
 from coinweir.plans.loads import load_files
 from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import Warehouse
-from coinweir.sources.landing import feed_files
+from coinweir.sources.landing import blank_files, feed_files, stream_landing
 from coinweir.streaming.job import StreamJob
+from coinweir.workspace import checkpoint
 
 # A feed that resends its full history lands under one path again and again, which a file stream
 # would read only once. It stays with the daily run.
 APPENDING_FEEDS = tuple(feed.name for feed in DAILY_FEEDS if not feed.is_full_history)
 
 
+def _wanted(files: DataFrame) -> DataFrame:
+    return feed_files(files).where(F.col("feed").isin(*APPENDING_FEEDS))
+
+
 def _for_streaming(name: str, folder: str) -> Feed:
     return replace(find_feed(name, folder), snapshot_per_file=False, exports_plain_csv=False, exports_quoted_csv=False)
 
@@ -38,14 +43,14 @@ class IncrementalIngest(StreamJob):
         self.lake, self.warehouse = lake, warehouse
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
-        arrivals = feed_files(files).where(F.col("feed").isin(*APPENDING_FEEDS))
-        return {"files": arrivals.writeStream.foreachBatch(self._load)}
+        return {"files": _wanted(files).writeStream.foreachBatch(lambda batch, _: self.load(batch))}
 
     def read(self) -> DataFrame:
         """What became of each file that was loaded into this lake."""
         return self.lake.recorded("load_log").drop("load_id")
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
+    def load(self, batch: DataFrame) -> None:
+        """Load one batch of files, its feeds side by side."""
         files = spread(batch, "path").persist()
 
         def load_folder(name: str, folder: str) -> None:
@@ -57,3 +62,13 @@ class IncrementalIngest(StreamJob):
             run_together(self.spark, [partial(load_folder, name, folder) for name, folder in present])
         finally:
             files.unpersist()
+
+
+def run_ingest(raw_root: str, lake: Lake, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Load what has landed under ``raw_root`` since the last run, and report on those files only."""
+    job = IncrementalIngest(lake, warehouse)
+    earlier = lake.recorded("load_log")
+    earlier_loads = checkpoint(earlier.select("load_id").distinct())
+    job.load(checkpoint(_wanted(blank_files(lake.spark, raw_root)).join(earlier, "path", "left_anti")))
+    job.run(stream_landing(lake.spark, raw_root), every=every)
+    return lake.recorded("load_log").join(earlier_loads, "load_id", "left_anti").drop("load_id")

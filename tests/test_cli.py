@@ -17,19 +17,18 @@ def test_daily_then_rebuild_into_a_renamed_table(spark, tmp_path, capsys):
     assert [row.value for row in spark.read.parquet(str(tmp_path / "warehouse" / "mood")).collect()] == [5]
 
 
-def test_a_rejected_file_fails_only_the_ingest_that_met_it(spark, tmp_path):
-    # A cut-off download, made up for the test.
+def test_rejected_files_fail_only_the_ingest_that_met_them(spark, tmp_path, lake, warehouse):
+    # A cut-off download and a blank one, made up for the test.
     land(tmp_path / "raw", "news/daily/1.json", '{"feed": [')
-    command = [
-        "ingest",
-        "--raw",
-        str(tmp_path / "raw"),
-        "--lake",
-        str(tmp_path / "lake"),
-        "--warehouse",
-        str(tmp_path / "w"),
-    ]
+    land(tmp_path / "raw", "news/daily/2.json", "")
+    command = ["ingest", "--raw", str(tmp_path / "raw"), "--lake", lake.root, "--warehouse", warehouse.root]
     assert [main(command), main(command)] == [REJECTED_FILES, 0]
+    assert sorted(tuples(lake.recorded("quarantine").select("body"))) == [("",), ('{"feed": [',)]
+
+
+def test_a_mistyped_landing_area_is_an_error(spark, tmp_path, lake, warehouse):
+    with pytest.raises(SystemExit, match="no landing area"):
+        main(["daily", "--raw", str(tmp_path / "nowhere"), "--lake", lake.root, "--warehouse", warehouse.root])
 
 
 def test_saved_pages_become_csv(spark, tmp_path):

@@ -99,7 +99,7 @@ def test_a_hot_series_is_split_over_tasks(spark, as_if_large):
     )
     tasks = numbered.where("place = id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in tasks) == 40_000
-    assert max(row["count"] for row in tasks) < 20_000
+    assert max(row["count"] for row in tasks) < 8000
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting):

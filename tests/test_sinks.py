@@ -85,6 +85,17 @@ def test_a_stopped_write_leaves_none_of_its_rows(spark, any_warehouse):
     assert any_warehouse.read("t", rows.schema).count() == 10
 
 
+def test_a_stopped_refresh_leaves_the_table_as_it_was(spark, any_warehouse):
+    rows = spark.range(0, 10, 1, 5)
+    any_warehouse.replace("t", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        any_warehouse.replace("t", failing(rows))
+    assert any_warehouse.read("t", rows.schema).count() == 2
+    for content in (rows, rows.limit(0)):
+        any_warehouse.replace("t", content)
+        assert bag(any_warehouse.read("t", rows.schema)) == bag(content)
+
+
 def test_rows_staged_twice_by_a_retried_task_are_not_published(spark):
     repeats = [True]
 
