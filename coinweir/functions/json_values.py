@@ -1,25 +1,57 @@
-"""Strict reading of JSON through Spark's ``VARIANT`` type.
+"""Strict reading of JSON, in two ways.
 
-A variant remembers each value's JSON kind. That tells the number ``1`` from the text ``"1"``
-and an absent key from a null one, and one odd field costs that field instead of its document.
+:func:`parse_conforming` is fast, but only for documents that fit their schema throughout. The rest
+works on Spark's ``VARIANT`` type, which remembers each value's JSON kind. That tells the number
+``1`` from the text ``"1"`` and an absent key from a null one, and lets one odd field cost only itself.
+
+Both of Spark's parsers stop after the first value and ignore what follows. A text is therefore
+parsed as the first item of a pair whose second is its checksum: the pair only comes out whole if
+nothing trails the value.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
 
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def parse_document(column: str) -> Column:
-    """Parse a text column that holds exactly one JSON object or array; anything else gives null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first item of a pair whose second is its checksum: the pair only comes out whole
-    if nothing trails the value.
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and in whichever branches it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_conforming(column: str, fields: Mapping[str, DataType], take: Callable[[Column], Column]) -> Column:
+    """Parse a text column as an object with these ``fields``, and ``take`` from the result.
+
+    Gives null unless the text is exactly one JSON object in which every declared field holds its type.
     """
-    return F.expr(rf"""CASE WHEN {column} RLIKE r'\A\s*+[\[{{]' THEN transform(
-        array(try_parse_json(concat('[', {column}, ',', string(xxhash64({column})), ']'))),
-        pair -> if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({column}), variant_get(pair, '$[0]'), NULL)
-    )[0] END""")
+    item = StructType([StructField(name, held) for name, held in fields.items()]).add("_checksum", "long")
+    pair = StructType().add("pair", ArrayType(item)).add("misfit", "string")
+    text = F.expr(f"""concat('{{"pair":[', {column}, ',{{"_checksum":', string(xxhash64({column})), '}}]}}')""")
+
+    def take_if_whole(parsed: Column) -> Column:
+        is_whole = parsed["misfit"].isNull() & (F.get(parsed["pair"], 1)["_checksum"] == F.xxhash64(column))
+        return F.when(is_whole, take(parsed["pair"][0]))
+
+    return let(F.from_json(text, pair, _STRICT_SYNTAX), take_if_whole)
+
+
+def parse_document(column: str) -> Column:
+    """Parse a text column that holds exactly one JSON object or array; anything else gives null."""
+    pair = F.expr(f"try_parse_json(concat('[', {column}, ',', string(xxhash64({column})), ']'))")
+
+    def first_if_whole(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(column)
+        return F.when(is_whole, F.variant_get(parsed, "$[0]", "variant"))
+
+    return F.when(F.col(column).rlike(r"\A\s*+[\[{]"), let(pair, first_if_whole))
 
 
 def has_key(value: Column, key: str) -> Column:

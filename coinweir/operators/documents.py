@@ -1,11 +1,12 @@
 """From landed JSON text to checked, typed records.
 
 The input is always a table of landed files with ``path``, ``feed``, ``folder`` and ``body``.
-Each body is parsed once, in the task that read it, and a broken one never fails the job.
+Each body is parsed in the task that read it, and a broken one never fails the job. It gets a
+``problem`` instead: ``malformed``, ``no_payload`` or ``wrong_shape``. A file without one is sound.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from coinweir.functions import json_values
-from coinweir.functions.json_values import container_kind, has_key, member
+from coinweir.functions.json_values import container_kind, has_key, let, member, parse_conforming, parse_document
 from coinweir.functions.text import count_present
 from coinweir.functions.times import parse_time
 from coinweir.operators.evaluation import with_computed_once
@@ -34,68 +35,136 @@ _UNNESTED_LISTS = {"index": ("constituents",), "news": ("topics", "ticker_sentim
 _OUTLINE = "constituents array<struct<>>, topics array<struct<>>, ticker_sentiment array<struct<>>"
 
 
-def with_document(files: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed body: null unless it is exactly one JSON object or array."""
+def _parsing(files: DataFrame, name: str, parsed: Column) -> DataFrame:
     # JSON may repeat a key, and the last one counts; by default Spark calls that malformed.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed_once(files, "document", json_values.parse_document("body"))
+    return with_computed_once(files, name, parsed)
 
 
-def with_payload(files: DataFrame) -> DataFrame:
-    """Add ``document`` and ``payload``, which is the document without its envelope.
+def with_document(files: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed body: null unless it is exactly one JSON object or array."""
+    return _parsing(files, "document", parse_document("body"))
 
-    News lies under ``feed`` or, when merged from pages, ``feeds``. The other feeds use ``data``,
-    and their documents pass through whole if they have neither ``data`` nor ``status``.
-    """
-    document = F.col("document")
-    payload = (
+
+def _payload_of(document: Column) -> Column:
+    return (
         F.when(F.col("feed") == "news", F.coalesce(member(document, "feed"), member(document, "feeds")))
         .when(has_key(document, "status") | has_key(document, "data"), member(document, "data"))
         .otherwise(document)
     )
-    return with_computed_once(with_document(files), "payload", payload)
 
 
-def _payload_records(record_type: DataType) -> Column:
-    """The ``payload`` column as a list of records, in the forms that its feed and folder allow.
+def with_payload(files: DataFrame) -> DataFrame:
+    """Add ``payload``, the parsed body without its envelope.
+
+    News lies under ``feed`` or, when merged from pages, ``feeds``. The other feeds use ``data``,
+    and their documents pass through whole if they have neither ``data`` nor ``status``.
+    """
+    return _parsing(files, "payload", let(parse_document("body"), _payload_of))
+
+
+def _records_of(payload: Column, record_type: DataType) -> Column:
+    """A payload as a list of records, in the forms that its feed and folder allow.
 
     A payload of another form gives null, and a record that isn't an object a null item.
     """
-    payload = F.col("payload")
-    one_unless_empty = F.expr("int(array_size(map_keys(try_cast(payload AS map<string, struct<>>))) > 0)")
+    has_fields = F.array_size(F.map_keys(payload.try_cast("map<string, struct<>>"))) > 0
     return F.coalesce(
         F.when(F.expr(_TAKES_LIST), payload.try_cast(ArrayType(record_type))),
         F.when(F.expr(_TAKES_KEYED_OBJECT), F.map_values(payload.try_cast(MapType(StringType(), record_type)))),
-        F.when(F.expr(_TAKES_SINGLE_RECORD), F.array_repeat(payload.try_cast(record_type), one_unless_empty)),
+        F.when(F.expr(_TAKES_SINGLE_RECORD), F.array_repeat(payload.try_cast(record_type), has_fields.cast("int"))),
     )
 
 
-def with_records(files: DataFrame, record_type: DataType, read: Callable[[Column], Column]) -> DataFrame:
-    """Add ``problem`` and, for sound files, ``records``: each cast to ``record_type``, then ``read``.
+def _finding(problem: Column, records: Column) -> Column:
+    return F.struct(problem.alias("problem"), records.alias("records"))
 
-    ``problem`` is null for a sound file, else ``malformed``, ``no_payload`` or ``wrong_shape``.
-    """
-    records = F.transform(_payload_records(record_type), lambda record: F.when(record.isNotNull(), read(record)))
-    problem = F.expr("""CASE
-        WHEN document IS NULL THEN 'malformed'
-        WHEN payload IS NULL THEN 'no_payload'
-        WHEN records IS NULL OR exists(records, record -> record IS NULL) THEN 'wrong_shape' END""")
-    return (
-        with_computed_once(with_payload(files), "records", records)
-        .withColumn("problem", problem)
-        .selectExpr("* EXCEPT (document, payload, records)", "if(problem IS NULL, records, NULL) AS records")
+
+def _if_sound(records: Column) -> Column:
+    return F.when(F.forall(records, F.isnotnull), _finding(F.lit(None), records))
+
+
+def _examined(record_type: DataType, read: Callable[[Column], Column]) -> Column:
+    """The finding on any body: its problem, or its records, each cast to ``record_type`` and then ``read``."""
+
+    def examine(document: Column, payload: Column) -> Column:
+        records = F.transform(_records_of(payload, record_type), lambda item: F.when(item.isNotNull(), read(item)))
+        problem = F.when(document.isNull(), "malformed").when(payload.isNull(), "no_payload").otherwise("wrong_shape")
+        return F.coalesce(let(records, _if_sound), _finding(problem, F.lit(None)))
+
+    return let(parse_document("body"), lambda whole: let(_payload_of(whole), lambda payload: examine(whole, payload)))
+
+
+def _usual_list(record_type: DataType) -> Column:
+    return parse_conforming("body", {"data": ArrayType(record_type)}, lambda document: document["data"])
+
+
+def _usual_articles(record_type: DataType) -> Column:
+    fields = dict.fromkeys(("feed", "feeds"), ArrayType(record_type))
+    return parse_conforming("body", fields, lambda document: F.coalesce(document["feed"], document["feeds"]))
+
+
+def _usual_keyed(record_type: DataType) -> Column:
+    def values(document: Column) -> Column:
+        keys = F.map_keys(document["data"])
+        return F.when(F.array_distinct(keys) == keys, F.map_values(document["data"]))
+
+    return parse_conforming("body", {"data": MapType(StringType(), record_type)}, values)
+
+
+def _usual_single_if_daily(record_type: DataType) -> Column:
+    def as_list(document: Column) -> Column:
+        # A record of only nulls may have been an empty object, which holds no record.
+        return F.when(F.to_json(document["data"], {"ignoreNullFields": "true"}) != "{}", F.array(document["data"]))
+
+    single = parse_conforming("body", {"data": record_type}, as_list)
+    return F.when(F.col("folder") == "daily", single).otherwise(_usual_list(record_type))
+
+
+# How each feed's sound files mostly look. Each reader gives null for a body that looks otherwise.
+_USUAL_FORMS = {
+    ("categories", "etf"): _usual_list,
+    ("news",): _usual_articles,
+    ("coins",): _usual_keyed,
+    ("fear_greed", "index"): _usual_single_if_daily,
+}
+
+
+@cache
+def _typed_finding(record_schema: str, feed: str | None) -> Column:
+    """Building this expression takes longer than parsing a small file, so it is kept."""
+    declared = DataType.fromDDL(record_schema)
+    usual = (
+        F.when(F.col("feed").isin(*feeds), read(declared))
+        for feeds, read in _USUAL_FORMS.items()
+        if feed is None or feed in feeds
     )
+    examined = _examined(json_values.with_raw_numbers(declared), lambda item: json_values.read_numbers(item, declared))
+    return F.coalesce(let(F.coalesce(*usual), _if_sound), examined)
 
 
-def with_typed_records(files: DataFrame, record_schema: str) -> DataFrame:
-    """Add ``problem`` and ``records`` under a declared schema.
+def _with_finding(files: DataFrame, finding: Column) -> DataFrame:
+    found = _parsing(files, "finding", finding)
+    return found.selectExpr("* EXCEPT (body, finding)", "if(finding.problem IS NULL, NULL, body) AS body", "finding.*")
 
-    Unknown fields are ignored. A missing field reads as null, as does a number field that holds
-    no JSON number.
+
+def with_typed_records(files: DataFrame, record_schema: str, feed: str | None = None) -> DataFrame:
+    """Add ``problem`` and the sound files' ``records`` under a declared schema; only the others keep their ``body``.
+
+    Unknown fields are ignored. A missing field reads as null, as does a number field that holds no
+    JSON number. One fast, typed parse settles nearly all files; only the rest are parsed again. Naming
+    the ``feed``, if all files are of one, keeps the plan small.
     """
-    declared = DataType.fromDDL(record_schema)
-    unchecked = json_values.with_raw_numbers(declared)
-    return with_records(files, unchecked, lambda record: json_values.read_numbers(record, declared))
+    return _with_finding(files, _typed_finding(record_schema, feed))
+
+
+def with_field_kinds(files: DataFrame) -> DataFrame:
+    """Like :func:`with_typed_records`, but each record is the list of its top-level keys and their JSON kinds."""
+
+    def kinds(record: Column) -> Column:
+        return F.map_entries(F.transform_values(record, lambda _, value: json_values.json_kind(value)))
+
+    return _with_finding(files, _examined(DataType.fromDDL("map<string, variant>"), kinds))
 
 
 def _flat_rows_of_feed(record: Column, feed: str) -> Column:
@@ -114,25 +183,22 @@ def gives_rows(feed: str) -> Column:
     return F.exists("records", lambda record: _flat_rows_of_feed(record, feed) > 0)
 
 
-def _counts(flat_rows_per_record: Column) -> dict[str, Column]:
-    return {
-        "record_count": F.array_size(flat_rows_per_record).cast("bigint"),
-        "flat_row_count": F.aggregate(flat_rows_per_record, F.lit(0).cast("bigint"), lambda total, n: total + n),
-    }
+def _counts(records: Column) -> dict[str, Column]:
+    flat_rows = F.aggregate(records, F.lit(0).cast("bigint"), lambda total, record: total + _flat_rows_of(record))
+    return {"record_count": F.array_size(records).cast("bigint"), "flat_row_count": flat_rows}
 
 
 def with_payload_counts(payloads: DataFrame) -> DataFrame:
     """Add ``record_count`` and ``flat_row_count`` to sound payloads that are already unwrapped."""
-    return payloads.withColumns(_counts(F.transform(_payload_records(DataType.fromDDL(_OUTLINE)), _flat_rows_of)))
+    return payloads.withColumns(_counts(_records_of(F.col("payload"), DataType.fromDDL(_OUTLINE))))
 
 
 def inspect(files: DataFrame) -> DataFrame:
     """Add ``problem``, ``record_count`` and ``flat_row_count`` to files of any mix of feeds.
 
-    The counts are null for files with a problem. No record is built, so this is cheaper than a load.
+    The counts are null for files with a problem. No field is read, so this is cheaper than a load.
     """
-    outlined = with_records(files, DataType.fromDDL(_OUTLINE), _flat_rows_of)
-    return outlined.withColumns(_counts(F.col("records"))).drop("records")
+    return with_typed_records(files, _OUTLINE).withColumns(_counts(F.col("records"))).drop("records")
 
 
 def inspect_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -151,28 +217,33 @@ def inspect_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def describe_envelopes(files: DataFrame) -> DataFrame:
     """Per file: whether it parses, where its payload lies, and what the provider's status says."""
-    document = F.col("document")
-    payload_key = F.coalesce(*(F.when(member(document, key).isNotNull(), key) for key in PAYLOAD_KEYS))
-    payload = F.coalesce(*(member(document, key) for key in PAYLOAD_KEYS))
-    has_envelope = F.greatest(*(has_key(document, key) for key in (*PAYLOAD_KEYS, "status")))
-    status_type = DataType.fromDDL(STATUS)
-    raw_status = member(document, "status").try_cast(json_values.with_raw_numbers(status_type))
-    return (
-        with_document(files)
-        .withColumns({"payload_key": payload_key, "status": raw_status})
-        .withColumn("status", json_values.read_numbers(F.col("status"), status_type))
-        .select(
-            "path",
-            "feed",
-            document.isNotNull().alias("parsed"),
-            "payload_key",
-            F.when(F.isnotnull("payload_key"), F.coalesce(container_kind(payload), F.lit("scalar")))
-            .when(~has_envelope, container_kind(document))
-            .alias("payload_kind"),
-            parse_time(F.col("status.timestamp")).alias("status_time"),
-            "status.error_code",
-            "status.error_message",
-            "status.elapsed",
-            "status.credit_count",
-        )
+    keys = (*PAYLOAD_KEYS, "status")
+    # In this struct an absent key is null, whereas a key that holds null is a null variant.
+    taken_apart = F.col("document").try_cast(f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    envelope, status_type = F.col("envelope"), DataType.fromDDL(STATUS)
+
+    def described(key: str) -> Column:
+        kind = F.coalesce(container_kind(envelope[key]), F.lit("scalar"))
+        holds_value = envelope[key].isNotNull() & ~F.is_variant_null(envelope[key])
+        return F.when(holds_value, F.struct(F.lit(key).alias("key"), kind.alias("kind")))
+
+    passes_through = F.coalesce(*(envelope[key] for key in keys)).isNull()
+    status = let(
+        envelope["status"].try_cast(json_values.with_raw_numbers(status_type)),
+        lambda unchecked: json_values.read_numbers(unchecked, status_type),
+    )
+    opened = with_computed_once(with_document(files), "envelope", taken_apart)
+    return opened.withColumns({"payload": F.coalesce(*map(described, PAYLOAD_KEYS)), "status": status}).select(
+        "path",
+        "feed",
+        F.isnotnull("document").alias("parsed"),
+        F.col("payload.key").alias("payload_key"),
+        F.when(passes_through, container_kind(F.col("document")))
+        .otherwise(F.col("payload.kind"))
+        .alias("payload_kind"),
+        parse_time(F.col("status.timestamp")).alias("status_time"),
+        "status.error_code",
+        "status.error_message",
+        "status.elapsed",
+        "status.credit_count",
     )

@@ -77,5 +77,6 @@ def salted_join(
     """
     salts = F.expr(f"""CASE WHEN _salts > 0 AND bit_count(_salts) = 1 THEN array(bit_count(_salts - 1))
         ELSE filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1) END""")
-    repeated = summary.withColumn("_salt", F.explode(salts)).drop("_salts")
+    # Spark's size estimate overlooks the repeats, so it must not decide on a broadcast.
+    repeated = summary.withColumn("_salt", F.explode(salts)).drop("_salts").hint("merge")
     return skew_join(rows.withColumn("_salt", _salt(spread_by)), repeated, [*keys, "_salt"], how, also).drop("_salt")

@@ -1,12 +1,10 @@
 """Single steps of a load, and selections, run on the collected tables in ``data_dir``. None writes a table."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir import schemas
 from coinweir.analytics.entities import usable_readings
 from coinweir.functions.json_values import container_kind
 from coinweir.functions.text import signed_amount
@@ -14,18 +12,23 @@ from coinweir.functions.times import as_utc
 from coinweir.operators import documents, marts, normalize, selection, unnest
 from coinweir.operators.evaluation import spread
 from coinweir.operators.latest import newest_per
+from coinweir.plans.feeds import CATEGORIES, COINS, ETF, FEAR_GREED, INDEX_HISTORY, NEWS, NEWS_HISTORY, Feed
 from coinweir.sources import flows, landing
 from coinweir.sources.tables import read_table, read_tables
 
 _ARTICLE_LISTING = ("fetch_id", "item_no", "url", "title", "source", "time_published", "overall_sentiment_score")
 
 
-def _landed(spark: SparkSession, data_dir: str, feed: str, folder: str = "daily") -> DataFrame:
-    return landing.files_of(read_table(spark, data_dir, "raw_files"), feed, folder)
+def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return landing.files_of(read_table(spark, data_dir, "raw_files"), feed.name, feed.folder)
 
 
-def _records(files: DataFrame, record_schema: str) -> DataFrame:
-    return unnest.record_rows(documents.with_typed_records(files, record_schema), ["path"])
+def _records(files: DataFrame, feed: Feed) -> DataFrame:
+    return unnest.record_rows(documents.with_typed_records(files, feed.record_schema, feed.name), ["path"])
+
+
+def _landed_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return _records(_landed(spark, data_dir, feed), feed)
 
 
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +39,13 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_to_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood readings that landed as a single object, one row each, as delivered."""
-    payloads = documents.with_payload(_landed(spark, data_dir, "fear_greed"))
-    return _records(payloads.where(container_kind(F.col("payload")) == "object"), schemas.FEAR_GREED_RECORD)
+    payloads = documents.with_payload(_landed(spark, data_dir, FEAR_GREED))
+    return _records(payloads.where(container_kind(F.col("payload")) == "object"), FEAR_GREED)
 
 
 def keyed_map_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins of the id-keyed metadata files, with the supply and host fields that only the lake keeps."""
-    return _records(_landed(spark, data_dir, "coins"), schemas.COIN_RECORD).selectExpr(
+    return _landed_records(spark, data_dir, COINS).selectExpr(
         "path",
         "id",
         "symbol",
@@ -57,13 +60,12 @@ def keyed_map_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_array_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed category files, one row each, as delivered."""
-    return _records(_landed(spark, data_dir, "categories"), schemas.CATEGORY_RECORD)
+    return _landed_records(spark, data_dir, CATEGORIES)
 
 
 def merge_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of all news history files in one table; those on overlapping pages stay repeated."""
-    articles = _records(_landed(spark, data_dir, "news", "history"), schemas.NEWS_RECORD)
-    return articles.select("path", *unnest.ARTICLE_FIELDS)
+    return _landed_records(spark, data_dir, NEWS_HISTORY).select("path", *unnest.ARTICLE_FIELDS)
 
 
 def index_constituents_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def index_constituents_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_constituents_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constituents of every day in the sound index history files, as the lake stores them."""
-    days = _records(_landed(spark, data_dir, "index", "history"), schemas.INDEX_HISTORY_RECORD)
+    days = _landed_records(spark, data_dir, INDEX_HISTORY)
     return unnest.history_constituents(normalize.parse_times(days), ["path"])
 
 
@@ -121,13 +123,13 @@ def mart_coin_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed news, daily and history, in the form of its warehouse table."""
-    files = reduce(DataFrame.unionByName, (_landed(spark, data_dir, "news", folder) for folder in landing.FOLDERS))
-    return marts.news(unnest.news_rows(normalize.parse_times(_records(files, schemas.NEWS_RECORD))))
+    files = landing.feed_files(read_table(spark, data_dir, "raw_files")).where("feed = 'news'")
+    return marts.news(unnest.news_rows(normalize.parse_times(_records(spread(files, "path"), NEWS))))
 
 
 def mart_etf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed fund totals, of every download, in the form of their warehouse table."""
-    return marts.etf_totals(_records(_landed(spark, data_dir, "etf"), schemas.ETF_RECORD))
+    return marts.etf_totals(_landed_records(spark, data_dir, ETF))
 
 
 def history_plus_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ MART_CATEGORIES = f"SELECT * EXCLUDE (fetch_id, item_no, fetched_at) FROM ({PARS
 
 MART_COIN_METADATA = coin_table("coin_records")
 
-MART_NEWS = landed_news(f"{IS_DAILY} OR ({IS_HISTORY})")
+MART_NEWS = landed_news("true")
 
 MART_ETF_TOTALS = f"""
 WITH {FILES}

@@ -55,7 +55,7 @@ FEED_TABLES = {
 
 def _add_records(arrivals: DataFrame, data_dir: str, table: str) -> None:
     feed, record_schema, adapt = FEED_TABLES[table]
-    documents = with_typed_records(arrivals.where(F.col("feed") == feed), record_schema)
+    documents = with_typed_records(arrivals.where(F.col("feed") == feed), record_schema, feed)
     records = list_items(documents, "records").selectExpr(
         "xxhash64(path, modified_at) AS fetch_id", "place AS item_no", "modified_at AS fetched_at", "folder", "item.*"
     )

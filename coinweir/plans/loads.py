@@ -67,8 +67,7 @@ def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -
     shuffle. The warehouse is written after the lake, so it never holds what the lake couldn't
     restore, and the log comes last.
     """
-    rejected_body = F.when(F.isnotnull("problem"), F.col("body"))
-    documents = with_typed_records(files, feed.record_schema).withColumn("body", rejected_body).persist()
+    documents = with_typed_records(files, feed.record_schema, feed.name).persist()
     try:
         load = _summarize(documents, feed)
         rows = feed.lake_rows(record_rows(documents, FILE_ORDER), FILE_ORDER)

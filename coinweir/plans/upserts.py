@@ -73,7 +73,7 @@ class ArticleStore:
         stored = self.articles.read(before=version, matching=fresh.select("url"))
         updated = (
             stored.unionByName(arrivals)
-            .groupBy("url")
+            .groupBy(F.xxhash64("url"), "url")
             .agg(
                 F.max_by(F.struct(*self._CONTENT, *RECEIPT_ORDER), F.struct(*RECEIPT_ORDER)).alias("newest"),
                 F.min("first_fetched_at").alias("first_fetched_at"),

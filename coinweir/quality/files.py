@@ -4,11 +4,9 @@ Each file is reduced to a few numbers in the task that read it. Windows run over
 and calendar day, whatever the number of files.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
-from coinweir.functions.json_values import json_kind
 from coinweir.functions.text import file_stem
 from coinweir.functions.times import days_through, utc_day
 from coinweir.operators import documents
@@ -31,8 +29,7 @@ def check_files(files: DataFrame, lake: Lake) -> DataFrame:
     The verdict is ``ok``, ``empty`` (a quiet day, not a fault) or the reason for rejecting it.
     Each check replaces the quarantine entries of the check before.
     """
-    rejected_body = F.when(F.isnotnull("problem"), F.col("body"))
-    checked = checkpoint(documents.inspect(files).withColumn("body", rejected_body))
+    checked = checkpoint(documents.inspect(files))
     lake.record("quarantine", "check", quarantine_rows(checked))
     verdict = F.coalesce("problem", F.when(F.col("flat_row_count") == 0, "empty").otherwise("ok"))
     return checked.select("path", "feed", "folder", verdict.alias("verdict"), "record_count", "flat_row_count")
@@ -49,11 +46,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     Loads ignore unknown fields and null out numbers that turn into text, so this is where a
     provider's change shows: as a field or kind whose ``first_seen`` is recent.
     """
-
-    def field_kinds(record: Column) -> Column:
-        return F.map_entries(F.transform_values(record, lambda _, value: json_kind(value)))
-
-    described = documents.with_records(files, MapType(StringType(), VariantType()), field_kinds)
+    described = documents.with_field_kinds(files)
     field_and_kind = F.inline(F.flatten("records")).alias("field", "kind")
     fields = described.select("path", "feed", "folder", "modified_at", field_and_kind)
     return (

@@ -36,7 +36,7 @@ def json_archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat news rows, nothing parsed, as CSV."""
-    rows = news_rows(spread(read_table(spark, data_dir, "news_articles"), "fetch_id", "item_no"))
+    rows = news_rows(read_table(spark, data_dir, "news_articles"))
     folder = new_folder(spark, "news-csv")
     exports.write_csv(rows, folder)
     return exports.read_csv(spark, folder, rows.schema)

@@ -41,6 +41,13 @@ def test_a_body_must_be_exactly_one_object_or_array(spark):
     assert findings(spark, "etf", "\n [{}] \r\n") == [(1, 1)]
 
 
+def test_the_usual_form_is_held_to_strict_json_too(spark):
+    insides = ["NaN", "01", "'a'", "/* c */ 1", '"\t"', r'"\x"', "[1,]", "{a: 1}"]
+    bodies = [f'{{"data": [], "other": {inside}}}' for inside in insides]
+    bodies += ['{"data": []}' + trailing for trailing in (" x", ", {}", "]}", ',{"_checksum": 0}]}')]
+    assert findings(spark, "etf", *bodies) == ["malformed"] * len(bodies)
+
+
 def test_an_error_reply_is_not_taken_for_a_record(spark):
     assert findings(spark, "coins", {"status": {"error_code": "429"}}, {"data": None}) == ["no_payload"] * 2
     assert findings(spark, "news", {"Note": "slow down"}, [], {"data": []}) == ["no_payload"] * 3
@@ -83,6 +90,14 @@ def test_a_field_of_the_wrong_kind_costs_only_that_field(spark):
 def test_the_last_of_a_repeated_key_counts(spark):
     rows = records(spark, "fear_greed", schemas.FEAR_GREED_RECORD, '{"data": {"value": 1, "value": 2}}')
     assert tuples(rows.select("value")) == [(2,)]
+    rows = records(spark, "coins", schemas.COIN_RECORD, '{"data": {"7": {"id": 1}, "7": {"id": 2}}}')
+    assert tuples(rows.select("id")) == [(2,)]
+
+
+def test_a_lone_odd_field_in_a_file_reads_as_null(spark):
+    bodies = [{"data": [{"volume": value, "name": "kept"}]} for value in ("NaN", "Infinity", "", "5", True, {})]
+    rows = records(spark, "categories", schemas.CATEGORY_RECORD, *bodies).select("volume", "name")
+    assert tuples(rows) == [(None, "kept")] * len(bodies)
 
 
 def test_a_large_keyed_document_is_read_whole(spark):

@@ -39,7 +39,7 @@ def test_flattening_is_one_scan_without_shuffle_or_python(plan, name):
 @pytest.mark.parametrize(
     "name", ["skip_empty_payloads", "feed_gaps", "index_constituents_history", "json_document_scan"]
 )
-def test_a_body_is_parsed_once(plan, name):
+def test_filters_do_not_multiply_the_parsing(plan, name):
     assert plan(name).count("parseJson") == 1
 
 
