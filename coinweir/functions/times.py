@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 HOUR_MILLIS = 3_600_000
 DAY_MILLIS = 24 * HOUR_MILLIS
 
-_COMPACT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
+_COMPACT = r"\A\d{8}T\d{6}\z"
 _ISO_CLOCK = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _ISO_ZONED = _ISO_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
 _ISO_PLAIN = _ISO_CLOCK + r"\z"
 _MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 
 
+def _compact_as_iso(text: Column) -> Column:
+    up_to_hour = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 5))
+    return F.concat(F.concat_ws(":", up_to_hour, text.substr(12, 2), text.substr(14, 2)), F.lit("Z"))
+
+
 def parse_time(text: Column) -> Column:
     """Read ``20250102T030405`` or ISO 8601 text, floored to the millisecond. No zone means UTC."""
     zoned = (
-        F.when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6Z"))
+        F.when(text.rlike(_COMPACT), _compact_as_iso(text))
         .when(text.rlike(_ISO_ZONED), text)
         .when(text.rlike(_ISO_PLAIN), F.concat(text, F.lit("Z")))
     )

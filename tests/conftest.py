@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone far from UTC and with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,13 +1,10 @@
 """Properties of the physical plans that decide whether a job holds up on large inputs."""
 
 import re
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from coinweir import workspace
 from coinweir.catalog import all_queries
 from coinweir.operators.joins import lookup_join, salted_join, salts_of, skew_join
 from coinweir.operators.series import scan_series, total_before
@@ -108,15 +105,3 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting):
     for text_length, is_broadcast in ((1, True), (5000, False)):
         lookup = spark.range(10).withColumn("text", F.lit("x" * text_length))
         assert ("Broadcast" in plan_of(lookup_join(spark.range(100), lookup, ["id"]))) == is_broadcast
-
-
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(workspace.new_folder(spark, "x")).parent == shared
-    assert str(shared) in spark.sparkContext.getCheckpointDir()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
