@@ -65,6 +65,8 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str, file
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder with content that no Spark write left there, such as a mistyped target."""
-    if holds(spark, folder, "*") and not holds(spark, folder, "{_SUCCESS,_temporary,part-*,*=*}"):
-        raise FileExistsError(f"{folder} holds other files than an earlier output.")
+    """Refuse a file, or a folder with content that no Spark write left there, such as a mistyped target."""
+    file_system, path = _resolve(spark, folder)
+    is_foreign = holds(spark, folder, "*") and not holds(spark, folder, "{_SUCCESS,_temporary,part-*,load_id=*}")
+    if is_foreign or file_system.isFile(path):
+        raise FileExistsError(f"{folder} holds something other than an earlier output.")

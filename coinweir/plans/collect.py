@@ -72,8 +72,11 @@ def collect_feeds(files: DataFrame, data_dir: str) -> None:
     """
     spark, packed = files.sparkSession, f"{data_dir}/raw_files.parquet"
     known = read_folder(spark, packed, schemas.TABLES["raw_files"])
-    new_paths = checkpoint(files.join(known, list(FILE_ORDER), "left_anti").select("path"))
-    arrivals = stage(lookup_join(files, new_paths, ["path"]), "arrivals")
+    new = checkpoint(files.select(*FILE_ORDER).join(known, list(FILE_ORDER), "left_anti"))
+    # The join alone would still open every file; a plain bound on their time is applied to the listing.
+    oldest = F.timestamp_micros(F.lit(new.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("bigint"))
+    recent = files.where(F.col("modified_at") >= oldest)
+    arrivals = stage(lookup_join(recent, new.select("path"), ["path"]), "arrivals")
     run_together(spark, [partial(_add_records, arrivals, data_dir, table) for table in FEED_TABLES])
     arrivals.write.mode("append").parquet(packed)
 

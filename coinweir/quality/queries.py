@@ -88,6 +88,17 @@ def time_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.time_forms({name: read_table(spark, data_dir, table) for name, table in _TIME_COLUMN_TABLES.items()})
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each live feed's figures were on arrival, day by day, to catch providers that serve stale replies."""
+    return records.freshness(
+        {
+            "index": (read_table(spark, data_dir, "index_snapshots"), "last_update"),
+            "fear_greed": (read_table(spark, data_dir, "fear_greed_readings"), "update_time"),
+            "categories": (read_table(spark, data_dir, "category_records"), "last_updated"),
+        }
+    )
+
+
 def news_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delivered sentiment labels agree with their scores."""
     return records.label_agreement(read_table(spark, data_dir, "news_articles"))

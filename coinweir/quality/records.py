@@ -1,6 +1,7 @@
 """Checks on the content of received records."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 from coinweir.functions.labels import sentiment_label
 from coinweir.functions.numbers import finite, parse_number
 from coinweir.functions.text import ascii_lower, list_length
-from coinweir.functions.times import parse_time
+from coinweir.functions.times import millis, parse_time, utc_day
 from coinweir.operators.evaluation import with_required
 from coinweir.schemas import RECEIPT_ORDER
 
 # Published weights are rounded, so a complete index adds up to 100 only within this margin.
 WEIGHT_MARGIN = 0.5
 
+# The feeds are fetched at least daily, so an older figure should have been seen before.
+STALE_AFTER = timedelta(days=1)
+
 LABEL_FINDINGS = ("unlabelled", "matching", "misspelt", "wrong")
 
 
@@ -99,6 +103,33 @@ def time_forms(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def freshness(feeds: Mapping[str, tuple[DataFrame, str]], stale_after: timedelta = STALE_AFTER) -> DataFrame:
+    """Per feed, given with its table and time column, and per day: how old its figures were when fetched.
+
+    A provider that keeps sending the same old reply passes every check of shape. Only the age shows it.
+    ``early_count`` counts figures dated after their own fetch, which points to a wrong clock or zone.
+    """
+    rows = reduce(
+        DataFrame.unionByName,
+        (
+            table.select(F.lit(feed).alias("feed"), "fetched_at", F.col(time_column).alias("text"))
+            for feed, (table, time_column) in feeds.items()
+        ),
+    )
+    age = F.col("age_millis")
+    return (
+        with_required(rows, "age_millis", F.unix_millis("fetched_at") - F.unix_millis(parse_time(F.col("text"))))
+        .groupBy("feed", utc_day(F.col("fetched_at")).alias("day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.avg(age) / 1000).alias("avg_age_seconds"),
+            (F.max(age) / 1000).alias("max_age_seconds"),
+            F.count_if(age > millis(stale_after)).alias("stale_count"),
+            F.count_if(age < 0).alias("early_count"),
+        )
+    )
+
+
 def _spelling(label: Column) -> Column:
     return F.translate(ascii_lower(F.trim(label)), "_", "-")
 

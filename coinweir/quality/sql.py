@@ -106,6 +106,17 @@ SELECT column_name,
     count(*) AS value_count, min(time) AS earliest, max(time) AS latest
 FROM (SELECT *, {time_text("written")} AS time FROM texts) GROUP BY ALL"""
 
+FEED_FRESHNESS = f"""
+WITH figures(feed, fetched_at, written) AS (
+    SELECT 'index', fetched_at, last_update FROM index_snapshots
+    UNION ALL SELECT 'fear_greed', fetched_at, update_time FROM fear_greed_readings
+    UNION ALL SELECT 'categories', fetched_at, last_updated FROM category_records),
+ages AS (SELECT *, epoch_us(fetched_at) // 1000 - epoch_ms({time_text("written")}) AS age FROM figures)
+SELECT feed, {utc("fetched_at")}::DATE AS day, count(*) AS row_count, avg(age) / 1000 AS avg_age_seconds,
+    max(age) / 1000 AS max_age_seconds, count(*) FILTER (age > 86400000) AS stale_count,
+    count(*) FILTER (age < 0) AS early_count
+FROM ages WHERE age IS NOT NULL GROUP BY ALL"""
+
 NEWS_LABEL_AUDIT = f"""
 WITH deliveries AS (SELECT DISTINCT ON (fetch_id, item_no) * FROM news_articles),
 scores(level, score, label) AS (

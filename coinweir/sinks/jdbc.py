@@ -72,11 +72,14 @@ class JdbcWarehouse:
     def read(self, table: str, schema: StructType) -> DataFrame:
         if not self._exists(self._name(table)):
             return empty_table(self.spark, schema)
-        return self.spark.read.jdbc(self.url, self._name(table), properties=dict(self.options)).select(*schema.names)
+        return self._scan(self._name(table)).select(*schema.names)
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
+    def _scan(self, target: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, target, properties=dict(self.options))
+
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
@@ -96,13 +99,16 @@ class JdbcWarehouse:
 
     def _publish(self, target: str, rows: DataFrame, statements: Sequence[Sequence[str]]) -> None:
         """Run ``statements``, each with its values, and add ``rows`` to ``target``: all of it or nothing."""
-        columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
+        quoted = self._dialect().quoteIdentifier
+        spelling = {name.lower(): name for name in self._scan(target).columns}
+        into = ", ".join(quoted(spelling.get(name.lower(), name)) for name in rows.columns)
+        columns = ", ".join(map(quoted, rows.columns))
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             with self._staged(rows, target) as staging, self._transaction() as connection:
                 for statement in statements:
                     _prepare(connection, *statement).executeUpdate()
-                move = _prepare(connection, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
+                move = _prepare(connection, f"INSERT INTO {target} ({into}) SELECT {columns} FROM {staging}")
                 if move.executeLargeUpdate() == expected:
                     connection.commit()
                     return

@@ -57,6 +57,7 @@ class MoodAlerts(StreamJob):
         earlier = self.readings.read(before=batch_id, matching=arrived.select(*self.readings.keys))
         self.readings.commit(batch_id, self._newest(earlier.unionByName(arrived)))
 
+        # One row per hour with readings. An hour that is redone also needs the one before it.
         by_hour = Window.orderBy("hour")
         hours = checkpoint(
             self.readings.key_values("hour")
@@ -159,19 +160,20 @@ class IndexMoodJoin(StreamJob):
         arrived = self.hold(batch.distinct())
         self.events.commit(batch_id, arrived)
 
+        # A reading matches snapshots of its own clock hour and of the next.
         touched = arrived.select("hour").distinct()
         redone = touched.selectExpr("explode(sequence(hour, hour + 1)) AS hour")
         needed = touched.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour")
         context = checkpoint(self.events.read(matching=needed))
-        snapshots = (
-            context.where("fetch_id IS NOT NULL")
-            .join(redone, "hour", "left_semi")
-            .selectExpr("hour", "fetch_id", "time AS last_update", "index_value")
-        )
-        readings = context.where("fetch_id IS NULL").selectExpr(
-            "explode(sequence(hour, hour + 1)) AS hour", "time AS reading_time", "fear_greed"
-        )
-        age = F.unix_millis("last_update") - F.unix_millis("reading_time")
-        candidates = skew_join(readings, snapshots.groupBy("hour").agg(salts_of("fetch_id")), ["hour"])
-        matches = salted_join(snapshots, candidates, ["hour"], "fetch_id", "left", also=age.between(0, HOUR_MILLIS - 1))
+        snapshots = context.where("fetch_id IS NOT NULL").join(redone, "hour", "left_semi")
+        matches = _with_recent_readings(snapshots, context.where("fetch_id IS NULL"))
         self.matches.commit_difference(batch_id, self.matches.read(before=batch_id, matching=redone), matches)
+
+
+def _with_recent_readings(snapshots: DataFrame, readings: DataFrame) -> DataFrame:
+    """The range join as an equi-join on the hour, salted because many snapshots can share one."""
+    levels = snapshots.selectExpr("hour", "fetch_id", "time AS last_update", "index_value")
+    moods = readings.selectExpr("explode(sequence(hour, hour + 1)) AS hour", "time AS reading_time", "fear_greed")
+    candidates = skew_join(moods, levels.groupBy("hour").agg(salts_of("fetch_id")), ["hour"])
+    age = F.unix_millis("last_update") - F.unix_millis("reading_time")
+    return salted_join(levels, candidates, ["hour"], "fetch_id", "left", also=age.between(0, HOUR_MILLIS - 1))

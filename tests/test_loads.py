@@ -9,10 +9,12 @@ import pytest
 from coinweir.plans import feeds, loads, publish
 from coinweir.quality.files import check_files, unloaded
 from coinweir.sinks.archive import read_archive, write_archive
+from coinweir.sinks.jdbc import JdbcWarehouse
 from coinweir.sinks.warehouse import FolderWarehouse
 from coinweir.sources.landing import feed_files, read_landing, stream_landing
+from coinweir.sources.tables import read_table
 from coinweir.streaming.ingest import IncrementalIngest
-from tests.builders import at, land, landed
+from tests.builders import at, database_url, land, landed
 from tests.compare import tuples
 
 ARTICLE = {
@@ -94,6 +96,14 @@ def test_an_empty_or_bad_file_publishes_nothing_and_no_older_file_stands_in(spar
     assert quarantined == [("coins", "malformed", ""), ("etf", "malformed", '{"data": [{"da')]
 
 
+def test_all_six_feeds_load_side_by_side_into_a_sql_database(spark, data_dir, lake):
+    database = JdbcWarehouse(spark, database_url())
+    for _ in range(2):
+        report = statuses(loads.run_daily(read_table(spark, data_dir, "raw_files"), lake, database))
+    for feed in feeds.DAILY_FEEDS:
+        assert database.read(feed.table, feed.table_schema(spark)).count() == report[feed.name][1]
+
+
 def test_a_missing_landing_area_is_no_work(spark, raw, lake, warehouse):
     assert loads.run_daily(read_landing(spark, str(raw)), lake, warehouse).isEmpty()
     assert publish.run_publish(lake, feeds.INDEX, warehouse) is None

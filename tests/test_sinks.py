@@ -1,5 +1,4 @@
 import csv
-import uuid
 from pathlib import Path
 
 import pytest
@@ -17,15 +16,10 @@ from coinweir.sinks.queries import warehouse_append
 from coinweir.sinks.sql import WAREHOUSE_APPEND
 from coinweir.sinks.warehouse import open_warehouse
 from tests.awkward import TEXTS
-from tests.builders import at, frame
+from tests.builders import at, database_url, frame
 from tests.compare import assert_same, bag, run_sql, tuples
 
 
-def database_url() -> str:
-    """A new database inside Spark's own process; nothing listens on a port."""
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-
-
 def failing(rows):
     """The same rows, but the task with the last of them dies."""
     return rows.withColumn("id", F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stopped")))
@@ -120,6 +114,13 @@ def test_tables_survive_a_sql_database(spark, data_dir, query, sql):
     assert_same(query(spark, data_dir, JdbcWarehouse(spark, database_url())), run_sql(sql, data_dir))
 
 
+def test_an_existing_table_may_spell_and_order_its_columns_differently(spark):
+    warehouse, rows = JdbcWarehouse(spark, database_url()), spark.range(1).selectExpr("id", "7 AS netInflow")
+    spark.range(5, 6).selectExpr("0 AS NETINFLOW", "id AS ID").write.jdbc(warehouse.url, "t")
+    warehouse.append("t", rows, "first")
+    assert sorted(tuples(warehouse.read("t", rows.schema))) == [(0, 7), (5, 0)]
+
+
 def test_credentials_stay_out_of_messages(spark):
     # The password is made up for the test.
     assert "hunter2" not in repr(JdbcWarehouse(spark, "jdbc:x://host?password=hunter2", {"password": "hunter2"}))
@@ -161,10 +162,11 @@ def test_ragged_rows_are_padded_to_the_widest(spark, tmp_path):
     ]
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
-        exports.write_csv(spark.range(1), str(tmp_path))
+        exports.write_csv(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "notes.txt").exists()
 
 
