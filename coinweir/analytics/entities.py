@@ -50,14 +50,18 @@ def mentions(with_tickers: DataFrame) -> DataFrame:
     If the articles have ``scores`` or ``relevances``, the ticker's first entry gives the numbers
     ``score`` and ``relevance``.
     """
-    rows = with_tickers.withColumn("ticker", F.explode(F.array_distinct("tickers"))).where("ticker IS NOT NULL")
-    place = F.array_position("tickers", F.col("ticker")).cast("int")
+    has_repeats = F.array_size(F.array_distinct("tickers")) < F.array_size("tickers")
+    firsts = (
+        with_tickers.withColumn("has_repeats", has_repeats)
+        .select("*", F.posexplode("tickers").alias("place", "ticker"))
+        .where("ticker IS NOT NULL AND (NOT has_repeats OR array_position(tickers, ticker) = place + 1)")
+    )
     numbers = {
-        name: parse_number(F.element_at(f"{name}s", place))
+        name: parse_number(F.get(f"{name}s", F.col("place")))
         for name in ("score", "relevance")
-        if f"{name}s" in rows.columns
+        if f"{name}s" in with_tickers.columns
     }
-    return rows.withColumns(numbers).drop("tickers", "scores", "relevances")
+    return firsts.withColumns(numbers).drop("tickers", "scores", "relevances", "has_repeats", "place")
 
 
 def usable_readings(received: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from coinweir.plans.feeds import DAILY_FEEDS, HISTORY_FEEDS, Feed
 from coinweir.quality.files import quarantine_rows
 from coinweir.quality.records import lacking_name_or_symbol
 from coinweir.sinks import exports
-from coinweir.sinks.lake import LINEAGE, SIDE_TABLES, SNAPSHOT, Lake
+from coinweir.sinks.lake import LANDED_AT, LINEAGE, SIDE_TABLES, SNAPSHOT, Lake
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources import landing
 from coinweir.sources.landing import FILE_ORDER
@@ -114,14 +114,11 @@ def _outcomes(documents: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:
-    if not feed.snapshot_per_file:
-        return rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))
-    naming = {
-        SNAPSHOT: file_stem(F.col("path")),
-        "load_id": F.lit(load_id),
-        "snapshot_id": feed.load_id(_fingerprint()),
-    }
-    return rows.withColumns(naming).drop(*FILE_ORDER)
+    named = rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))
+    if feed.snapshot_per_file:
+        own_names = {SNAPSHOT: file_stem(F.col("path")), "snapshot_id": feed.load_id(_fingerprint())}
+        named = named.withColumns(own_names).drop("path")
+    return named.withColumnRenamed("modified_at", LANDED_AT)
 
 
 def _lake_writes(documents: DataFrame, rows: DataFrame, feed: Feed, lake: Lake, load: Row) -> list[Callable[[], None]]:

@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from coinweir.folders import escape_glob
-from coinweir.functions.text import percent_decoded
-from coinweir.operators.normalize import TIME_COLUMNS, convert_nanos
+from coinweir.functions.text import file_name
+from coinweir.operators.normalize import convert_nanos
 from coinweir.plans.feeds import Feed, find_feed
-from coinweir.sinks.lake import LINEAGE, SNAPSHOT, Lake, newest_snapshots
+from coinweir.sinks.lake import LANDED_AT, LINEAGE, SNAPSHOT, Lake, newest_snapshots
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources.landing import FOLDERS
+from coinweir.sources.pandas_lake import read_pandas_lake
 
 
 def newest_snapshot_name(catalog: DataFrame, feed: Feed) -> str | None:
@@ -23,6 +23,11 @@ def newest_snapshot_name(catalog: DataFrame, feed: Feed) -> str | None:
     return newest[SNAPSHOT] if newest else None
 
 
+def _last_landed(rows: DataFrame) -> str | None:
+    """The snapshot of the newest file. Reloading an older full history must not bring it back."""
+    return rows.agg(F.max(F.struct(LANDED_AT, SNAPSHOT))[SNAPSHOT]).first()[0]
+
+
 def snapshot_rows(rows: DataFrame, name: str | None) -> DataFrame:
     """All rows of one snapshot, with times converted if they are stored as nanoseconds."""
     return convert_nanos(rows.where(F.col(SNAPSHOT) == F.lit(name)))
@@ -39,7 +44,7 @@ def publish_newest(catalog: DataFrame, rows: DataFrame, feed: Feed, warehouse: W
 
     An empty lake publishes nothing, and neither does a snapshot that is in the warehouse already.
     """
-    name = newest_snapshot_name(catalog, feed)
+    name = _last_landed(rows) if feed.is_full_history else newest_snapshot_name(catalog, feed)
     snapshot = _with_lineage(snapshot_rows(rows, name), feed)
     origin = snapshot.select(*LINEAGE).first()
     if origin is None:
@@ -70,28 +75,25 @@ def run_publish(lake: Lake, feed: Feed, warehouse: Warehouse) -> str | None:
 
 
 def run_rebuild(lake: Lake, feed: Feed, warehouse: Warehouse) -> None:
-    """Restore a table from ``lake``: from all its snapshots, or the newest if each is a full history."""
+    """Restore a table from ``lake``: from all its snapshots, or the newest if each is a full history.
+
+    A lake without any snapshot of the feed is refused, since a mistyped path would empty the table.
+    """
+    if not lake.has_snapshots(feed.name):
+        raise FileNotFoundError(f"The lake at {lake.root} holds no snapshot of {feed.name}.")
     if feed.is_full_history:
         run_publish(lake, feed, warehouse)
     else:
         rebuild_table([_stored_rows(lake, find_feed(feed.name, folder)) for folder in FOLDERS], feed, warehouse)
 
 
-def read_single_file_snapshots(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Scan a lake folder as pandas writes it: one ``<stem>.parquet`` per snapshot, in nanoseconds."""
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    stored = StructType(
-        [
-            StructField(field.name, LongType() if field.name in TIME_COLUMNS else field.dataType)
-            for field in feed.lake_schema(spark)
-            if field.name != SNAPSHOT
-        ]
-    )
-    rows = spark.read.schema(stored).option("pathGlobFilter", "*.parquet").parquet(escape_glob(folder))
-    name = percent_decoded(F.col("_metadata.file_name"))
-    return convert_nanos(rows.withColumn(SNAPSHOT, F.regexp_replace(name, r"\.parquet\z", "")))
-
-
 def adopt_snapshots(folder: str, feed: Feed, lake: Lake) -> None:
-    """Copy an existing folder of single-file snapshots into ``lake``, leaving the originals as they are."""
-    lake.write(feed.name, feed.folder, _with_lineage(read_single_file_snapshots(lake.spark, folder, feed), feed))
+    """Copy a folder of single-file snapshots written by pandas into ``lake``, leaving the originals as they are."""
+    schema = StructType([field for field in feed.lake_schema(lake.spark) if field.name != SNAPSHOT])
+    rows = (
+        read_pandas_lake(lake.spark, folder, schema)
+        .withColumn(SNAPSHOT, F.regexp_replace(file_name(F.col("path")), r"\.parquet\z", ""))
+        .withColumnRenamed("modified_at", LANDED_AT)
+        .drop("path")
+    )
+    lake.write(feed.name, feed.folder, _with_lineage(rows, feed))

@@ -28,6 +28,9 @@ SNAPSHOT = "snapshot_name"
 # The warehouse knows loads by these ids, so publishing from the lake can't repeat a load.
 LINEAGE = ("load_id", "snapshot_id")
 
+# When the row's file was last modified. Snapshots that are written together keep their order by it.
+LANDED_AT = "landed_at"
+
 SIDE_TABLES = {
     "quarantine": "path string, feed string, folder string, modified_at timestamp, reason string, body string",
     "incomplete": "path string, coin_id bigint, last_update timestamp, missing string",
@@ -91,9 +94,14 @@ class Lake:
 
     def read(self, feed: str, folder: str, schema: StructType) -> DataFrame:
         """Scan all snapshots of a feed's folder, with their lineage; a filter on ``snapshot_name`` prunes them."""
-        stored = StructType([*schema, *(StructField(name, StringType()) for name in LINEAGE)])
+        lineage = (StructField(name, StringType()) for name in LINEAGE)
+        stored = StructType([*schema, *lineage]).add(LANDED_AT, "timestamp")
         return folders.read_folder(self.spark, f"{self.root}/{feed}/{folder}", stored)
 
+    def has_snapshots(self, feed: str) -> bool:
+        """Whether anything of this feed has been stored."""
+        return folders.holds(self.spark, f"{self.root}/{feed}", f"*/{SNAPSHOT}=*")
+
     def catalog(self, pattern: str = FEED_FOLDERS_GLOB) -> DataFrame:
         """List the snapshot files in the ``<feed>/<folder>`` that match ``pattern``, without opening any."""
         roots = [folders.escape_glob(folder) for folder in folders.matching(self.spark, self.root, pattern)]

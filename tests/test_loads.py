@@ -15,7 +15,7 @@ from coinweir.sources.landing import feed_files, read_landing, stream_landing
 from coinweir.sources.tables import read_table
 from coinweir.streaming.ingest import IncrementalIngest
 from tests.builders import at, database_url, land, landed
-from tests.compare import tuples
+from tests.compare import bag, tuples
 
 ARTICLE = {
     "url": "u",
@@ -132,6 +132,14 @@ def test_a_rewritten_totals_file_replaces_its_snapshot_and_the_table(spark, raw,
     assert lake.read("etf", "daily", feeds.ETF.lake_schema(spark)).count() == 2
 
 
+def test_totals_are_rebuilt_from_the_newest_file_whichever_snapshot_was_written_last(spark, lake, warehouse):
+    files = landed(spark, "etf", [{"date": "old"}], [{"date": "new"}])
+    for name in ("1.json", "0.json"):
+        loads.load_files(files.where(files.path == name), feeds.ETF, lake, warehouse)
+    publish.run_rebuild(lake, feeds.ETF, warehouse)
+    assert table(spark, warehouse, feeds.ETF, "date") == [("new",)]
+
+
 def test_backfill_shares_the_daily_tables_and_a_rebuild_restores_them(spark, raw, lake, warehouse):
     land(raw, "index/daily/d.json", {"data": {"constituents": [{"id": 1}]}})
     days = [{"value": 9, "update_time": "2025-01-01T00:00:00Z", "constituents": [{"id": 2, "name": "n"}]}]
@@ -176,17 +184,38 @@ def test_publishing_takes_all_files_of_the_last_written_snapshot(spark, lake, wa
     assert table(spark, warehouse, feeds.INDEX, "coin_id") == [(number,) for number in range(6)]
 
 
-def test_a_lake_written_by_pandas_is_adopted_with_exact_times(spark, tmp_path, lake, warehouse):
+def test_a_lake_written_by_pandas_is_adopted_whatever_types_it_inferred(spark, tmp_path, lake, warehouse):
     old_lake = tmp_path / "old"
     (old_lake / "historical").mkdir(parents=True)
     rows = pd.DataFrame({"value": [5], "update_time": pd.to_datetime([1749253990002000000], utc=True)})
     rows.to_parquet(old_lake / "day 1.parquet")
     rows.to_parquet(old_lake / "historical" / "all.parquet")
+    with_gaps = {"value": [6, None], "update_time": ["20250101T000000", "pending"], "value_classification": None}
+    pd.DataFrame(with_gaps).to_parquet(old_lake / "day 2.parquet")
 
     publish.adopt_snapshots(str(old_lake), feeds.FEAR_GREED, lake)
+    publish.run_rebuild(lake, feeds.FEAR_GREED, warehouse)
+
+    assert {name for _, _, name in snapshots(lake)} == {"day 1", "day 2"}
+    expected = [(5, None, at("2025-06-06T23:53:10.002")), (6, None, at("2025-01-01")), (None, None, None)]
+    assert bag(warehouse.read("fear_greed", feeds.FEAR_GREED.table_schema(spark))) == bag(expected)
+
 
-    assert publish.run_publish(lake, feeds.FEAR_GREED, warehouse) == "day 1"
-    assert table(spark, warehouse, feeds.FEAR_GREED, "*") == [(5, None, at("2025-06-06T23:53:10.002"))]
+def test_nested_fields_survive_adoption(spark, tmp_path, lake):
+    coins = pd.DataFrame({"id": [1], "tag-names": [["A", None]], "platform": [{"id": "7"}], "urls": [{"chat": []}]})
+    coins.to_parquet(tmp_path / "coins.parquet")
+    publish.adopt_snapshots(str(tmp_path), feeds.COINS, lake)
+    stored = lake.read("coins", "daily", feeds.COINS.lake_schema(spark))
+    assert tuples(stored.select("tag-names", "platform.id", "urls.chat", "urls.website")) == [
+        (["A", None], "7", [], None)
+    ]
+
+
+def test_an_empty_lake_never_empties_a_table(spark, lake, warehouse):
+    warehouse.append(feeds.INDEX.table, spark.range(1).toDF("coin_id"), "first")
+    with pytest.raises(FileNotFoundError):
+        publish.run_rebuild(lake, feeds.INDEX, warehouse)
+    assert table(spark, warehouse, feeds.INDEX, "coin_id") == [(0,)]
 
 
 def test_ingest_loads_each_file_once_however_old_and_across_a_stop(spark, raw, lake, warehouse):
