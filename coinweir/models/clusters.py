@@ -1,10 +1,14 @@
 """Profiles of coin categories by size, trading activity and breadth."""
 
-from pyspark.ml.clustering import KMeans
+import math
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinweir.concurrency import run_together
 from coinweir.functions.numbers import finite
 from coinweir.models.layout import in_fixed_order
 from coinweir.operators.latest import newest_per
@@ -12,6 +16,7 @@ from coinweir.workspace import checkpoint
 
 MEASURES = ("log_cap", "log_turnover", "log_tokens")
 _POINTS_PER_PARTITION = 1_000_000
+_SEEDS = (1, 2, 3)
 
 
 def category_measures(category_records: DataFrame) -> DataFrame:
@@ -27,6 +32,14 @@ def category_measures(category_records: DataFrame) -> DataFrame:
     )
 
 
+def _best_fit(vectors: DataFrame, cluster_count: int) -> KMeansModel:
+    """k-means can settle in a poor solution, so take the tightest of several starts; the first wins ties."""
+    starts = (KMeans(k=cluster_count, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in _SEEDS)
+    models = run_together(vectors.sparkSession, [partial(start.fit, vectors) for start in starts])
+    least = min(model.summary.trainingCost for model in models)
+    return next(model for model in models if math.isclose(model.summary.trainingCost, least, abs_tol=1e-9))
+
+
 def _assign(points: DataFrame, cluster_count: int) -> DataFrame:
     # Rounding removes the last bits, which vary with the order of adding.
     moments = points.agg(
@@ -37,9 +50,9 @@ def _assign(points: DataFrame, cluster_count: int) -> DataFrame:
         return points.withColumn("cluster", F.lit(0))
     standardised = ((F.col(name) - moments[name][0]) / (moments[name][1] or 1.0) for name in MEASURES)
     features = array_to_vector(F.array(*standardised))
-    training = in_fixed_order(points, "id", moments.size, _POINTS_PER_PARTITION).select(features.alias("features"))
-    model = KMeans(k=cluster_count, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster").fit(training)
-    return model.transform(points.withColumn("features", features)).drop("features")
+    laid_out = in_fixed_order(points, "id", moments.size, _POINTS_PER_PARTITION)
+    vectors = checkpoint(laid_out.withColumn("features", features))
+    return _best_fit(vectors, cluster_count).transform(vectors).drop("features")
 
 
 def cluster_categories(category_records: DataFrame, centres_folder: str, cluster_count: int = 4) -> DataFrame:

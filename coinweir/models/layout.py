@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_MIN_PARTITIONS = 8
+
 
 def in_fixed_order(rows: DataFrame, key: str, row_count: int, rows_per_partition: int) -> DataFrame:
     """Lay rows out by their unique ``key`` alone.
@@ -9,4 +11,5 @@ def in_fixed_order(rows: DataFrame, key: str, row_count: int, rows_per_partition
     A seed only fixes which positions are drawn. The rows at those positions must not depend on
     how the input happens to be split, or on the size of the cluster.
     """
-    return rows.repartition(row_count // rows_per_partition + 1, key).sortWithinPartitions(key)
+    partitions = max(row_count // rows_per_partition, _MIN_PARTITIONS)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
