@@ -115,13 +115,9 @@ def concentration(snapshots: DataFrame) -> DataFrame:
     snapshot is summed up in the task that reads it, and only that one row is shuffled.
     """
     baskets = _each_coin_once(_ids_and_weights(snapshots))
-    ranked = with_computed_once(baskets, "top_ten", F.slice(_heaviest_first(), 1, 10))
-    topped = ranked.withColumns(
-        {
-            "top": F.get("top_ten", 0),
-            "top_ten": F.expr("aggregate(top_ten, 0d, (total, weight) -> total + greatest(weight, 0))"),
-        }
-    )
+    ranked = with_computed_once(baskets, "leaders", F.slice(_heaviest_first(), 1, 10))
+    top_ten = F.expr("aggregate(leaders, 0d, (total, weight) -> total + greatest(weight, 0))")
+    topped = ranked.withColumns({"top": F.get("leaders", 0), "top_ten": top_ten})
     weight = F.col("weight")
     total, of_top = F.sum(weight), weight / F.col("top")
     return (

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from coinweir.functions import json_values
-from coinweir.functions.json_values import container_kind, has_key, let, member, parse_conforming, parse_document
+from coinweir.functions.json_values import has_key, let, member, parse_conforming, parse_document
 from coinweir.functions.text import count_present
-from coinweir.functions.times import parse_time
 from coinweir.operators.evaluation import with_computed_once
 from coinweir.operators.joins import fits_broadcast
-from coinweir.schemas import STATUS
-
-PAYLOAD_KEYS = ("data", "feed", "feeds")
 
 # The files that may hold their records as a list, as an object keyed by id, or as one bare record.
 _TAKES_LIST = "NOT (feed = 'index' AND folder = 'daily')"
@@ -35,17 +31,13 @@ _UNNESTED_LISTS = {"index": ("constituents",), "news": ("topics", "ticker_sentim
 _OUTLINE = "constituents array<struct<>>, topics array<struct<>>, ticker_sentiment array<struct<>>"
 
 
-def _parsing(files: DataFrame, name: str, parsed: Column) -> DataFrame:
+def with_parsed(files: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that parses the body, computed once however often it is used."""
     # JSON may repeat a key, and the last one counts; by default Spark calls that malformed.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_computed_once(files, name, parsed)
 
 
-def with_document(files: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed body: null unless it is exactly one JSON object or array."""
-    return _parsing(files, "document", parse_document("body"))
-
-
 def _payload_of(document: Column) -> Column:
     return (
         F.when(F.col("feed") == "news", F.coalesce(member(document, "feed"), member(document, "feeds")))
@@ -60,7 +52,7 @@ def with_payload(files: DataFrame) -> DataFrame:
     News lies under ``feed`` or, when merged from pages, ``feeds``. The other feeds use ``data``,
     and their documents pass through whole if they have neither ``data`` nor ``status``.
     """
-    return _parsing(files, "payload", let(parse_document("body"), _payload_of))
+    return with_parsed(files, "payload", let(parse_document("body"), _payload_of))
 
 
 def _records_of(payload: Column, record_type: DataType) -> Column:
@@ -144,7 +136,7 @@ def _typed_finding(record_schema: str, feed: str | None) -> Column:
 
 
 def _with_finding(files: DataFrame, finding: Column) -> DataFrame:
-    found = _parsing(files, "finding", finding)
+    found = with_parsed(files, "finding", finding)
     return found.selectExpr("* EXCEPT (body, finding)", "if(finding.problem IS NULL, NULL, body) AS body", "finding.*")
 
 
@@ -213,37 +205,3 @@ def inspect_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
     if fits_broadcast(paths):
         bodies = bodies.join(F.broadcast(paths), "path", "left_semi")
     return chosen.join(inspect(bodies).select(*findings), "path")
-
-
-def describe_envelopes(files: DataFrame) -> DataFrame:
-    """Per file: whether it parses, where its payload lies, and what the provider's status says."""
-    keys = (*PAYLOAD_KEYS, "status")
-    # In this struct an absent key is null, whereas a key that holds null is a null variant.
-    taken_apart = F.col("document").try_cast(f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
-    envelope, status_type = F.col("envelope"), DataType.fromDDL(STATUS)
-
-    def described(key: str) -> Column:
-        kind = F.coalesce(container_kind(envelope[key]), F.lit("scalar"))
-        holds_value = envelope[key].isNotNull() & ~F.is_variant_null(envelope[key])
-        return F.when(holds_value, F.struct(F.lit(key).alias("key"), kind.alias("kind")))
-
-    passes_through = F.coalesce(*(envelope[key] for key in keys)).isNull()
-    status = let(
-        envelope["status"].try_cast(json_values.with_raw_numbers(status_type)),
-        lambda unchecked: json_values.read_numbers(unchecked, status_type),
-    )
-    opened = with_computed_once(with_document(files), "envelope", taken_apart)
-    return opened.withColumns({"payload": F.coalesce(*map(described, PAYLOAD_KEYS)), "status": status}).select(
-        "path",
-        "feed",
-        F.isnotnull("document").alias("parsed"),
-        F.col("payload.key").alias("payload_key"),
-        F.when(passes_through, container_kind(F.col("document")))
-        .otherwise(F.col("payload.kind"))
-        .alias("payload_kind"),
-        parse_time(F.col("status.timestamp")).alias("status_time"),
-        "status.error_code",
-        "status.error_message",
-        "status.elapsed",
-        "status.credit_count",
-    )

@@ -106,43 +106,42 @@ def unloaded(files: DataFrame, lake_catalog: DataFrame) -> DataFrame:
     )
 
 
-def run_ledger(files: DataFrame) -> DataFrame:
-    """What a run at the end of each day does for each feed, given that it takes only the newest file.
-
-    ``files_missed`` is the case for incremental ingestion: the files that no such run ever loads.
-    Only each day's newest file is parsed.
-    """
+def _runs_with_new_files(files: DataFrame) -> DataFrame:
+    """Per feed and ``day`` with files: what that day's run takes, and ``until`` when it stays the newest."""
     taken = checkpoint(
         files.groupBy("feed", utc_day(F.col("modified_at")).alias("day")).agg(
             F.max(F.struct(*FILE_ORDER))["path"].alias("path"), (F.count("*") - 1).alias("files_missed")
         )
     )
-    in_order = Window.partitionBy("feed").orderBy("day")
-    written = F.coalesce("flat_row_count", F.lit(0))
-    last_loaded = F.coalesce(F.last(F.nullif(written, F.lit(0)), ignorenulls=True).over(in_order), F.lit(0))
-    last_day = taken.agg(F.max("day")).scalar()
-    runs = documents.inspect_chosen(files, taken).withColumns(
-        {
-            "table_rows": F.when(F.col("feed") == "etf", last_loaded).otherwise(F.sum(written).over(in_order)),
-            "day_before_next": F.date_sub(F.lead("day").over(in_order), 1),
-        }
+    in_order, written = Window.partitionBy("feed").orderBy("day"), F.col("rows_written")
+    appended = F.sum(written).over(in_order)
+    replaced = F.coalesce(F.last(F.when(written > 0, written), ignorenulls=True).over(in_order), F.lit(0))
+    return (
+        documents.inspect_chosen(files, taken)
+        .withColumn("rows_written", F.coalesce("flat_row_count", F.lit(0)))
+        .withColumn("status", F.when(F.isnotnull("problem"), "rejected").when(written > 0, "loaded").otherwise("empty"))
+        .withColumn("table_rows", F.when(F.col("feed") == "etf", replaced).otherwise(appended))
+        .withColumn("next_day", F.lead("day").over(in_order))
+        .withColumn("until", F.coalesce(F.date_sub("next_day", 1), taken.agg(F.max("day")).scalar()))
     )
+
+
+def run_ledger(files: DataFrame) -> DataFrame:
+    """What a run at the end of each day does for each feed, given that it takes only the newest file.
+
+    ``files_missed`` is the case for incremental ingestion: the files that no such run ever loads.
+    Only each day's newest file is parsed.
+    """
     is_new = F.col("run_date") == F.col("day")
-    status = (
-        F.when(~is_new, "unchanged")
-        .when(F.isnotnull("problem"), "rejected")
-        .when(written == 0, "empty")
-        .otherwise("loaded")
-    )
     return (
-        runs.withColumn("until", F.coalesce("day_before_next", last_day))
+        _runs_with_new_files(files)
         .withColumn("run_date", F.explode(days_through(F.col("day"), F.col("until"))))
         .select(
             "feed",
             "run_date",
             "path",
-            status.alias("status"),
-            F.when(is_new, written).otherwise(0).alias("rows_written"),
+            F.when(is_new, F.col("status")).otherwise("unchanged").alias("status"),
+            F.when(is_new, F.col("rows_written")).otherwise(0).alias("rows_written"),
             F.when(is_new, F.col("files_missed")).otherwise(0).alias("files_missed"),
             "table_rows",
         )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinweir.operators.documents import describe_envelopes, inspect_chosen
+from coinweir.operators.documents import inspect_chosen
+from coinweir.operators.envelopes import describe_envelopes
 from coinweir.operators.evaluation import spread
 from coinweir.sources import flows, landing
 from coinweir.sources.tables import read_table

@@ -3,7 +3,7 @@
 import json
 
 from coinweir import schemas
-from coinweir.operators import documents, unnest
+from coinweir.operators import documents, envelopes, unnest
 from coinweir.operators.queries import unwrap_envelope
 from coinweir.sources import flows
 from coinweir.sources.sql import FILES
@@ -48,6 +48,30 @@ def test_the_usual_form_is_held_to_strict_json_too(spark):
     assert findings(spark, "etf", *bodies) == ["malformed"] * len(bodies)
 
 
+def test_every_one_character_change_is_judged_as_a_strict_parser_would(spark):
+    def is_json(body: str) -> bool:
+        try:
+            json.loads(body)
+        except ValueError:
+            return False
+        return True
+
+    sound = '{"data":[{"date":"a\\n","other":[-1.5e3,true,{}]}],"status":{"elapsed":10}}'
+    changes = [*'{}[]",:\\ \n\x0b\x00\ufeff-+.e0\'/', ""]
+    bodies = [
+        sound[:place] + change + sound[place + removed :]
+        for place in range(len(sound) + 1)
+        for change in changes
+        for removed in (0, 1)
+    ]
+    files = frame(
+        spark, "raw_files", [{"path": body, "feed": "etf", "folder": "daily", "body": body} for body in bodies]
+    )
+    expected = {body: is_json(body) for body in bodies}
+    assert dict(tuples(documents.inspect(files).selectExpr("path", "problem IS DISTINCT FROM 'malformed'"))) == expected
+    assert dict(tuples(envelopes.describe_envelopes(files).select("path", "parsed"))) == expected
+
+
 def test_an_error_reply_is_not_taken_for_a_record(spark):
     assert findings(spark, "coins", {"status": {"error_code": "429"}}, {"data": None}) == ["no_payload"] * 2
     assert findings(spark, "news", {"Note": "slow down"}, [], {"data": []}) == ["no_payload"] * 3
@@ -124,7 +148,7 @@ def test_envelope_description(spark):
     files = landed(
         spark, "index", {"data": 7, "status": status}, {"data": None, "feeds": []}, {"data": None}, [1], '{"data": 1'
     )
-    assert [row[2:] for row in tuples(documents.describe_envelopes(files))] == [
+    assert [row[2:] for row in tuples(envelopes.describe_envelopes(files))] == [
         (True, "data", "scalar", at("2025-01-02T03:04:05.678"), "0", "", 9, None),
         (True, "feeds", "array", *[None] * 5),
         (True, *[None] * 7),
