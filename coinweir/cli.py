@@ -1,7 +1,7 @@
 """Load digital-asset feeds into a lake and a warehouse, check them, and run analyses on them.
 
-Every command that writes can be repeated after a failure. The loading commands exit with
-status 3 if they had to reject a file, so that a scheduler can raise an alarm.
+The loading commands can be repeated after a failure. They exit with status 3 if they had to reject
+a file, so that a scheduler can raise an alarm.
 """
 
 import argparse
