@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from coinweir.catalog import all_queries
@@ -26,6 +27,28 @@ def test_rejected_files_fail_only_the_ingest_that_met_them(spark, tmp_path, lake
     assert sorted(tuples(lake.recorded("quarantine").select("body"))) == [("",), ('{"feed": [',)]
 
 
+def test_a_new_warehouse_is_filled_from_files_and_an_older_lake(spark, tmp_path, lake, warehouse):
+    land(tmp_path / "raw", "fear_greed/daily/1.json", {"data": {"value": 1}})
+    land(tmp_path / "raw", "fear_greed/daily/2.json", {"data": {"value": 2}})
+    land(tmp_path / "raw", "fear_greed/history/historical.json", {"data": [{"value": 3}]})
+    (tmp_path / "older").mkdir()
+    pd.DataFrame({"value": [4]}).to_parquet(tmp_path / "older" / "day.parquet")
+    raw, feed = ["--raw", str(tmp_path / "raw")], ["--feed", "fear_greed"]
+    targets = ["--lake", lake.root, "--warehouse", warehouse.root]
+    commands = [
+        ["check", *raw, "--lake", lake.root],
+        ["archive", *raw, "--output", str(tmp_path / "archive")],
+        ["load", *raw, *feed, *targets],
+        ["publish", *feed, *targets],
+        ["backfill", *raw, *targets],
+        ["adopt", "--source", str(tmp_path / "older"), *feed, "--lake", lake.root],
+        ["publish", *feed, *targets],
+    ]
+    assert [main(command) for command in commands] == [0] * len(commands)
+    assert sorted(row.value for row in spark.read.parquet(f"{warehouse.root}/fear_greed").collect()) == [1, 2, 3, 4]
+    assert tuples(spark.read.json(str(tmp_path / "archive")).select("payload.value")) == [(2,)]
+
+
 def test_a_mistyped_landing_area_is_an_error(spark, tmp_path, lake, warehouse):
     with pytest.raises(SystemExit, match="no landing area"):
         main(["daily", "--raw", str(tmp_path / "nowhere"), "--lake", lake.root, "--warehouse", warehouse.root])

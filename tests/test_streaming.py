@@ -11,7 +11,7 @@ from coinweir.streaming import sql
 from coinweir.streaming.market import IndexMoodJoin, LatestCoinWeights, MoodAlerts
 from coinweir.streaming.news import HourlySentiment, NewsBursts, NewsDeduplication
 from tests.awkward import awkward_tables
-from tests.builders import add_part, at, received
+from tests.builders import add_part, at, frame, received
 from tests.compare import assert_same, bag, run_sql, tuples
 
 ROWS = awkward_tables(seed=2)
@@ -99,6 +99,23 @@ def test_rows_fetched_over_two_days_late_are_set_aside_with_a_reason(spark, tmp_
     assert dict(tuples(set_aside)) == {"b": "late", None: "no_url", "d": "unreadable_time"}
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    job = NewsDeduplication(spark, str(tmp_path / "job"))
+    add_part(tmp_path, "news_articles", [])
+    queries = job.start(stream_table(spark, str(tmp_path), "news_articles"), every="200 milliseconds")
+    try:
+        for urls, passed_on in (("ab", 2), ("bc", 3)):
+            rows = frame(spark, "news_articles", received(*(mention(url, "20250101T000000") for url in urls)))
+            rows.write.mode("append").parquet(str(tmp_path / "news_articles.parquet"))
+            # Twice, since a look for files that began before the write may answer the first wait.
+            for query in queries * 2:
+                query.processAllAvailable()
+            assert job.read().count() == passed_on
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_late_mention_joins_two_runs(spark, tmp_path):
     add_part(tmp_path, "news_articles", received(mention("a", "20250101T000000"), mention("c", "20250101T020000")))
     assert catch_up(spark, tmp_path, NewsBursts, "news_articles").isEmpty()
