@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from coinweir.llm.tasks import SLICE_BYTES, arrow_function, as_lists, list_parts, map_texts, slices
+from coinweir.llm.tasks import SLICE_BYTES, as_lists, list_parts, map_arrays, map_texts, slices
 from coinweir.llm.words import split_words, strings
 
 _CACHED_WORDS = 600_000
@@ -224,8 +224,8 @@ class BytePairTokenizer:
         """
         definition = self._definition
 
-        def decode_lists(lists):
+        def decode_lists(lists: pa.ListArray) -> pa.Array:
             codec, sizes = _codec(definition.value), lists.value_lengths().fill_null(0).to_numpy()
             return pa.concat_arrays([codec.decode(lists[part]) for part in slices(sizes, SLICE_BYTES // 8)])
 
-        return arrow_function(decode_lists, "string")(ids)
+        return map_arrays(decode_lists, "string", ids)

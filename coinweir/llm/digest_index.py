@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir.folders import matching
+from coinweir.folders import escape_glob, matching
 from coinweir.llm.columns import carried, lower_ascii
 from coinweir.llm.survivors import one_per_group
 from coinweir.operators.joins import skew_join
@@ -29,6 +29,8 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        if escape_glob(folder) != folder:
+            raise ValueError(f"Spark's catalog would take {folder} for a pattern.")
         self._spark = spark
         stored = [int(path.rpartition("-")[2]) for path in matching(spark, folder, "buckets-*")]
         if stored and buckets not in (None, stored[0]):

@@ -19,7 +19,8 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
         self._size, self._trees = len(vectors), trees
-        self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * HASH_BITS), np.float32)
+        draw = np.random.default_rng(seed)
+        self._planes = draw.standard_normal((vectors.shape[1] + 1, trees * HASH_BITS), np.float32)
         scaled = vectors / np.abs(vectors).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
         keys = self._keys_of(scaled, np.sqrt(squares.max() - squares)).T

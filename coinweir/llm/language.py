@@ -18,7 +18,7 @@ from coinweir.llm.columns import with_fields
 from coinweir.llm.lattice import Lattice, PieceTrie
 from coinweir.llm.learning import lottery
 from coinweir.llm.tasks import SLICE_BYTES, map_batches, map_texts, readable, text_slices
-from coinweir.llm.words import Words, owners, split_words, sum_by_text
+from coinweir.llm.words import Words, bounds_without, owners, split_words, sum_by_text
 from coinweir.workspace import stage
 
 UNDETERMINED = "und"
@@ -38,7 +38,7 @@ def letter_words(texts: pa.Array) -> Words:
     cores = pc.replace_substring_regex(trimmed.filter(is_mixed), r"^\PL+|[^\pL\pM]+$", "")
     trimmed = pc.replace_with_mask(trimmed, is_mixed, pc.if_else(pc.equal(cores, ""), None, cores)).dictionary_encode()
     indices = trimmed.indices.fill_null(-1).to_numpy()[indices]
-    return Words(trimmed.dictionary, indices[indices >= 0], bounds - np.searchsorted(np.flatnonzero(indices < 0), bounds))
+    return Words(trimmed.dictionary, indices[indices >= 0], bounds_without(indices < 0, bounds))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

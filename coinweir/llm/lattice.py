@@ -15,7 +15,8 @@ from coinweir.llm.words import owners
 def read_pieces(path: str | Path) -> list[bytes]:
     """The pieces of a SentencePiece model, with a space for its word mark. Single bytes complete them."""
     model = SentencePieceProcessor(model_file=str(path))
-    ordinary = (n for n in range(model.vocab_size()) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+    reserved = model.is_control, model.is_unknown, model.is_byte
+    ordinary = (number for number in range(model.vocab_size()) if not any(test(number) for test in reserved))
     pieces = {model.id_to_piece(number).replace("▁", " ").encode() for number in ordinary}
     return sorted(pieces | {bytes([byte]) for byte in range(256)})
 
@@ -72,7 +73,8 @@ class Lattice:
         """For each edge, the number of its word."""
         return self._word_at[self._starts]
 
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, turns: np.ndarray, log_chances: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _sweep(sources: np.ndarray, targets: np.ndarray, turns: np.ndarray, log_chances: np.ndarray) -> np.ndarray:
         """The log of the summed chance of all paths to each node. All words' nodes of one turn go together."""
         order = np.argsort(turns[targets] * len(turns) + targets, kind="stable")
         sources, targets, log_chances = sources[order], targets[order], log_chances.take(order, axis=0)

@@ -166,7 +166,7 @@ class NgramModel:
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bounds = np.array([0, *(part.stop for part in text_slices(batch["text"], _SCORED_BYTES))])
-                yield pa.record_batch({"rows": as_lists(batch["row"], bounds), "texts": as_lists(batch["text"], bounds)})
+                yield pa.record_batch([as_lists(column, bounds) for column in batch.columns], ["rows", "texts"])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -123,4 +123,4 @@ def assemble(packed: DataFrame) -> DataFrame:
     """The training sequences: ``sequence_id``, its ``ids``, and the ``offsets`` at which its pieces begin."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.offset AS offsets")

@@ -21,7 +21,7 @@ from coinweir.llm.lattice import read_pieces
 from coinweir.llm.neighbours import VectorIndex
 from coinweir.llm.ngram_model import NgramModel
 from coinweir.llm.tables import read_corpus_table, spread_documents
-from coinweir.llm.tasks import arrow_function, list_parts
+from coinweir.llm.tasks import list_parts, map_arrays
 from coinweir.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -40,12 +40,12 @@ URL_RULES = (
 def _digest_of_ids(digest: Callable[[memoryview], str | int], result_type: str) -> Column:
     """Apply ``digest`` to each row's ``ids`` as little-endian unsigned 32-bit integers."""
 
-    def of_lists(lists):
+    def of_lists(lists: pa.ListArray) -> pa.Array:
         ids, bounds = list_parts(lists)
         packed = ids.to_numpy().astype("<i4", copy=False)
         return pa.array([digest(packed[start:stop].data) for start, stop in pairwise(bounds.tolist())])
 
-    return arrow_function(of_lists, result_type)("ids")
+    return map_arrays(of_lists, result_type, "ids")
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -154,5 +155,5 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep, unchanged, the one row with the least ``doc_id`` of each of the :func:`near_duplicate_groups`."""
-    is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return one_per_group(docs, lambda keyed: near_duplicate_groups(keyed, shingle_words, radius), "component_id", is_least)
+    groups = partial(near_duplicate_groups, shingle_words=shingle_words, radius=radius)
+    return one_per_group(docs, groups, "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -12,7 +12,8 @@ URL_VERDICTS = f"""
 WITH rules(verdict, host, path) AS (VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
     ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
 located AS (
-    SELECT page_id, split_part(split_part(if(contains(url, '://'), url[strpos(url, '://') + 3:], ''), '#', 1), '?', 1) AS rest
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS address,
+        split_part(split_part(address, '#', 1), '?', 1) AS rest
     FROM pages),
 parsed AS (
     SELECT page_id, translate(split_part(rest, '/', 1), {_UPPER}, {_LOWER}) AS host, rest[length(host) + 1:] AS path

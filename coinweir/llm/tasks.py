@@ -46,10 +46,15 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
-def arrow_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """Make a column function of one that maps Arrow arrays to an array of the same length."""
+def map_arrays(compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column | str) -> Column:
+    """Apply ``compute``, which maps an Arrow array to one of the same length, to a column."""
+
+    @F.arrow_udf(result_type)
+    def computed(values: pa.Array) -> pa.Array:
+        return compute(values)
+
     reach_workers()
-    return F.arrow_udf(compute, result_type, F.ArrowUDFType.SCALAR)
+    return computed(column)
 
 
 def map_texts(
@@ -57,10 +62,10 @@ def map_texts(
 ) -> Column:
     """Apply ``compute``, which gives one value per text, to slices of whole :func:`readable` texts."""
 
-    def by_slice(texts):
+    def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, limit)])
 
-    return arrow_function(by_slice, result_type)(readable(text))
+    return map_arrays(by_slice, result_type, readable(text))
 
 
 def map_batches(

@@ -42,13 +42,18 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def bounds_without(is_removed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds after some items are taken out."""
+    return bounds - np.searchsorted(np.flatnonzero(is_removed), bounds)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)
     flat, bounds = parts.flatten(), parts.offsets.to_numpy()
     is_word = pc.binary_length(flat).to_numpy() > 0
     words = flat.filter(is_word).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds))
+    return Words(words.dictionary, words.indices.to_numpy(), bounds_without(~is_word, bounds))
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
