@@ -41,6 +41,7 @@ _RIDGE_PER_PAIR = 1e-3
 # Quantiles are exact on strengths rounded down to steps, of which there are at most 51,201.
 _STEPS_PER_UNIT = 128
 _MAX_STRENGTH = 200
+_SHARE_STEPS = 50
 
 
 def _kind(char: str) -> int:
@@ -104,9 +105,18 @@ def bradley_terry(features: np.ndarray, preferred: np.ndarray, other: np.ndarray
     return fit_logistic(differences, np.ones(len(differences)), _RIDGE_PER_PAIR * len(differences)) / scale
 
 
+def _poor_share(log_odds: np.ndarray, counts: np.ndarray) -> float:
+    """The likeliest share of poor texts, by expectation-maximisation (Saerens et al., 2002)."""
+    share = 0.5
+    for _ in range(_SHARE_STEPS):
+        is_poor = sigmoid(math.log(share / (1 - share)) - log_odds)
+        share = np.clip(np.average(is_poor, weights=counts), 1e-15, 1 - 1e-15)
+    return share
+
+
 @dataclass(frozen=True)
 class QualityRanker:
-    """Feature ``weights``, and the line that turns a strength into the log-odds of being good.
+    """Feature ``weights``, and the line that turns a strength into the log-odds of being good, at even prior odds.
 
     A ranker without weights has nothing to tell texts apart by: every strength is 0, and all are kept.
     """
@@ -139,7 +149,8 @@ class QualityRanker:
         draw = np.random.default_rng(0).choice
         weights = bradley_terry(features, draw(np.flatnonzero(marks), pairs), draw(np.flatnonzero(marks == 0), pairs))
         slope, intercept = fit_calibration(features @ weights, marks)
-        return cls(weights, slope, intercept) if slope > 1e-6 else cls()
+        prior = math.log(marks.mean() / (1 - marks.mean()))
+        return cls(weights, slope, intercept - prior) if slope > 1e-6 else cls()
 
     def strength(self, text: Column | str = "text") -> Column:
         """A whole text's place on the Bradley-Terry scale. Null counts as empty."""
@@ -153,16 +164,15 @@ class QualityRanker:
     def cut(self, strengths: DataFrame, reject_share: float | None = None) -> float:
         """The ``reject_share`` quantile of all rows' ``strength``; equal strengths stay on one side.
 
-        The share defaults to that of poor texts which the model expects among these very rows, so a
-        corpus that is already clean loses next to nothing.
+        The share defaults to that of poor texts which best explains these very rows, however common they
+        were among the examples. A corpus that is already clean therefore loses next to nothing.
         """
         histogram = strengths.groupBy(F.floor(F.col("strength") * _STEPS_PER_UNIT)).count().collect()
         if not histogram:
             return 0.0
         steps, counts = np.array(sorted(histogram)).T
         if reject_share is None:
-            is_poor = sigmoid(-self.slope * (steps + 0.5) / _STEPS_PER_UNIT - self.intercept)
-            reject_share = np.average(is_poor, weights=counts)
+            reject_share = _poor_share(self.slope * (steps + 0.5) / _STEPS_PER_UNIT + self.intercept, counts)
         between = (steps[:-1] + 1 + steps[1:]) / 2
         places = np.concatenate([[steps[0] - _STEPS_PER_UNIT], between, [steps[-1] + _STEPS_PER_UNIT]])
         shares_below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -127,6 +126,17 @@ def _links(distinct: DataFrame, radius: int, tile_size: int, cell_size: int) ->
     return map_batches(dealt.select("ours", "theirs"), compare, "a bigint, b bigint")
 
 
+def _components(docs: DataFrame, shingle_words: int, radius: int, tile_size: int, cell_size: int) -> DataFrame:
+    """Each ``row`` with its ``fingerprint``, and with the least fingerprint and id of its ``component``."""
+    others = carried(docs, "text", "fingerprint", "component_id")
+    marked = stage(docs.select(others, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    distinct = stage(marked.groupBy("fingerprint").agg(F.min("row.doc_id").alias("least_id")), "fingerprints")
+    roots = connected_components(_links(distinct, radius, tile_size, cell_size)).withColumnRenamed("id", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    names = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return skew_join(marked, skew_join(rooted.drop("least_id"), names, ["component"]), ["fingerprint"])
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -143,17 +153,15 @@ def near_duplicate_groups(
     Null and empty texts link like any other. Rows with a null id link too, and a component without any
     id has a null name. Repeated rows stay repeated.
     """
-    others = carried(docs, "text", "fingerprint", "component_id")
-    marked = stage(docs.select(others, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = stage(marked.groupBy("fingerprint").agg(F.min("row.doc_id").alias("least_id")), "fingerprints")
-    roots = connected_components(_links(distinct, radius, tile_size, cell_size)).withColumnRenamed("id", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = skew_join(rooted, names, ["component"]).select("fingerprint", "component_id")
-    return skew_join(marked, named, ["fingerprint"]).select("row.*", "fingerprint", "component_id")
+    return _components(docs, shingle_words, radius, tile_size, cell_size).select("row.*", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep, unchanged, the one row with the least ``doc_id`` of each of the :func:`near_duplicate_groups`."""
-    groups = partial(near_duplicate_groups, shingle_words=shingle_words, radius=radius)
-    return one_per_group(docs, groups, "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+    def judge(keyed: DataFrame) -> DataFrame:
+        groups = _components(keyed, shingle_words, radius, TILE_SIZE, CELL_SIZE)
+        return groups.select("row.*", "component", "component_id")
+
+    # Where ids are shared or null, two groups can have one name.
+    return one_per_group(docs, judge, "component", F.col("doc_id").eqNullSafe(F.col("component_id")))

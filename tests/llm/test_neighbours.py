@@ -68,7 +68,8 @@ def test_the_budget_to_reach_a_row_is_the_least_that_does():
 def test_close_neighbours_are_found_among_few_candidates():
     vectors = clustered(8000)
     for query_id, rows in zip(range(0, 8000, 400), Forest(vectors, 16, seed=1).candidates(vectors[::400], 700)):
-        assert len(rows) < 800
+        # The last level of the ascent can double the entries.
+        assert len(rows) < 2 * 700
         assert set(np.argsort(-vectors @ vectors[query_id])[:10]) <= set(rows)
 
 
