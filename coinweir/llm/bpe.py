@@ -4,6 +4,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -11,17 +12,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from coinweir.llm.tasks import SLICE_BYTES, as_lists, list_parts, map_arrays, map_texts, slices
-from coinweir.llm.words import split_words, strings
+from coinweir.llm.words import bounds_without, split_words, strings
 
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 48
 _NO_SYMBOL = -1
-_POSITION_BITS = 32
 
 # The layout of word-end tokenizers: lower case, white space dropped, and this pattern for a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -34,9 +33,9 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_find_words = regex.compile(_WORD_PATTERN).findall
-# Printable Latin characters: already composed, and classed alike by every Unicode version in use.
-_is_latin = re.compile(r"[!-~\xa1-ɏ]+").fullmatch
+# Printable Latin characters are already composed, and classed alike by every Unicode version in use. Left out
+# are "<", which begins special tokens, and the dotted capital I, whose lower case is two characters.
+_LATIN = r"^[!-;=-~\x{a1}-\x{12f}\x{131}-\x{24f}]+$"
 
 
 def _byte_alphabet() -> list[str]:
@@ -57,20 +56,27 @@ def _require_supported(definition: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
+def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Concatenate each run of byte strings, without copying them."""
+    _, offsets, content = parts.buffers()
+    run_offsets = np.frombuffer(offsets, np.int32, len(parts) + 1)[bounds]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(run_offsets), content])
+
+
 class _Memo(dict):
-    """Remembers a function's results for a bounded number of short strings."""
+    """Remembers a function's results for a bounded number of short words."""
 
-    def __init__(self, compute):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         self._compute = compute
 
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(key) <= _LONGEST_CACHED:
+    def __missing__(self, word: bytes) -> bytes:
+        value = self._compute(word)
+        if len(word) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 # Common words arrive early, so the newest entries are the ones to spare.
                 for _ in range(_CACHED_WORDS // 8):
                     self.popitem()
-            self[key] = value
+            self[word] = value
         return value
 
 
@@ -89,7 +95,7 @@ class _Codec:
         self._products = []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._ranks[vocabulary[left]][vocabulary[right]] = rank << _POSITION_BITS
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
             self._products.append(vocabulary[left + right])
 
         alphabet = _byte_alphabet()
@@ -105,10 +111,9 @@ class _Codec:
         self._drops_white_space = (
             (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and definition["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
-            and all(token.startswith("<") and _is_latin(token) for token in self._special)
+            and all(re.fullmatch("<[!-~]*", token) for token in self._special)
         )
-        self._known_words = _Memo(lambda word: self._merge(self._to_bytes(word)))
-        self._known_spans = _Memo(self._encode_span)
+        self._known_words = _Memo(self._merge)
 
     def _to_bytes(self, spelt: str) -> bytes:
         return spelt.translate(self._bytes_of).encode("latin-1", "replace")
@@ -121,26 +126,26 @@ class _Codec:
         as stale when they surface, because the pair now at their position has another rank.
         """
         ranks, products, inner = self._ranks, self._products, self._inner_symbols
-        size, position_mask = len(word), (1 << _POSITION_BITS) - 1
-        symbols = [inner[byte] for byte in word]
+        size, symbols = len(word), [inner[byte] for byte in word]
         symbols[-1:] = self._last_symbols[word[-1]], _NO_SYMBOL
         before, after = [*range(-1, size)], [*range(1, size + 2)]
-        queue = [rank + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None]
+        queue = [
+            rank * size + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
         while queue:
-            entry = heappop(queue)
-            at = entry & position_mask
+            rank, at = divmod(heappop(queue), size)
             right = after[at]
-            if ranks[symbols[at]].get(symbols[right]) != entry - at:
+            if ranks[symbols[at]].get(symbols[right]) != rank:
                 continue
-            symbols[at] = merged = products[entry >> _POSITION_BITS]
+            symbols[at] = merged = products[rank]
             symbols[right] = _NO_SYMBOL
             left, right = before[at], after[right]
             after[at], before[right] = right, at
             if (rank := ranks[symbols[left]].get(merged)) is not None:
-                heappush(queue, rank + left)
+                heappush(queue, rank * size + left)
             if (rank := ranks[merged].get(symbols[right])) is not None:
-                heappush(queue, rank + at)
+                heappush(queue, rank * size + at)
         return array("i", [symbol for symbol in symbols if symbol != _NO_SYMBOL]).tobytes()
 
     def _encode_text(self, text: str) -> bytes:
@@ -151,35 +156,39 @@ class _Codec:
                 packed.append(array("i", [self._special[part]]).tobytes())
             elif part:
                 words = splitter.pre_tokenize_str(part if normalizer is None else normalizer.normalize_str(part))
-                packed += [self._known_words[word] for word, _ in words]
+                packed += [self._known_words[self._to_bytes(word)] for word, _ in words]
         return b"".join(packed)
 
-    def _encode_span(self, span: str) -> bytes:
-        """Encode what lies between white space, taking a short cut for Latin text."""
-        if "<" in span or not _is_latin(span):
-            return self._encode_text(span)
-        lowered = span.lower()
-        words = [lowered] if lowered.isalpha() else _find_words(lowered)
-        if words[0] == span:
-            return self._merge(span.encode())
-        return b"".join([self._known_spans[word] for word in words])
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._encode_text, strings(texts))), pa.binary())
+
+    def _encode_spans(self, spans: pa.Array) -> pa.Array:
+        """Encode what lies between white space. Latin text is lower-cased and split for all spans at once."""
+        is_latin = pc.match_substring_regex(spans, _LATIN)
+        lowered = pc.utf8_lower(pc.if_else(is_latin, spans, ""))
+        is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+        spaced = pc.replace_substring_regex(lowered.filter(is_mixed), _WORD_PATTERN, r"\0 ")
+        words, indices, bounds = split_words(pc.replace_with_mask(lowered, is_mixed, spaced))
+        merged = pa.array(list(map(self._known_words.__getitem__, strings(words.cast(pa.binary())))), pa.binary())
+        is_other = pc.invert(is_latin)
+        others = self._encode_each(spans.filter(is_other))
+        return pc.replace_with_mask(_joined(merged.take(indices), bounds), is_other, others)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._drops_white_space:
             spans, indices, bounds = split_words(texts)
-            packed = pa.array(list(map(self._known_spans.__getitem__, strings(spans))), pa.binary()).take(indices)
+            packed = _joined(self._encode_spans(spans).take(indices), bounds)
         else:
-            packed = pa.array(list(map(self._encode_text, strings(texts))), pa.binary())
-            bounds = np.arange(len(texts) + 1)
-        _, byte_bounds, content = packed.buffers()
-        id_bounds = np.frombuffer(byte_bounds, np.int32, len(packed) + 1)[bounds] // 4
-        return as_lists(np.frombuffer(content, np.int32, id_bounds[-1]), id_bounds)
+            packed = self._encode_each(texts)
+        _, offsets, content = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(packed) + 1) // 4
+        return as_lists(np.frombuffer(content, np.int32, bounds[-1]), bounds)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = list_parts(lists)
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
         tokens = self._spellings.take(pc.if_else(is_known, ids, None))
-        bounds -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), bounds)
+        bounds = bounds_without(tokens.is_null().to_numpy(zero_copy_only=False), bounds)
         joined = pc.binary_join(as_lists(tokens.drop_null(), bounds), "" if self._restores_bytes else " ")
         if not self._restores_bytes:
             return joined

@@ -72,7 +72,7 @@ def test_remembered_words_are_bounded_without_changing_ids(monkeypatch):
     ours, texts = codec(WORD_ENDS), [" ".join(f"Word{chr(97 + n % 26) * (n % 7)}," for n in range(500))] * 2
     for _ in range(2):
         assert ours.encode(pa.array(texts)).to_pylist() == library_ids(library(WORD_ENDS), texts)
-    assert len(ours._known_spans) <= 16
+    assert len(ours._known_words) <= 16
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
