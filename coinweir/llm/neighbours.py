@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinweir.llm.forest import Forest
-from coinweir.llm.tasks import reach_workers
+from coinweir.llm.tasks import prepare_workers
 from coinweir.workspace import stage
 
 TREES = 64
@@ -105,7 +105,7 @@ class VectorIndex:
             cell = ["shard", "block", "dimensions"]
             return keyed.repartition(min(2 * parts * copies, 16 * cores), *cell).groupBy(*cell)
 
-        reach_workers()
+        prepare_workers()
         cores = queries.sparkSession.sparkContext.defaultParallelism
         entries = dealt(self.vectors, "shard", self.shards, "block", blocks)
         cells = entries.cogroup(dealt(queries, "block", blocks, "shard", self.shards))

@@ -7,14 +7,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinweir.llm.columns import carried
-from coinweir.llm.tasks import reach_workers
+from coinweir.llm.columns import carried, columns_except
+from coinweir.llm.tasks import as_lists, list_parts, map_arrays, prepare_workers
+from coinweir.llm.words import bounds_without, owners
 from coinweir.workspace import stage
 
 PIECES_PER_SHARD = 200_000
+PIECE_FIELDS = "piece: int, start: bigint, length: bigint"
 
 
 class _OpenSequences:
@@ -67,25 +69,32 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
-def cut_pieces(tokenized: DataFrame, capacity: int, end_id: int) -> DataFrame:
-    """Close each row's ``ids`` with ``end_id``, and cut only those longer than ``capacity``.
+def pieces_of(ids: Column | str, capacity: int, end_id: int) -> Column:
+    """Close a list of ids with ``end_id``, and cut it only if it is then longer than ``capacity``.
 
-    Returns the other columns and, per piece, ``piece`` (from 0), ``start``, ``length`` and ``ids``. A null
-    or empty list gives one piece that holds the end alone.
+    Each piece has its number ``piece`` (from 0), its ``start`` in the list, its ``length`` and its ``ids``. A
+    null or empty list gives one piece that holds the end alone, and null ids are skipped.
     """
-    closed = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
-    rows = tokenized.select(carried(tokenized, "ids", "piece", "start", "length"), closed.alias("ids"))
-    # Cut first: every exploded row would otherwise carry a copy of its whole document.
-    starts = F.sequence(F.lit(1), F.array_size("ids"), F.lit(capacity))
-    cut = F.transform(starts, lambda start: F.slice("ids", start, capacity))
-    pieces = F.when(F.array_size("ids") > capacity, cut).otherwise(F.array("ids"))
-    return rows.select("row", F.posexplode(pieces).alias("piece", "ids")).select(
-        "row.*",
-        "piece",
-        (F.col("piece").cast("bigint") * capacity).alias("start"),
-        F.array_size("ids").cast("bigint").alias("length"),
-        "ids",
-    )
+
+    def cut(lists: pa.ListArray) -> pa.ListArray:
+        tokens, bounds = list_parts(lists)
+        bounds = bounds_without(tokens.is_null().to_numpy(zero_copy_only=False), bounds)
+        closed, sizes = np.insert(tokens.drop_null().to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+        piece_bounds = np.concatenate([[0], np.cumsum(-(-sizes // capacity))])
+        documents = owners(piece_bounds)
+        numbers = np.arange(len(documents)) - piece_bounds[documents]
+        lengths = np.minimum(sizes[documents] - numbers * capacity, capacity)
+        own_ids = as_lists(closed, np.concatenate([[0], np.cumsum(lengths)]))
+        pieces = {"piece": numbers.astype(np.int32), "start": numbers * capacity, "length": lengths, "ids": own_ids}
+        return as_lists(pa.record_batch(pieces).to_struct_array(), piece_bounds)
+
+    return map_arrays(cut, f"array<struct<{PIECE_FIELDS}, ids: array<int>>>", ids)
+
+
+def cut_pieces(tokenized: DataFrame, capacity: int, end_id: int) -> DataFrame:
+    """A row for each of the :func:`pieces_of` the column ``ids``, with the other columns."""
+    others = columns_except(tokenized, "ids", "piece", "start", "length")
+    return tokenized.select(*others, F.inline(pieces_of("ids", capacity, end_id)))
 
 
 def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
@@ -109,7 +118,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SH
         sequences, offsets = best_fit_decreasing(lengths, capacity)
         return pa.table({"number": numbers, "sequence_id": numbers[sequences], "offset": offsets})
 
-    reach_workers()
+    prepare_workers()
     places = (
         numbered.select("number", "row.length", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
         .repartition(shards, "shard")

@@ -21,7 +21,7 @@ from coinweir.llm.lattice import read_pieces
 from coinweir.llm.neighbours import VectorIndex
 from coinweir.llm.ngram_model import NgramModel
 from coinweir.llm.tables import read_corpus_table, spread_documents
-from coinweir.llm.tasks import list_parts, map_arrays
+from coinweir.llm.tasks import as_lists, list_parts, map_arrays
 from coinweir.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -37,6 +37,13 @@ URL_RULES = (
 )
 
 
+def _as_bytes(lists: pa.ListArray) -> list[memoryview]:
+    """Each list of ids as little-endian 32-bit integers."""
+    ids, bounds = list_parts(lists)
+    packed = ids.to_numpy().astype("<i4", copy=False)
+    return [packed[start:stop].data for start, stop in pairwise(bounds.tolist())]
+
+
 def _digest_of_ids(digest: Callable[[memoryview], str | int], result_type: str) -> Column:
     """Apply ``digest`` to each row's ``ids`` as little-endian unsigned 32-bit integers."""
 
@@ -48,6 +55,13 @@ def _digest_of_ids(digest: Callable[[memoryview], str | int], result_type: str)
     return map_arrays(of_lists, result_type, "ids")
 
 
+def _checksums(lists: pa.ListArray) -> pa.ListArray:
+    items, bounds = list_parts(lists)
+    pieces = pa.RecordBatch.from_struct_array(items)
+    checksums = pa.array(map(zlib.crc32, _as_bytes(pieces["ids"])), pa.int64())
+    return as_lists(pieces.drop_columns("ids").append_column("ids_crc32", checksums).to_struct_array(), bounds)
+
+
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The column ``name`` of ``labels`` as ``label``, without the held-out fifth of the documents."""
     labels = read_corpus_table(spark, data_dir, "labels")
@@ -62,9 +76,9 @@ def _verdicts(scored: DataFrame, threshold: float, *more: Column | str) -> DataF
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents, giving each piece's place and the CRC-32 of its ids. Null text is empty."""
     tokenizer = BytePairTokenizer(docs.sparkSession, tokenizer_file(TOKENIZER, tokenizer_dir))
-    pieces = packing.cut_pieces(docs.select("doc_id", tokenizer.encode().alias("ids")), SEQUENCE_LENGTH, END_ID)
-    checked = pieces.withColumn("ids_crc32", _digest_of_ids(zlib.crc32, "bigint")).drop("ids")
-    return packing.pack(checked, SEQUENCE_LENGTH)
+    pieces = packing.pieces_of(tokenizer.encode(), SEQUENCE_LENGTH, END_ID)
+    checked = map_arrays(_checksums, f"array<struct<{packing.PIECE_FIELDS}, ids_crc32: bigint>>", pieces)
+    return packing.pack(docs.select("doc_id", F.inline(checked)), SEQUENCE_LENGTH)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,14 +16,19 @@ SLICE_BYTES = 4 * 1024**2
 # Work on single characters needs some forty bytes for each.
 CHARACTER_SLICE_BYTES = 256 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def reach_workers() -> None:
-    """Let Python workers import this package from where this process found it.
 
-    That suffices on one machine. A cluster gets the package installed or through ``--py-files``.
+def prepare_workers() -> None:
+    """Keep the batches sent to Python workers small, unless the session sets their size, and let them import us.
+
+    Workers look for this package where this process found it. That suffices on one machine; a cluster
+    gets it installed or through ``--py-files``.
     """
+    spark = SparkSession.active()
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or str(2 * SLICE_BYTES))
     root = str(Path(__file__).resolve().parents[2])
-    environment = SparkSession.active().sparkContext.environment
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
@@ -47,13 +52,16 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_arrays(compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column | str) -> Column:
-    """Apply ``compute``, which maps an Arrow array to one of the same length, to a column."""
+    """Apply ``compute``, which maps an Arrow array to one of the same length, to a column.
+
+    Directly nested calls share a worker, and what passes between them never goes back to the JVM.
+    """
 
     @F.arrow_udf(result_type)
     def computed(values: pa.Array) -> pa.Array:
         return compute(values)
 
-    reach_workers()
+    prepare_workers()
     return computed(column)
 
 
@@ -72,7 +80,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Turn each partition's batches into any number of others."""
-    reach_workers()
+    prepare_workers()
     return rows.mapInArrow(compute, schema)
 
 
