@@ -225,6 +225,17 @@ class BytePairTokenizer:
         definition = self._definition
         return map_texts(lambda texts: _codec(definition.value).encode(texts), "array<int>", text)
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A text's ``ids`` together with what they are ``decoded`` to, which shows what the tokenizer loses."""
+        definition = self._definition
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            codec = _codec(definition.value)
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        return map_texts(there_and_back, "struct<ids: array<int>, decoded: string>", text)
+
     def decode(self, ids: Column | str) -> Column:
         """Concatenate the ids' vocabulary strings, skipping null and unknown ids. A null list gives empty text.
 

@@ -4,7 +4,6 @@ The classifiers and models learn from fixed folds of ``doc_id``, and ``held_out`
 """
 
 import zlib
-from collections.abc import Callable
 from hashlib import sha256
 from itertools import pairwise
 
@@ -44,15 +43,14 @@ def _as_bytes(lists: pa.ListArray) -> list[memoryview]:
     return [packed[start:stop].data for start, stop in pairwise(bounds.tolist())]
 
 
-def _digest_of_ids(digest: Callable[[memoryview], str | int], result_type: str) -> Column:
-    """Apply ``digest`` to each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def of_lists(lists: pa.ListArray) -> pa.Array:
-        ids, bounds = list_parts(lists)
-        packed = ids.to_numpy().astype("<i4", copy=False)
-        return pa.array([digest(packed[start:stop].data) for start, stop in pairwise(bounds.tolist())])
-
-    return map_arrays(of_lists, result_type, "ids")
+def _digests(round_trips: pa.StructArray) -> pa.StructArray:
+    ids, decoded = round_trips.flatten()
+    digests = {
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": [sha256(packed).hexdigest() for packed in _as_bytes(ids)],
+        "decoded_sha256": [sha256(text.as_buffer()).hexdigest() for text in decoded],
+    }
+    return pa.record_batch(digests).to_struct_array()
 
 
 def _checksums(lists: pa.ListArray) -> pa.ListArray:
@@ -84,13 +82,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = BytePairTokenizer(spark, tokenizer_file(TOKENIZER, tokenizer_dir))
-    encoded = spread_documents(spark, data_dir).select("doc_id", tokenizer.encode().alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda packed: sha256(packed).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    fields = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    digests = map_arrays(_digests, fields, tokenizer.round_trip()).alias("digests")
+    return spread_documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
