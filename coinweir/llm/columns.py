@@ -1,15 +1,15 @@
 """Column expressions that the operators share. None of them runs Python."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinweir.functions.text import ascii_lower
+
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
+    """Lower-case A to Z and nothing else, with a short cut for long texts that are all ASCII."""
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
 
 
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:

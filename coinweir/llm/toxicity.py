@@ -95,6 +95,11 @@ class _Lexicon:
         return _Segments(starts, ends, scores, np.diff(tokens.bounds), bounds)
 
 
+def _least_gain(sightings: int) -> float:
+    """The log-likelihood that a token must gain to earn a weight of its own, by Schwarz's criterion."""
+    return math.log(sightings) / 2
+
+
 @dataclass(frozen=True)
 class _Sightings:
     """In how many toxic and clean examples each candidate token occurs, and the totals over all tokens."""
@@ -104,7 +109,6 @@ class _Sightings:
     clean: np.ndarray
     all_toxic: int
     all_clean: int
-    vocabulary: int
 
     def lexicon(self, without_label: int | None = None) -> _Lexicon:
         """Weigh the tokens; ``without_label`` takes an example's own sightings out, to score it fairly."""
@@ -115,12 +119,11 @@ class _Sightings:
         def log_odds(in_toxic, in_clean):
             return np.log(in_toxic / share + _PRIOR) - np.log(in_clean / (1 - share) + _PRIOR)
 
-        # By the Chernoff bound, chance alone lifts at most about one token of the vocabulary this far.
         seen = np.maximum(toxic + clean, 1)
-        surprise = toxic * np.log(np.maximum(toxic, 1) / (seen * share))
-        surprise += clean * np.log(np.maximum(clean, 1) / (seen * (1 - share)))
+        gain = toxic * np.log(np.maximum(toxic, 1) / (seen * share))
+        gain += clean * np.log(np.maximum(clean, 1) / (seen * (1 - share)))
         weights = log_odds(toxic, clean)
-        telling = (surprise >= math.log(self.vocabulary)) & (weights >= _MIN_LOG_ODDS)
+        telling = (gain >= _least_gain(self.all_toxic + self.all_clean)) & (weights >= _MIN_LOG_ODDS)
         gap = log_odds(self.all_toxic - toxic[telling].sum(), self.all_clean - clean[telling].sum())
         return _Lexicon(self.hashes[telling], weights[telling], float(gap))
 
@@ -183,16 +186,16 @@ def _sightings(examples: DataFrame) -> _Sightings | None:
     if not all_toxic or not all_clean:
         return None
     # Tokens outside these bounds could enter no lexicon, so they stay on the executors.
-    could_surprise = F.col("toxic") * math.log1p(all_clean / all_toxic) >= math.log(vocabulary)
+    could_gain = F.col("toxic") * math.log1p(all_clean / all_toxic) >= _least_gain(all_toxic + all_clean)
     could_lean = F.col("toxic") / all_toxic >= math.exp(_MIN_LOG_ODDS) * (F.col("clean") - 1) / all_clean
-    candidates = counts.where(could_surprise & could_lean)
+    candidates = counts.where(could_gain & could_lean)
     if vocabulary > _MAX_LEXICON_TOKENS and candidates.count() > _MAX_LEXICON_TOKENS:
         raise ValueError("The lexicon would be too large to broadcast; lower max_examples.")
     table = candidates.toArrow()
     hashes = table["token"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     toxic, clean = table["toxic"].to_numpy()[order], table["clean"].to_numpy()[order]
-    return _Sightings(hashes[order], toxic, clean, all_toxic, all_clean, vocabulary)
+    return _Sightings(hashes[order], toxic, clean, all_toxic, all_clean)
 
 
 def _left_out_scores(examples: DataFrame, sightings: _Sightings, label: int) -> DataFrame:
@@ -245,8 +248,9 @@ class ToxicityScanner:
             found = self.lexicon.value.scan(texts)
             log_e_values = self.law.log_e_values(found.scores, found.text_sizes, found.bounds)
             scores = sigmoid(self.slope * _evidence(log_e_values, found.bounds) + self.intercept)
-            fields = {"start": found.starts, "end": found.ends, "log_odds": found.scores, "e_value": np.exp(log_e_values)}
-            significant = np.flatnonzero(fields["e_value"] <= max_e_value)
+            e_values = np.exp(log_e_values)
+            fields = {"start": found.starts, "end": found.ends, "log_odds": found.scores, "e_value": e_values}
+            significant = np.flatnonzero(e_values <= max_e_value)
             passages = pa.record_batch(fields).take(significant).to_struct_array()
             listed = as_lists(passages, np.searchsorted(significant, found.bounds))
             return pa.StructArray.from_arrays([scores, listed], ["score", "passages"])

@@ -80,7 +80,9 @@ def labelled_corpus(size: int) -> tuple[list[tuple], list[tuple]]:
     """Rows of ``documents`` and ``labels``: of every eight documents, one is junk and one a rant."""
     pick = random.Random(2)
     kinds = [(junk, rant, *[prose] * 6)[doc_id % 8] for doc_id in range(size)]
-    documents = [(n, kind(pick, pick.randint(60, 300)), pick.choice(["aa", "bb"]), "hot") for n, kind in enumerate(kinds)]
+    documents = [
+        (n, kind(pick, pick.randint(60, 300)), pick.choice(["aa", "bb"]), "hot") for n, kind in enumerate(kinds)
+    ]
     return documents, [(n, int(kind is not junk), int(kind is rant)) for n, kind in enumerate(kinds)]
 
 

@@ -72,8 +72,8 @@ def test_each_batch_adds_one_sorted_file_per_bucket_and_the_index_is_never_shuff
 @pytest.mark.parametrize("limit", ["-1", "1000000"], ids=["shuffled", "broadcast"])
 def test_exactly_one_row_of_equal_texts_stays_whatever_the_ids(spark, tmp_path, setting, limit):
     setting("spark.coinweir.broadcastLimitBytes", limit)
-    rows = [(1, "a"), (1, "a"), (0, "a"), (2, "b"), (2, "B"), (2, "c"), (3, "c"), (None, "c"), (None, "d"), (None, None)]
-    docs = frame(spark, DOCS, [*rows, (None, None), *((doc_id, "hot") for doc_id in range(10, 500))])
+    rows = [(1, "a"), (1, "a"), (0, "a"), (2, "b"), (2, "B"), (2, "c"), (3, "c"), (None, "c"), (None, "d")]
+    docs = frame(spark, DOCS, [*rows, *[(None, None)] * 2, *((doc_id, "hot") for doc_id in range(10, 500))])
     kept = DigestIndex(spark, str(tmp_path)).drop_copies(docs, "first")
     assert bag(kept.selectExpr("doc_id", "lower(text)")) == bag(
         [(1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, None), (499, "hot")]

@@ -49,7 +49,8 @@ def test_candidates_are_the_rows_with_the_longest_prefixes_in_any_tree(budget):
     vectors = clustered(400)
     forest = Forest(vectors, trees=6, seed=1)
     spelt = [[f"{key % 2**HASH_BITS:048b}" for key in keys] for keys in forest._query_keys(vectors[:5])]
-    entries = [(row, key >> HASH_BITS, f"{key % 2**HASH_BITS:048b}") for row, key in zip(forest._rows, forest._keys)][1:-1]
+    in_order = zip(forest._rows[1:-1], forest._keys[1:-1])
+    entries = [(row, key >> HASH_BITS, f"{key % 2**HASH_BITS:048b}") for row, key in in_order]
     for own, found in zip(spelt, forest.candidates(vectors[:5], budget)):
         for level in range(HASH_BITS, -1, -1):
             matching = [row for row, tree, bits in entries if bits[:level] == own[tree - 1][:level]]
@@ -62,7 +63,8 @@ def test_the_budget_to_reach_a_row_is_the_least_that_does():
     vectors, rows = clustered(400), np.array([1, 30, 200, 399])
     forest = Forest(vectors, trees=6, seed=1)
     for row, budget in zip(rows, forest.budgets_to_reach(vectors[[0] * 4], rows)):
-        assert [row in next(forest.candidates(vectors[:1], allowed)) for allowed in (budget - 1, budget)] == [False, True]
+        assert row in next(forest.candidates(vectors[:1], budget))
+        assert row not in next(forest.candidates(vectors[:1], budget - 1))
 
 
 def test_close_neighbours_are_found_among_few_candidates():

@@ -57,7 +57,8 @@ def test_the_cut_follows_the_share_of_poor_texts(spark, ranker, poor):
 
 def test_a_given_share_is_cut_at_its_quantile_and_ties_stay_together(spark, ranker):
     strengths = spark.range(1000).selectExpr("id / 10 AS strength")
-    assert [strengths.where(strengths.strength < ranker.cut(strengths, q)).count() for q in (0, 0.25, 1)] == [0, 250, 1000]
+    for share in (0, 0.25, 1):
+        assert strengths.where(strengths.strength < ranker.cut(strengths, share)).count() == 1000 * share
     tied = frame(spark, "strength double", [(1.0,), *[(2.0,)] * 8, (3.0,)])
     assert 1 < ranker.cut(tied, 0.3) < 2 < ranker.cut(tied, 0.7) < 3
 

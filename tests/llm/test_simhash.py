@@ -30,7 +30,8 @@ def components_by_all_pairs(marked: list[tuple], radius: int) -> list[tuple]:
             unreached -= close
             members += close
         own = set(members)
-        names |= dict.fromkeys(own, min((key for key, value in marked if value in own and key is not None), default=None))
+        ids = [key for key, value in marked if value in own and key is not None]
+        names |= dict.fromkeys(own, min(ids, default=None))
     return [(key, value, names[value]) for key, value in marked]
 
 
@@ -91,5 +92,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     pick = random.Random(5)
     first, second = prose(pick, 60), prose(pick, 60)
     rows = [(3, first, "a"), (2, first.upper(), "b"), (2, first.upper(), "b"), (2, second, None), (None, second, "c")]
-    kept = simhash.drop_near_duplicates(frame(spark, f"{DOCS}, component_id string", [*rows, (8, None, ""), (9, " ", "")]))
-    assert bag(kept) == bag([rows[1], rows[3], (8, None, "")])
+    docs = frame(spark, f"{DOCS}, component_id string", [*rows, (8, None, ""), (9, " ", "")])
+    assert bag(simhash.drop_near_duplicates(docs)) == bag([rows[1], rows[3], (8, None, "")])

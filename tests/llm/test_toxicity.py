@@ -76,7 +76,8 @@ def test_length_and_the_other_words_of_a_much_copied_rant_make_nothing_toxic(spa
 def test_only_toxic_rows_are_dropped(spark, scanner):
     pick = random.Random(4)
     clean = [(1, prose(pick, 50))] * 2 + [(None, None)]
-    assert bag(scanner.drop_toxic(frame(spark, DOCS, [*clean, (1, rant(pick, 50)), (None, rant(pick, 9))]))) == bag(clean)
+    docs = frame(spark, DOCS, [*clean, (1, rant(pick, 50)), (None, rant(pick, 9))])
+    assert bag(scanner.drop_toxic(docs)) == bag(clean)
 
 
 @pytest.mark.parametrize(("clean", "toxic"), [([], []), (["a"], []), ([], ["a"]), ([None], [""]), (["a"], ["a"])])

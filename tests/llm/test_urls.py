@@ -60,13 +60,16 @@ def test_colliding_hash_prefixes_and_tied_rules_give_what_trying_every_rule_give
 
     rules = [(pick.choice(["allow", "block"]), *address(3, 4)) for _ in range(300)]
     urls = ["http://" + "".join(address(5, 7)) for _ in range(1500)]
-    judged = judge_urls(frame(spark, "url string", list(zip(urls))), frame(spark, RULES, rules), "block", prefix_bytes=1)
+    pages = frame(spark, "url string", list(zip(urls)))
+    judged = judge_urls(pages, frame(spark, RULES, rules), "block", prefix_bytes=1)
     assert bag(judged) == bag([by_trying_every_rule(url, rules, "block") for url in urls])
 
 
 def test_incomplete_rules_and_none_at_all(spark):
     pages = frame(spark, "url string", [("http://a.net",), ("http://b.net/",), (None,)])
-    rules = [("block", "A.net", None), (None, "b.net", "/"), ("maybe", "b.net", "/"), ("block", None, ""), ("block", "", "")]
+    rules = [("block", "A.net", None), (None, "b.net", "/"), ("maybe", "b.net", "/")]
+    rules += [("block", None, ""), ("block", "", "")]
     judged = judge_urls(pages, frame(spark, RULES, rules)).select("host", "rule", "verdict")
     assert bag(judged) == bag([("a.net", "a.net", "block"), ("b.net", None, "allow"), ("", None, "allow")])
-    assert bag(judge_urls(pages, rule_table(spark, []), "block").select("rule", "verdict")) == bag([(None, "block")] * 3)
+    unruled = judge_urls(pages, rule_table(spark, []), "block")
+    assert bag(unruled.select("rule", "verdict")) == bag([(None, "block")] * 3)
