@@ -46,7 +46,7 @@ def _assign(points: DataFrame, cluster_count: int) -> DataFrame:
         F.count("*").alias("size"),
         *(F.array(F.round(F.avg(name), 10), F.round(F.stddev_pop(name), 10)).alias(name) for name in MEASURES),
     ).first()
-    if moments.size == 0:
+    if moments.size < 2:
         return points.withColumn("cluster", F.lit(0))
     standardised = ((F.col(name) - moments[name][0]) / (moments[name][1] or 1.0) for name in MEASURES)
     features = array_to_vector(F.array(*standardised))

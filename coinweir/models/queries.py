@@ -1,4 +1,4 @@
-"""The models trained on the collected tables in ``data_dir`` and saved in a new shared folder."""
+"""The models trained on the collected tables in ``data_dir`` and saved in a new folder, by default a shared one."""
 
 from datetime import date
 
@@ -12,24 +12,27 @@ from coinweir.workspace import new_folder
 TRAINED_BEFORE = date(2025, 4, 1)
 
 
-def news_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment labels learned from article text, for later articles and unlabelled ones."""
+def news_sentiment_classifier(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Sentiment labels learned from article text, for later articles and unlabelled ones.
+
+    If ``model_folder`` holds a model already, that one labels and nothing is trained.
+    """
     news = read_table(spark, data_dir, "news_articles")
-    return sentiment.label_unseen(news, TRAINED_BEFORE, new_folder(spark, "sentiment-model"))
+    return sentiment.label_unseen(news, TRAINED_BEFORE, model_folder or new_folder(spark, "sentiment-model"))
 
 
-def fear_greed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fear_greed_forecast(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """One-day-ahead forecasts of the closing mood, beside what happened."""
     inputs = (read_table(spark, data_dir, name) for name in ("fear_greed_readings", "index_snapshots", "news_articles"))
-    return forecast.backtest(*inputs, TRAINED_BEFORE, new_folder(spark, "forecast-model"))
+    return forecast.backtest(*inputs, TRAINED_BEFORE, model_folder or new_folder(spark, "forecast-model"))
 
 
-def category_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_clusters(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Coin categories grouped into four profiles."""
     categories = read_table(spark, data_dir, "category_records")
-    return clusters.cluster_categories(categories, new_folder(spark, "cluster-centres"))
+    return clusters.cluster_categories(categories, model_folder or new_folder(spark, "cluster-centres"))
 
 
-def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_theme_discovery(spark: SparkSession, data_dir: str, theme_count: int = themes.THEME_COUNT) -> DataFrame:
     """Themes found in article text, with their share and sentiment month by month."""
-    return themes.monthly_themes(read_table(spark, data_dir, "news_articles"))
+    return themes.monthly_themes(read_table(spark, data_dir, "news_articles"), theme_count)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinweir.analytics.entities import dated_articles
-from coinweir.folders import read_folder
+from coinweir.folders import holds, read_folder
 from coinweir.functions.labels import SENTIMENT_LABELS
 from coinweir.functions.text import distinct_words
 from coinweir.functions.times import as_utc
@@ -86,7 +86,10 @@ def predict(articles: DataFrame, model_folder: str) -> DataFrame:
 
 
 def label_unseen(news: DataFrame, trained_before: date, model_folder: str) -> DataFrame:
-    """Train on the validly labelled articles published before a date, and label all the others."""
+    """Train on the validly labelled articles published before a date, and label all the others.
+
+    A model that is saved in the folder already is used as it is.
+    """
     label = F.col("overall_sentiment_label")
     articles = checkpoint(
         dated_articles(news, "title", "summary", "overall_sentiment_label").select(
@@ -94,6 +97,7 @@ def label_unseen(news: DataFrame, trained_before: date, model_folder: str) -> Da
         )
     )
     is_training = F.isnotnull("label") & (F.col("time_published") < as_utc(trained_before))
-    train(articles.where(is_training), model_folder)
+    if not holds(news.sparkSession, model_folder, "_SUCCESS"):
+        train(articles.where(is_training), model_folder)
     others = articles.where(~is_training).selectExpr("url", "label AS given_label", "title", "summary")
     return predict(others, model_folder)

@@ -1,16 +1,12 @@
 """Themes in article text that the feed's fixed topics don't name.
 
-Articles are clustered by the cosine of their rarity-weighted words, and each theme is named by
-the words that weigh most in its centre.
+Articles are clustered by the cosine of their rarity-weighted words. Words are hashed onto the model's
+dimensions, so there is no vocabulary: every word counts, however rare or common.
 """
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,61 +19,51 @@ from coinweir.workspace import checkpoint
 
 THEME_COUNT = 20
 TERMS_PER_THEME = 8
+DIMENSIONS = 2**15
 
-# The theme of articles that have no word of the vocabulary.
+# The theme of articles that have no word, or only words that all articles have.
 NO_THEME = -1
 
-# The model's dimensions: the commonest words that are neither one-offs nor in too many articles.
-VOCABULARY_SIZE = 20_000
-_MIN_ARTICLES = 2
-_MAX_ARTICLE_SHARE = 0.25
-
 _ARTICLES_PER_PARTITION = 25_000
 
 
-def _word_weights(articles: DataFrame, article_count: int) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    counts = articles.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_MIN_ARTICLES, _MAX_ARTICLE_SHARE * article_count))
-    commonest = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()
-    return {word: math.log(article_count / count) for word, count in commonest}
-
-
-def _vectorized(articles: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Replace ``words`` with ``features``, their weights scaled to unit length."""
+def assign_themes(articles: DataFrame, theme_count: int = THEME_COUNT, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Add a ``theme`` to stored articles, one per ``url``, from their distinct ``words``."""
+    unthemed, article_count = F.lit(NO_THEME), articles.count()
+    if not article_count:
+        return articles.withColumn("theme", unthemed)
     steps = [
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        HashingTF(numFeatures=dimensions, inputCol="words", outputCol="present"),
+        IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    return PipelineModel(steps).transform(articles).drop("words", "present", "weighted")
-
-
-def _without_theme(articles: DataFrame) -> DataFrame:
-    return articles.withColumns({"theme": F.lit(NO_THEME), "top_terms": F.lit("")})
-
-
-def _top_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = (-centre).argsort(kind="stable")[:TERMS_PER_THEME]
-    return ", ".join(vocabulary[place] for place in heaviest if centre[place] > 0)
-
-
-def assign_themes(articles: DataFrame, theme_count: int = THEME_COUNT) -> DataFrame:
-    """Replace the ``words`` of stored articles, one per ``url``, with a ``theme`` and its ``top_terms``."""
-    article_count = articles.count()
-    weights = _word_weights(articles, article_count)
-    if not weights:
-        return _without_theme(articles).drop("words")
-    vectors = checkpoint(_vectorized(in_fixed_order(articles, "url", article_count, _ARTICLES_PER_PARTITION), weights))
-    has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    clustering = KMeans(k=theme_count, seed=1, distanceMeasure="cosine", predictionCol="theme")
-    model = clustering.fit(vectors.where(has_words))
-    names = [_top_terms(centre, list(weights)) for centre in model.clusterCenters()]
-    themed = model.transform(vectors.where(has_words)).withColumn("top_terms", F.get(F.lit(names), F.col("theme")))
-    return themed.unionByName(_without_theme(vectors.where(~has_words))).drop("features")
+    ordered = in_fixed_order(articles, "url", article_count, _ARTICLES_PER_PARTITION)
+    vectors = checkpoint(Pipeline(stages=steps).fit(articles).transform(ordered).drop("present", "weighted"))
+    is_telling = F.zeroifnull(F.array_max(F.unwrap_udt("features")["values"])) > 0
+    themed = vectors.where(~is_telling).withColumn("theme", unthemed)
+    if not (telling := vectors.where(is_telling)).isEmpty():
+        clustering = KMeans(k=theme_count, seed=1, distanceMeasure="cosine", predictionCol="theme")
+        themed = themed.unionByName(clustering.fit(telling).transform(telling))
+    return themed.drop("features")
+
+
+def theme_names(themed: DataFrame) -> DataFrame:
+    """Each ``theme`` with its ``top_terms``: the words that weigh most in its articles, rare words weighing more."""
+    uses = (
+        themed.select("theme", F.pow(F.array_size("words"), -0.5).alias("share"), F.explode("words").alias("word"))
+        .groupBy("word", "theme")
+        .agg(F.count("*").alias("articles"), F.sum("share").alias("share"))
+    )
+    rarity = F.log((themed.count() + 1) / F.sum("articles").over(Window.partitionBy("word")))
+    # Cut to six decimals, so that the order of adding can't break a tie.
+    weighted = uses.withColumn("weight", F.round(F.col("share") * rarity, 6)).where(F.col("theme") != NO_THEME)
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "word"))
+    leading = weighted.withColumn("place", place).where(F.col("place") <= TERMS_PER_THEME)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
 
-def monthly_themes(news: DataFrame, theme_count: int = THEME_COUNT) -> DataFrame:
+def monthly_themes(news: DataFrame, theme_count: int = THEME_COUNT, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per month and theme: its articles, their share of the month's, and their mean sentiment."""
     articles = dated_articles(news, "title", "summary", "overall_sentiment_score").select(
         "url",
@@ -85,9 +71,12 @@ def monthly_themes(news: DataFrame, theme_count: int = THEME_COUNT) -> DataFrame
         finite(F.col("overall_sentiment_score")).alias("score"),
         distinct_words("title", "summary").alias("words"),
     )
+    themed = assign_themes(checkpoint(articles), theme_count, dimensions)
+    share = F.col("article_count") / F.sum("article_count").over(Window.partitionBy("month"))
     return (
-        assign_themes(checkpoint(articles), theme_count)
-        .groupBy("month", "theme", "top_terms")
+        themed.groupBy("month", "theme")
         .agg(F.count("*").alias("article_count"), F.avg("score").alias("avg_sentiment"))
-        .withColumn("share", F.col("article_count") / F.sum("article_count").over(Window.partitionBy("month")))
+        .join(F.broadcast(theme_names(themed)), "theme", "left")
+        .fillna("", "top_terms")
+        .select("month", "theme", "top_terms", "article_count", "avg_sentiment", share.alias("share"))
     )

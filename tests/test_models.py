@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinweir.analytics.entities import dated_articles
 from coinweir.functions.times import as_utc, parse_epoch, parse_time
 from coinweir.models import clusters, forecast, sentiment, themes
-from coinweir.models.queries import TRAINED_BEFORE
+from coinweir.models.queries import TRAINED_BEFORE, news_sentiment_classifier
 from coinweir.sources.tables import read_table, read_tables
 from tests.builders import frame, received
 from tests.compare import bag, tuples
@@ -38,6 +38,15 @@ def test_a_saved_classifier_labels_new_text_to_its_last_word(spark, tmp_path):
     assert dict(tuples(sentiment.predict(articles, str(tmp_path / "untrained")))) == {1: "Neutral", 2: "Neutral"}
 
 
+def test_a_saved_classifier_labels_alike_by_the_plan_for_large_inputs_without_training(
+    request, spark, awkward_dir, tmp_path, monkeypatch
+):
+    labels = bag(news_sentiment_classifier(spark, awkward_dir, str(tmp_path / "model")))
+    monkeypatch.delattr(sentiment, "train")
+    request.getfixturevalue("as_if_large")
+    assert bag(news_sentiment_classifier(spark, awkward_dir, str(tmp_path / "model"))) == labels
+
+
 def test_forecast_is_competitive_saved_and_blind_to_the_future(spark, data_dir, tmp_path):
     moods, snapshots, news = read_tables(spark, data_dir, "fear_greed_readings", "index_snapshots", "news_articles")
     rows = tuples(forecast.backtest(moods, snapshots, news, TRAINED_BEFORE, str(tmp_path / "model")))
@@ -114,6 +123,21 @@ def test_planted_themes_are_recovered_with_their_share_and_sentiment(spark):
         assert row.share == pytest.approx(row.article_count / len(articles))
 
 
+def test_a_new_theme_of_rare_words_and_a_dominant_theme_keep_their_words(spark):
+    def articles(subject: str, month: int, count: int, words: int) -> list[dict]:
+        text = " ".join(f"{subject}{word}" for word in range(words))
+        published = f"20250{month}15T000000"
+        return [{"url": f"{subject}{n}", "time_published": published, "summary": text} for n in range(count)]
+
+    commoner = [row for subject in ("alpha", "beta", "gamma") for row in articles(subject, 1, 12, 7000)]
+    planted = articles("dominant", 2, 60, 8) + articles("new", 3, 11, 8)
+    news = frame(spark, "news_articles", received(*commoner, *planted))
+    found = {row.month.month: row for row in themes.monthly_themes(news).collect()}
+    for month, subject, count in ((2, "dominant", 60), (3, "new", 11)):
+        assert found[month].top_terms == ", ".join(f"{subject}{word}" for word in range(8))
+        assert (found[month].article_count, found[month].share) == (count, 1)
+
+
 def test_every_dated_article_has_a_theme(spark, awkward_dir):
     news = read_table(spark, awkward_dir, "news_articles")
     found = themes.monthly_themes(news).collect()
