@@ -57,8 +57,9 @@ def risk_series(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _ids_and_weights(snapshots: DataFrame) -> DataFrame:
-    return snapshots.selectExpr("fetch_id", "last_update", "constituents.id AS ids", "constituents.weight AS weights")
+def _ids_and_weights(snapshots: DataFrame, *keep: str) -> DataFrame:
+    lists = "constituents.id AS ids", "constituents.weight AS weights"
+    return snapshots.selectExpr("fetch_id", "last_update", *lists, *keep)
 
 
 def _each_coin_once(baskets: DataFrame) -> DataFrame:
@@ -142,11 +143,16 @@ def monthly_weights(snapshots: DataFrame) -> DataFrame:
     """
     timed = entities.timed_snapshots(_ids_and_weights(snapshots))
     baskets = newest_per(timed, ["time"], ["ids", "weights"], ["fetch_id"])
-    ranked = _each_coin_once(baskets).withColumns({"ranking": _heaviest_first(), "month": utc_month(F.col("time"))})
+    by_weight = F.sort_array(F.arrays_zip(F.transform("weights", finite).alias("weights"), "ids"), asc=False)
+    ranked = with_computed_once(_each_coin_once(baskets).where("array_size(ids) > 0"), "ranking", by_weight)
+    # The places at which the weight falls, and the end. All coins between two of them share a rank.
+    steps = F.expr("""filter(sequence(0, array_size(ranking)),
+        i -> get(ranking, i).weights IS DISTINCT FROM get(ranking, i - 1).weights)""")
     return (
-        _holdings(ranked)
-        .where("weight IS NOT NULL")
-        .withColumn("rank", F.array_position("ranking", F.col("weight")).cast("int"))
+        with_computed_once(ranked.withColumn("month", utc_month(F.col("time"))), "steps", steps)
+        .select("*", F.posexplode("steps").alias("step", "first"))
+        .withColumn("place", F.expr("explode(sequence(first, get(steps, step + 1) - 1))"))
+        .selectExpr("time", "month", "first + 1 AS rank", "ranking[place].ids coin_id", "ranking[place].weights weight")
         .groupBy("coin_id", "month")
         .agg(
             F.count("*").alias("snapshot_count"),
@@ -159,6 +165,41 @@ def monthly_weights(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def move_attribution(snapshots: DataFrame) -> DataFrame:
+    """Each coin's ``contribution`` to the index's return from one day's close to the next; a day's add up to it.
+
+    A coin's points are the close's value times its share of the positive weights listed. Only the one
+    closing snapshot of each day is unnested.
+    """
+    counts = F.exists("constituents", lambda coin: coin["id"].isNotNull() & (finite(coin["weight"]) > 0))
+    listed = snapshots.where((finite(F.col("value")) > 0) & counts)
+    dated = entities.timed_snapshots(_ids_and_weights(listed, "value")).withColumn("day", utc_day(F.col("time")))
+    closes = newest_per(dated, ["day"], ["value", "ids", "weights"], ["time", "fetch_id"])
+    points = F.col("value") * F.col("weight") / F.sum("weight").over(Window.partitionBy("day"))
+    holdings = _holdings(_each_coin_once(closes)).where("weight > 0").withColumn("points", points)
+    # Each close takes part in two comparisons.
+    both_roles = "stack(2, day, points, NULL, NULL, day + 1, NULL, points, value) AS (day, points, previous, base)"
+    paired = (
+        holdings.selectExpr("coin_id", both_roles)
+        .groupBy("day", "coin_id")
+        .agg(*(F.max(name).alias(name) for name in ("points", "previous", "base")))
+    )
+    of_day, before, after = Window.partitionBy("day"), F.zeroifnull("previous"), F.zeroifnull("points")
+    membership = F.when(F.isnull("previous"), "entered").when(F.isnull("points"), "left").otherwise("held")
+    return (
+        paired.withColumns({"base": F.max("base").over(of_day), "listed": F.count("points").over(of_day)})
+        .where("base IS NOT NULL AND listed > 0")
+        .select(
+            "day",
+            "coin_id",
+            membership.alias("membership"),
+            before.alias("previous_points"),
+            after.alias("points"),
+            ((after - before) / F.col("base")).alias("contribution"),
+        )
+    )
+
+
 def tag_exposure(lake_rows: DataFrame, coin_records: DataFrame) -> DataFrame:
     """Index weight per time and coin tag, by the tags known at that time, so without hindsight.
 

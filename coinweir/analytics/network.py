@@ -54,4 +54,4 @@ def co_mentions(news: DataFrame, min_shared: int = MIN_SHARED_ARTICLES) -> DataF
 
 def influence(news: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """Each linked ticker's PageRank, with links weighted by shared articles. Scores add up to 1."""
-    return page_rank(co_occurrences(_ticker_sets(news)), iterations, RANK_DAMPING).withColumnRenamed("node", "ticker")
+    return page_rank(_ticker_sets(news), iterations, RANK_DAMPING).withColumnRenamed("node", "ticker")

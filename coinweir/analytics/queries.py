@@ -34,6 +34,11 @@ def coin_monthly_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.monthly_weights(read_table(spark, data_dir, "index_snapshots"))
 
 
+def index_move_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's index return split among the coins that drove it."""
+    return index.move_attribution(read_table(spark, data_dir, "index_snapshots", f"{INDEX_WEIGHTS}, value double"))
+
+
 def index_tag_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index weight by coin tag, using the tags known at the time."""
     return index.tag_exposure(*read_tables(spark, data_dir, "index_lake", "coin_records"))
@@ -151,9 +156,9 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return market.sentiment_correlation(*read_tables(spark, data_dir, "news_articles", "index_snapshots"))
 
 
-def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticker_reach(spark: SparkSession, data_dir: str, summary_folder: str | None = None) -> DataFrame:
     """Estimated distinct articles and publishers per ticker and month, from stored summaries."""
-    summaries = new_folder(spark, "reach-summaries")
+    summaries = summary_folder or new_folder(spark, "reach-summaries")
     sketches.add_reach_summaries(read_table(spark, data_dir, "news_articles"), summaries)
     return sketches.reach(spark, summaries)
 

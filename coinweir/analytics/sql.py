@@ -104,6 +104,21 @@ SELECT id AS coin_id, date_trunc('month', time)::DATE AS month, count(*) AS snap
     arg_max(weight, time) AS last_weight
 FROM (SELECT *, rank() OVER (PARTITION BY time ORDER BY weight DESC) AS place FROM weights) GROUP BY ALL"""
 
+INDEX_MOVE_ATTRIBUTION = f"""
+WITH counted AS (
+    SELECT fetch_id, time, value, c.id AS coin_id, max(c.weight) AS weight
+    FROM (SELECT *, {time_text("last_update")} AS time, unnest(constituents) AS c FROM index_snapshots)
+    WHERE time IS NOT NULL AND {finite("value")} > 0 AND c.id IS NOT NULL AND {finite("c.weight")} > 0 GROUP BY ALL),
+held AS (
+    SELECT time::DATE AS day, coin_id, value, value * weight / sum(weight) OVER (PARTITION BY fetch_id) AS points
+    FROM counted QUALIFY rank() OVER (PARTITION BY time::DATE ORDER BY time DESC, fetch_id DESC) = 1),
+earlier AS (SELECT * REPLACE (day + 1 AS day) FROM held)
+SELECT day, coin_id, if(a.points IS NULL, 'entered', if(b.points IS NULL, 'left', 'held')) AS membership,
+    coalesce(a.points, 0) AS previous_points, coalesce(b.points, 0) AS points,
+    (coalesce(b.points, 0) - coalesce(a.points, 0)) / base AS contribution
+FROM earlier a FULL JOIN held b USING (day, coin_id) JOIN (SELECT DISTINCT day, value AS base FROM earlier) USING (day)
+WHERE day IN (SELECT day FROM held)"""
+
 INDEX_TAG_EXPOSURE = f"""
 WITH holdings AS (
     SELECT id, {nanos("last_update", 1_000_000)} AS time, max(weight) AS weight FROM index_lake

@@ -1,12 +1,13 @@
-"""Graph algorithms as repeated joins. Each pass is stored in the shared folder before the next."""
+"""Graph algorithms as repeated joins. Their passes are stored in the shared folder as they go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinweir.operators.joins import fits_broadcast, skew_join
 from coinweir.workspace import checkpoint, stage
 
 _ITEMS_PER_BLOCK = 32
+_PASSES_PER_CHECKPOINT = 4
 
 
 def co_occurrences(baskets: DataFrame) -> DataFrame:
@@ -33,30 +34,56 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank over undirected links (``a``, ``b``, ``weight``), from even scores.
+def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``kind`` of node, how many other nodes share a basket with it.
 
-    Returns each ``node`` with its ``neighbour_count``, ``link_weight`` and ``score``. If the nodes
-    measure small enough to broadcast, the links stay where they are and only scores travel.
+    Nodes of a kind lie in the same baskets, so one stands for all. Its largest basket counts by its size
+    alone, and only its other baskets are searched for further kinds.
     """
-    both_ways = stage(links, "links").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-    degrees = F.count("*").alias("neighbour_count"), F.sum("weight").alias("link_weight")
-    nodes = checkpoint(both_ways.groupBy("node").agg(*degrees))
+    kinds = nodes.groupBy("kind", "largest").agg(F.min("node").alias("node"), F.count("*").alias("alike"))
+    placed = stage(skew_join(members.select("basket", "node"), kinds, ["node"]), "kinds")
+    others = placed.selectExpr("basket", "node AS other", "alike")
+    met = skew_join(placed.where("basket <> largest.basket").drop("node", "alike"), others, ["basket"])
+    candidates = met.select("kind", "largest.basket", "other", "alike").distinct()
+    outside = skew_join(candidates, others.drop("alike"), ["basket", "other"], "left_anti").select("kind", "alike")
+    inside = kinds.selectExpr("kind", "largest.size - 1 AS alike")
+    return inside.unionByName(outside).groupBy("kind").agg(F.sum("alike").alias("neighbour_count"))
+
+
+def page_rank(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """PageRank, from even scores, among items linked by the ``weight`` of the baskets that hold both.
+
+    ``baskets`` is as for :func:`co_occurrences`. Returns each linked ``node`` with its ``neighbour_count``,
+    ``link_weight`` and ``score``. No link is ever formed: a node receives what all of a basket sends, less
+    its own part, so a pass is linear in the baskets' entries. If the nodes measure small enough to
+    broadcast, the entries stay where they are and only scores travel.
+    """
+    merged = baskets.where(F.array_size("items") > 1).groupBy("items").agg(F.sum("weight").alias("weight"))
+    numbered = merged.selectExpr("*", "monotonically_increasing_id() AS basket", "array_size(items) AS size")
+    members = stage(numbered.selectExpr("basket", "size", "weight", "explode(items) AS node"), "members")
+    # 128 bits that stand for the set of a node's baskets.
+    kind = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
+    link_weight = F.sum(F.col("weight") * (F.col("size") - 1)).alias("link_weight")
+    largest = F.max(F.struct("size", "basket")).alias("largest")
+    nodes = stage(members.groupBy("node").agg(link_weight, kind.alias("kind"), largest), "nodes")
+
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
+    scores = nodes.select("node", "link_weight", F.lit(even_share).alias("score"))
     few_nodes = fits_broadcast(scores)
-    # A node has fewer links than there are nodes, so with few of them no partition can be hot.
-    held = (both_ways.repartition("node") if few_nodes else both_ways).persist()
-    score = ((1 - damping) * even_share + damping * F.sum(F.col("outflow") * F.col("weight"))).alias("score")
+    held = members.repartition("basket").sortWithinPartitions("basket").persist() if few_nodes else members
+    inflow = F.col("weight") * (F.sum("outflow").over(Window.partitionBy("basket")) - F.col("outflow"))
+    score = ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score")
     try:
-        for _ in range(iterations):
-            sent = scores.selectExpr("node AS neighbour", "score / link_weight AS outflow")
-            arriving = held.join(F.broadcast(sent), "neighbour") if few_nodes else skew_join(held, sent, ["neighbour"])
-            # Links run both ways, so what arrives at a node also gives its own degrees, without a join.
-            scores = checkpoint(arriving.groupBy("node").agg(*degrees, score))
-        return scores
+        for remaining in reversed(range(iterations)):
+            sent = scores.selectExpr("node", "score / link_weight AS outflow")
+            sending = held.join(F.broadcast(sent), "node") if few_nodes else skew_join(held, sent, ["node"])
+            scores = sending.withColumn("inflow", inflow).groupBy("node").agg(link_weight, score)
+            if remaining % _PASSES_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
     finally:
         held.unpersist()
+    counted = skew_join(nodes.select("node", "kind"), _neighbour_counts(members, nodes), ["kind"])
+    return counted.drop("kind").join(scores, "node")
 
 
 def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by the order of adding."""
     actual = result.toArrow()
     assert _plain(actual).schema == _plain(expected).schema
+    assert_same_rows(tuples(actual), tuples(expected))
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     actual_rows, expected_rows = bag(actual), bag(expected)
     surplus = sorted((actual_rows - expected_rows).elements(), key=_order)
     lacking = sorted((expected_rows - actual_rows).elements(), key=_order)

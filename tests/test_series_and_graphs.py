@@ -1,16 +1,16 @@
 """The distributed algorithms against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from coinweir.operators import graph, selection, series
 from tests.builders import frame
-from tests.compare import bag, tuples
+from tests.compare import assert_same_rows, bag, tuples
 
 
 def test_looks_carry_across_ranges(spark, as_if_large):
@@ -94,3 +94,28 @@ def test_components_of_a_shuffled_path_a_sorted_path_and_a_hub(spark):
         | dict.fromkeys([*range(501, 700), 999], 500)
     )
     assert bag(graph.connected_components(frame(spark, "a bigint, b bigint", links))) == bag(list(expected.items()))
+
+
+def test_page_rank_equals_that_over_all_links(spark):
+    pick = random.Random(3)
+    baskets = [(sorted(pick.sample(range(40), pick.randint(0, 6))), pick.randint(1, 3)) for _ in range(25)]
+    baskets += [baskets[0], (list(range(30, 60)), 1), (list(range(45, 75)), 2)]
+    links = defaultdict(Counter)
+    for items, weight in baskets:
+        for node, other in permutations(items, 2):
+            links[node][other] += weight
+    scores = dict.fromkeys(links, 1 / len(links))
+    for _ in range(5):
+        inflow = {node: sum(scores[n] * w / links[n].total() for n, w in own.items()) for node, own in links.items()}
+        scores = {node: 0.15 / len(links) + 0.85 * inflow[node] for node in links}
+
+    ranked = graph.page_rank(frame(spark, "items array<int>, weight bigint", baskets), iterations=5, damping=0.85)
+
+    assert_same_rows(tuples(ranked), [(node, len(own), own.total(), scores[node]) for node, own in links.items()])
+
+
+def test_a_basket_of_20_000_counts_in_full_though_each_item_has_a_partner_outside(spark):
+    baskets = [(list(range(20_000)), 1), *(([item, item + 20_000], 1) for item in range(20_000))]
+    ranked = graph.page_rank(frame(spark, "items array<int>, weight bigint", baskets), iterations=2, damping=0.85)
+    assert bag(ranked.select("neighbour_count", "link_weight")) == {(20_000, 20_000): 20_000, (1, 1): 20_000}
+    assert ranked.groupBy().sum("score").first()[0] == pytest.approx(1)
