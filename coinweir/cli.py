@@ -1,22 +1,24 @@
 """Load digital-asset feeds into a lake and a warehouse, check them, and run analyses on them.
 
 The loading commands can be repeated after a failure. They exit with status 3 if they had to reject
-a file, so that a scheduler can raise an alarm.
+a file or found a named folder missing, so that a scheduler can raise an alarm.
 """
 
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir import catalog, folders
-from coinweir.plans import collect, loads, publish
+from coinweir import catalog
+from coinweir.plans import collect, loads, migration, publish
 from coinweir.plans.feeds import find_feed
+from coinweir.plans.status import warehouse_status
 from coinweir.quality.files import check_files
 from coinweir.session import build_session
 from coinweir.sinks import exports
@@ -28,10 +30,9 @@ from coinweir.sources.tables import stream_table
 from coinweir.streaming.ingest import run_ingest
 from coinweir.streaming.market import IndexMoodJoin, LatestCoinWeights, MoodAlerts
 from coinweir.streaming.news import HourlySentiment, NewsBursts, NewsDeduplication
-from coinweir.workspace import checkpoint
 
 REJECTED_FILES = 3
-_ROWS_SHOWN = 40
+_ROWS_SHOWN = 60
 
 _STREAMS = {
     "news-dedup": (NewsDeduplication, "news_articles"),
@@ -50,6 +51,22 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _feed_folder(text: str) -> tuple[tuple[str, str], str]:
+    name, location = _assignment(text)
+    feed, _, folder = name.partition("/")
+    if feed not in landing.FEED_NAMES or folder not in ("", *landing.FOLDERS):
+        raise argparse.ArgumentTypeError(f"expected a feed, perhaps followed by /history, got {name!r}")
+    return (feed, folder or "daily"), location
+
+
+def _area(args: argparse.Namespace) -> landing.Area:
+    return (landing.feed_folders(args.raw) if args.raw else {}) | dict(args.input)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, vars(args).get("news_csv"))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     as_text = {name: str(value) for name, value in options.items()}
@@ -72,69 +89,82 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest daily file of each feed."""
-    files = landing.read_landing(spark, args.raw)
-    return _report(loads.run_daily(files, Lake(spark, args.lake), _warehouse(spark, args)))
+    files = landing.read_landing(spark, _area(args))
+    return _report(loads.run_daily(files, _lake(spark, args), _warehouse(spark, args)))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the newest history file of the mood, index and news feeds."""
-    files = landing.read_landing(spark, args.raw)
-    return _report(loads.run_backfill(files, Lake(spark, args.lake), _warehouse(spark, args)))
+    files = landing.read_landing(spark, _area(args))
+    return _report(loads.run_backfill(files, _lake(spark, args), _warehouse(spark, args)))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load all files of one feed's folder, to fill a new warehouse."""
-    files, feed = landing.read_landing(spark, args.raw), find_feed(args.feed, args.folder)
-    return _report(loads.load_all(files, feed, Lake(spark, args.lake), _warehouse(spark, args)))
+    files, feed = landing.read_landing(spark, _area(args)), find_feed(args.feed, args.folder)
+    return _report(loads.load_all(files, feed, _lake(spark, args), _warehouse(spark, args)))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load every file that has arrived since the last ingest."""
-    return _report(run_ingest(args.raw, Lake(spark, args.lake), _warehouse(spark, args), args.every))
+    return _report(run_ingest(_area(args), _lake(spark, args), _warehouse(spark, args), args.every))
 
 
 def publish_newest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish a feed's newest lake snapshot to the warehouse."""
-    name = publish.run_publish(Lake(spark, args.lake), find_feed(args.feed, args.folder), _warehouse(spark, args))
+    name = publish.run_publish(_lake(spark, args), find_feed(args.feed, args.folder), _warehouse(spark, args))
     print("The lake holds no snapshot of this feed." if name is None else f"Published {name}.")
     return 0
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace a feed's warehouse table with what the lake holds."""
-    publish.run_rebuild(Lake(spark, args.lake), find_feed(args.feed, "daily"), _warehouse(spark, args))
+    publish.run_rebuild(_lake(spark, args), find_feed(args.feed, "daily"), _warehouse(spark, args))
     return 0
 
 
 def adopt(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Copy a folder of Parquet files written by pandas into the lake, one snapshot each."""
-    publish.adopt_snapshots(args.source, find_feed(args.feed, args.folder), Lake(spark, args.lake))
+    """Copy the feeds' folders of Parquet files written by pandas into the lake, one snapshot per file."""
+    return _report(migration.adopt(landing.read_files(spark, _area(args)), _lake(spark, args)))
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Replace all six warehouse tables with what the lake holds, and profile their columns."""
+    lake = _lake(spark, args)
+    if not any(map(lake.has_snapshots, landing.FEED_NAMES)):
+        raise SystemExit(f"The lake at {args.lake} holds no snapshot.")
+    return _deliver(migration.migrate(lake, _warehouse(spark, args)).orderBy("feed", "column_name"), args)
+
+
+def status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show each table's size and latest time, and how many landed files it still lacks."""
+    warehouse_status(landing.read_landing(spark, _area(args)), _lake(spark, args), _warehouse(spark, args)).show()
     return 0
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check all landed files without loading them, and quarantine the rejected ones."""
-    verdicts = check_files(landing.feed_files(landing.read_landing(spark, args.raw)), Lake(spark, args.lake))
+    verdicts = check_files(landing.feed_files(landing.read_landing(spark, _area(args))), _lake(spark, args))
     verdicts.groupBy("feed", "folder", "verdict").count().orderBy("feed", "folder", "verdict").show(60)
     return 0 if verdicts.where("verdict NOT IN ('ok', 'empty')").isEmpty() else REJECTED_FILES
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> int:
     """Archive the last sound payload of each feed and day as JSON."""
-    write_archive(landing.daily_files(landing.read_landing(spark, args.raw)), args.output)
+    write_archive(landing.daily_files(landing.read_landing(spark, _area(args))), args.output)
     return 0
 
 
 def flow_pages(spark: SparkSession, args: argparse.Namespace) -> int:
     """Extract the fund-flow table of saved web pages as CSV."""
     rows = flows.with_signed_amounts(flows.table_rows(flows.read_flow_pages(spark, args.source)))
-    exports.write_ragged_csv(checkpoint(rows), args.output)
+    exports.write_ragged_csv(rows, args.output)
     return 0
 
 
 def collect_tables(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring the collected tables, which queries and streams read, up to date."""
-    collect.collect_feeds(landing.feed_files(landing.read_landing(spark, args.raw)), args.data)
+    collect.collect_feeds(landing.feed_files(landing.read_landing(spark, _area(args))), args.data)
     if args.from_lake:
         collect.collect_lake(Lake(spark, args.from_lake), args.data)
     if args.from_flows:
@@ -150,7 +180,14 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _query_arguments(query: catalog.Query, settings: Sequence[tuple[str, str]]) -> dict:
-    readers = {int: int, float: float, date: date.fromisoformat}
+    readers = {
+        int: int,
+        float: float,
+        date: date.fromisoformat,
+        datetime: datetime.fromisoformat,
+        str | None: str,
+        Sequence[str]: lambda text: text.split(","),
+    }
     accepted = {
         name: readers[parameter.annotation]
         for name, parameter in inspect.signature(query).parameters.items()
@@ -184,7 +221,15 @@ _ARGUMENTS = {
         "metavar": "NAME=VALUE",
         "help": "a Spark setting",
     },
-    "--raw": {"required": True, "help": "landing area, holding <feed>/<daily|history>/*.json"},
+    "--raw": {"help": "root that holds the files as <feed>/<daily|history>/*"},
+    "--input": {
+        "type": _feed_folder,
+        "action": "append",
+        "default": [],
+        "metavar": "FEED[/history]=FOLDER",
+        "help": "where one feed's files lie, beside or instead of --raw",
+    },
+    "--news-csv": {"metavar": "FOLDER", "help": "keep the rows of the latest news load here, as CSV"},
     "--lake": {"required": True, "help": "root of the Parquet lake"},
     "--warehouse": {"required": True, "help": "a jdbc: URL or a folder of tables"},
     "--jdbc-options": {
@@ -220,20 +265,24 @@ _ARGUMENTS = {
     "--save": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of showing it"},
 }
 
+_SOURCES = ("--raw", "--input")
 _TARGETS = ("--lake", "--warehouse", "--jdbc-options", "--table")
+_LOADING = (*_SOURCES, *_TARGETS, "--news-csv")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int], Sequence[str]]] = {
-    "daily": (daily, ("--raw", *_TARGETS)),
-    "backfill": (backfill, ("--raw", *_TARGETS)),
-    "load": (load, ("--raw", "--feed", "--folder", *_TARGETS)),
-    "ingest": (ingest, ("--raw", "--every", *_TARGETS)),
+    "daily": (daily, _LOADING),
+    "backfill": (backfill, _LOADING),
+    "load": (load, (*_LOADING, "--feed", "--folder")),
+    "ingest": (ingest, (*_LOADING, "--every")),
+    "status": (status, (*_SOURCES, *_TARGETS)),
     "publish": (publish_newest, ("--feed", "--folder", *_TARGETS)),
     "rebuild": (rebuild, ("--feed", *_TARGETS)),
-    "adopt": (adopt, ("--source", "--feed", "--folder", "--lake")),
-    "check": (check, ("--raw", "--lake")),
-    "archive": (archive, ("--raw", "--output")),
+    "adopt": (adopt, (*_SOURCES, "--lake")),
+    "migrate": (migrate, (*_TARGETS, "--save")),
+    "check": (check, (*_SOURCES, "--lake")),
+    "archive": (archive, (*_SOURCES, "--output")),
     "flow-pages": (flow_pages, ("--source", "--output")),
-    "collect": (collect_tables, ("--raw", "--data", "--from-lake", "--from-flows")),
+    "collect": (collect_tables, (*_SOURCES, "--data", "--from-lake", "--from-flows")),
     "stream": (stream, ("job", "--data", "--state", "--every", "--save")),
     "query": (run_query, ("name", "--data", "--set", "--save")),
 }
@@ -257,7 +306,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         return _list_queries()
     spark = SparkSession.getActiveSession() or build_session(f"coinweir {args.command}", settings=dict(args.conf))
-    # A mistyped landing area would look like a day on which nothing arrived.
-    if "raw" in args and not folders.exists(spark, args.raw):
-        raise SystemExit(f"There is no landing area at {args.raw}.")
-    return args.run(spark, args)
+    if "raw" not in args:
+        return args.run(spark, args)
+    # A mistyped folder would look like a day on which nothing arrived.
+    found = landing.existing_folders(spark, _area(args))
+    if not found:
+        raise SystemExit("There is no landing area: name at least one feed's folder with --raw or --input.")
+    missing = [location for key, location in args.input if key not in found]
+    for location in missing:
+        print(f"The folder {location} is missing; going on with the others.", file=sys.stderr)
+    return args.run(spark, args) or (REJECTED_FILES if missing else 0)

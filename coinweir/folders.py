@@ -1,13 +1,18 @@
 """Questions about folders on any file system that Spark can reach."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinweir.session import defaults
 
+# How Hadoop spells a folder entry.
+_STATUS = r"(?s)\{path=(.*); isDirectory=.*?; modification_time=(-?\d+);"
+_EMPTY_FILE = "; isDirectory=false; length=0;"
+_ENTRIES_AT_ONCE = 200_000
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -19,6 +24,12 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as the paths in a scan begin: absolute, and with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -37,18 +48,48 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
-def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
-    """A file's unescaped path, and when it was last modified in milliseconds since 1970."""
-    file_system, path = _resolve(spark, unquote(uri))
-    return path.toString(), file_system.getFileStatus(path).getModificationTime()
+def _entries(spark: SparkSession, folder: str, mark: str) -> list[DataFrame]:
+    """Tables of the ``path`` and ``modified_at`` of the entries whose status holds ``mark``.
+
+    This takes one listing and no job. The entries are sifted as text inside the JVM, since fetching
+    them into Python would take several calls for each.
+    """
+    file_system, path = _resolve(spark, folder)
+    jvm, tables = spark._jvm, []
+    between_wanted = jvm.java.util.regex.Pattern.compile(rf"\x00(?:(?![^\x00]*{mark})[^\x00]*\x00)*+")
+    groups = jvm.scala.Predef.genericWrapArray(file_system.listStatus(path)).grouped(_ENTRIES_AT_ONCE)
+    while groups.hasNext():
+        spelt = groups.next().addString(jvm.scala.collection.mutable.StringBuilder(), "\0", "\0", "\0")
+        wanted = jvm.scala.Predef.genericWrapArray(between_wanted.split(spelt)).toSeq().drop(1)
+        if wanted.nonEmpty():
+            as_table = spark._jsparkSession.createDataset(wanted, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+            name, millis = (F.regexp_extract("value", _STATUS, number) for number in (1, 2))
+            entries = DataFrame(as_table, spark).select(name, F.timestamp_millis(millis.cast("bigint")))
+            tables.append(entries.toDF("path", "modified_at"))
+    return tables
+
 
+def empty_files(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The folder's files of zero bytes, which Spark leaves out of scans and streams, in as many tables as needed."""
+    return _entries(spark, folder, _EMPTY_FILE)
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a table of ``uri``, made without carrying the listing through Python."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    as_table = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(as_table, spark).toDF("uri")
+
+def subfolders(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The folders directly inside ``folder``, in as many tables as needed. None of them is opened."""
+    return _entries(spark, folder, "; isDirectory=true;") if exists(spark, folder) else []
+
+
+def put_in_place(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished folder its final name, which must still be free."""
+    file_system, source = _resolve(spark, draft)
+    if exists(spark, target) or not file_system.rename(source, _resolve(spark, target)[1]):
+        raise FileExistsError(f"{draft} could not become {target}.")
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Make a new, empty file."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, False).close()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -67,6 +108,7 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str, file
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a file, or a folder with content that no Spark write left there, such as a mistyped target."""
     file_system, path = _resolve(spark, folder)
-    is_foreign = holds(spark, folder, "*") and not holds(spark, folder, "{_SUCCESS,_temporary,part-*,load_id=*}")
+    is_ours = holds(spark, folder, "{_SUCCESS,_temporary,_draft-*,part-*,load_id=*}")
+    is_foreign = holds(spark, folder, "*") and not is_ours
     if is_foreign or file_system.isFile(path):
         raise FileExistsError(f"{folder} holds something other than an earlier output.")

@@ -168,11 +168,11 @@ def _flat_rows_of(record: Column) -> Column:
     return F.coalesce(*unnested, F.lit(1))
 
 
-def gives_rows(feed: str) -> Column:
-    """Whether a file's typed ``records`` give any flat row; null if it has a problem."""
+def flat_row_count(feed: str) -> Column:
+    """How many flat rows a file's typed ``records`` give; null if it has a problem."""
     if feed not in _UNNESTED_LISTS:
-        return F.array_size("records") > 0
-    return F.exists("records", lambda record: _flat_rows_of_feed(record, feed) > 0)
+        return F.array_size("records").cast("bigint")
+    return F.aggregate("records", F.lit(0).cast("bigint"), lambda total, item: total + _flat_rows_of_feed(item, feed))
 
 
 def _counts(records: Column) -> dict[str, Column]:

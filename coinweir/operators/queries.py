@@ -1,6 +1,7 @@
 """Single steps of a load, and selections, run on the collected tables in ``data_dir``. None writes a table."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ _ARTICLE_LISTING = ("fetch_id", "item_no", "url", "title", "source", "time_publi
 
 
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return landing.files_of(read_table(spark, data_dir, "raw_files"), feed.name, feed.folder)
+    """All JSON files in the feed's folder, whatever their names."""
+    files = landing.json_files(read_table(spark, data_dir, "raw_files"))
+    return spread(files.where((F.col("feed") == feed.name) & (F.col("folder") == feed.folder)), "path")
 
 
 def _records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -82,8 +85,7 @@ def index_constituents_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_constituents_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """All index history that can be salvaged, also from files that the strict load rejects."""
-    files = landing.json_files(read_table(spark, data_dir, "raw_files")).where("feed = 'index' AND folder = 'history'")
-    return unnest.salvaged_constituents(spread(files, "path"))
+    return unnest.salvaged_constituents(_landed(spark, data_dir, INDEX_HISTORY))
 
 
 def news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,20 +177,31 @@ def previous_day_slice(spark: SparkSession, data_dir: str, run_date: date = sele
     return selection.published_day_before(articles, run_date).select(*_ARTICLE_LISTING)
 
 
-def history_range_slice(spark: SparkSession, data_dir: str, run_date: date = selection.LAST_RUN_DATE) -> DataFrame:
+def history_range_slice(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = selection.LAST_RUN_DATE,
+    news_start: datetime = selection.NEWS_HISTORY_START,
+) -> DataFrame:
     """The index snapshots and articles that a backfill up to ``run_date`` covers."""
-    return selection.backfill_range(*read_tables(spark, data_dir, "index_snapshots", "news_articles"), as_utc(run_date))
+    snapshots, articles = read_tables(spark, data_dir, "index_snapshots", "news_articles")
+    return selection.backfill_range(snapshots, articles, as_utc(run_date), news_start=news_start)
 
 
-def ticker_watchlist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that mention every ticker of the watchlist."""
-    watched = selection.mentioning_all(read_table(spark, data_dir, "news_articles"))
+def ticker_watchlist_filter(
+    spark: SparkSession, data_dir: str, watchlist: Sequence[str] = selection.WATCHLIST
+) -> DataFrame:
+    """The articles that mention every ticker of the ``watchlist``."""
+    watched = selection.mentioning_all(read_table(spark, data_dir, "news_articles"), watchlist)
     return normalize.parse_times(watched).select(*_ARTICLE_LISTING)
 
 
-def coin_universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def coin_universe_filter(
+    spark: SparkSession, data_dir: str, first_id: int = selection.FIRST_COIN_ID, last_id: int = selection.LAST_COIN_ID
+) -> DataFrame:
     """The metadata records of the tracked coins."""
-    tracked = normalize.parse_times(selection.in_universe(read_table(spark, data_dir, "coin_records")))
+    records = read_table(spark, data_dir, "coin_records")
+    tracked = normalize.parse_times(selection.in_universe(records, first_id, last_id))
     return tracked.select("fetch_id", "item_no", "fetched_at", "id", "name", "symbol", "category", "slug", "date_added")
 
 

@@ -15,7 +15,7 @@ from coinweir.functions.sql import (
     time_text,
     utc,
 )
-from coinweir.sources.sql import FILES, IS_DAILY, IS_HISTORY, PAGE_CELLS
+from coinweir.sources.sql import FILES, IS_DAILY, PAGE_CELLS
 
 _ARTICLE = "title, url, time_published, summary, source, overall_sentiment_score, overall_sentiment_label"
 _LANDED_ARTICLE = f"""
@@ -99,7 +99,8 @@ SELECT path, {json_fields(json_text, "r", "id", "name", "title", "description")}
     {json_fields(json_number, "r", "market_cap_change", "volume_change")}
 FROM records WHERE feed = 'categories' AND {IS_DAILY}"""
 
-MERGE_HISTORY_PAGES = f"WITH {FILES} SELECT path, {_LANDED_ARTICLE} FROM records WHERE feed = 'news' AND {IS_HISTORY}"
+MERGE_HISTORY_PAGES = f"""
+WITH {FILES} SELECT path, {_LANDED_ARTICLE} FROM records WHERE feed = 'news' AND folder = 'history'"""
 
 INDEX_CONSTITUENTS_DAILY = f"""
 SELECT fetch_id, place::INT AS place, c.weight, c.id, c.name, c.symbol, c.url, value AS index_value,
@@ -107,7 +108,7 @@ SELECT fetch_id, place::INT AS place, c.weight, c.id, c.name, c.symbol, c.url, v
 FROM (SELECT *, unnest(constituents) AS c, generate_subscripts(constituents, 1) AS place FROM index_snapshots)
 WHERE c IS NOT NULL"""
 
-INDEX_CONSTITUENTS_HISTORY = landed_constituents(IS_HISTORY, "update_time")
+INDEX_CONSTITUENTS_HISTORY = landed_constituents("folder = 'history'", "update_time")
 
 INDEX_CONSTITUENTS_LENIENT = f"""
 WITH {FILES},

@@ -14,12 +14,11 @@ from coinweir import schemas
 from coinweir.concurrency import run_together
 from coinweir.folders import read_folder, require_replaceable
 from coinweir.operators.documents import with_typed_records
-from coinweir.operators.joins import lookup_join
 from coinweir.operators.unnest import list_items
 from coinweir.plans.feeds import INDEX
-from coinweir.sinks.lake import Lake
+from coinweir.sinks.lake import Lake, by_stem, whole_files
 from coinweir.sources import flows
-from coinweir.sources.landing import FILE_ORDER, FOLDERS
+from coinweir.sources.landing import FILE_ORDER, FOLDERS, pick
 from coinweir.sources.tables import read_table
 from coinweir.workspace import checkpoint, stage
 
@@ -71,12 +70,9 @@ def collect_feeds(files: DataFrame, data_dir: str) -> None:
     passes over the responses that it has already.
     """
     spark, packed = files.sparkSession, f"{data_dir}/raw_files.parquet"
-    known = read_folder(spark, packed, schemas.TABLES["raw_files"])
-    new = checkpoint(files.select(*FILE_ORDER).join(known, list(FILE_ORDER), "left_anti"))
-    # The join alone would still open every file; a plain bound on their time is applied to the listing.
-    oldest = F.timestamp_micros(F.lit(new.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("bigint"))
-    recent = files.where(F.col("modified_at") >= oldest)
-    arrivals = stage(lookup_join(recent, new.select("path"), ["path"]), "arrivals")
+    known = read_folder(spark, packed, schemas.TABLES["raw_files"]).select(*FILE_ORDER, F.lit(True).alias("is_known"))
+    listing = checkpoint(files.select(*FILE_ORDER).join(known, list(FILE_ORDER), "left"))
+    arrivals = stage(pick(files, listing, F.isnull("is_known")), "arrivals")
     run_together(spark, [partial(_add_records, arrivals, data_dir, table) for table in FEED_TABLES])
     arrivals.write.mode("append").parquet(packed)
 
@@ -106,7 +102,8 @@ def _replace(rows: DataFrame, data_dir: str, table: str) -> None:
 
 def collect_lake(lake: Lake, data_dir: str) -> None:
     """Replace ``lake_files`` and ``index_lake`` with the present state of ``lake``."""
-    daily, history = (lake.read(INDEX.name, folder, INDEX.lake_schema(lake.spark)) for folder in FOLDERS)
+    stored = (lake.read(INDEX.name, folder, INDEX.lake_schema(lake.spark)) for folder in FOLDERS)
+    daily, history = (by_stem(whole_files(rows)) for rows in stored)
     nanos = F.try_multiply(F.unix_micros("last_update"), F.lit(1000))
     _replace(daily.unionByName(history).withColumn("last_update", nanos), data_dir, "index_lake")
     _replace(lake.catalog(), data_dir, "lake_files")

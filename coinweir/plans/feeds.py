@@ -48,9 +48,13 @@ class Feed:
         """The flat rows with parsed times. Parsing comes first: once per record, not per row."""
         return self.flatten(self.parse_times(records), keep)
 
-    def load_id(self, fingerprint: Column) -> Column:
-        """The id of a load of this feed, from a number that identifies its files."""
-        return F.concat_ws("-", F.lit(f"{self.name}-{self.folder}"), F.hex(fingerprint))
+    def time(self) -> Column:
+        """The time of a lake or warehouse row; null for a feed without one."""
+        return F.col(self.time_column) if self.time_column else F.lit(None).cast("timestamp")
+
+    def load_id(self) -> Column:
+        """An aggregate over distinct ``file_id`` that names the load of those files."""
+        return F.concat(F.lit(f"{self.name}-{self.folder}-"), F.hex(F.bit_xor(F.xxhash64("file_id"))))
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return self.lake_rows(empty_table(spark, f"{self.record_schema}, {SNAPSHOT} string"), [SNAPSHOT])

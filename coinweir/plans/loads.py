@@ -1,29 +1,38 @@
 """Loading landed files into the lake and the warehouse.
 
-A load is named after the files it takes. Everything it writes is keyed by that name or by a
-file's stem, so running it again, whether it had finished or stopped halfway, doubles nothing.
+The unit of work is one version of a file. The warehouse notes the versions that it holds together with
+their rows, and the lake's log notes those that are dealt with. Full loads, daily runs, backfills and ingest
+may therefore follow each other in any order, and be stopped and retried, without doubling a row.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
-from coinweir.folders import empty_table
+from coinweir.folders import empty_table, read_folder
 from coinweir.functions.text import file_name, file_stem
-from coinweir.operators.documents import gives_rows, with_typed_records
-from coinweir.operators.unnest import record_rows
+from coinweir.operators.documents import flat_row_count, with_typed_records
 from coinweir.plans.feeds import DAILY_FEEDS, HISTORY_FEEDS, Feed
+from coinweir.plans.publish import publish_files
 from coinweir.quality.files import quarantine_rows
 from coinweir.quality.records import lacking_name_or_symbol
 from coinweir.sinks import exports
-from coinweir.sinks.lake import LANDED_AT, LINEAGE, SIDE_TABLES, SNAPSHOT, Lake
+from coinweir.sinks.lake import BATCH, LINEAGE, SIDE_TABLES, SNAPSHOT, Lake
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources import landing
 from coinweir.sources.landing import FILE_ORDER
-from coinweir.workspace import checkpoint
+from coinweir.workspace import checkpoint, scratch_folder
+
+REPORTED = ("feed", "path", "status", "row_count", "first_time", "last_time")
+
+# What parsed rows carry beside the feed's own columns.
+_ABOUT_FILE = ("path", "modified_at", "file_id", "file_rows", "problem", "body", "is_row", "time_text")
+
+# A record that gives exactly one flat row in every feed. That row stands for the file itself.
+_FILE_RECORD = '{"constituents": [{}], "topics": [{}]}'
 
 
 def run_daily(files: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -49,7 +58,7 @@ def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse:
     spark = files.sparkSession
     newest = dict(landing.newest_files(files).select("feed", "path").collect())
     if not newest:
-        return empty_table(spark, SIDE_TABLES["load_log"])
+        return as_report(empty_table(spark, SIDE_TABLES["load_log"]))
     # One search finds all the feeds' files. From here on, no step has a task per split of the landing area.
     chosen = checkpoint(files.where(F.col("path").isin(*newest.values())).repartition(len(newest), "path"))
 
@@ -61,79 +70,139 @@ def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse:
 
 
 def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Load ``files``, all of ``feed``, and return one row per file that says what became of it.
+    """Load ``files``, all of ``feed``, and say of each what this run did with it; see :func:`as_report`.
 
-    Files are parsed once, and their rows are written by the task that parsed them, without a
-    shuffle. The warehouse is written after the lake, so it never holds what the lake couldn't
-    restore, and the log comes last.
+    Files that are :func:`settled` aren't opened again.
     """
-    documents = with_typed_records(files, feed.record_schema, feed.name).persist()
-    try:
+    files, done = landing.with_file_id(files), settled(feed, lake, warehouse)
+    if done is None:
+        return as_report(_load(files, feed, lake, warehouse))
+    listing = checkpoint(files.select(*FILE_ORDER, "file_id").join(done.drop(*FILE_ORDER), "file_id", "left"))
+    is_open = F.isnull("status")
+    outcomes = listing.where(~is_open).withColumn("was_published", F.lit(False))
+    if not listing.where(is_open).isEmpty():
+        outcomes = outcomes.unionByName(_load(landing.pick(files, listing, is_open), feed, lake, warehouse))
+    return as_report(outcomes)
+
+
+def as_report(log: DataFrame) -> DataFrame:
+    """Log entries as what their run did: ``row_count`` and the times describe the rows that it published.
+
+    A file is ``loaded``, ``empty`` or ``rejected``, or else ``skipped`` because the warehouse already had its
+    rows or a newer full history.
+    """
+    published = F.col("was_published")
+    return log.withColumns(
+        {
+            "status": F.when(~published & (F.col("status") == "loaded"), "skipped").otherwise(F.col("status")),
+            "row_count": F.when(published, F.col("row_count")).otherwise(0),
+            **{name: F.when(published, F.col(name)) for name in ("first_time", "last_time")},
+        }
+    ).select(*REPORTED)
+
+
+def settled(feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame | None:
+    """The log entry of each file version that needs no more work; None before the feed's first load."""
+    log = lake.log_of(feed.name, feed.folder)
+    if log is None:
+        return None
+    owed = log.where("status = 'loaded'")
+    if feed.is_full_history:
+        owed = owed.orderBy(*map(F.desc, FILE_ORDER)).limit(1)
+    lacking = owed.select("file_id").join(warehouse.published(feed.table), "file_id", "left_anti")
+    return log.dropDuplicates(["file_id"]).join(lacking, "file_id", "left_anti")
+
+
+def _load(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Parse and flatten the files once, into Parquet from which all outputs are written without a shuffle.
+
+    The warehouse is written after the lake, so it never holds what the lake couldn't restore. The log
+    comes last, and is returned.
+    """
+    spark = files.sparkSession
+    with scratch_folder(spark, "rows") as folder:
+        parsed = _parsed(files, feed)
+        parsed.write.mode("append").parquet(folder)
+        parsed = read_folder(spark, folder, parsed.schema)
+        rows, documents = parsed.where("is_row"), parsed.where("NOT is_row")
         load = _summarize(documents, feed)
-        rows = feed.lake_rows(record_rows(documents, FILE_ORDER), FILE_ORDER)
-        run_together(files.sparkSession, _lake_writes(documents, rows, feed, lake, load))
-        if load.newest_loaded is not None:
+        if load.id is None:
+            return empty_table(spark, SIDE_TABLES["load_log"])
+        run_together(spark, _lake_writes(documents, rows, feed, lake, load))
+        published = documents.where("file_rows > 0")
+        if load.files_with_rows:
             if feed.is_full_history:
-                warehouse.replace(feed.table, feed.mart(rows.where(F.col("path") == load.newest_loaded)))
-            else:
-                warehouse.append(feed.table, feed.mart(rows), load.id)
-        return lake.record("load_log", load.id, _outcomes(documents, rows, feed))
-    finally:
-        documents.unpersist()
+                is_newest = F.col("file_id") == _newest_full_history(published, feed, lake)
+                rows, published = rows.where(is_newest), published.where(is_newest)
+            published = publish_files(rows, published.select("file_id"), load.id, feed, warehouse)
+        return lake.record("load_log", load.id, _outcomes(parsed, published, feed))
 
 
-def _fingerprint() -> Column:
-    """Identifies one version of a file, wherever the landing area is mounted."""
-    return F.xxhash64(file_name(F.col("path")), "modified_at")
+def _parsed(files: DataFrame, feed: Feed) -> DataFrame:
+    """The files' flat rows, and one row more for each file, so that empty and rejected ones leave a trace."""
+    documents = with_typed_records(files, feed.record_schema, feed.name)
+    records = F.concat(F.array(F.from_json(F.lit(_FILE_RECORD), feed.record_schema)), F.coalesce("records", F.array()))
+    counted = documents.withColumn("file_rows", flat_row_count(feed.name))
+    listed = counted.select("*", F.posexplode(records).alias("record_no", "record"))
+    time_text = F.col("record")[feed.time_column] if feed.exports_plain_csv else F.lit(None).cast("string")
+    described = listed.withColumns({"is_row": F.col("record_no") > 0, "time_text": time_text})
+    return feed.lake_rows(described.select(*_ABOUT_FILE, "record.*"), _ABOUT_FILE)
 
 
 def _summarize(documents: DataFrame, feed: Feed) -> Row:
-    """The load's ``id``, whether it ``has_rejected`` files, and the path of the ``newest_loaded``."""
     return documents.agg(
-        feed.load_id(F.bit_xor(_fingerprint())).alias("id"),
-        (F.count("problem") > 0).alias("has_rejected"),
-        F.max(F.when(gives_rows(feed.name), F.struct(*FILE_ORDER)))["path"].alias("newest_loaded"),
+        feed.load_id().alias("id"),
+        F.count("problem").alias("rejected_files"),
+        F.count_if(F.col("file_rows") > 0).alias("files_with_rows"),
     ).first()
 
 
-def _outcomes(documents: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: its status, the number of its flat rows and the span of their times."""
-    per_file = documents.selectExpr("path", "problem")
-    per_row = rows.selectExpr("path", "true AS is_row", f"timestamp({feed.time_column or 'NULL'}) AS time")
-    status = F.when(F.count("problem") > 0, "rejected").when(F.count("is_row") == 0, "empty").otherwise("loaded")
-    return (
-        per_file.unionByName(per_row, allowMissingColumns=True)
-        .groupBy(F.lit(feed.name).alias("feed"), "path")
-        .agg(
-            status.alias("status"),
-            F.count("is_row").alias("row_count"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
+def _newest_full_history(arrived: DataFrame, feed: Feed, lake: Lake) -> str:
+    """The id of the newest file in the lake. An older one that turns up late must not replace it."""
+    files, log = arrived.select(*FILE_ORDER, "file_id"), lake.log_of(feed.name, feed.folder)
+    if log is not None:
+        others = log.where("status = 'loaded'").join(arrived, "path", "left_anti")
+        files = files.unionByName(others.select(*files.columns))
+    return files.agg(F.max_by("file_id", F.struct(*FILE_ORDER))).first()[0]
+
+
+def _outcomes(parsed: DataFrame, published: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: its status, the number and time span of its flat rows, and whether this load published it."""
+    marks = published.selectExpr("file_id", "true AS was_published")
+    row_count = F.count_if("is_row")
+    status = F.when(F.count("problem") > 0, "rejected").when(row_count == 0, "empty").otherwise("loaded")
+    files = parsed.groupBy(F.lit(feed.name).alias("feed"), *FILE_ORDER, "file_id").agg(
+        status.alias("status"),
+        row_count.alias("row_count"),
+        F.min(feed.time()).alias("first_time"),
+        F.max(feed.time()).alias("last_time"),
     )
+    return files.join(marks, "file_id", "left").fillna(False, "was_published")
 
 
 def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:
-    named = rows.withColumns(dict.fromkeys((SNAPSHOT, *LINEAGE), F.lit(load_id)))
-    if feed.snapshot_per_file:
-        own_names = {SNAPSHOT: file_stem(F.col("path")), "snapshot_id": feed.load_id(_fingerprint())}
-        named = named.withColumns(own_names).drop("path")
-    return named.withColumnRenamed("modified_at", LANDED_AT)
+    path = F.col("path")
+    name = file_stem(path) if feed.snapshot_per_file else F.lit(BATCH + load_id)
+    named = rows.withColumns({SNAPSHOT: name, "file_name": file_name(path), "landed_at": F.col("modified_at")})
+    return named.select(*rows.drop(*_ABOUT_FILE).columns, *LINEAGE, SNAPSHOT)
 
 
 def _lake_writes(documents: DataFrame, rows: DataFrame, feed: Feed, lake: Lake, load: Row) -> list[Callable[[], None]]:
     """The independent writes that this load owes the lake."""
-    export_folder = partial(lake.export_folder, feed.name, feed.folder, load_id=load.id)
     writes = []
-    if load.has_rejected:
-        writes.append(partial(lake.record, "quarantine", load.id, quarantine_rows(documents)))
-    if load.newest_loaded is None:
+    if load.rejected_files:
+        labelled = documents.withColumns({"feed": F.lit(feed.name), "folder": F.lit(feed.folder)})
+        writes.append(partial(lake.record, "quarantine", load.id, quarantine_rows(labelled)))
+    if not load.files_with_rows:
         return writes
-    writes.append(partial(lake.write, feed.name, feed.folder, _as_snapshots(rows, feed, load.id)))
+    many = feed.snapshot_per_file and load.files_with_rows > 1
+    writes.append(partial(lake.write, feed.name, feed.folder, _as_snapshots(rows, feed, load.id), many))
     if feed.exports_plain_csv:
-        writes.append(partial(exports.write_csv, feed.flatten(record_rows(documents), ()), export_folder("plain")))
+        as_delivered = rows.withColumn(feed.time_column, F.col("time_text")).drop(*_ABOUT_FILE)
+        writes.append(partial(exports.write_csv, as_delivered, lake.plain_csv_folder(feed.name, feed.folder)))
     if feed.exports_quoted_csv:
-        writes.append(partial(exports.write_quoted_csv, rows.drop(*FILE_ORDER), export_folder("quoted")))
+        folder = lake.quoted_csv_folder(feed.name, feed.folder, load.id)
+        writes.append(partial(exports.write_quoted_csv, rows.drop(*_ABOUT_FILE), folder))
     if feed.reports_incomplete:
         writes.append(partial(lake.record, "incomplete", load.id, lacking_name_or_symbol(rows, ["path"])))
     return writes

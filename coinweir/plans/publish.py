@@ -1,19 +1,33 @@
-"""Filling the warehouse from the lake alone, without the landed files."""
+"""Filling the warehouse from lake rows, so that each version of a file is in it once."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coinweir.functions.text import file_name
+from coinweir.operators.joins import lookup_join
 from coinweir.operators.normalize import convert_nanos
 from coinweir.plans.feeds import Feed, find_feed
-from coinweir.sinks.lake import LANDED_AT, LINEAGE, SNAPSHOT, Lake, newest_snapshots
+from coinweir.sinks.lake import SNAPSHOT, Lake, newest_snapshots, whole_files, with_lineage
 from coinweir.sinks.warehouse import Warehouse
 from coinweir.sources.landing import FOLDERS
-from coinweir.sources.pandas_lake import read_pandas_lake
+from coinweir.workspace import checkpoint
+
+
+def publish_files(rows: DataFrame, files: DataFrame, load_id: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Publish the lake ``rows`` of those ``files`` that the warehouse lacks, and return their ``file_id``."""
+    held = warehouse.published(feed.table)
+    if not held.isEmpty() and not files.join(held, "file_id", "left_semi").isEmpty():
+        files = checkpoint(files.join(held, "file_id", "left_anti"))
+        rows = lookup_join(rows, files, ["file_id"])
+    if files.isEmpty():
+        return files
+    if feed.is_full_history:
+        warehouse.replace(feed.table, feed.mart(rows), files)
+    else:
+        warehouse.append(feed.table, feed.mart(rows), load_id, files)
+    return files
 
 
 def newest_snapshot_name(catalog: DataFrame, feed: Feed) -> str | None:
@@ -23,9 +37,9 @@ def newest_snapshot_name(catalog: DataFrame, feed: Feed) -> str | None:
     return newest[SNAPSHOT] if newest else None
 
 
-def _last_landed(rows: DataFrame) -> str | None:
-    """The snapshot of the newest file. Reloading an older full history must not bring it back."""
-    return rows.agg(F.max(F.struct(LANDED_AT, SNAPSHOT))[SNAPSHOT]).first()[0]
+def _last_landed(rows: DataFrame) -> Row | None:
+    """The lineage of the newest file. Snapshots that are written together, or again, keep their order by it."""
+    return rows.agg(F.max(F.struct("landed_at", "file_name", SNAPSHOT, "file_id"))).first()[0]
 
 
 def snapshot_rows(rows: DataFrame, name: str | None) -> DataFrame:
@@ -33,67 +47,57 @@ def snapshot_rows(rows: DataFrame, name: str | None) -> DataFrame:
     return convert_nanos(rows.where(F.col(SNAPSHOT) == F.lit(name)))
 
 
-def _with_lineage(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Let each snapshot that no load of ours wrote count as a load of its own, known by its name."""
-    by_name = feed.load_id(F.xxhash64(SNAPSHOT))
-    return rows.withColumns({name: F.coalesce(name, by_name) if name in rows.columns else by_name for name in LINEAGE})
+def _publish_snapshot(snapshot: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
+    files = snapshot.select("file_id").distinct()
+    if load_id := files.agg(feed.load_id()).first()[0]:
+        publish_files(snapshot, files, load_id, feed, warehouse)
 
 
 def publish_newest(catalog: DataFrame, rows: DataFrame, feed: Feed, warehouse: Warehouse) -> str | None:
-    """See that the warehouse has the newest snapshot among a lake's ``rows``, and return its name.
+    """See that the warehouse has the snapshot that a lake's ``catalog`` shows as newest, and return its name.
 
     An empty lake publishes nothing, and neither does a snapshot that is in the warehouse already.
     """
-    name = _last_landed(rows) if feed.is_full_history else newest_snapshot_name(catalog, feed)
-    snapshot = _with_lineage(snapshot_rows(rows, name), feed)
-    origin = snapshot.select(*LINEAGE).first()
-    if origin is None:
-        return name
-    if feed.is_full_history:
-        warehouse.replace(feed.table, feed.mart(snapshot))
-    elif origin.snapshot_id == origin.load_id or not warehouse.has_load(feed.table, origin.load_id):
-        warehouse.append(feed.table, feed.mart(snapshot), origin.snapshot_id)
+    name = newest_snapshot_name(catalog, feed)
+    _publish_snapshot(with_lineage(snapshot_rows(rows, name), feed.name, feed.folder), feed, warehouse)
     return name
 
 
 def rebuild_table(snapshots: Sequence[DataFrame], feed: Feed, warehouse: Warehouse) -> None:
     """Replace the feed's table with all the given lake rows. Repeats stay, as they did when appended.
 
-    Rows that name their load keep it, so a later run on an unchanged file still adds nothing.
+    If the rows name their files, the table notes them, so a later run on an unchanged file still adds nothing.
     """
-    tables = (feed.mart(convert_nanos(rows), *{"load_id"}.intersection(rows.columns)) for rows in snapshots)
-    warehouse.replace(feed.table, reduce(DataFrame.unionByName, tables))
+    tables = (feed.mart(convert_nanos(rows), *{"file_id"}.intersection(rows.columns)) for rows in snapshots)
+    table = reduce(DataFrame.unionByName, tables)
+    files = table.select("file_id").distinct() if "file_id" in table.columns else None
+    warehouse.replace(feed.table, table.drop("file_id"), files)
 
 
 def _stored_rows(lake: Lake, feed: Feed) -> DataFrame:
-    return lake.read(feed.name, feed.folder, feed.lake_schema(lake.spark))
+    return whole_files(lake.read(feed.name, feed.folder, feed.lake_schema(lake.spark)))
 
 
 def run_publish(lake: Lake, feed: Feed, warehouse: Warehouse) -> str | None:
-    """Publish the newest snapshot that ``lake`` holds of a feed."""
-    return publish_newest(lake.catalog(f"{feed.name}/{feed.folder}"), _stored_rows(lake, feed), feed, warehouse)
+    """Publish the snapshot of the file that landed last, or without such times the one written last."""
+    rows = _stored_rows(lake, feed)
+    newest = _last_landed(rows)
+    if newest is None or newest.landed_at is None:
+        return publish_newest(lake.catalog(f"{feed.name}/{feed.folder}"), rows, feed, warehouse)
+    _publish_snapshot(snapshot_rows(rows, newest[SNAPSHOT]), feed, warehouse)
+    return newest[SNAPSHOT]
 
 
-def run_rebuild(lake: Lake, feed: Feed, warehouse: Warehouse) -> None:
-    """Restore a table from ``lake``: from all its snapshots, or the newest if each is a full history.
+def restore_table(lake: Lake, feed: Feed, warehouse: Warehouse) -> None:
+    """Replace a table with all the feed's daily and history snapshots, or the newest if each is a full history."""
+    stored = [_stored_rows(lake, find_feed(feed.name, folder)) for folder in FOLDERS]
+    if feed.is_full_history and (newest := _last_landed(reduce(DataFrame.unionByName, stored))):
+        stored = [snapshot_rows(rows, newest[SNAPSHOT]).where(F.col("file_id") == newest.file_id) for rows in stored]
+    rebuild_table(stored, feed, warehouse)
 
-    A lake without any snapshot of the feed is refused, since a mistyped path would empty the table.
-    """
+
+def run_rebuild(lake: Lake, feed: Feed, warehouse: Warehouse) -> None:
+    """:func:`restore_table`, unless the lake has no snapshot of the feed: a mistyped path would empty the table."""
     if not lake.has_snapshots(feed.name):
         raise FileNotFoundError(f"The lake at {lake.root} holds no snapshot of {feed.name}.")
-    if feed.is_full_history:
-        run_publish(lake, feed, warehouse)
-    else:
-        rebuild_table([_stored_rows(lake, find_feed(feed.name, folder)) for folder in FOLDERS], feed, warehouse)
-
-
-def adopt_snapshots(folder: str, feed: Feed, lake: Lake) -> None:
-    """Copy a folder of single-file snapshots written by pandas into ``lake``, leaving the originals as they are."""
-    schema = StructType([field for field in feed.lake_schema(lake.spark) if field.name != SNAPSHOT])
-    rows = (
-        read_pandas_lake(lake.spark, folder, schema)
-        .withColumn(SNAPSHOT, F.regexp_replace(file_name(F.col("path")), r"\.parquet\z", ""))
-        .withColumnRenamed("modified_at", LANDED_AT)
-        .drop("path")
-    )
-    lake.write(feed.name, feed.folder, _with_lineage(rows, feed))
+    restore_table(lake, feed, warehouse)

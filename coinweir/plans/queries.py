@@ -115,17 +115,21 @@ def warehouse_rebuild_from_lake(spark: SparkSession, data_dir: str, warehouse: W
     return warehouse.read(feeds.INDEX.table, feeds.INDEX.table_schema(spark))
 
 
-def news_article_upsert(spark: SparkSession, data_dir: str, second_batch_from: date = LAST_BATCH_START) -> DataFrame:
+def news_article_upsert(
+    spark: SparkSession, data_dir: str, second_batch_from: date = LAST_BATCH_START, table_folder: str | None = None
+) -> DataFrame:
     """One current row per article, after merging the news in two batches."""
-    store = ArticleStore(spark, new_folder(spark, "articles"))
+    store = ArticleStore(spark, table_folder or new_folder(spark, "articles"))
     for batch in split_by_fetch_time(read_table(spark, data_dir, "news_articles"), second_batch_from):
         store.merge(batch)
     return store.read()
 
 
-def coin_dimension_upsert(spark: SparkSession, data_dir: str, second_batch_from: date = LAST_BATCH_START) -> DataFrame:
+def coin_dimension_upsert(
+    spark: SparkSession, data_dir: str, second_batch_from: date = LAST_BATCH_START, table_folder: str | None = None
+) -> DataFrame:
     """One current row per coin after merging two batches, with what the second did to it."""
-    dimension = CoinDimension(spark, new_folder(spark, "coins"))
+    dimension = CoinDimension(spark, table_folder or new_folder(spark, "coins"))
     for batch in split_by_fetch_time(read_table(spark, data_dir, "coin_records"), second_batch_from):
         dimension.merge(batch)
     return dimension.read()

@@ -13,7 +13,6 @@ from coinweir.functions.sql import (
 )
 from coinweir.operators.sql import (
     FLOOR_TIMES_TO_MILLIS,
-    INDEX_CONSTITUENTS_HISTORY,
     INDEX_TABLE_COLUMNS,
     MART_ETF_TOTALS,
     NANOS_TO_TIMESTAMP,
@@ -61,7 +60,7 @@ FEAR_GREED_LOAD = _landed_readings(IS_DAILY)
 FEAR_GREED_HISTORY_LOAD = _landed_readings(IS_HISTORY)
 
 INDEX_LOAD = f"SELECT {INDEX_TABLE_COLUMNS} FROM ({landed_constituents(IS_DAILY, 'last_update')})"
-INDEX_HISTORY_LOAD = f"SELECT {INDEX_TABLE_COLUMNS} FROM ({INDEX_CONSTITUENTS_HISTORY})"
+INDEX_HISTORY_LOAD = f"SELECT {INDEX_TABLE_COLUMNS} FROM ({landed_constituents(IS_HISTORY, 'update_time')})"
 
 NEWS_LOAD = landed_news(IS_DAILY)
 NEWS_HISTORY_LOAD = landed_news(IS_HISTORY)

@@ -9,10 +9,17 @@ from coinweir.functions.text import join_distinct
 from coinweir.operators.latest import newest_per
 from coinweir.operators.normalize import parse_times
 from coinweir.schemas import RECEIPT, RECEIPT_ORDER, TABLES
-from coinweir.sinks.keyed_table import KeyedTable
+from coinweir.sinks.keyed_table import KeyedTable, by_hash
 
 DELIVERY = ("fetch_id", "item_no")
 
+# A table keeps its number of partitions for life. Allow one for every ten million keys that it will hold.
+PARTITIONS = 16
+
+
+def _unkeyed_rows(spark: SparkSession, root: str, table: str, partitions: int) -> KeyedTable:
+    return KeyedTable(spark, root, TABLES[table], DELIVERY, by_hash("fetch_id", partitions))
+
 
 def _set_aside(table: KeyedTable, rows: DataFrame) -> None:
     table.commit(table.next_version(), rows.dropDuplicates(list(DELIVERY)))
@@ -28,7 +35,7 @@ class ArticleStore:
 
     _CONTENT = ("title", "source", "time_published", "overall_sentiment_score", "overall_sentiment_label")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitions: int = PARTITIONS):
         self.spark, self.root = spark, root
         self.articles = KeyedTable(
             spark,
@@ -37,8 +44,9 @@ class ArticleStore:
             overall_sentiment_score double, overall_sentiment_label string, fetched_at timestamp,
             fetch_id bigint, item_no int, first_fetched_at timestamp, deliveries bigint""",
             ["url"],
+            by_hash("url", partitions),
         )
-        self.without_url = KeyedTable(spark, f"{root}/without_url", TABLES["news_articles"], DELIVERY)
+        self.without_url = _unkeyed_rows(spark, f"{root}/without_url", "news_articles", partitions)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge rows of ``news_articles``; those without a url go to ``without_url``."""
@@ -97,7 +105,7 @@ class CoinDimension:
 
     _VALUES = ("name", "symbol", "category", "slug", "notice", "tags")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitions: int = PARTITIONS):
         self.spark = spark
         self.coins = KeyedTable(
             spark,
@@ -105,8 +113,9 @@ class CoinDimension:
             """id bigint, name string, symbol string, category string, slug string, notice string,
             tags string, fetched_at timestamp, fetch_id bigint, item_no int, action string, merge_no bigint""",
             ["id"],
+            by_hash("id", partitions),
         )
-        self.without_id = KeyedTable(spark, f"{root}/without_id", TABLES["coin_records"], DELIVERY)
+        self.without_id = _unkeyed_rows(spark, f"{root}/without_id", "coin_records", partitions)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge rows of ``coin_records``; those without an id go to ``without_id``."""
@@ -123,7 +132,7 @@ class CoinDimension:
         newest = newest_per(batch, ["id"], [*self._VALUES, *RECEIPT_ORDER])
         arrivals = newest.withColumn("tags", join_distinct(F.col("tags")))
         row = F.struct(F.struct(*RECEIPT_ORDER).alias("receipt"), F.struct(*self._VALUES).alias("values"))
-        stored = self.coins.read(before=version).select("id", row.alias("stored"))
+        stored = self.coins.read(before=version, matching=batch.select("id")).select("id", row.alias("stored"))
         paired = arrivals.select("id", row.alias("arrived")).join(stored, "id", "left")
         action = (
             F.when(F.isnull("stored"), "inserted")

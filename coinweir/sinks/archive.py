@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweir.folders import read_folder
+from coinweir.folders import holds, read_folder
 from coinweir.functions.times import utc_day
 from coinweir.operators import documents
-from coinweir.operators.joins import lookup_join
+from coinweir.operators.joins import lookup_join, skew_join
 from coinweir.operators.latest import newest_per
 from coinweir.sources.landing import FILE_ORDER
 from coinweir.workspace import checkpoint
@@ -18,13 +18,24 @@ def write_archive(files: DataFrame, root: str) -> None:
     """Archive each day's newest sound file at ``<root>/feed=<feed>/snapshot_date=<day>/``.
 
     Only the days that ``files`` has a sound file for are replaced, so an error reply never wipes
-    out good data. The choice is made on paths, and then only the chosen bodies are unwrapped.
+    out good data. A day's other files are examined only if its newest one isn't sound.
     """
-    sound = documents.inspect(files).where("problem IS NULL").withColumn("snapshot_date", utc_day(F.col("modified_at")))
-    chosen = checkpoint(newest_per(sound, ["feed", "snapshot_date"], ["path"], FILE_ORDER).drop("feed"))
+    day = ["feed", "snapshot_date"]
+    listing = files.select(*FILE_ORDER, "feed", utc_day(F.col("modified_at")).alias("snapshot_date"))
+    examined = checkpoint(documents.inspect_chosen(files, checkpoint(newest_per(listing, day, FILE_ORDER, FILE_ORDER))))
+    unsound = examined.where("problem IS NOT NULL").select(*day, F.col("path").alias("newest"))
+    others = checkpoint(skew_join(listing, unsound, day).where("path <> newest").drop("newest"))
+    if not others.isEmpty():
+        examined = examined.unionByName(documents.inspect_chosen(files, others))
+    chosen = checkpoint(newest_per(examined.where("problem IS NULL"), day, ["path"], FILE_ORDER).drop("feed"))
     payloads = documents.with_payload(lookup_join(files, chosen, ["path"]))
     writer = payloads.select("path", "folder", "payload", "feed", "snapshot_date").write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "snapshot_date").json(root)
+    if holds(files.sparkSession, root, "feed=*"):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        # With no day to replace, the tasks put their files in place themselves, not one after the other.
+        writer = writer.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy(*day).json(root)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:

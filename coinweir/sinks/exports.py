@@ -1,10 +1,10 @@
 """CSV exports that spreadsheets and RFC 4180 readers take as they are.
 
 Spark's defaults would escape quotes with a backslash and trim outer spaces; both are turned off.
-An export is a folder of part files with a header each, and replaces the export before it.
+An export is a folder of part files, as a rule with a header each, and replaces the export before it.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,10 +44,18 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
 
 
 def write_ragged_csv(rows: DataFrame, folder: str) -> None:
-    """Export stored rows with their list of ``cells`` as columns ``cell_1`` and on; short rows end in empty cells."""
-    width = rows.agg(F.max(F.array_size("cells"))).first()[0] or 0
-    cells = (F.get("cells", place).alias(f"cell_{place + 1}") for place in range(width))
-    write_csv(rows.select("*", *cells).drop("cells"), folder)
+    """Export each row as one line, without a header: its other columns, and then just its own ``cells``.
+
+    Line breaks inside a cell become a space, as on the page that the cell comes from.
+    """
+
+    def quoted(text: Column) -> Column:
+        one_line = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\r\n]+", " ")
+        in_quotes = F.concat(F.lit('"'), F.replace(one_line, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"]'), in_quotes).otherwise(one_line)
+
+    leading = F.array(*(F.col(name).cast("string") for name in rows.columns if name != "cells"))
+    _replacing(rows.select(F.array_join(F.transform(F.concat(leading, "cells"), quoted), ",")), folder).text(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

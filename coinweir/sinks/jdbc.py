@@ -2,35 +2,49 @@
 
 Spark commits each partition on its own, so a failed job leaves part of its rows and a retried
 task can insert its rows twice. Executors therefore fill a staging table. One transaction then
-moves those rows, provided that their number is right, and notes the load in a ledger table.
+moves those rows, provided that their number is right, and notes the load and its files in two ledger tables.
 """
 
+import math
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType, TimestampType
 
 from coinweir.folders import empty_table
 
 LEDGER = "coinweir_loads"
-
-_CREATE_LEDGER = f"""CREATE TABLE {LEDGER} (
-    table_name VARCHAR(200) NOT NULL, load_id VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, load_id))"""
+FILE_LEDGER = "coinweir_files"
+
+_CREATE_LEDGERS = {
+    LEDGER: f"""CREATE TABLE {LEDGER} (
+        table_name VARCHAR(200) NOT NULL, load_id VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, load_id))""",
+    FILE_LEDGER: f"""CREATE TABLE {FILE_LEDGER} (
+        table_name VARCHAR(200) NOT NULL, id_hash INTEGER NOT NULL, file_id VARCHAR(200) NOT NULL,
+        PRIMARY KEY (table_name, id_hash, file_id))""",
+}
 _NOTE_LOAD = f"INSERT INTO {LEDGER} VALUES (?, ?)"
 _FIND_LOAD = f"SELECT 1 FROM {LEDGER} WHERE table_name = ? AND load_id = ?"
-_FORGET_LOADS = f"DELETE FROM {LEDGER} WHERE table_name = ?"
+_FORGET = [f"DELETE FROM {ledger} WHERE table_name = ?" for ledger in _CREATE_LEDGERS]
+_FILE_COLUMN_TYPES = {"createTableColumnTypes": "table_name VARCHAR(200), file_id VARCHAR(200)"}
+
+# How databases say "no such table": the SQL states of MySQL and H2, PostgreSQL, Derby, Db2 and SQL Server,
+# and Oracle's state with its error code.
+_NO_SUCH_TABLE = {"42S02", "42S04", "42P01", "42X05", "42Y07", "42704", "S0002", ("42000", 942)}
 
 # numPartitions limits the connections that a large cluster opens at once.
 _WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
+_READ_PARTITIONS = 32
 _STAGING_ATTEMPTS = 3
 
-# Feeds load side by side, and only one of them may create the ledger.
+# Feeds load side by side, and only one of them may create the ledgers.
 _CREATING = threading.Lock()
 
 
@@ -41,6 +55,11 @@ def _prepare(connection: JavaObject, statement: str, *values: str) -> JavaObject
     return prepared
 
 
+def _whole_bound(number: float) -> int:
+    """Spark takes range bounds as 64-bit integers. Rows beyond them fall to the outer ranges."""
+    return 2**62 if math.isnan(number) else int(max(-(2**62), min(number, 2**62)))
+
+
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """Tables behind a JDBC ``url``. ``options`` are Spark's JDBC options, credentials included."""
@@ -50,17 +69,21 @@ class JdbcWarehouse:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, table: str, rows: DataFrame, load_id: str) -> None:
+    def append(self, table: str, rows: DataFrame, load_id: str, files: DataFrame | None = None) -> None:
         target = self._created(table, rows)
         if not self.has_load(table, load_id):
-            self._publish(target, rows, [(_NOTE_LOAD, target, load_id)])
+            self._publish(target, rows, files, [(_NOTE_LOAD, target, load_id)])
+
+    def replace(self, table: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        target = self._created(table, rows)
+        self._publish(target, rows, files, [(f"DELETE FROM {target}",), *((forget, target) for forget in _FORGET)])
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        content = rows.drop("load_id")
-        target = self._created(table, content)
-        loads = rows.select("load_id").dropna().distinct().collect() if "load_id" in rows.columns else []
-        notes = [(_NOTE_LOAD, target, load.load_id) for load in loads]
-        self._publish(target, content, [(f"DELETE FROM {target}",), (_FORGET_LOADS, target), *notes])
+    def published(self, table: str) -> DataFrame:
+        target = self._name(table)
+        if not (self._exists(target) and self._exists(FILE_LEDGER)):
+            return empty_table(self.spark, "file_id string")
+        noted = self._scan_in_ranges(FILE_LEDGER).toDF("table_name", "id_hash", "file_id")
+        return noted.where(noted["table_name"] == target).select("file_id")
 
     def has_load(self, table: str, load_id: str) -> bool:
         target = self._name(table)
@@ -72,13 +95,36 @@ class JdbcWarehouse:
     def read(self, table: str, schema: StructType) -> DataFrame:
         if not self._exists(self._name(table)):
             return empty_table(self.spark, schema)
-        return self._scan(self._name(table)).select(*schema.names)
+        return self._scan_in_ranges(self._name(table)).select(*schema.names)
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
-    def _scan(self, target: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, target, properties=dict(self.options))
+    def _scan(self, target: str, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, target, properties={**options, **self.options})
+
+    def _scan_in_ranges(self, target: str) -> DataFrame:
+        """Read over several connections, each a range of the first time column, or else the first number column."""
+        whole = self._scan(target)
+        times, numbers = (
+            [column.name for column in whole.schema if isinstance(column.dataType, kind)]
+            for kind in (TimestampType, NumericType)
+        )
+        if not times + numbers:
+            return whole
+        name = (times + numbers)[0]
+        column = self._dialect().quoteIdentifier(name)
+        with self._transaction() as connection:
+            found = _prepare(connection, f"SELECT MIN({column}), MAX({column}) FROM {target}").executeQuery()
+            found.next()
+            if found.getString(1) is None:
+                return whole
+            low, high = (
+                found.getTimestamp(place).toString() if times else str(_whole_bound(found.getDouble(place)))
+                for place in (1, 2)
+            )
+        partitions = str(min(_READ_PARTITIONS, self.spark.sparkContext.defaultParallelism))
+        return self._scan(target, partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=partitions)
 
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -87,32 +133,46 @@ class JdbcWarehouse:
         """Create what is missing. A table that was dropped starts again with no loads."""
         target = self._name(table)
         with _CREATING:
-            if not self._exists(LEDGER):
-                self._execute(_CREATE_LEDGER)
+            for ledger, create in _CREATE_LEDGERS.items():
+                if not self._exists(ledger):
+                    self._execute(create)
             if not self._exists(target):
+                for forget in _FORGET:
+                    self._execute(forget, target)
                 self._create(rows.limit(0), target)
-                self._execute(_FORGET_LOADS, target)
         return target
 
     def _create(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self.url, table, "errorifexists", {**_WRITE_DEFAULTS, **self.options})
 
-    def _publish(self, target: str, rows: DataFrame, statements: Sequence[Sequence[str]]) -> None:
-        """Run ``statements``, each with its values, and add ``rows`` to ``target``: all of it or nothing."""
+    def _publish(
+        self, target: str, rows: DataFrame, files: DataFrame | None, statements: Sequence[Sequence[str]]
+    ) -> None:
+        """Run ``statements``, each with its values, add ``rows`` and note their ``files``: all of it or nothing."""
+        additions = [(self, target, rows)]
+        if files is not None:
+            noted = files.select(F.lit(target).alias("table_name"), F.hash("file_id").alias("id_hash"), "file_id")
+            additions.append((replace(self, options={**self.options, **_FILE_COLUMN_TYPES}), FILE_LEDGER, noted))
+        expected = [added.count() for _, _, added in additions]
+        for _ in range(_STAGING_ATTEMPTS):
+            with ExitStack() as staged:
+                moves = [
+                    self._move(staged.enter_context(writer._staged(added, table)), table, added.columns)
+                    for writer, table, added in additions
+                ]
+                with self._transaction() as connection:
+                    for statement in statements:
+                        _prepare(connection, *statement).executeUpdate()
+                    if [_prepare(connection, move).executeLargeUpdate() for move in moves] == expected:
+                        connection.commit()
+                        return
+        raise RuntimeError(f"Staging for {target} did not hold the expected {expected[0]} rows; nothing was published.")
+
+    def _move(self, staging: str, target: str, columns: Sequence[str]) -> str:
         quoted = self._dialect().quoteIdentifier
         spelling = {name.lower(): name for name in self._scan(target).columns}
-        into = ", ".join(quoted(spelling.get(name.lower(), name)) for name in rows.columns)
-        columns = ", ".join(map(quoted, rows.columns))
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows, target) as staging, self._transaction() as connection:
-                for statement in statements:
-                    _prepare(connection, *statement).executeUpdate()
-                move = _prepare(connection, f"INSERT INTO {target} ({into}) SELECT {columns} FROM {staging}")
-                if move.executeLargeUpdate() == expected:
-                    connection.commit()
-                    return
-        raise RuntimeError(f"Staging for {target} did not hold the expected {expected} rows; nothing was published.")
+        into = ", ".join(quoted(spelling.get(name.lower(), name)) for name in columns)
+        return f"INSERT INTO {target} ({into}) SELECT {', '.join(map(quoted, columns))} FROM {staging}"
 
     @contextmanager
     def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
@@ -147,6 +207,9 @@ class JdbcWarehouse:
         with self._transaction() as connection:
             try:
                 _prepare(connection, f"SELECT 1 FROM {table} WHERE 1 = 0").executeQuery()
-            except Py4JJavaError:
+            except Py4JJavaError as error:
+                state, code = error.java_exception.getSQLState(), error.java_exception.getErrorCode()
+                if _NO_SUCH_TABLE.isdisjoint([state, (state, code)]):
+                    raise
                 return False
         return True

@@ -1,123 +1,153 @@
-"""A Parquet table that takes upserts and deletes.
+"""A partitioned Parquet table that takes upserts and deletes.
 
-Each commit is a new numbered folder with just the changed rows, and reading takes each key's row
-from the highest folder. A commit therefore costs as much as its batch, not as much as the table,
-and a stop halfway through leaves everything before it readable.
+A commit adds one folder of changed rows to each partition that it touches, and counts once its marker
+exists. Reading takes each key's row from the latest folder. Looking up, writing and compacting therefore
+cost as much as the touched partitions, and a stop halfway through leaves everything before it readable::
+
+    part=<number>/piece=<commit>-changes/    the rows that a commit changed
+    part=<number>/piece=<commit>-full/       all the partition's rows as of that commit
+    _commits/<commit>                        empty marker
 """
 
-import re
-from collections.abc import Sequence
+import uuid
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir import folders
 from coinweir.operators.latest import newest_per
 
+BY_WEEK = "hour DIV 168"
+
+# Up to this many values of the first key go into the scan as a filter, by which Parquet skips pages.
+_FILTER_VALUES = 256
+
 
-class _Commit(NamedTuple):
-    version: int
-    is_full: bool
-    folder: str
+def by_hash(key: str, partitions: int) -> str:
+    """Partitioning for a key that doesn't follow the clock."""
+    return f"pmod(xxhash64({key}), {partitions})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``root``, with one row per ``keys``. It takes one writer at a time.
 
-    If one of the keys follows the clock, naming it ``time_key`` lets reads skip older row groups.
-    After ``compact_after`` commits the next one holds the whole table, which bounds the folders
-    that a read merges. The older folders stay, for readers still on them; see :meth:`superseded`.
+    ``partition_by`` is a whole-number SQL expression of the first key, fixed for the table's life. A
+    partition with more than ``compact_after`` folders is rewritten as one by the commit that touches it.
+    The older folders stay, for readers still on them; see :meth:`superseded`.
     """
 
     spark: SparkSession
     root: str
     schema: str
     keys: Sequence[str]
-    time_key: str | None = None
-    compact_after: int = 32
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        markers = folders.matching(self.spark, self.root, "*-{full,changes}/_SUCCESS")
-        names = (re.fullmatch(r"(.*/(\d+)-(full|changes))/_SUCCESS", marker) for marker in markers)
-        commits = (_Commit(int(name[2]), name[3] == "full", name[1]) for name in names)
-        return sorted(commit for commit in commits if before is None or commit.version < before)
-
-    def _live(self, before: int | None = None) -> list[_Commit]:
-        commits = self._commits(before)
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_full), default=0) :]
+    partition_by: str = "0"
+    compact_after: int = 16
+
+    @property
+    def _layout(self) -> str:
+        return f"{zlib.crc32(self.partition_by.encode()):08x}"
+
+    def _partition(self) -> Column:
+        return F.zeroifnull(F.expr(self.partition_by).cast("bigint")).alias("part")
+
+    def _commits(self, before: int | None = None) -> dict[str, int]:
+        """The versions by commit. A commit's name is unique, so a stopped attempt's folders never come to count."""
+        names = [marker.rpartition("/")[2] for marker in folders.matching(self.spark, self.root, "_commits/*")]
+        if any(name.split("-")[1] != self._layout for name in names):
+            raise ValueError(f"The table at {self.root} isn't partitioned by {self.partition_by}.")
+        versions = {name: int(name.split("-")[0]) for name in names}
+        return {name: version for name, version in versions.items() if before is None or version < before}
+
+    def _pieces(self, before: int | None = None, partitions: Iterable = "*") -> tuple[list[list[str]], list[str]]:
+        """Each partition's live folders, oldest first, and the folders that compaction has left behind."""
+        commits, live, left_behind = self._commits(before), defaultdict(list), []
+        for partition in partitions:
+            for piece in folders.matching(self.spark, self.root, f"part={partition}/piece=*"):
+                parent, _, name = piece.rpartition("/piece=")
+                commit, _, kind = name.rpartition("-")
+                if commit in commits:
+                    left_behind += live.pop(parent, []) if kind == "full" else []
+                    live[parent].append(piece)
+        return list(live.values()), left_behind
 
     def next_version(self) -> int:
         """The number that the next commit should carry."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return max(self._commits().values(), default=-1) + 1
 
     def superseded(self) -> list[str]:
         """The folders that no read of the last two versions needs, for a retention job to clear."""
-        needed = self._live(before=self.next_version() - 1)
-        return [commit.folder for commit in self._commits() if needed and commit.version < needed[0].version]
+        return self._pieces(before=self.next_version() - 1)[1]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*(folders.escape_glob(commit.folder) for commit in commits))
+        return reader.parquet(*map(folders.escape_glob, pieces))
 
     def _merged(self, entries: DataFrame) -> DataFrame:
         others = [name for name in entries.columns if name not in self.keys]
         return newest_per(entries, self.keys, others, ["_version"]).where("NOT _deleted").select(*entries.columns)
 
-    def _whole(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The full commit's unchanged rows, which needn't be sorted or merged, and the changed ones."""
-        full = self._scan(commits[:1])
-        if len(commits) < 2:
-            return full
-        changes, key = self._scan(commits[1:]), F.struct(*self.keys)
-        unchanged = full.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+    def _whole(self, partitions: Sequence[list[str]]) -> DataFrame:
+        """The oldest folders' unchanged rows, which needn't be sorted or merged, and the changed ones."""
+        oldest = self._scan(pieces[0] for pieces in partitions).where("NOT _deleted")
+        if not (later := [piece for pieces in partitions for piece in pieces[1:]]):
+            return oldest
+        changes, key = self._scan(later), F.struct(*self.keys)
+        unchanged = oldest.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
         return unchanged.unionByName(self._merged(changes))
 
-    def _restricted(self, entries: DataFrame, matching: DataFrame) -> DataFrame:
-        if self.time_key in matching.columns:
-            first, last = (matching.agg(extreme(self.time_key)).scalar() for extreme in (F.min, F.max))
-            entries = entries.where(F.col(self.time_key).between(first, last))
-        return entries.join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
-
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version.
 
-        ``matching`` holds some of the key columns and restricts the read to its values. Like any
-        filter on key columns, it takes effect before commits are merged.
+        ``matching`` holds the first key, and perhaps others, and restricts the read to its values. Only
+        their partitions are listed and opened.
         """
-        commits = self._live(before)
-        if matching is not None and commits:
-            entries = self._restricted(self._scan(commits), matching)
-            rows = self._merged(entries) if len(commits) > 1 else entries
-        else:
-            rows = self._whole(commits)
-        return rows.drop("_version", "_deleted")
-
-    def key_values(self, key: str) -> DataFrame:
-        """The distinct values of one key column, found without merging; deleted rows' may be among them."""
-        return self._scan(self._live()).select(key).distinct()
+        if matching is None or not self._commits(before):
+            return self._whole(self._pieces(before)[0]).drop("_version", "_deleted")
+        wanted = matching.select(self.keys[0], self._partition()).distinct()
+        is_few = len(found := wanted.take(_FILTER_VALUES + 1)) <= _FILTER_VALUES
+        partitions = {row.part for row in (found if is_few else wanted.select("part").distinct().collect())}
+        entries = self._scan(chain.from_iterable(self._pieces(before, partitions)[0]))
+        if is_few:
+            entries = entries.where(F.col(self.keys[0]).isin([row[0] for row in found]))
+        entries = entries.join(matching.distinct(), matching.columns, "left_semi").select(*entries.columns)
+        return self._merged(entries).drop("_version", "_deleted")
+
+    def _write(self, entries: DataFrame, piece: str) -> None:
+        placed = entries.select("*", self._partition(), F.lit(piece).alias("piece")).hint("rebalance", "part")
+        in_order = placed.sortWithinPartitions("part", "piece", *self.keys)
+        in_order.write.mode("append").partitionBy("part", "piece").parquet(self.root)
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply ``upserts`` and delete the keys in ``deletes``, unless ``version`` is committed already.
 
         A key may appear once, in one of the two.
         """
-        live = self._live()
-        if live and live[-1].version >= version:
+        commits = self._commits()
+        if version <= max(commits.values(), default=-1):
             return
         entries = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None and live:
+        if deletes is not None and commits:
             deleted = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             entries = entries.unionByName(deleted, allowMissingColumns=True)
-        stored = self._scan(live)
-        entries = entries.withColumn("_version", F.lit(version)).to(stored.schema)
-        compacting = len(live) >= self.compact_after
-        if compacting:
-            entries = self._merged(stored.unionByName(entries)).sortWithinPartitions(*self.keys)
-        folder = f"{self.root}/{version:08d}-{'full' if compacting or not live else 'changes'}"
-        entries.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        name = f"{version:010d}-{self._layout}-{uuid.uuid4().hex[:12]}"
+        self._write(entries.withColumn("_version", F.lit(version)).to(self._scan([]).schema), f"{name}-changes")
+        if len(commits) >= self.compact_after:
+            self._compact(name)
+        folders.create_marker(self.spark, f"{self.root}/_commits/{name}")
+
+    def _compact(self, name: str) -> None:
+        added = folders.matching(self.spark, self.root, f"part=*/piece={name}-changes")
+        touched, _ = self._pieces(partitions=[piece.split("/")[-2].removeprefix("part=") for piece in added])
+        crowded = [pieces for pieces in touched if len(pieces) >= self.compact_after]
+        if crowded:
+            with_added = [[*pieces, f"{pieces[0].rpartition('/')[0]}/piece={name}-changes"] for pieces in crowded]
+            self._write(self._whole(with_added), f"{name}-full")
 
     def commit_difference(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, writing only what differs."""

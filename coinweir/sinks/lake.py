@@ -2,41 +2,44 @@
 
 Below its root lie::
 
-    <feed>/<folder>/snapshot_name=<stem>/   flat rows
+    <feed>/<folder>/snapshot_name=<stem>/   flat rows; those of many ingested files as batch-<id>
     quarantine/load_id=<id>/                rejected files, each with its reason
     incomplete/load_id=<id>/                loaded rows that lack a field
     load_log/load_id=<id>/                  what became of each file
-    exports/<feed>/<folder>/<kind>/<id>/    CSV copies
+    exports/<feed>/<folder>/quoted/<id>/    CSV copies of history loads
+    exports/news/<folder>/plain/latest/     the news rows of the latest load, as CSV
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from coinweir import folders
-from coinweir.functions.text import percent_decoded
+from coinweir.functions.text import file_stem, percent_decoded
 from coinweir.functions.times import utc_day
+from coinweir.operators.joins import lookup_join
 from coinweir.operators.latest import newest_per
 from coinweir.session import defaults
 from coinweir.sources.landing import FEED_FOLDERS_GLOB, FILE_ORDER
+from coinweir.workspace import checkpoint
 
 SNAPSHOT = "snapshot_name"
 
-# Every lake row names the load that wrote it, and the load that its snapshot would be on its own.
-# The warehouse knows loads by these ids, so publishing from the lake can't repeat a load.
-LINEAGE = ("load_id", "snapshot_id")
+# How the name of a snapshot that holds many files begins.
+BATCH = "batch-"
 
-# When the row's file was last modified. Snapshots that are written together keep their order by it.
-LANDED_AT = "landed_at"
+# Every lake row names the version of the file that it came from, when that landed, and how many rows it gave.
+LINEAGE = {"file_id": "string", "file_name": "string", "landed_at": "timestamp", "file_rows": "long"}
 
 SIDE_TABLES = {
     "quarantine": "path string, feed string, folder string, modified_at timestamp, reason string, body string",
     "incomplete": "path string, coin_id bigint, last_update timestamp, missing string",
     "load_log": """
         feed string, path string, status string, row_count bigint, first_time timestamp,
-        last_time timestamp""",
+        last_time timestamp, file_id string, modified_at timestamp, was_published boolean""",
 }
 
 
@@ -78,44 +81,112 @@ def newest_snapshots(catalog: DataFrame) -> DataFrame:
         .select("*", "newest.*")
     )
     described = [SNAPSHOT, "path", "modified_at", "file_count", "total_bytes"]
-    return newest_per(snapshots, ["feed", "folder"], described, FILE_ORDER).withColumnRenamed("path", "newest_path")
+    newest = newest_per(snapshots, ["feed", "folder"], described, [*FILE_ORDER, SNAPSHOT])
+    return newest.withColumnRenamed("path", "newest_path")
+
+
+def with_lineage(rows: DataFrame, feed: str, folder: str) -> DataFrame:
+    """Let each snapshot that was written without lineage count as one file, known by the snapshot's name."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items() if name not in rows.columns}
+    by_name = F.concat(F.lit(f"{feed}-{folder}-"), F.hex(F.xxhash64(SNAPSHOT)))
+    named = {"file_id": F.coalesce("file_id", by_name), "file_name": F.coalesce("file_name", SNAPSHOT)}
+    return rows.withColumns(absent).withColumns(named)
+
+
+def whole_files(rows: DataFrame) -> DataFrame:
+    """Of one lake folder's rows, one complete copy of the latest version of each file.
+
+    A stopped load may have left part of a file, or a batch whose files were then stored again.
+    """
+    copy = [SNAPSHOT, "file_id"]
+    copies = rows.groupBy(SNAPSHOT, *LINEAGE).count()
+    is_whole = F.col("count") == F.coalesce("file_rows", "count")
+    best_first = Window.partitionBy("file_name").orderBy(is_whole.desc(), F.desc("landed_at"), SNAPSHOT)
+    marked = copies.select(*copy, (~is_whole | (F.row_number().over(best_first) > 1)).alias("is_surplus"))
+    surplus = checkpoint(marked.where("is_surplus"))
+    if surplus.isEmpty():
+        return rows
+    return lookup_join(rows, surplus, copy, "left").where("is_surplus IS NULL").drop("is_surplus")
+
+
+def by_stem(rows: DataFrame) -> DataFrame:
+    """Show each file of a batch as the snapshot that it would be on its own."""
+    stem = F.when(F.col(SNAPSHOT).startswith(BATCH), file_stem(F.col("file_name")))
+    return rows.withColumn(SNAPSHOT, F.coalesce(stem, SNAPSHOT))
+
+
+def _snapshot_name(folder_name: Column) -> Column:
+    return percent_decoded(F.substring_index(folder_name, "=", -1)).alias(SNAPSHOT)
+
+
+def _listed(files: DataFrame, *more: str) -> DataFrame:
+    path = percent_decoded(F.col("_metadata.file_path"))
+    steps = F.split(path, "/")
+    return files.select(
+        path.alias("path"),
+        F.element_at(steps, -4).alias("feed"),
+        F.element_at(steps, -3).alias("folder"),
+        _snapshot_name(F.element_at(steps, -2)),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        *more,
+    )
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A lake at ``root``, on any file system that Spark can write."""
+    """A lake at ``root``, on any file system that Spark can write.
+
+    ``news_csv`` names another fixed folder for the CSV of the latest news load, daily or history.
+    """
 
     spark: SparkSession
     root: str
-
-    def write(self, feed: str, folder: str, rows: DataFrame) -> None:
-        """Store ``rows`` under their ``snapshot_name``, replacing snapshots of those names only."""
-        write_snapshots(rows, f"{self.root}/{feed}/{folder}", SNAPSHOT)
+    news_csv: str | None = None
+
+    def write(self, feed: str, folder: str, rows: DataFrame, many: bool = False) -> None:
+        """Store ``rows`` under their ``snapshot_name``, replacing snapshots of those names only.
+
+        Spark swaps snapshots in one after the other. If stored rows hold ``many``, only those that exist
+        already go that way, and the tasks put the new ones in place themselves.
+        """
+        target = f"{self.root}/{feed}/{folder}"
+        if not many:
+            write_snapshots(rows, target, SNAPSHOT)
+            return
+        if present := folders.subfolders(self.spark, target):
+            paths = reduce(DataFrame.union, present).where(F.col("path").rlike(f"/{SNAPSHOT}=[^/]*$"))
+            names = paths.select(_snapshot_name(F.col("path")), F.lit(True).alias("is_present"))
+            marked = lookup_join(rows, names, [SNAPSHOT], "left")
+            write_snapshots(marked.where("is_present").drop("is_present"), target, SNAPSHOT)
+            rows = marked.where("is_present IS NULL").drop("is_present")
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.partitionBy(SNAPSHOT).parquet(target)
 
     def read(self, feed: str, folder: str, schema: StructType) -> DataFrame:
         """Scan all snapshots of a feed's folder, with their lineage; a filter on ``snapshot_name`` prunes them."""
-        lineage = (StructField(name, StringType()) for name in LINEAGE)
-        stored = StructType([*schema, *lineage]).add(LANDED_AT, "timestamp")
-        return folders.read_folder(self.spark, f"{self.root}/{feed}/{folder}", stored)
+        stored = reduce(lambda fields, column: fields.add(*column), LINEAGE.items(), StructType(list(schema)))
+        return with_lineage(folders.read_folder(self.spark, f"{self.root}/{feed}/{folder}", stored), feed, folder)
 
     def has_snapshots(self, feed: str) -> bool:
         """Whether anything of this feed has been stored."""
         return folders.holds(self.spark, f"{self.root}/{feed}", f"*/{SNAPSHOT}=*")
 
     def catalog(self, pattern: str = FEED_FOLDERS_GLOB) -> DataFrame:
-        """List the snapshot files in the ``<feed>/<folder>`` that match ``pattern``, without opening any."""
-        roots = [folders.escape_glob(folder) for folder in folders.matching(self.spark, self.root, pattern)]
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(roots)
-        steps = F.split("path", "/")
-        escaped_name = F.substring_index(F.element_at(steps, -2), "=", -1)
-        return files.select(
-            "path",
-            F.element_at(steps, -4).alias("feed"),
-            F.element_at(steps, -3).alias("folder"),
-            percent_decoded(escaped_name).alias(SNAPSHOT),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-        )
+        """List the snapshot files in the ``<feed>/<folder>`` that match ``pattern``.
+
+        A file of a batch is listed under each stem that it holds, which takes reading one of its columns.
+        No other file is opened.
+        """
+        roots = folders.matching(self.spark, self.root, pattern)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        single = _listed(reader.load([folders.escape_glob(root) for root in roots]))
+        batches = f"{SNAPSHOT}={BATCH}*"
+        with_batches = [root for root in roots if folders.holds(self.spark, root, batches)]
+        batched = [f"{folders.escape_glob(root)}/{batches}" for root in with_batches]
+        rows = self.spark.read.schema("file_name string").option("recursiveFileLookup", True).parquet(*batched)
+        held = by_stem(_listed(rows.select("_metadata", "file_name").distinct(), "file_name")).drop("file_name")
+        return single.where(~F.col(SNAPSHOT).startswith(BATCH)).unionByName(held)
 
     def record(self, side_table: str, load_id: str, rows: DataFrame) -> DataFrame:
         """Store one load's part of a side table and return its scan; a retry of the load replaces that part."""
@@ -125,10 +196,25 @@ class Lake:
         return folders.read_folder(self.spark, folder, SIDE_TABLES[side_table])
 
     def recorded(self, side_table: str) -> DataFrame:
-        """Scan a side table over all loads."""
+        """Scan a side table over all loads. Only the log repeats a file that several of them met."""
         schema = f"{SIDE_TABLES[side_table]}, load_id string"
-        return folders.read_folder(self.spark, f"{self.root}/{side_table}", schema)
-
-    def export_folder(self, feed: str, folder: str, kind: str, load_id: str) -> str:
-        """Where one load's CSV copy of this kind goes."""
-        return f"{self.root}/exports/{feed}/{folder}/{kind}/{load_id}"
+        rows = folders.read_folder(self.spark, f"{self.root}/{side_table}", schema)
+        if side_table == "load_log":
+            return rows
+        of_file = Window.partitionBy(*(name for name in FILE_ORDER if name in rows.columns))
+        return rows.withColumn("chosen", F.max("load_id").over(of_file)).where("load_id = chosen").drop("chosen")
+
+    def log_of(self, feed: str, folder: str) -> DataFrame | None:
+        """The log of one feed's folder, unless it has none yet. Other feeds may be writing theirs meanwhile."""
+        parts = f"load_log/load_id={feed}-{folder}-*/part-*"
+        if not folders.holds(self.spark, self.root, parts):
+            return None
+        return self.spark.read.schema(SIDE_TABLES["load_log"]).parquet(f"{folders.escape_glob(self.root)}/{parts}")
+
+    def quoted_csv_folder(self, feed: str, folder: str, load_id: str) -> str:
+        """Where one load's fully quoted CSV copy goes."""
+        return f"{self.root}/exports/{feed}/{folder}/quoted/{load_id}"
+
+    def plain_csv_folder(self, feed: str, folder: str) -> str:
+        """The fixed place of the latest load's plain CSV."""
+        return self.news_csv or f"{self.root}/exports/{feed}/{folder}/plain/latest"

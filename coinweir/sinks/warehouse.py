@@ -1,7 +1,7 @@
 """The warehouse: flat tables in a SQL database or in table folders.
 
-Appending never merges rows. It does recognise a load by its id, so a job can be retried after
-any stop without doubling what it had already published.
+Appending never merges rows. A table does know its loads by their ids, and which versions of which
+files its rows came from, so jobs may overlap or be retried without doubling anything.
 """
 
 from collections.abc import Mapping
@@ -15,18 +15,27 @@ from pyspark.sql.types import StructType
 from coinweir import folders
 from coinweir.sinks.jdbc import JdbcWarehouse
 
-# The load id of rows that replaced a table.
-_WHOLE_TABLE = "all"
+# The load ids of rows that replaced a table, without and with a list of their files.
+_WHOLE_TABLE, _WHOLE_FROM_FILES = "all", "all-files"
+
+# Inside a load's folder, the list of its files. The underscore hides it from scans of the table.
+_FILE_LIST = "_files"
 
 
 class Warehouse(Protocol):
     """What the jobs need from a warehouse."""
 
-    def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows``, creating the table if needed. Repeating a ``load_id`` adds nothing more."""
+    def append(self, table: str, rows: DataFrame, load_id: str, files: DataFrame | None = None) -> None:
+        """Add ``rows`` and note their ``files``, both or neither, creating the table if needed.
+
+        Repeating a ``load_id`` adds nothing more.
+        """
+
+    def replace(self, table: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Make ``rows`` the table's whole content, and ``files`` all that it came from."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. A ``load_id`` column says which loads they stand for."""
+    def published(self, table: str) -> DataFrame:
+        """The ``file_id`` of each file whose rows the table holds."""
 
     def has_load(self, table: str, load_id: str) -> bool:
         """Whether the table holds the rows of this load."""
@@ -50,26 +59,40 @@ class FolderWarehouse:
     def _folder(self, table: str) -> str:
         return f"{self.root}/{self.table_names.get(table, table)}"
 
-    def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        folder = f"{self._folder(table)}/load_id={load_id}"
-        if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(folder)
+    def _note(self, files: DataFrame | None, part: str) -> None:
+        if files is not None:
+            files.select("file_id").hint("rebalance").write.mode("overwrite").parquet(f"{part}/{_FILE_LIST}")
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, load_id: str, files: DataFrame | None = None) -> None:
         folder = self._folder(table)
+        listed = f"load_id={_WHOLE_FROM_FILES}/{_FILE_LIST}/_SUCCESS"
+        if self.has_load(table, _WHOLE_FROM_FILES) and not folders.holds(self.spark, folder, listed):
+            raise RuntimeError(f"A rebuild of {folder} was stopped; run it again before adding to the table.")
+        if not self.has_load(table, load_id):
+            draft = f"{folder}/_draft-{load_id}"
+            rows.write.mode("overwrite").parquet(draft)
+            self._note(files, draft)
+            folders.put_in_place(self.spark, draft, f"{folder}/load_id={load_id}")
+
+    def replace(self, table: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        folder, load_id = self._folder(table), _WHOLE_TABLE if files is None else _WHOLE_FROM_FILES
         folders.require_replaceable(self.spark, folder)
-        if "load_id" in rows.columns:
-            _overwrite(rows, folder, "static")
-            return
-        whole = rows.withColumn("load_id", F.lit(_WHOLE_TABLE))
-        if [part.rpartition("=")[2] for part in folders.matching(self.spark, folder, "load_id=*")] != [_WHOLE_TABLE]:
+        whole = rows.withColumn("load_id", F.lit(load_id))
+        if [part.rpartition("=")[2] for part in folders.matching(self.spark, folder, "load_id=*")] != [load_id]:
             _overwrite(whole, folder, "static")
-            return
-        # A table of one part is swapped once the new part is complete; no rows would swap nothing.
-        old_files = folders.matching(self.spark, folder, "*/part-*")
-        _overwrite(whole, folder, "dynamic")
-        if folders.matching(self.spark, folder, "*/part-*") == old_files:
-            _overwrite(whole.limit(0), folder, "static")
+        else:
+            # A table of one part is swapped once the new part is complete; no rows would swap nothing.
+            old_files = folders.matching(self.spark, folder, "*/part-*")
+            _overwrite(whole, folder, "dynamic")
+            if folders.matching(self.spark, folder, "*/part-*") == old_files:
+                _overwrite(whole.limit(0), folder, "static")
+        if self.has_load(table, load_id):
+            self._note(files, f"{folder}/load_id={load_id}")
+
+    def published(self, table: str) -> DataFrame:
+        folder, lists = self._folder(table), f"load_id=*/{_FILE_LIST}/part-*"
+        paths = [f"{folders.escape_glob(folder)}/{lists}"] if folders.holds(self.spark, folder, lists) else []
+        return self.spark.read.schema("file_id string").parquet(*paths)
 
     def has_load(self, table: str, load_id: str) -> bool:
         return folders.holds(self.spark, f"{self._folder(table)}/load_id={load_id}", "part-*")

@@ -1,9 +1,12 @@
-"""The landing area, where fetched responses arrive as ``<root>/<feed>/<folder>/<name>.json``.
+"""The landing area, where fetched responses arrive as JSON files in a folder per feed.
 
 Jobs see it as a table with ``path``, ``feed``, ``folder``, ``modified_at`` and ``body``. The
-readers here make that table from a folder tree; the collected ``raw_files`` table already is one.
+readers here make that table from the folders; the collected ``raw_files`` table already is one.
 """
 
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from coinweir import folders
 from coinweir.functions.text import file_name, file_stem, percent_decoded
 from coinweir.functions.times import parse_iso_date
 from coinweir.operators.evaluation import spread
+from coinweir.operators.joins import lookup_join
 from coinweir.operators.latest import newest_per
 from coinweir.operators.series import scan_series, total_after
-from coinweir.schemas import TABLES
 from coinweir.sources.tables import MAX_BYTES_PER_BATCH
 from coinweir.workspace import checkpoint
 
@@ -26,66 +29,119 @@ FILE_ORDER = ("modified_at", "path")
 
 FEED_FOLDERS_GLOB = f"{{{','.join(FEED_NAMES)}}}/{{{','.join(FOLDERS)}}}"
 
+# A root that holds ``<feed>/<folder>``, or the location of each (feed, folder).
+Area = str | Mapping[tuple[str, str], str]
 
-def _as_landed(files: DataFrame, path: Column, modified_at: Column, body: Column) -> DataFrame:
-    steps = F.split(path, "/")
-    return files.select(
-        path.alias("path"),
-        F.element_at(steps, -3).alias("feed"),
-        F.element_at(steps, -2).alias("folder"),
-        modified_at.alias("modified_at"),
-        body.alias("body"),
-    )
+_FILES = "path string, feed string, folder string, modified_at timestamp, content binary"
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    feed_folders = [folders.escape_glob(folder) for folder in folders.matching(spark, root, FEED_FOLDERS_GLOB)]
-    return spark.read.format("binaryFile").load(feed_folders)
+def feed_folders(area: Area) -> dict[tuple[str, str], str]:
+    """Where each feed's daily and history files lie."""
+    if isinstance(area, str):
+        return {(feed, folder): f"{area}/{feed}/{folder}" for feed in FEED_NAMES for folder in FOLDERS}
+    return dict(area)
 
 
-def _left_out(scan: DataFrame) -> DataFrame:
-    spark = scan.sparkSession
-    listed = folders.listed_files(scan).withColumn("name", F.substring_index("uri", "/", -3))
-    scanned = scan.select(F.substring_index("_metadata.file_path", "/", -3).alias("name"))
-    blank = [folders.describe(spark, row.uri) for row in listed.join(scanned, "name", "left_anti").collect()]
-    if not blank:
-        return folders.empty_table(spark, TABLES["raw_files"])
-    found = spark.createDataFrame(blank, "path string, millis bigint")
-    return _as_landed(found, F.col("path"), F.timestamp_millis("millis"), F.lit(""))
+def existing_folders(spark: SparkSession, area: Area) -> dict[tuple[str, str], str]:
+    """Those of the :func:`feed_folders` that exist."""
+    return {key: location for key, location in feed_folders(area).items() if folders.exists(spark, location)}
 
 
-def blank_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files of zero bytes, which Spark lists but leaves out of scans and streams.
+def _labelled(files: DataFrame, feed: str, folder: str) -> DataFrame:
+    return files.select("path", F.lit(feed).alias("feed"), F.lit(folder).alias("folder"), "modified_at", "content")
 
-    A failed download often is one, and must be rejected rather than go unnoticed.
-    """
-    return _left_out(_scan(spark, root))
+
+def _together(spark: SparkSession, tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables, folders.empty_table(spark, _FILES))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("body", F.col("content").cast("string")).drop("content")
 
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the landed files, blank ones included, one row each.
+def _blank(spark: SparkSession, area: Area) -> list[DataFrame]:
+    return [
+        _labelled(files.withColumn("content", F.lit(b"")), *key)
+        for key, location in existing_folders(spark, area).items()
+        for files in folders.empty_files(spark, location)
+    ]
 
-    All columns but ``body`` come from the listing, so filtering on them opens no other file.
+
+def blank_files(spark: SparkSession, area: Area) -> DataFrame:
+    """The landed files of zero bytes. A failed download often is one, and must be rejected rather than go unnoticed."""
+    return _as_text(_together(spark, _blank(spark, area)))
+
+
+def read_files(spark: SparkSession, area: Area) -> DataFrame:
+    """Scan the files directly inside the feeds' folders, blank ones included, with their bytes as ``content``.
+
+    All other columns come from the listing, so filtering on them opens no other file.
     """
-    scan = _scan(spark, root)
-    path = percent_decoded(F.col("_metadata.file_path"))
-    files = _as_landed(scan, path, F.col("_metadata.file_modification_time"), F.col("content").cast("string"))
-    return files.unionByName(_left_out(scan))
+    listed = {
+        "path": percent_decoded(F.col("_metadata.file_path")),
+        "modified_at": F.col("_metadata.file_modification_time"),
+    }
+    scans = [
+        _labelled(spark.read.format("binaryFile").load(folders.escape_glob(location)).withColumns(listed), *key)
+        for key, location in existing_folders(spark, area).items()
+    ]
+    return _together(spark, scans + _blank(spark, area))
+
 
+def read_landing(spark: SparkSession, area: Area) -> DataFrame:
+    """:func:`read_files`, with each file's text as ``body``."""
+    return _as_text(read_files(spark, area))
 
-def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+
+def stream_landing(spark: SparkSession, area: Area) -> DataFrame:
     """Read each landed file once, as it arrives and however old its modification time.
 
     Files must appear complete, by renaming or atomic upload: a path is never read again. The
     stream lacks the :func:`blank_files`.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.json", maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        .load(f"{folders.escape_glob(root)}/{FEED_FOLDERS_GLOB}")
-    )
-    return _as_landed(arrivals, F.col("path"), F.col("modificationTime"), F.col("content").cast("string"))
+
+    def arrivals(location: str) -> DataFrame:
+        parent, slash, name = folders.escape_glob(location.rstrip("/")).rpartition("/")
+        return (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(pathGlobFilter="*.json", maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+            # Otherwise Spark repeats a batch's files for each name among them that looks like a pattern.
+            .option("recursiveFileLookup", True)
+            # As a pattern, the folder may appear after the stream has started.
+            .load(parent + slash + "{" + name.replace(",", "\\,") + "}")
+            .where(F.col("path") == F.concat(F.lit(f"{folders.qualified(spark, location)}/"), file_name(F.col("path"))))
+            .withColumnRenamed("modificationTime", "modified_at")
+        )
+
+    streams = (_labelled(arrivals(location), *key) for key, location in sorted(feed_folders(area).items()))
+    return _as_text(reduce(DataFrame.unionByName, streams))
+
+
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Add the ``file_id`` that names one version of a file, wherever the landing area is mounted."""
+    version = F.hex(F.xxhash64(file_name(F.col("path")), "modified_at"))
+    return files.withColumn("file_id", F.concat_ws("-", "feed", "folder", version))
+
+
+def pick(files: DataFrame, listing: DataFrame, is_wanted: Column) -> DataFrame:
+    """The files for which ``is_wanted`` holds in a stored ``listing`` of all their paths and times.
+
+    Mostly those are simply the newest. A bound on the time takes them straight from the scan, without
+    opening any other file or shuffling a body. Only late arrivals among older files need a join.
+    """
+    time = F.col("modified_at")
+    oldest_wanted, newest_other = listing.agg(
+        F.unix_micros(F.min(F.when(is_wanted, time))), F.unix_micros(F.max(F.when(~is_wanted, time)))
+    ).first()
+    if newest_other is None:
+        return files
+    is_newer = time > F.timestamp_micros(F.lit(newest_other))
+    if oldest_wanted is None or oldest_wanted > newest_other:
+        return files.where(is_newer)
+    is_among_others = (time >= F.timestamp_micros(F.lit(oldest_wanted))) & ~is_newer
+    late = listing.where(is_wanted & is_among_others).select("path")
+    return files.where(is_newer).unionByName(lookup_join(files.where(is_among_others), late, ["path"]))
 
 
 def json_files(files: DataFrame) -> DataFrame:

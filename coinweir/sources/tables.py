@@ -26,5 +26,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a collected table as a stream of its files, however old they are."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     reader = spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", **limit)
+    folder = escape_glob(str(data_dir))
+    # Without this, Spark repeats a batch's files if their paths look like patterns.
+    reader = reader.option("recursiveFileLookup", folder != str(data_dir))
     # A stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

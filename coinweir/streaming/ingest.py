@@ -1,5 +1,6 @@
 """Loading every landed file once, instead of each day's newest."""
 
+import zlib
 from dataclasses import replace
 from functools import partial
 
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coinweir.concurrency import run_together
+from coinweir.folders import exists, read_folder
 from coinweir.operators.evaluation import spread
-from coinweir.plans.feeds import DAILY_FEEDS, Feed, find_feed
-from coinweir.plans.loads import load_files
+from coinweir.plans.feeds import DAILY_FEEDS, find_feed
+from coinweir.plans.loads import REPORTED, as_report, load_files
 from coinweir.sinks.lake import Lake
 from coinweir.sinks.warehouse import Warehouse
-from coinweir.sources.landing import blank_files, feed_files, stream_landing
+from coinweir.sources.landing import Area, blank_files, feed_files, feed_folders, stream_landing
 from coinweir.streaming.job import StreamJob
-from coinweir.workspace import checkpoint
+from coinweir.workspace import checkpoint, scratch_folder
 
 # A feed that resends its full history lands under one path again and again, which a file stream
 # would read only once. It stays with the daily run.
@@ -26,49 +28,58 @@ def _wanted(files: DataFrame) -> DataFrame:
     return feed_files(files).where(F.col("feed").isin(*APPENDING_FEEDS))
 
 
-def _for_streaming(name: str, folder: str) -> Feed:
-    return replace(find_feed(name, folder), snapshot_per_file=False, exports_plain_csv=False, exports_quoted_csv=False)
-
-
 class IncrementalIngest(StreamJob):
-    """Loads arriving files into the lake and the warehouse.
+    """Loads arriving files into the lake and the warehouse, passing over those that any load has dealt with.
 
-    The checkpoint fixes which files make up a batch, and a load is named after its files, so a
-    batch that is replayed after a stop lands on its own earlier output. Millions of small files
-    would make as many lake files, so a batch becomes one snapshot per feed, with each row's ``path``.
+    Millions of small files would make as many lake files, so a batch becomes one snapshot per feed and
+    folder, in which each row names its file. ``source`` tells apart the checkpoints of different streams.
     """
 
-    def __init__(self, lake: Lake, warehouse: Warehouse):
+    def __init__(self, lake: Lake, warehouse: Warehouse, source: str = "files"):
         super().__init__(lake.spark, f"{lake.root}/ingest")
-        self.lake, self.warehouse = lake, warehouse
+        self.lake, self.warehouse, self.source = lake, warehouse, source
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"files": _wanted(files).writeStream.foreachBatch(lambda batch, _: self.load(batch))}
+        return {self.source: _wanted(files).writeStream.foreachBatch(lambda batch, _: self.load(batch))}
 
     def read(self) -> DataFrame:
-        """What became of each file that was loaded into this lake."""
-        return self.lake.recorded("load_log").drop("load_id")
+        """What each file that was loaded into this lake gave, whichever run published it."""
+        return self.lake.recorded("load_log").select(*REPORTED, "file_id").distinct().drop("file_id")
+
+    def catch_up(self, files: DataFrame, unstreamed: DataFrame | None = None, every: str | None = None) -> DataFrame:
+        """Load a table of ``unstreamed`` files, then :meth:`run`, and report on the files that were new."""
+        earlier_loads = checkpoint(self.lake.recorded("load_log").select("load_id").distinct())
+        if unstreamed is not None:
+            self.load(_wanted(unstreamed))
+        self.run(files, every=every)
+        return as_report(self.lake.recorded("load_log").join(earlier_loads, "load_id", "left_anti"))
 
     def load(self, batch: DataFrame) -> None:
-        """Load one batch of files, its feeds side by side."""
-        files = spread(batch, "path").persist()
-
-        def load_folder(name: str, folder: str) -> None:
-            own_files = files.where((F.col("feed") == name) & (F.col("folder") == folder))
-            load_files(own_files, _for_streaming(name, folder), self.lake, self.warehouse)
-
-        try:
-            present = files.select("feed", "folder").distinct().collect()
-            run_together(self.spark, [partial(load_folder, name, folder) for name, folder in present])
-        finally:
-            files.unpersist()
-
-
-def run_ingest(raw_root: str, lake: Lake, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Load what has landed under ``raw_root`` since the last run, and report on those files only."""
-    job = IncrementalIngest(lake, warehouse)
-    earlier = lake.recorded("load_log")
-    earlier_loads = checkpoint(earlier.select("load_id").distinct())
-    job.load(checkpoint(_wanted(blank_files(lake.spark, raw_root)).join(earlier, "path", "left_anti")))
-    job.run(stream_landing(lake.spark, raw_root), every=every)
-    return lake.recorded("load_log").join(earlier_loads, "load_id", "left_anti").drop("load_id")
+        """Load one batch of files. It is read once and sorted into folders, from which the feeds load side by side."""
+        with scratch_folder(self.spark, "arrivals") as staged:
+            spread(batch, "path").write.mode("append").partitionBy("feed", "folder").parquet(staged)
+            run_together(self.spark, [partial(self._load_feed, staged, name) for name in APPENDING_FEEDS])
+
+    def _load_feed(self, staged: str, name: str) -> None:
+        # Daily files go last, so that theirs are the latest rows in a CSV that both folders share.
+        for folder in ("history", "daily"):
+            part = f"{staged}/feed={name}/folder={folder}"
+            if exists(self.spark, part):
+                files = read_folder(self.spark, part, "path string, modified_at timestamp, body string")
+                feed = find_feed(name, folder)
+                keeps_csv = feed.exports_plain_csv and self.lake.news_csv is not None
+                feed = replace(feed, snapshot_per_file=False, exports_plain_csv=keeps_csv, exports_quoted_csv=False)
+                labelled = files.withColumns({"feed": F.lit(name), "folder": F.lit(folder)})
+                load_files(labelled, feed, self.lake, self.warehouse)
+
+
+def run_ingest(area: Area, lake: Lake, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Load what has landed since the last run, and report on those files only.
+
+    If the folders change, the stream starts over, and passes over the files that are loaded already.
+    """
+    watched = {key: location for key, location in feed_folders(area).items() if key[0] in APPENDING_FEEDS}
+    if not watched:
+        raise ValueError(f"Ingest needs a folder of one of the feeds {', '.join(APPENDING_FEEDS)}.")
+    job = IncrementalIngest(lake, warehouse, f"folders-{zlib.crc32(repr(sorted(watched.items())).encode()):08x}")
+    return job.catch_up(stream_landing(lake.spark, watched), blank_files(lake.spark, watched), every)

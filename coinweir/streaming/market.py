@@ -11,7 +11,7 @@ from coinweir.operators.joins import salted_join, salts_of, skew_join
 from coinweir.operators.latest import newest_per
 from coinweir.operators.unnest import list_items
 from coinweir.schemas import RECEIPT_ORDER
-from coinweir.sinks.keyed_table import KeyedTable
+from coinweir.sinks.keyed_table import BY_WEEK, KeyedTable
 from coinweir.streaming.job import StreamJob
 from coinweir.workspace import checkpoint
 
@@ -30,15 +30,16 @@ class MoodAlerts(StreamJob):
             f"{root}/readings",
             "hour bigint, time timestamp, value int, fetched_at timestamp, fetch_id bigint, item_no int",
             ["hour", "time"],
-            time_key="hour",
+            BY_WEEK,
         )
+        self.occupied_hours = KeyedTable(spark, f"{root}/occupied_hours", "hour bigint", ["hour"])
         self.alerts = KeyedTable(
             spark,
             f"{root}/alerts",
             """hour bigint, alert_time timestamp, value int, band string, previous_time timestamp,
             previous_value int, previous_band string""",
             ["hour", "alert_time"],
-            time_key="hour",
+            BY_WEEK,
         )
 
     def writers(self, received: DataFrame) -> dict[str, DataStreamWriter]:
@@ -56,12 +57,14 @@ class MoodAlerts(StreamJob):
         arrived = self.hold(self._newest(batch))
         earlier = self.readings.read(before=batch_id, matching=arrived.select(*self.readings.keys))
         self.readings.commit(batch_id, self._newest(earlier.unionByName(arrived)))
+        touched = arrived.select("hour").distinct()
+        self.occupied_hours.commit(batch_id, touched)
 
         # One row per hour with readings. An hour that is redone also needs the one before it.
         by_hour = Window.orderBy("hour")
         hours = checkpoint(
-            self.readings.key_values("hour")
-            .join(arrived.selectExpr("hour", "true AS touched").distinct(), "hour", "left")
+            self.occupied_hours.read()
+            .join(touched.withColumn("touched", F.lit(True)), "hour", "left")
             .select(
                 "hour",
                 F.bool_or("touched").over(by_hour.rowsBetween(-1, 0)).alias("redone"),
@@ -135,7 +138,7 @@ class IndexMoodJoin(StreamJob):
             f"{root}/events",
             "hour bigint, time timestamp, fetch_id bigint, fear_greed int, index_value double",
             ["hour", "time", "fetch_id", "fear_greed"],
-            time_key="hour",
+            BY_WEEK,
         )
         self.matches = KeyedTable(
             spark,
@@ -143,7 +146,7 @@ class IndexMoodJoin(StreamJob):
             """hour bigint, fetch_id bigint, last_update timestamp, index_value double,
             reading_time timestamp, fear_greed int""",
             ["hour", "fetch_id", "reading_time", "fear_greed"],
-            time_key="hour",
+            BY_WEEK,
         )
 
     def writers(self, snapshots: DataFrame, received: DataFrame) -> dict[str, DataStreamWriter]:

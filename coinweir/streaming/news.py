@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coinweir.folders import read_folder
 from coinweir.functions.numbers import parse_number
-from coinweir.functions.times import hour_number, millis, parse_time, utc_hour
+from coinweir.functions.times import hour_number, millis, parse_time
 from coinweir.operators.evaluation import with_computed_once, with_required
 from coinweir.operators.normalize import parse_times
-from coinweir.sinks.keyed_table import KeyedTable
+from coinweir.sinks.keyed_table import BY_WEEK, KeyedTable
 from coinweir.streaming.job import StreamJob
 from coinweir.streaming.state import first_sightings
 
@@ -21,6 +21,9 @@ LATE_AFTER = timedelta(hours=48)
 BURST_MENTIONS = 3
 BURST_PAUSE = "INTERVAL 60 MINUTES"
 
+# A run is filed under the day on which it starts, or under this one if it lasts beyond the next.
+_ANY_DAY = -(10**8)
+
 
 class NewsDeduplication(StreamJob):
     """Passes on the first copy of each url, however far apart its copies arrive."""
@@ -59,10 +62,10 @@ class HourlySentiment(StreamJob):
         self.hours = KeyedTable(
             spark,
             f"{root}/hours",
-            """hour_start timestamp, ticker string, mention_count bigint, scored bigint, score_sum double,
+            """hour bigint, ticker string, mention_count bigint, scored bigint, score_sum double,
             min_score double, max_score double""",
-            ["hour_start", "ticker"],
-            time_key="hour_start",
+            ["hour", "ticker"],
+            BY_WEEK,
         )
 
     def writers(self, news: DataFrame) -> dict[str, DataStreamWriter]:
@@ -87,7 +90,8 @@ class HourlySentiment(StreamJob):
     def read(self) -> DataFrame:
         """One row per ticker and hour, the current hour included."""
         average = F.try_divide("score_sum", "scored").alias("avg_score")
-        return self.hours.read().select("ticker", "hour_start", "mention_count", average, "min_score", "max_score")
+        start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
+        return self.hours.read().select("ticker", start, "mention_count", average, "min_score", "max_score")
 
     def _sum_up(self, parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("mention_count", "scored", "score_sum"))
@@ -98,7 +102,7 @@ class HourlySentiment(StreamJob):
         score = F.col("score")
         parts = mentions.withColumns(
             {
-                "hour_start": utc_hour(F.col("published")),
+                "hour": hour_number(F.col("published")),
                 "mention_count": F.lit(1),
                 "scored": score.isNotNull().cast("int"),
                 **dict.fromkeys(("score_sum", "min_score", "max_score"), score),
@@ -114,6 +118,7 @@ class NewsBursts(StreamJob):
 
     Runs of any size are stored, since a short one can still grow. Mentions of one clock hour always
     share a run, so they are merged first, and a ticker's window holds at most two rows per hour.
+    A batch reads only the runs of the days around its mentions, and its tickers' few long ones.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -121,8 +126,9 @@ class NewsBursts(StreamJob):
         self.runs = KeyedTable(
             spark,
             f"{root}/runs",
-            "ticker string, burst_start timestamp, burst_end timestamp, mention_count bigint",
-            ["ticker", "burst_start", "burst_end"],
+            "day bigint, ticker string, burst_start timestamp, burst_end timestamp, mention_count bigint",
+            ["day", "ticker", "burst_start", "burst_end"],
+            "day DIV 7",
         )
 
     def writers(self, news: DataFrame) -> dict[str, DataStreamWriter]:
@@ -140,7 +146,7 @@ class NewsBursts(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per burst, those still going on included."""
-        return self.runs.read().where(F.col("mention_count") >= BURST_MENTIONS)
+        return self.runs.read().where(F.col("mention_count") >= BURST_MENTIONS).drop("day")
 
     def _extend(self, mentions: DataFrame, batch_id: int) -> None:
         pieces = self.hold(
@@ -152,12 +158,16 @@ class NewsBursts(StreamJob):
             )
             .drop("hour")
         )
-        pause = F.expr(BURST_PAUSE)
-        within_reach = self.runs.read(before=batch_id, matching=pieces.select("ticker")).where(
-            (F.col("burst_end") >= pieces.agg(F.min("burst_start") - pause).scalar())
-            & (F.col("burst_start") <= pieces.agg(F.max("burst_end") + pause).scalar())
-        )
-        self.runs.commit_difference(batch_id, within_reach, _join_runs(within_reach.unionByName(pieces)))
+        first_day, last_day = _day_number("burst_start"), _day_number("burst_end")
+        days = F.array_append(F.sequence(first_day - 2, first_day + 1), F.lit(_ANY_DAY))
+        within_reach = self.runs.read(before=batch_id, matching=pieces.select(F.explode(days).alias("day"), "ticker"))
+        joined = _join_runs(within_reach.drop("day").unionByName(pieces))
+        filed = joined.withColumn("day", F.when(last_day <= first_day + 1, first_day).otherwise(_ANY_DAY))
+        self.runs.commit_difference(batch_id, within_reach, filed)
+
+
+def _day_number(time: str) -> Column:
+    return F.floor(hour_number(F.col(time)) / 24)
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:

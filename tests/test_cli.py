@@ -5,7 +5,7 @@ from coinweir.catalog import all_queries
 from coinweir.cli import REJECTED_FILES, main
 from coinweir.sources.tables import read_table
 from coinweir.streaming.market import LatestCoinWeights
-from tests.builders import at, land
+from tests.builders import at, land, received, write_tables
 from tests.compare import tuples
 
 
@@ -41,25 +41,38 @@ def test_a_new_warehouse_is_filled_from_files_and_an_older_lake(spark, tmp_path,
         ["load", *raw, *feed, *targets],
         ["publish", *feed, *targets],
         ["backfill", *raw, *targets],
-        ["adopt", "--source", str(tmp_path / "older"), *feed, "--lake", lake.root],
+        ["adopt", "--input", f"fear_greed={tmp_path / 'older'}", "--lake", lake.root],
         ["publish", *feed, *targets],
+        ["status", *raw, *targets],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert sorted(row.value for row in spark.read.parquet(f"{warehouse.root}/fear_greed").collect()) == [1, 2, 3, 4]
     assert tuples(spark.read.json(str(tmp_path / "archive")).select("payload.value")) == [(2,)]
+    assert main(["migrate", *targets, "--save", str(tmp_path / "profile")]) == 0
+    assert spark.read.parquet(str(tmp_path / "profile")).where("column_name = 'value'").first().distinct_count == 4
 
 
-def test_a_mistyped_landing_area_is_an_error(spark, tmp_path, lake, warehouse):
+@pytest.mark.parametrize("command", ["daily", "ingest"])
+def test_each_feed_may_have_its_own_folder_and_a_missing_one_is_reported(spark, tmp_path, warehouse, capsys, command):
+    land(tmp_path, "provider/mood, [live]/1.json", {"data": {"value": 1}})
+    land(tmp_path, "provider/mood, [live]/historical/2.json", {"data": {"value": 2}}, "2025-01-02")
+    named = ["--input", f"fear_greed={tmp_path}/provider/mood, [live]", "--input", f"news/history={tmp_path}/nowhere"]
+    assert main([command, *named, "--lake", str(tmp_path / "lake"), "--warehouse", warehouse.root]) == REJECTED_FILES
+    assert f"{tmp_path}/nowhere is missing" in capsys.readouterr().err
+    assert [row.value for row in spark.read.parquet(f"{warehouse.root}/fear_greed").collect()] == [1]
+
+
+@pytest.mark.parametrize("root", ["nowhere", "."], ids=["missing", "other layout"])
+def test_a_mistyped_landing_area_is_an_error(spark, tmp_path, lake, warehouse, root):
     with pytest.raises(SystemExit, match="no landing area"):
-        main(["daily", "--raw", str(tmp_path / "nowhere"), "--lake", lake.root, "--warehouse", warehouse.root])
+        main(["daily", "--raw", str(tmp_path / root), "--lake", lake.root, "--warehouse", warehouse.root])
 
 
 def test_saved_pages_become_csv(spark, tmp_path):
     land(tmp_path, "pages/flows.html", "<tbody><tr></tr><tr><td>2 Oct 2024</td><td>(1,012.5)</td></tr></tbody>")
     assert main(["flow-pages", "--source", str(tmp_path / "pages"), "--output", str(tmp_path / "csv")]) == 0
-    (part,) = (tmp_path / "csv").glob("*.csv")
-    header, record = part.read_text().splitlines()
-    assert header == "page_id,row_no,cell_1,cell_2"
+    (part,) = (tmp_path / "csv").glob("part-*")
+    (record,) = part.read_text().splitlines()
     assert record.endswith(',1,2 Oct 2024,"-1,012.5"')
 
 
@@ -107,6 +120,44 @@ def test_a_query_takes_parameters_and_saves_its_result(spark, data_dir, tmp_path
         main([*command, "--set", "size=3"])
 
 
+@pytest.mark.parametrize(
+    ("name", "settings", "column", "expected"),
+    [
+        ("ticker_watchlist_filter", ["watchlist=A,B"], "url", ["both"]),
+        ("coin_universe_filter", ["first_id=5", "last_id=2000"], "id", [2000]),
+        ("backfill_progress", ["start=2025-01-01T12:00"], "reached_start", [False, True]),
+        ("history_range_slice", ["news_start=2025-01-01T12:00"], "url", ["one"]),
+    ],
+)
+def test_selections_are_parameters(spark, tmp_path, name, settings, column, expected):
+    articles = (
+        {"url": url, "time_published": published, "ticker_sentiment": [{"ticker": ticker} for ticker in tickers]}
+        for url, published, tickers in (("both", "20250101T000000", "AB"), ("one", "20250102T000000", "A"))
+    )
+    data = write_tables(tmp_path, news_articles=received(*articles), coin_records=received({"id": 4}, {"id": 2000}))
+    assert main(["query", name, "--data", data, *(f"--set={one}" for one in settings), "--save", f"{data}/out"]) == 0
+    assert sorted(row[column] for row in spark.read.parquet(f"{data}/out").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "parameter"),
+    [
+        ("approx_ticker_reach", "summary_folder"),
+        ("category_clusters", "model_folder"),
+        ("coin_dimension_upsert", "table_folder"),
+        ("news_article_upsert", "table_folder"),
+    ],
+)
+def test_state_is_saved_where_the_caller_says(spark, tmp_path, name, parameter):
+    article = {"url": "u", "time_published": "20250101T000000", "ticker_sentiment": [{"ticker": "X"}]}
+    category = {"id": "a", "market_cap": 7.0, "volume": 3.0, "num_tokens": 3}
+    data = write_tables(
+        tmp_path, news_articles=received(article), coin_records=received({"id": 1}), category_records=received(category)
+    )
+    assert main(["query", name, "--data", data, "--set", f"{parameter}={tmp_path}/state"]) == 0
+    assert list((tmp_path / "state").rglob("*.parquet"))
+
+
 def test_list_names_every_query(capsys):
     assert main(["list"]) == 0
     assert set(all_queries()) <= set(capsys.readouterr().out.split())

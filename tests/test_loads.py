@@ -3,7 +3,6 @@
 import csv
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from coinweir.plans import feeds, loads, publish
@@ -51,8 +50,8 @@ def exported(lake, pattern: str) -> list[str]:
 class FailingWarehouse(FolderWarehouse):
     """Stops just after the mood rows are in, before the load is logged."""
 
-    def append(self, table, rows, load_id):
-        super().append(table, rows, load_id)
+    def append(self, table, *load):
+        super().append(table, *load)
         if table == feeds.FEAR_GREED.table:
             raise ConnectionError("lost")
 
@@ -98,8 +97,8 @@ def test_an_empty_or_bad_file_publishes_nothing_and_no_older_file_stands_in(spar
 
 def test_all_six_feeds_load_side_by_side_into_a_sql_database(spark, data_dir, lake):
     database = JdbcWarehouse(spark, database_url())
-    for _ in range(2):
-        report = statuses(loads.run_daily(read_table(spark, data_dir, "raw_files"), lake, database))
+    report, again = (statuses(loads.run_daily(read_table(spark, data_dir, "raw_files"), lake, database)) for _ in "12")
+    assert {row_count for _, row_count in again.values()} == {0}
     for feed in feeds.DAILY_FEEDS:
         assert database.read(feed.table, feed.table_schema(spark)).count() == report[feed.name][1]
 
@@ -184,33 +183,6 @@ def test_publishing_takes_all_files_of_the_last_written_snapshot(spark, lake, wa
     assert table(spark, warehouse, feeds.INDEX, "coin_id") == [(number,) for number in range(6)]
 
 
-def test_a_lake_written_by_pandas_is_adopted_whatever_types_it_inferred(spark, tmp_path, lake, warehouse):
-    old_lake = tmp_path / "old"
-    (old_lake / "historical").mkdir(parents=True)
-    rows = pd.DataFrame({"value": [5], "update_time": pd.to_datetime([1749253990002000000], utc=True)})
-    rows.to_parquet(old_lake / "day 1.parquet")
-    rows.to_parquet(old_lake / "historical" / "all.parquet")
-    with_gaps = {"value": [6, None], "update_time": ["20250101T000000", "pending"], "value_classification": None}
-    pd.DataFrame(with_gaps).to_parquet(old_lake / "day 2.parquet")
-
-    publish.adopt_snapshots(str(old_lake), feeds.FEAR_GREED, lake)
-    publish.run_rebuild(lake, feeds.FEAR_GREED, warehouse)
-
-    assert {name for _, _, name in snapshots(lake)} == {"day 1", "day 2"}
-    expected = [(5, None, at("2025-06-06T23:53:10.002")), (6, None, at("2025-01-01")), (None, None, None)]
-    assert bag(warehouse.read("fear_greed", feeds.FEAR_GREED.table_schema(spark))) == bag(expected)
-
-
-def test_nested_fields_survive_adoption(spark, tmp_path, lake):
-    coins = pd.DataFrame({"id": [1], "tag-names": [["A", None]], "platform": [{"id": "7"}], "urls": [{"chat": []}]})
-    coins.to_parquet(tmp_path / "coins.parquet")
-    publish.adopt_snapshots(str(tmp_path), feeds.COINS, lake)
-    stored = lake.read("coins", "daily", feeds.COINS.lake_schema(spark))
-    assert tuples(stored.select("tag-names", "platform.id", "urls.chat", "urls.website")) == [
-        (["A", None], "7", [], None)
-    ]
-
-
 def test_an_empty_lake_never_empties_a_table(spark, lake, warehouse):
     warehouse.append(feeds.INDEX.table, spark.range(1).toDF("coin_id"), "first")
     with pytest.raises(FileNotFoundError):

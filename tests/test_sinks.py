@@ -1,6 +1,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,15 +57,34 @@ def test_replacing_leaves_only_the_new_rows(spark, any_warehouse):
     assert sorted(tuples(any_warehouse.read("t", rows.schema))) == [(0,), (5,), (6,)]
 
 
-def test_a_replaced_table_knows_the_loads_that_it_still_holds(spark, any_warehouse):
+def test_a_table_knows_the_files_that_it_still_holds(spark, any_warehouse):
     rows = spark.range(3)
-    any_warehouse.append("t", rows, "gone")
-    any_warehouse.replace("t", rows.withColumn("load_id", F.lit("kept")))
-    any_warehouse.append("t", rows, "kept")
-    assert [any_warehouse.has_load("t", load_id) for load_id in ("gone", "kept")] == [False, True]
+    gone, kept = (spark.range(40).selectExpr(f"concat('{name}', id) AS file_id") for name in ("gone", "kept"))
+    assert any_warehouse.published("t").isEmpty()
+    any_warehouse.append("t", rows, "first", gone)
+    any_warehouse.append("other", rows, "first", gone)
+    assert bag(any_warehouse.published("t")) == bag(gone)
+    any_warehouse.replace("t", rows, kept)
+    assert bag(any_warehouse.published("t")) == bag(kept)
+    assert not any_warehouse.has_load("t", "first")
     assert bag(any_warehouse.read("t", rows.schema)) == bag(rows)
 
 
+@pytest.mark.parametrize("value", ["id", "id / 7", "timestamp_seconds(id * 1000)"])
+def test_a_sql_table_is_read_whole_over_several_connections(spark, value):
+    warehouse = JdbcWarehouse(spark, database_url())
+    rows = spark.range(-50, 500).selectExpr(f"if(id = 0, NULL, {value}) AS value")
+    warehouse.replace("t", rows)
+    stored = warehouse.read("t", rows.schema)
+    assert bag(stored) == bag(rows)
+    assert stored.select(F.spark_partition_id()).distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_database_error_is_not_taken_for_an_empty_table(spark):
+    with pytest.raises(Exception, match="Syntax error"):
+        JdbcWarehouse(spark, database_url(), table_names={"t": "select"}).read("t", spark.range(1).schema)
+
+
 def test_a_stopped_write_leaves_none_of_its_rows(spark, any_warehouse):
     rows = spark.range(0, 10, 1, 5)
     any_warehouse.append("t", spark.range(1), "first")
@@ -152,14 +172,11 @@ def test_plain_csv_quotes_only_where_needed(spark, tmp_path):
     assert next(tmp_path.glob("*.csv")).read_text() == 'a,b,c,d\nx y,,,"q"""\n'
 
 
-def test_ragged_rows_are_padded_to_the_widest(spark, tmp_path):
-    rows = [(1, ["-1,012.5", 'a "b"', ""]), (2, ["two\nlines"]), (3, [""])]
+def test_a_ragged_row_is_one_line_of_just_its_own_cells(spark, tmp_path):
+    rows = [(1, ["-1,012.5", 'a "b"', ""]), (2, ["two\r\nlines"]), (3, [None]), (4, ["x"] * 50_000)]
     exports.write_ragged_csv(frame(spark, "row_no int, cells array<string>", rows), str(tmp_path))
-    assert sorted(records_in(tmp_path)) == [
-        ("1", "-1,012.5", 'a "b"', ""),
-        ("2", "two\nlines", "", ""),
-        ("3", "", "", ""),
-    ]
+    lines = sorted(line for part in tmp_path.glob("part-*") for line in part.read_text().splitlines())
+    assert lines == ['1,"-1,012.5","a ""b""",', "2,two lines", "3,", "4" + ",x" * 50_000]
 
 
 @pytest.mark.parametrize("target", [".", "notes.txt"])
@@ -191,11 +208,30 @@ def test_keyed_table_applies_upserts_and_deletes_across_compaction(spark, tmp_pa
         history.append(bag(list(expected.items())))
     assert [bag(table.read(before=version + 1)) for version in range(5)] == history
     assert tuples(table.read(matching=frame(spark, "id bigint", [(0,), (3,)]))) == [(3, 3)]
-    assert [Path(folder).name for folder in table.superseded()] == [
-        "00000000-full",
-        "00000001-changes",
-        "00000002-changes",
-    ]
+    assert [int(Path(folder).name.split("=")[1].split("-")[0]) for folder in table.superseded()] == [0, 1, 2, 3]
+
+
+def test_untouched_partitions_are_neither_read_nor_rewritten_across_a_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], "id DIV 100", compact_after=2)
+    table.commit(0, spark.range(299, -1, -1).withColumn("value", F.lit(0)))
+    others = {file: file.read_bytes() for file in tmp_path.glob("part=[02]/*/*.parquet")}
+    assert [pq.ParquetFile(file).read()["id"].to_pylist()[:2] for file in sorted(others)] == [[0, 1], [200, 201]]
+    # Spoilt on purpose, so that opening them would fail.
+    for file in others:
+        file.write_text("unreadable")
+
+    for version in range(1, 4):
+        stored = table.read(before=version, matching=spark.range(150, 152))
+        table.commit(version, stored.withColumn("value", F.col("value") + 1))
+
+    assert [folder.parent.name for folder in tmp_path.glob("*/*-full")] == ["part=1"]
+    assert set(tmp_path.glob("part=[02]/*/*.parquet")) == set(others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert bag(table.read()) == bag([(key, 3 * (key in (150, 151))) for key in range(300)])
+    assert bag(table.read(matching=spark.range(400))) == bag(table.read())
+    with pytest.raises(ValueError, match="isn't partitioned by"):
+        KeyedTable(spark, table.root, table.schema, table.keys, "id DIV 10").read()
 
 
 def test_keyed_table_ignores_stopped_and_repeated_commits(spark, tmp_path):

@@ -99,6 +99,14 @@ def test_rows_fetched_over_two_days_late_are_set_aside_with_a_reason(spark, tmp_
     assert dict(tuples(set_aside)) == {"b": "late", None: "no_url", "d": "unreadable_time"}
 
 
+def test_a_folder_named_like_a_pattern_streams_each_row_once(spark, tmp_path):
+    for _ in range(2):
+        add_part(tmp_path / "tables [new]", "news_articles", received(mention(None, "?")))
+    news = stream_table(spark, f"{tmp_path}/tables [new]", "news_articles")
+    NewsDeduplication(spark, str(tmp_path / "job")).run(news)
+    assert spark.read.parquet(str(tmp_path / "job" / "set_aside")).count() == 2
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     job = NewsDeduplication(spark, str(tmp_path / "job"))
     add_part(tmp_path, "news_articles", [])
@@ -125,6 +133,15 @@ def test_a_late_mention_joins_two_runs(spark, tmp_path):
     ]
 
 
+def test_a_burst_of_many_days_takes_late_mentions_at_any_point(spark, tmp_path):
+    hourly = [mention("a", f"202501{day:02}T{hour:02}0000") for day in range(1, 21) for hour in range(24)]
+    for late in (hourly[:30], hourly[31:], [mention("b", "20250112T000000")], hourly[30:31]):
+        add_part(tmp_path, "news_articles", received(*late))
+    assert tuples(catch_up(spark, tmp_path, NewsBursts, "news_articles")) == [
+        ("X", at("2025-01-01"), at("2025-01-20T23:00"), 481)
+    ]
+
+
 def test_late_history_withdraws_an_alert_of_a_later_day(spark, tmp_path):
     def alerts_after(*readings: tuple[int, int]) -> list:
         rows = ({"update_time": f"202501{day:02}T000000", "value": value} for day, value in readings)
