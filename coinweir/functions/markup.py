@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = r"</?[A-Za-z]" + _TAG_REST
 _HIDDEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
-_ENTITY = r"&#?\w{1,32};"
+# Numbers and the oldest names also count without their semicolon; the longest name that fits is taken.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_ENTITY = rf"&(?:#\d+;?|#[xX]\p{{XDigit}}+;?|\w{{1,32}};|{'|'.join(_BARE_NAMES)})"
 _LAST_CODE_POINT = 0x10FFFF
 
 
@@ -40,8 +42,8 @@ def _constant_map(entries: dict[str, str]) -> Column:
 
 def _numbered_character(entity: Column) -> Column:
     code = F.coalesce(
-        F.regexp_extract(entity, r"\A&#(\d+);", 1).try_cast("int"),
-        F.conv(F.regexp_extract(entity, r"\A&#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10).try_cast("int"),
+        F.regexp_extract(entity, r"\A&#(\d+);?\z", 1).try_cast("int"),
+        F.conv(F.regexp_extract(entity, r"\A&#[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10).try_cast("int"),
     )
     # Browsers read the numbers 128 to 159 as Windows-1252, where they are dashes and quotes.
     legacy = _constant_map({str(number): html.unescape(f"&#{number};") for number in range(128, 160)})
@@ -56,7 +58,7 @@ def decode_entities(text: Column) -> Column:
     """Replace named and numbered HTML entities, each once; unknown ones stay as written."""
     # A constant map is searched from its start, so the everyday names go first.
     names = ("nbsp;", "amp;", "quot;", "lt;", "gt;", *html5)
-    named = _constant_map({f"&{name}": html5[name] for name in names if name.endswith(";")})
+    named = _constant_map({f"&{name}": html5[name] for name in names})
 
     def decode(piece: Column) -> Column:
         by_name = F.when(piece.startswith("&"), F.try_element_at(named, piece))

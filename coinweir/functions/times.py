@@ -70,9 +70,9 @@ def hour_number(time: Column) -> Column:
     return F.floor(F.unix_seconds(time) / 3600)
 
 
-def utc_hour(time: Column) -> Column:
-    """The start of the UTC clock hour."""
-    return F.timestamp_seconds(hour_number(time) * 3600)
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY_MILLIS)
 
 
 def utc_day(time: Column) -> Column:

@@ -1,18 +1,20 @@
 """The checks, run on the collected tables in ``data_dir``."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coinweir.functions.times import parse_iso_date, parse_time, utc_midnight
 from coinweir.operators.evaluation import spread
 from coinweir.operators.normalize import parse_times
-from coinweir.operators.selection import LAST_RUN_DATE
+from coinweir.operators.selection import LAST_RUN_DATE, NEWS_HISTORY_START
 from coinweir.operators.unnest import daily_constituents
 from coinweir.quality import backfill, files, records
 from coinweir.schemas import INDEX_WEIGHTS
 from coinweir.sinks.lake import Lake
 from coinweir.sources.landing import daily_files, feed_files
-from coinweir.sources.tables import read_table
+from coinweir.sources.tables import read_table, read_tables
 from coinweir.workspace import new_folder
 
 _RECEIVED_TABLES = {
@@ -89,12 +91,21 @@ def time_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each live feed's figures were on arrival, day by day, to catch providers that serve stale replies."""
+    """How old each live feed's figures were on arrival, day by day, to catch providers that serve stale replies.
+
+    A reply of news or fund totals counts once, by its newest article or the end of its newest trading day.
+    Coin metadata has no time of its own to go by.
+    """
+    index, moods, categories, news, totals = read_tables(
+        spark, data_dir, "index_snapshots", "fear_greed_readings", "category_records", "news_articles", "etf_totals"
+    )
     return records.freshness(
         {
-            "index": (read_table(spark, data_dir, "index_snapshots"), "last_update"),
-            "fear_greed": (read_table(spark, data_dir, "fear_greed_readings"), "update_time"),
-            "categories": (read_table(spark, data_dir, "category_records"), "last_updated"),
+            "index": index.withColumn("time", parse_time(F.col("last_update"))),
+            "fear_greed": moods.withColumn("time", parse_time(F.col("update_time"))),
+            "categories": categories.withColumn("time", parse_time(F.col("last_updated"))),
+            "news": records.newest_of_reply(news, parse_time(F.col("time_published"))),
+            "etf": records.newest_of_reply(totals, utc_midnight(F.date_add(parse_iso_date(F.col("trade_date")), 1))),
         }
     )
 
@@ -104,9 +115,9 @@ def news_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.label_agreement(read_table(spark, data_dir, "news_articles"))
 
 
-def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far back each news page reached, and where to resume."""
-    return backfill.news_progress(read_table(spark, data_dir, "news_articles"))
+def backfill_progress(spark: SparkSession, data_dir: str, start: datetime = NEWS_HISTORY_START) -> DataFrame:
+    """How far back toward ``start`` each news page reached, and where to resume."""
+    return backfill.news_progress(read_table(spark, data_dir, "news_articles"), start)
 
 
 def backfill_window_coverage(spark: SparkSession, data_dir: str, run_date: date = LAST_RUN_DATE) -> DataFrame:

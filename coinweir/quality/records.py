@@ -103,22 +103,22 @@ def time_forms(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def freshness(feeds: Mapping[str, tuple[DataFrame, str]], stale_after: timedelta = STALE_AFTER) -> DataFrame:
-    """Per feed, given with its table and time column, and per day: how old its figures were when fetched.
+def newest_of_reply(rows: DataFrame, time: Column) -> DataFrame:
+    """Each response's ``fetched_at`` and greatest ``time``, for feeds whose replies reach back on purpose."""
+    return rows.groupBy("fetch_id", "fetched_at").agg(F.max(time).alias("time"))
+
+
+def freshness(feeds: Mapping[str, DataFrame], stale_after: timedelta = STALE_AFTER) -> DataFrame:
+    """Per feed, given with its figures' ``time`` and ``fetched_at``, and per day: how old they were when fetched.
 
     A provider that keeps sending the same old reply passes every check of shape. Only the age shows it.
     ``early_count`` counts figures dated after their own fetch, which points to a wrong clock or zone.
     """
-    rows = reduce(
-        DataFrame.unionByName,
-        (
-            table.select(F.lit(feed).alias("feed"), "fetched_at", F.col(time_column).alias("text"))
-            for feed, (table, time_column) in feeds.items()
-        ),
-    )
+    labelled = (table.select(F.lit(feed).alias("feed"), "fetched_at", "time") for feed, table in feeds.items())
+    rows = reduce(DataFrame.unionByName, labelled)
     age = F.col("age_millis")
     return (
-        with_required(rows, "age_millis", F.unix_millis("fetched_at") - F.unix_millis(parse_time(F.col("text"))))
+        with_required(rows, "age_millis", F.unix_millis("fetched_at") - F.unix_millis("time"))
         .groupBy("feed", utc_day(F.col("fetched_at")).alias("day"))
         .agg(
             F.count("*").alias("row_count"),

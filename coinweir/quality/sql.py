@@ -1,6 +1,6 @@
 """What the checks return, stated in DuckDB SQL over the collected tables. Tests compare the two."""
 
-from coinweir.functions.sql import finite, number_text, time_text, utc
+from coinweir.functions.sql import finite, iso_date, number_text, time_text, utc
 from coinweir.operators.sql import INDEX_CONSTITUENTS_DAILY
 from coinweir.sources.sql import FILES, IS_DAILY, NEWEST_FIRST
 
@@ -107,11 +107,15 @@ SELECT column_name,
 FROM (SELECT *, {time_text("written")} AS time FROM texts) GROUP BY ALL"""
 
 FEED_FRESHNESS = f"""
-WITH figures(feed, fetched_at, written) AS (
-    SELECT 'index', fetched_at, last_update FROM index_snapshots
-    UNION ALL SELECT 'fear_greed', fetched_at, update_time FROM fear_greed_readings
-    UNION ALL SELECT 'categories', fetched_at, last_updated FROM category_records),
-ages AS (SELECT *, epoch_us(fetched_at) // 1000 - epoch_ms({time_text("written")}) AS age FROM figures)
+WITH figures(feed, fetched_at, time) AS (
+    SELECT 'index', fetched_at, {time_text("last_update")} FROM index_snapshots
+    UNION ALL SELECT 'fear_greed', fetched_at, {time_text("update_time")} FROM fear_greed_readings
+    UNION ALL SELECT 'categories', fetched_at, {time_text("last_updated")} FROM category_records
+    UNION ALL SELECT 'news', fetched_at, max({time_text("time_published")})
+        FROM news_articles GROUP BY fetch_id, fetched_at
+    UNION ALL SELECT 'etf', fetched_at, (max({iso_date("trade_date")}) + 1)::TIMESTAMP
+        FROM etf_totals GROUP BY fetch_id, fetched_at),
+ages AS (SELECT *, epoch_us(fetched_at) // 1000 - epoch_ms(time) AS age FROM figures)
 SELECT feed, {utc("fetched_at")}::DATE AS day, count(*) AS row_count, avg(age) / 1000 AS avg_age_seconds,
     max(age) / 1000 AS max_age_seconds, count(*) FILTER (age > 86400000) AS stale_count,
     count(*) FILTER (age < 0) AS early_count

@@ -124,6 +124,7 @@ def test_entities_decode_as_in_a_browser(spark):
         "".join(f"&{name}" for name in html5 if name.endswith(";")),
         "&#45;&#x1F600;&#150;",
         "&amp;lt;",
+        "&nbsp(1.5) &ampx &#45 &#x2d &notin",
         "a & b &zzz;",
     ]
     assert apply(spark, markup.decode_entities, "string", texts) == [html.unescape(written) for written in texts]

@@ -17,13 +17,17 @@ SIZE_DEPENDENT = (
     "coin_identity_groups",
     "coin_metadata_history",
     "coin_platform_lineage",
+    "collected_table_build",
     "daily_run_ledger",
     "etf_totals_revisions",
     "file_catalog",
     "history_plus_daily",
     "index_tag_exposure",
     "json_archive_sink",
+    "latest_history_snapshot",
+    "latest_raw_snapshot",
     "news_market_context",
+    "ticker_co_mentions",
     "ticker_influence_rank",
     "ticker_rolling_sentiment",
     "unloaded_files",
