@@ -93,8 +93,8 @@ ANALYSES = {
             )
         },
         [
-            (jan(1), 12.0, 15.0, 9.0, 9.0, 3, at("2025-01-01T23:59:59")), (jan(2), 7.0, 7.0, 7.0, 7.0, 1, at("2025-01-02")
-            (jan(1), 12.0, 15.0, 9.0, 9.0, 3, at("2025-01-01T23:59:59")), (jan(2), 7.0, 7.0, 7.0, 7.0, 1, at("2025-01-02"))
+            (jan(1), 12.0, 15.0, 9.0, 9.0, 3, at("2025-01-01T23:59:59")),
+            (jan(2), 7.0, 7.0, 7.0, 7.0, 1, at("2025-01-02")),
         ],
     ),
     "index_risk_series": (
@@ -157,8 +157,9 @@ ANALYSES = {
             )
         },
         [
-            (jan(2), 1, "held", 75.0, 40.0, -0.35), (jan(2), 2, "left", 25.0, 0.0, -0.25), (jan(2), 3, "entered", 0.0, 80.0, 0.8
-            (jan(2), 1, "held", 75.0, 40.0, -0.35), (jan(2), 2, "left", 25.0, 0.0, -0.25), (jan(2), 3, "entered", 0.0, 80.0, 0.8)
+            (jan(2), 1, "held", 75.0, 40.0, -0.35),
+            (jan(2), 2, "left", 25.0, 0.0, -0.25),
+            (jan(2), 3, "entered", 0.0, 80.0, 0.8),
         ],
     ),
     "index_tag_exposure": (
@@ -550,8 +551,9 @@ CHECKS = {
     ),
     "missing_field_audit": (
         {
-            "index_snapshots": received(snapshot("?", 1, (1, 1, "", " "), None, (2, 1, "n"), (2, 1, None, "s"), (None, 1))
-            "index_snapshots": received(snapshot("?", 1, (1, 1, "", " "), None, (2, 1, "n"), (2, 1, None, "s"), (None, 1)))
+            "index_snapshots": received(
+                snapshot("?", 1, (1, 1, "", " "), None, (2, 1, "n"), (2, 1, None, "s"), (None, 1))
+            )
         },
         [(1, 3, 2, None, "symbol"), (1, 4, 2, None, "name"), (1, 5, None, None, "both")],
     ),
@@ -615,10 +617,8 @@ CHECKS = {
                 1,
                 article("a", None, score=-0.35, overall_sentiment_label="Bearish"),
                 article("a", None, score=-0.15, overall_sentiment_label=" somewhat_BEARISH "),
-                article(
-                    "b", None, ("X", "0.15", None, "Neutral"), ("X", "0.349"), ("X", "0,4"), ("X", ".35", None, "Bullish"
-                    "b", None, ("X", "0.15", None, "Neutral"), ("X", "0.349"), ("X", "0,4"), ("X", ".35", None, "Bullish")
-                ),
+                article("b", None, ("X", "0.15", None, "Neutral"), ("X", "0.349")),
+                article("c", None, ("X", "0,4"), ("X", ".35", None, "Bullish")),
             )
         },
         [
