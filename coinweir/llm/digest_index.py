@@ -78,9 +78,9 @@ class DigestIndex:
         """
         others = carried(docs, "text", "keep_id", "group_size", "kept", "text_sha256")
         digests = stage(docs.select(others, text_digest().alias("text_sha256")), "digests")
-        groups = digests.groupBy("text_sha256").agg(
-            F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
-        )
+        summary = F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Stored, or the optimizer would join before aggregating and send all copies of a text to one task.
+        groups = stage(digests.groupBy("text_sha256").agg(*summary), "digest-groups")
         with self._attached() as table:
             self.unseen(groups).select("text_sha256", "keep_id", F.lit(batch)).write.insertInto(table)
         keepers = self._merge_join(groups.drop("keep_id"), "inner")
