@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir.llm.columns import with_fields
 from coinweir.llm.lattice import Lattice, PieceTrie
 from coinweir.llm.learning import lottery
+from coinweir.llm.saving import load_arrays, save_arrays
 from coinweir.llm.tasks import SLICE_BYTES, map_batches, map_texts, readable, text_slices
 from coinweir.llm.words import Words, bounds_without, owners, split_words, sum_by_text
 from coinweir.workspace import stage
@@ -116,6 +117,19 @@ class LanguageIdentifier:
                 log_chances = _reestimate(words, trie, log_chances)
         return cls(list(sizes), np.log(list(sizes.values())), trie, broadcast(log_chances))
 
+    def save(self, folder: str) -> None:
+        """Keep the probabilities, but not the vocabulary, in a new ``folder``."""
+        names, chances = pa.array(self.languages, pa.string()), self.log_chances.value.ravel()
+        save_arrays(folder, languages=names, log_priors=self.log_priors, log_chances=chances)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, pieces: Sequence[bytes]) -> "LanguageIdentifier":
+        """The identifier that was fitted on these ``pieces`` and saved in ``folder``."""
+        saved, broadcast = load_arrays(spark, folder), spark.sparkContext.broadcast
+        log_chances = saved["log_chances"].reshape(len(pieces), len(saved["languages"]))
+        trie = broadcast(PieceTrie(pieces))
+        return cls(saved["languages"].tolist(), saved["log_priors"], trie, broadcast(log_chances))
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         distinct, indices, bounds = letter_words(texts)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))

@@ -27,7 +27,6 @@ class PieceTrie:
     def __init__(self, pieces: Sequence[bytes]):
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda key: (len(key), key)))}
-        self.size = len(pieces)
         self.piece_at = np.full(len(nodes), -1, np.int32)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
         # A bit for each node and byte that leads on; counting the bits before it gives the child.

@@ -14,19 +14,29 @@ def lottery(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
+def draw(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """An even draw of at most ``limit`` rows that differ in ``keys``, by default all their columns."""
+    keys = keys or rows.columns
+    # Thinned first, or every partition would send that many rows to the task that applies the limit.
+    thinned = rows.where(lottery(*keys) < 2 * limit / max(rows.count(), 1))
+    return thinned.orderBy(lottery(*keys), *keys).limit(limit)
+
+
+def texts_of(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Add the whole ``text`` to a bounded draw of ``doc_id``. Null is empty, and a shared id has its least text."""
+    examples = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+    return examples.groupBy(*drawn.columns).agg(F.min("text").alias("text"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``label`` and whole ``text`` of at most ``max_examples`` documents, drawn evenly.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids, labels other than 0 and 1, and documents labelled both
-    ways are left out. An id counts once, with the least of its texts; null text is empty.
+    ways are left out.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    # Thinned first, or every partition would send max_examples rows to the task that applies the limit.
-    thinned = agreed.where(lottery("doc_id") < 2 * max_examples / max(agreed.count(), 1))
-    drawn = thinned.orderBy(lottery("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    return examples.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(F.min("text").alias("text"))
+    return texts_of(docs, draw(agreed.withColumn("label", F.col("label").cast("int")), max_examples, "doc_id"))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -34,18 +44,18 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights that minimise the summed logistic loss plus a ridge penalty, by damped Newton steps."""
+def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, counts=1) -> np.ndarray:
+    """The weights with the least logistic loss, over rows seen ``counts`` times, plus ridge penalty; by Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + ridge * (weights @ weights) / 2
+        return (counts * (np.logaddexp(0, margins) - targets * margins)).sum() + ridge * (weights @ weights) / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(features @ weights)
-        gradient = features.T @ (chances - targets) + ridge * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
+        gradient = features.T @ (counts * (chances - targets)) + ridge * weights
+        curvature = (features.T * (counts * chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
         step, before = np.linalg.solve(curvature, gradient), loss(weights)
         if gradient @ step < 1e-9:
             break

@@ -1,16 +1,24 @@
-"""Approximate search for the largest inner products, with a hash-prefix forest per shard."""
+"""Approximate search for the largest inner products with a hash-prefix forest.
+
+The top of the forest is spread over the cluster: vectors and queries meet in *cells* that share a short hash
+prefix. Below it, each *shard* of a cell has its own sorted arrays. How long the shared prefix may be, and how far
+a query must ascend within a shard, are both measured against brute force.
+"""
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinweir.llm.forest import Forest
-from coinweir.llm.tasks import prepare_workers
+from coinweir.llm.tasks import as_lists, map_arrays, prepare_workers, task_count
+from coinweir.operators.joins import lookup_join
 from coinweir.workspace import stage
 
 TREES = 64
@@ -19,7 +27,9 @@ TUNING_QUERIES = 200
 SHARD_BYTES = 32 * 1024**2
 
 _BYTES_PER_ENTRY = 12
-_FOUND = "query_id bigint, vec_id bigint, score double, budget bigint"
+_MAX_TOP_TREES = 32
+_CELL = ["dimensions", "prefix"]
+_FOUND = "query_id bigint, vec_id bigint, score double, cosine double, budget bigint"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -28,9 +38,42 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)).distinct()
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+class Top(NamedTuple):
+    """The top of the forest: a vector lies in one cell per tree, named by its first ``bits`` there."""
+
+    trees: int = 1
+    bits: int = 0
+
+    @classmethod
+    def cheapest(cls, cosines: np.ndarray, shards: int, recall: float) -> "Top":
+        """The top with the fewest shards per query that brings together ``recall`` of pairs at these angles."""
+        agreement = 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
+        options = (cls(*sizes) for sizes in product(range(1, _MAX_TOP_TREES + 1), range(1, shards.bit_length())))
+        reaching = [top for top in options if 1 - np.mean((1 - agreement**top.bits) ** top.trees) >= recall]
+        return min([cls(), *reaching], key=lambda top: top.trees / 2**top.bits)
+
+    def _prefixes(self, lists: pa.ListArray) -> pa.ListArray:
+        sizes = lists.value_lengths().to_numpy()
+        prefixes = np.tile(np.arange(self.trees) << self.bits, (len(lists), 1))
+        for size in np.unique(sizes):
+            planes = np.random.default_rng(size).standard_normal((size, self.trees * self.bits))
+            signs = _directions(_matrix(lists.filter(sizes == size))) @ planes > 0
+            prefixes[sizes == size] += signs.reshape(-1, self.trees, self.bits) @ (1 << np.arange(self.bits))
+        return as_lists(prefixes.ravel(), np.arange(len(lists) + 1) * self.trees)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """One row per vector and cell."""
+        prefixes = map_arrays(self._prefixes, "array<bigint>", "embedding") if self.bits else F.lit([0])
+        return rows.withColumns({"dimensions": F.array_size("embedding"), "prefix": F.explode(prefixes)})
 
 
 def _best(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,11 +89,15 @@ def _best(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, count: int)
 def _shard_search(count: int, trees: int, budget: int | None) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     """Search by forest; without a ``budget``, by brute force, noting the budget that each neighbour needs."""
 
+    def in_id_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.sort_by("vec_id")
+        return rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks())
+
     def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
-            nothing = np.empty(0, np.int64)
-            return pa.table({"query_id": nothing, "vec_id": nothing, "score": np.empty(0), "budget": nothing})
-        (ids, vectors), (query_ids, queries) = _matrix(shard), _matrix(block)
+            ids, numbers = np.empty(0, np.int64), np.empty(0)
+            return pa.table({"query_id": ids, "vec_id": ids, "score": numbers, "cosine": numbers, "budget": ids})
+        (ids, vectors), (query_ids, queries) = in_id_order(shard), in_id_order(block)
         forest = Forest(vectors, trees, seed=key[0].as_py())
         candidates = forest.candidates(queries, budget) if budget else [np.arange(len(ids))] * len(queries)
         found = [
@@ -59,19 +106,30 @@ def _shard_search(count: int, trees: int, budget: int | None) -> Callable[[tuple
         ]
         asking = np.repeat(np.arange(len(queries)), [len(rows) for rows, _ in found])
         rows, scores = map(np.concatenate, zip(*found))
-        is_tuning = budget is None and len(rows) > 0
-        budgets = forest.budgets_to_reach(queries[asking], rows) if is_tuning else np.zeros_like(rows)
-        return pa.table({"query_id": query_ids[asking], "vec_id": ids[rows], "score": scores, "budget": budgets})
+        measures = {"cosine": pa.nulls(len(rows), pa.float64()), "budget": pa.nulls(len(rows), pa.int64())}
+        if budget is None and len(rows):
+            cosines = (_directions(queries[asking]) * _directions(vectors[rows])).sum(axis=1)
+            measures = {"cosine": cosines, "budget": forest.budgets_to_reach(queries[asking], rows)}
+        return pa.table({"query_id": query_ids[asking], "vec_id": ids[rows], "score": scores, **measures})
 
     return search
 
 
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), parts)
+
+
+def _all_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``vectors``, dealt by hash into ``shards`` that each fit in a task together with their forest.
+    """Stored ``vectors`` that fill a number of ``shards``, each of which fits in a task together with its forest.
 
-    Copies of one vector are spread like any others. Queries visit every shard in blocks, so a task's
-    memory is bounded, while the total work grows with the number of queries times the number of shards.
+    A crowded cell, such as one with many copies of a vector, is dealt by hash into several shards, which its
+    queries visit in blocks. The closer the true neighbours are, the fewer shards a query visits. On vectors
+    without any structure it may have to visit all of them.
     """
 
     vectors: DataFrame
@@ -89,41 +147,55 @@ class VectorIndex:
         """
         stored = stage(_usable(vectors), "vectors")
         size, dimensions = stored.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-        rows_per_shard = max(1, shard_bytes // (8 * (dimensions or 0) + _BYTES_PER_ENTRY * trees))
+        rows_per_shard = max(2, shard_bytes // (8 * (dimensions or 0) + _BYTES_PER_ENTRY * trees))
         return cls(stored, max(1, math.ceil(size / rows_per_shard)), rows_per_shard, trees)
 
-    def _search(self, queries: DataFrame, blocks: int, count: int, budget: int | None) -> DataFrame:
-        def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def _cells(self, queries: DataFrame, top: Top) -> DataFrame:
+        """Each cell that has both entries and ``queries``, with its numbers of ``shards`` and ``blocks``."""
+        shards = top.place(self.vectors).groupBy(_CELL).agg(F.ceil(F.count("*") / self.rows_per_shard).alias("shards"))
+        asked = top.place(queries).groupBy(_CELL).agg(F.count("*").alias("queries"))
+        return shards.join(asked, _CELL).withColumn("blocks", F.ceil(2 * F.col("queries") / self.rows_per_shard))
+
+    def _search(self, queries: DataFrame, top: Top, count: int, budget: int | None) -> DataFrame:
+        cells, task = stage(self._cells(queries, top), "cells"), ["shard", "block", *_CELL]
+        partitions = task_count(queries, cells.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 0)
+
+        def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+            placed = lookup_join(top.place(rows), cells, _CELL).withColumns({"shard": shard, "block": block})
             # The aliases keep the two sides apart when both read one table.
-            keyed = rows.select(
-                F.col("vec_id").alias("vec_id"),
-                F.col("embedding").alias("embedding"),
-                F.array_size("embedding").alias("dimensions"),
-                F.pmod(F.hash("vec_id", "embedding"), F.lit(parts)).alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-            )
-            cell = ["shard", "block", "dimensions"]
-            return keyed.repartition(min(2 * parts * copies, 16 * cores), *cell).groupBy(*cell)
+            own = (F.col(name).alias(name) for name in (*task, "vec_id", "embedding"))
+            return placed.select(*own).repartition(partitions, *task)
 
         prepare_workers()
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        entries = dealt(self.vectors, "shard", self.shards, "block", blocks)
-        cells = entries.cogroup(dealt(queries, "block", blocks, "shard", self.shards))
-        found = cells.applyInArrow(_shard_search(count, self.trees, budget), _FOUND)
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("budget").alias("budget"))
+        entries = dealt(self.vectors, _one_of("shards"), _all_of("blocks")).groupBy(task)
+        asked = dealt(queries, _all_of("shards"), _one_of("blocks")).groupBy(task)
+        found = entries.cogroup(asked).applyInArrow(_shard_search(count, self.trees, budget), _FOUND)
+        best = found.groupBy("query_id", "vec_id").agg(
+            F.max("score").alias("score"), F.max("cosine").alias("cosine"), F.min("budget").alias("budget")
+        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score", "budget").where(F.col("rank") <= count)
+        return best.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    def budget_for(self, queries: DataFrame, count: int, recall: float, tuning_queries: int = TUNING_QUERIES) -> int:
-        """How many forest entries a query must gather in each shard to find ``recall`` of its true neighbours.
+    def tune(
+        self, queries: DataFrame, count: int, recall: float = TARGET_RECALL, tuning_queries: int = TUNING_QUERIES
+    ) -> tuple[Top, int]:
+        """The :class:`Top`, and the forest entries to gather per shard, that find ``recall`` of the true neighbours.
 
-        This is measured: at most ``tuning_queries`` of the queries are answered by brute force over all rows.
+        At most ``tuning_queries`` of the queries are answered by brute force over all rows. If a top can keep
+        queries away from some shards, it is allowed half of the misses.
         """
-        sample = _usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(tuning_queries)
-        needed = self._search(sample, 1, count, budget=None).select("budget").toArrow()["budget"].to_numpy()
-        measured = int(np.quantile(needed, recall, method="higher")) if len(needed) else 0
+        sample = stage(_usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(tuning_queries), "queries")
+        truth, top = self._search(sample, Top(), count, budget=None).toArrow(), Top()
+        if len(truth):
+            top = Top.cheapest(truth["cosine"].to_numpy(), self.shards, math.sqrt(recall))
+        visits_saved = F.sum(F.col("queries") * (self.shards / top.trees - F.col("shards")))
+        if top.bits and (self._cells(sample, top).agg(visits_saved).first()[0] or 0) > 0:
+            truth, recall = self._search(sample, top, count, budget=None).toArrow(), math.sqrt(recall)
+        else:
+            top = Top()
+        measured = int(np.quantile(truth["budget"].to_numpy(), recall, method="higher")) if len(truth) else 0
         # A row has one entry per tree, so this many hold enough rows besides the query's own.
-        return max(measured, self.trees * (count + 1))
+        return top, max(measured, self.trees * (count + 1))
 
     def nearest(
         self, queries: DataFrame, count: int, recall: float = TARGET_RECALL, tuning_queries: int = TUNING_QUERIES
@@ -134,6 +206,12 @@ class VectorIndex:
         and a query never finds its own id. An empty index or no queries give no rows.
         """
         asked = stage(_usable(queries), "queries")
-        size, cores = asked.count(), asked.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, math.ceil(2 * size / self.rows_per_shard), min(cores // self.shards, size // 256))
-        return self._search(asked, blocks, count, self.budget_for(asked, count, recall, tuning_queries)).drop("budget")
+        top, budget = self.tune(asked, count, recall, tuning_queries)
+        found = self._search(asked, top, count, budget)
+        if top.bits:
+            # A query whose cells hold too few rows ascends to the root.
+            found = stage(found, "neighbours")
+            served = found.where(F.col("rank") == count).select("query_id")
+            others = asked.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            found = found.join(served, "query_id", "left_semi").unionByName(self._search(others, Top(), count, budget))
+        return found.select("query_id", "rank", "vec_id", "score")

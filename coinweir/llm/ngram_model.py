@@ -3,17 +3,30 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
+from coinweir.folders import escape_glob
 from coinweir.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shard_of
 from coinweir.llm.columns import carried, columns_except
-from coinweir.llm.tasks import SLICE_BYTES, as_lists, map_batches, map_texts, readable, text_slices
+from coinweir.llm.saving import load_arrays, save_arrays
+from coinweir.llm.tasks import (
+    SLICE_BYTES,
+    as_binaries,
+    as_lists,
+    map_batches,
+    map_texts,
+    readable,
+    task_count,
+    text_slices,
+)
 from coinweir.llm.unigrams import ADDED_COUNT, TokenCounts, split_tokens
 from coinweir.llm.words import ngram_hashes, preceding, sum_by_text
 from coinweir.workspace import stage
@@ -25,6 +38,7 @@ NGRAMS_PER_SHARD = 1_000_000
 MAX_BROADCAST_BYTES = 128 * 1024**2
 
 _NGRAMS_COUNTED_AT_ONCE = 4_000_000
+_SHARDS_PER_TASK = 4
 _SCORED_BYTES = SLICE_BYTES // 2
 
 
@@ -35,13 +49,16 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return ngram_hashes(hashes[indices], bounds, order), bounds
 
 
+def _distinct_ngrams(texts: pa.Array, order: int) -> np.ndarray:
+    keys = np.sort(np.concatenate(_ngrams(texts, order)[0]))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
 def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordBatch:
     """One row per shard with its part of the sorted ``keys`` and of their values, packed as bytes."""
     present, firsts = np.unique(shard_of(keys, shards), return_index=True)
-    packed = {
-        name: pa.array([part.tobytes() for part in np.split(column, firsts[1:])], pa.binary())
-        for name, column in {"keys": keys, **values}.items()
-    }
+    bounds = np.append(firsts, len(keys))
+    packed = {name: as_binaries(column, bounds) for name, column in {"keys": keys, **values}.items()}
     return pa.record_batch({"shard": present, **packed})
 
 
@@ -119,7 +136,6 @@ class NgramModel:
         corpus and ten ``bits_per_entry`` always mean about 2% false positives.
         """
         tokens = TokenCounts.of(docs)
-        cores = docs.sparkSession.sparkContext.defaultParallelism
         shards = max(1, math.ceil(order * tokens.total / ngrams_per_shard))
 
         def build(partial: pa.Table) -> pa.Table:
@@ -127,11 +143,27 @@ class NgramModel:
             blocks = build_shard(keys, np.bincount(which, _unpacked(partial["counts"], np.uint32)), bits_per_entry)
             return pa.table({"shard": partial["shard"][:1], "size": [len(blocks)], "blocks": [blocks.tobytes()]})
 
-        partial = _partial_counts(docs, order, shards).repartition(max(cores, shards // 4), "shard")
+        partial = _partial_counts(docs, order, shards).repartition(task_count(docs, shards // _SHARDS_PER_TASK), "shard")
         table = partial.groupBy("shard").applyInArrow(build, "shard bigint, size bigint, blocks binary")
         smoothing = _Smoothing(order, prior_weight, tokens.smoothed_total, tokens.texts)
         return cls(tokens, stage(table, "ngram-filter"), shards, smoothing)
 
+    def save(self, folder: str) -> None:
+        """Keep the model in a new ``folder``."""
+        self.tokens.table.write.parquet(f"{folder}/tokens")
+        self.table.write.parquet(f"{folder}/filter")
+        sizes = [self.shards, self.smoothing.order]
+        save_arrays(f"{folder}/settings", sizes=sizes, prior=[self.smoothing.prior_weight])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
+        """The model that was saved in ``folder``."""
+        tokens = TokenCounts.of_table(spark.read.parquet(f"{escape_glob(folder)}/tokens"))
+        saved = load_arrays(spark, f"{folder}/settings")
+        shards, order = saved["sizes"].tolist()
+        smoothing = _Smoothing(order, saved["prior"].item(), tokens.smoothed_total, tokens.texts)
+        return cls(tokens, spark.read.parquet(f"{escape_glob(folder)}/filter"), shards, smoothing)
+
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Add to each row its ``score``, the log10 probability of its whole text and the end token.
 
@@ -171,7 +203,7 @@ class NgramModel:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, texts in zip(batch["bundle"], batch["texts"]):
-                    asked = _by_shard(np.unique(np.concatenate(_ngrams(texts.values, smoothing.order)[0])), shards)
+                    asked = _by_shard(_distinct_ngrams(texts.values, smoothing.order), shards)
                     yield asked.append_column("bundle", pa.repeat(number, len(asked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +218,8 @@ class NgramModel:
         bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
         questions = map_batches(bundles.select("bundle", "texts"), ask, "shard bigint, keys binary, bundle bigint")
         queued = self.table.drop("size").unionByName(questions, allowMissingColumns=True)
-        queued = queued.repartition(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+        dealt = queued.repartition(task_count(docs, shards // _SHARDS_PER_TASK), "shard")
+        queued = dealt.sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
         answers = map_batches(queued, _answer, "bundle bigint, shard bigint, levels binary")
         in_order = F.array_sort(F.collect_list(F.struct("shard", "levels")))["levels"]
         answered = bundles.hint("merge").join(answers.groupBy("bundle").agg(in_order.alias("answers")), "bundle")
@@ -198,15 +231,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Probe each shard, which arrives just ahead of the questions for it."""
     shard = None
     for batch in batches:
-        levels = []
-        for number, blocks, keys in zip(*(batch[name].to_pylist() for name in ("shard", "blocks", "keys"))):
-            if number != shard:
-                content = np.frombuffer(blocks or b"", np.uint64)
-                shard, held = number, LogFrequencyFilter(content, np.array([0, len(content)]))
-            levels.append(None if keys is None else held.levels(np.frombuffer(keys, np.uint64)).tobytes())
-        yield batch.select(["bundle", "shard"]).append_column("levels", pa.array(levels, pa.binary())).drop_null()
+        numbers = batch["shard"].to_numpy()
+        for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
+            if numbers[start] != shard:
+                blocks = _unpacked(batch["blocks"][start:stop].drop_null(), np.uint64)
+                shard, held = numbers[start], LogFrequencyFilter(blocks, np.array([0, len(blocks)]))
+            asked = batch[start:stop].drop_columns("blocks").drop_null()
+            bounds = np.concatenate([[0], np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)])
+            levels = as_binaries(held.levels(_unpacked(asked["keys"], np.uint64)), bounds)
+            yield asked.select(["bundle", "shard"]).append_column("levels", levels)
 
 
 def _score_from_answers(smoothing: _Smoothing, texts: pa.Array, answers: pa.Array) -> pa.Array:
-    asked, levels = np.unique(np.concatenate(_ngrams(texts, smoothing.order)[0])), _unpacked(answers, np.uint8)
-    return smoothing.log_probabilities(texts, lambda keys: levels[np.searchsorted(asked, keys)])
+    asked, levels = pa.array(_distinct_ngrams(texts, smoothing.order)), _unpacked(answers, np.uint8)
+    return smoothing.log_probabilities(texts, lambda keys: levels[pc.index_in(keys, asked).to_numpy()])

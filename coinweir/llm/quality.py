@@ -11,11 +11,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir.llm.columns import columns_except
-from coinweir.llm.learning import fit_calibration, fit_logistic, labelled_sample, sigmoid
+from coinweir.llm.learning import draw, fit_calibration, fit_logistic, labelled_sample, sigmoid, texts_of
+from coinweir.llm.saving import load_arrays, save_arrays
 from coinweir.llm.tasks import CHARACTER_SLICE_BYTES, as_lists, map_texts
 from coinweir.llm.words import (
     Characters,
@@ -37,6 +38,7 @@ SCORE_AT_CUT = 0.3
 _LOWER, _UPPER, _DIGIT, _SPACE, _LINE_BREAK, _SENTENCE_END, _CLAUSE_MARK, _SYMBOL = _KINDS = range(8)
 _WORD_LENGTHS = 12
 _REPEAT_ORDER = 3
+_FEATURES = 2 * (len(_KINDS) ** 2 + _WORD_LENGTHS + _REPEAT_ORDER + 1) + 1
 _RIDGE_PER_PAIR = 1e-3
 # Quantiles are exact on strengths rounded down to steps, of which there are at most 51,201.
 _STEPS_PER_UNIT = 128
@@ -95,14 +97,24 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([shares, np.sqrt(shares), np.log1p(np.diff(tokens.bounds)) / 10])
 
 
-def bradley_terry(features: np.ndarray, preferred: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Feature weights from pairs of row numbers, by logistic loss on the differences of the pairs' features."""
+def _collect_features(sample: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """The column ``key`` and the features of a bounded sample's texts."""
+
+    def feature_lists(texts: pa.Array) -> pa.Array:
+        return as_lists(text_features(texts).astype(np.float32).ravel(), np.arange(len(texts) + 1) * _FEATURES)
+
+    table = sample.select(key, map_texts(feature_lists, "array<float>", "text", CHARACTER_SLICE_BYTES)).toArrow()
+    return table[key].to_numpy(), table[1].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+
+
+def bradley_terry(features: np.ndarray, preferred: np.ndarray, other: np.ndarray, counts=1) -> np.ndarray:
+    """Feature weights from pairs of row numbers, seen ``counts`` times, by logistic loss on their differences."""
     # The floor keeps a feature that hardly varies from being blown up.
     scale = features.std(axis=0) + 0.02
     differences = features[preferred]
     differences -= features[other]
     differences /= scale
-    return fit_logistic(differences, np.ones(len(differences)), _RIDGE_PER_PAIR * len(differences)) / scale
+    return fit_logistic(differences, np.ones(len(differences)), _RIDGE_PER_PAIR * len(differences), counts) / scale
 
 
 def _poor_share(log_odds: np.ndarray, counts: np.ndarray) -> float:
@@ -134,24 +146,45 @@ class QualityRanker:
         They are drawn from a :func:`labelled_sample` of at most ``max_examples``, in which copies count
         once. Only the sample's features are collected. Without both labels the ranker has no weights.
         """
-
-        def feature_lists(texts: pa.Array) -> pa.Array:
-            features = text_features(texts)
-            return as_lists(features.astype(np.float32).ravel(), np.arange(len(texts) + 1) * features.shape[1])
-
-        described = map_texts(feature_lists, "array<float>", "text", CHARACTER_SLICE_BYTES)
-        sample = labelled_sample(docs, labels, max_examples).select("label", described.alias("features")).toArrow()
-        if len(sample["label"].unique()) < 2:
+        marks, features = _collect_features(labelled_sample(docs, labels, max_examples), "label")
+        if len(set(marks)) < 2:
             return cls()
-        features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-        examples = np.unique(np.column_stack([sample["label"].to_numpy().astype(np.float32), features]), axis=0)
+        examples = np.unique(np.column_stack([marks.astype(np.float32), features]), axis=0)
         marks, features = examples[:, 0].astype(int), examples[:, 1:].astype(float)
-        draw = np.random.default_rng(0).choice
-        weights = bradley_terry(features, draw(np.flatnonzero(marks), pairs), draw(np.flatnonzero(marks == 0), pairs))
+        pick = np.random.default_rng(0).choice
+        weights = bradley_terry(features, pick(np.flatnonzero(marks), pairs), pick(np.flatnonzero(marks == 0), pairs))
         slope, intercept = fit_calibration(features @ weights, marks)
         prior = math.log(marks.mean() / (1 - marks.mean()))
         return cls(weights, slope, intercept - prior) if slope > 1e-6 else cls()
 
+    @classmethod
+    def from_preferences(cls, docs: DataFrame, preferences: DataFrame, max_pairs: int = PAIRS) -> "QualityRanker":
+        """Learn from at most ``max_pairs`` judgements that the document ``preferred_id`` is better than ``other_id``.
+
+        Judgements may repeat and contradict each other. Those that name no known document are ignored.
+        They don't say what is good enough, so without a ``reject_share`` that means beating the median judged text.
+        """
+        drawn = stage(draw(preferences.groupBy("preferred_id", "other_id").count().dropna(), max_pairs), "preferences")
+        named = drawn.selectExpr("explode(array(preferred_id, other_id)) AS doc_id").distinct()
+        ids, features = _collect_features(texts_of(docs, named).orderBy("doc_id"), "doc_id")
+        judged = np.array(sorted(drawn.collect()), np.int64).reshape(-1, 3)
+        judged = judged[np.isin(judged[:, :2], ids).all(axis=1)]
+        if not len(judged):
+            return cls()
+        preferred, other = np.searchsorted(ids, judged[:, :2].T)
+        weights = bradley_terry(features.astype(float), preferred, other, counts=judged[:, 2])
+        return cls(weights, intercept=-float(np.median(features @ weights)))
+
+    def save(self, folder: str) -> None:
+        """Keep the ranker in a new ``folder``."""
+        save_arrays(folder, weights=np.atleast_1d(self.weights), line=[self.slope, self.intercept])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityRanker":
+        """The ranker that was saved in ``folder``."""
+        saved = load_arrays(spark, folder)
+        return cls(saved["weights"], *saved["line"].tolist())
+
     def strength(self, text: Column | str = "text") -> Column:
         """A whole text's place on the Bradley-Terry scale. Null counts as empty."""
         weights = self.weights

@@ -16,6 +16,7 @@ SLICE_BYTES = 4 * 1024**2
 # Work on single characters needs some forty bytes for each.
 CHARACTER_SLICE_BYTES = 256 * 1024
 
+_MAX_TASKS = 200_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -34,6 +35,11 @@ def prepare_workers() -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
+def task_count(rows: DataFrame, groups: int) -> int:
+    """How many partitions to deal so many groups into, each of which is few bytes but much work."""
+    return min(max(groups, 2 * rows.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS)
+
+
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and with bytes that aren't UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -92,3 +98,9 @@ def list_parts(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
 def as_lists(items: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """The inverse of :func:`list_parts`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
+
+
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of numbers as its bytes, which Spark moves far faster than a list."""
+    buffers = None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

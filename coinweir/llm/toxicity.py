@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir.llm.columns import with_fields
 from coinweir.llm.learning import fit_calibration, labelled_sample, sigmoid
+from coinweir.llm.saving import load_arrays, save_arrays
 from coinweir.llm.tasks import CHARACTER_SLICE_BYTES, as_lists, list_parts, map_batches, map_texts, text_slices
 from coinweir.llm.words import find_tokens, mix, ngram_hashes, owners, split_characters, sum_by_text
 from coinweir.workspace import stage
@@ -243,6 +244,20 @@ class ToxicityScanner:
         evidence = _evidence(law.log_e_values(scores, sizes, bounds), bounds)
         return cls(broadcast(lexicon), law, *fit_calibration(evidence, marks))
 
+    def save(self, folder: str) -> None:
+        """Keep the scanner in a new ``folder``."""
+        lexicon = self.lexicon.value
+        numbers = [lexicon.gap, self.law.log_rate, self.law.decay, self.slope, self.intercept]
+        save_arrays(folder, hashes=lexicon.hashes.view(np.int64), weights=lexicon.weights, numbers=numbers)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityScanner":
+        """The scanner that was saved in ``folder``."""
+        saved = load_arrays(spark, folder)
+        gap, log_rate, decay, slope, intercept = saved["numbers"].tolist()
+        lexicon = _Lexicon(saved["hashes"].view(np.uint64), saved["weights"], gap)
+        return cls(spark.sparkContext.broadcast(lexicon), _ExtremeValueLaw(log_rate, decay), slope, intercept)
+
     def _judge(self, max_e_value: float) -> Column:
         def judge(texts: pa.Array) -> pa.Array:
             found = self.lexicon.value.scan(texts)

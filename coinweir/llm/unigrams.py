@@ -54,7 +54,11 @@ class TokenCounts:
     def of(cls, docs: DataFrame) -> "TokenCounts":
         """Count every token of every row. A null or empty text has only its end."""
         partial = map_batches(docs.select(readable("text").alias("text")), _count_tokens, "token string, count bigint")
-        table = stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
+        return cls.of_table(stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts"))
+
+    @classmethod
+    def of_table(cls, table: DataFrame) -> "TokenCounts":
+        """The counts that a stored table holds."""
         totals = table.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("token") == _END, F.col("count")))).first()
         return cls(table, *(number or 0 for number in totals))
 

@@ -90,6 +90,12 @@ def test_unseen_texts_are_identified_by_all_their_words(spark, identifier):
     assert all(0.99 < score <= 1 for _, score in found)
 
 
+def test_a_saved_identifier_answers_alike(spark, identifier, pieces, tmp_path):
+    identifier.save(str(tmp_path / "languages"))
+    loaded = LanguageIdentifier.load(spark, str(tmp_path / "languages"), pieces)
+    assert identified(spark, loaded, "t", "да", None) == identified(spark, identifier, "t", "да", None)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     assert identified(spark, identifier, None, "", " \n", "12 ½ Ⅷ -- 👩 \u0301") == [("und", 0.0)] * 4
     for name, score in identified(spark, identifier, "漢", "12x34", "ʰ", "\U00020000"):

@@ -95,6 +95,13 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rows, trai
     assert bag(model.score(docs, max_broadcast_bytes=-1)) == bag(model.score(docs))
 
 
+def test_a_saved_model_scores_alike(spark, rows, tmp_path):
+    docs = frame(spark, DOCS, rows)
+    model = NgramModel.fit(docs, order=3, prior_weight=7.5)
+    model.save(str(tmp_path / "model"))
+    assert bag(NgramModel.load(spark, str(tmp_path / "model")).score(docs)) == bag(model.score(docs))
+
+
 def test_the_filter_grows_with_the_corpus_and_knows_word_order(spark):
     pick = random.Random(2)
     phrases = [" ".join(pick.sample(PLAIN_WORDS, 5)) for _ in range(400)]

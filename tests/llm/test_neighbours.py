@@ -5,7 +5,7 @@ import pytest
 
 from coinweir.llm import queries
 from coinweir.llm.forest import HASH_BITS, Forest
-from coinweir.llm.neighbours import VectorIndex
+from coinweir.llm.neighbours import Top, VectorIndex
 from tests.builders import frame
 from tests.compare import tuples
 from tests.llm.corpus import stored
@@ -84,6 +84,31 @@ def test_recall_over_several_shards_and_blocks(spark, make):
     assert recall(tuples(index.nearest(rows.where("vec_id % 20 = 0"), 10, tuning_queries=50)), vectors, 10) >= 0.9
 
 
+def test_the_closer_the_neighbours_the_fewer_shards_a_query_visits():
+    tops = [Top.cheapest(np.array([cosine]), shards=40_000, recall=0.98) for cosine in (0, 0.7, 0.95, 1)]
+    visits = [40_000 * top.trees / 2**top.bits for top in tops]
+    assert tops[0] == Top() and visits == sorted(visits, reverse=True)
+    assert visits[2] < 30 and visits[3] < 2
+
+
+def test_queries_are_routed_to_tight_clusters_and_one_in_an_empty_cell_ascends_to_the_root(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(40, 24)).repeat(100, axis=0) + 0.02 * draw.normal(size=(4000, 24))
+    rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    index = VectorIndex.build(rows, trees=8, shard_bytes=15_000)
+    top, budget = index.tune(rows.where("vec_id % 20 = 0"), 10, tuning_queries=30)
+    assert top.trees / 2**top.bits < 0.1
+
+    class Tuned(VectorIndex):
+        def tune(self, *arguments):
+            return top._replace(bits=12), budget
+
+    strangers = frame(spark, VECTORS, list(enumerate(draw.normal(size=(5, 24)).tolist(), 9000)))
+    found = tuples(Tuned(**vars(index)).nearest(rows.where("vec_id % 20 = 0").union(strangers), 10))
+    assert len(found) == 205 * 10
+    assert recall(found, vectors, 10) >= 0.9
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [2, 5]), (1, [2, 5]), (2, [2, -1]), (3, [-1, 0]), (4, [0, 1]), (4, [3, 0])]
     unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, math.nan]), (10, [-math.inf, 1])]

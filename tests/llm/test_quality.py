@@ -63,6 +63,18 @@ def test_a_given_share_is_cut_at_its_quantile_and_ties_stay_together(spark, rank
     assert 1 < ranker.cut(tied, 0.3) < 2 < ranker.cut(tied, 0.7) < 3
 
 
+def test_a_ranker_learns_from_contradictory_judgements_and_can_be_saved(spark, tmp_path):
+    pick = random.Random(5)
+    docs = frame(spark, DOCS, [(doc_id, (junk if doc_id < 20 else prose)(pick, 100)) for doc_id in range(80)])
+    right = [(pick.randrange(20, 60), pick.randrange(15)) for _ in range(60)]
+    judgements = [*right * 4, *(pair[::-1] for pair in right), (None, 1), (1, 999)]
+    preferences = frame(spark, "preferred_id bigint, other_id bigint", judgements)
+    QualityRanker.from_preferences(docs, preferences).save(str(tmp_path / "ranker"))
+    kept = QualityRanker.load(spark, str(tmp_path / "ranker")).drop_poor(docs, reject_share=0.25)
+    assert sorted(tuples(kept.select("doc_id"))) == list(zip(range(20, 80)))
+    assert QualityRanker.from_preferences(docs, preferences.limit(0)) == QualityRanker()
+
+
 def test_junk_at_the_end_of_a_very_long_text_counts(spark, ranker):
     start = prose(random.Random(3), 50_000)
     docs = frame(spark, DOCS, [(1, start), (2, start + " BUY!! $$$" * 50_000), (3, None), (4, "")])

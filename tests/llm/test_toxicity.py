@@ -73,6 +73,12 @@ def test_length_and_the_other_words_of_a_much_copied_rant_make_nothing_toxic(spa
     assert rows[0].score < 0.1 and not any(row.passages for row in rows)
 
 
+def test_a_saved_scanner_judges_alike(spark, scanner, tmp_path):
+    scanner.save(str(tmp_path / "scanner"))
+    loaded, texts = ToxicityScanner.load(spark, str(tmp_path / "scanner")), (rant(random.Random(5), 50), "ta")
+    assert judged(spark, loaded, *texts) == judged(spark, scanner, *texts)
+
+
 def test_only_toxic_rows_are_dropped(spark, scanner):
     pick = random.Random(4)
     clean = [(1, prose(pick, 50))] * 2 + [(None, None)]
