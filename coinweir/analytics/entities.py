@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinweir.functions.numbers import finite, parse_number
+from coinweir.functions.text import without_repeats
 from coinweir.functions.times import parse_time, utc_day
-from coinweir.operators.evaluation import with_computed_once, with_required
+from coinweir.operators.evaluation import with_required
 from coinweir.operators.latest import newest_per
 from coinweir.operators.normalize import merge_epoch_column
 from coinweir.schemas import RECEIPT_ORDER
@@ -50,15 +51,9 @@ def mentions(with_tickers: DataFrame) -> DataFrame:
     If the articles have ``scores`` or ``relevances``, the ticker's first entry gives the numbers
     ``score`` and ``relevance``.
     """
-    # Only lists with repeats are sorted, which puts each ticker's first place ahead of its others.
-    has_repeats = F.array_size(F.array_distinct("tickers")) < F.array_size("tickers")
-    in_order = F.expr("sort_array(transform(tickers, (ticker, place) -> struct(ticker, place)))")
-    first_places = F.expr("filter(entries, (e, i) -> e.ticker IS DISTINCT FROM get(entries, i - 1).ticker).place")
-    every_place = F.when(F.array_size("tickers") > 0, F.sequence(F.lit(0), F.array_size("tickers") - 1))
     firsts = (
-        with_computed_once(with_tickers, "entries", F.when(has_repeats, in_order))
-        .withColumn("place", F.explode(F.coalesce(first_places, every_place)))
-        .withColumn("ticker", F.get("tickers", F.col("place")))
+        with_tickers.withColumn("tickers", without_repeats(F.col("tickers")))
+        .select("*", F.posexplode_outer("tickers").alias("place", "ticker"))
         .where("ticker IS NOT NULL")
     )
     numbers = {
@@ -66,7 +61,7 @@ def mentions(with_tickers: DataFrame) -> DataFrame:
         for name in ("score", "relevance")
         if f"{name}s" in with_tickers.columns
     }
-    return firsts.withColumns(numbers).drop("tickers", "scores", "relevances", "entries", "place")
+    return firsts.withColumns(numbers).drop("tickers", "scores", "relevances", "place")
 
 
 def usable_readings(received: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ VOLATILITY_DAYS = 30
 TRADING_DAYS_PER_YEAR = 365
 UNTAGGED = "(none)"
 
+_SHORT_LIST = 2000
+
 
 def daily_bars(snapshots: DataFrame) -> DataFrame:
     """Open, high, low and close per UTC day. A level that was polled many times is one tick."""
@@ -143,16 +145,15 @@ def monthly_weights(snapshots: DataFrame) -> DataFrame:
     """
     timed = entities.timed_snapshots(_ids_and_weights(snapshots))
     baskets = newest_per(timed, ["time"], ["ids", "weights"], ["fetch_id"])
-    by_weight = F.sort_array(F.arrays_zip(F.transform("weights", finite).alias("weights"), "ids"), asc=False)
-    ranked = with_computed_once(_each_coin_once(baskets).where("array_size(ids) > 0"), "ranking", by_weight)
-    # The places at which the weight falls, and the end. All coins between two of them share a rank.
-    steps = F.expr("""filter(sequence(0, array_size(ranking)),
-        i -> get(ranking, i).weights IS DISTINCT FROM get(ranking, i - 1).weights)""")
+    ranked = _each_coin_once(baskets).withColumns({"ranking": _heaviest_first(), "month": utc_month(F.col("time"))})
+    # Scanning the ranking for each coin is quickest in short lists, but long ones are searched by halving.
+    by_halving = F.expr("""transform(weights, weight -> 1 + aggregate(sequence(30, 0), 0, (heavier, power) ->
+        heavier + if(get(ranking, heavier + shiftleft(1, power) - 1) > weight, shiftleft(1, power), 0)))""")
+    rank = F.coalesce(F.get("ranks", F.col("place")), F.array_position("ranking", F.col("weight")).cast("int"))
     return (
-        with_computed_once(ranked.withColumn("month", utc_month(F.col("time"))), "steps", steps)
-        .select("*", F.posexplode("steps").alias("step", "first"))
-        .withColumn("place", F.expr("explode(sequence(first, get(steps, step + 1) - 1))"))
-        .selectExpr("time", "month", "first + 1 AS rank", "ranking[place].ids coin_id", "ranking[place].weights weight")
+        _holdings(ranked.withColumn("ranks", F.when(F.array_size("weights") > _SHORT_LIST, by_halving)))
+        .where("weight IS NOT NULL")
+        .withColumn("rank", rank)
         .groupBy("coin_id", "month")
         .agg(
             F.count("*").alias("snapshot_count"),

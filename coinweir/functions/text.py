@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coinweir.functions.json_values import let
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that distinct non-Latin letters stay distinct."""
@@ -36,6 +38,21 @@ def join_distinct(items: Column) -> Column:
     return F.concat_ws(",", F.array_distinct(items))
 
 
+def without_repeats(items: Column) -> Column:
+    """The list with null in place of each item that it had before. Only lists that have any are sorted."""
+
+    def firsts(in_order: Column) -> Column:
+        def if_first(entry: Column, number: Column) -> Column:
+            is_repeat = entry["item"].eqNullSafe(F.get(in_order, number - 1)["item"])
+            return F.struct(entry["place"], F.when(~is_repeat, entry["item"]).alias("item"))
+
+        return F.sort_array(F.transform(in_order, if_first))["item"]
+
+    placed = F.transform(items, lambda item, place: F.struct(item.alias("item"), place.alias("place")))
+    has_repeats = F.array_size(F.array_distinct(items)) < F.array_size(items)
+    return F.when(has_repeats, let(F.sort_array(placed), firsts)).otherwise(items)
+
+
 def list_length(items: Column) -> Column:
     """The length of a list, a null list counting as empty."""
     return F.coalesce(F.array_size(items), F.lit(0))

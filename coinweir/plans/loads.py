@@ -39,7 +39,7 @@ def run_daily(files: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """The daily run: load the newest file of each of the six feeds, and report on each.
 
     If that file is empty or rejected, the feed publishes nothing. An older file never stands in,
-    since its rows are in the warehouse already.
+    since its rows are in the warehouse already. Only a file that a stopped run had begun is finished first.
     """
     return _load_newest(landing.daily_files(files), DAILY_FEEDS, lake, warehouse)
 
@@ -65,8 +65,20 @@ def _load_newest(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse:
     def load(feed: Feed) -> DataFrame:
         return load_files(chosen.where(F.col("feed") == feed.name).coalesce(1), feed, lake, warehouse)
 
+    resumed = _finish_stopped(files.where(~F.col("path").isin(*newest.values())), feeds, lake, warehouse)
     reports = run_together(spark, [partial(load, feed) for feed in feeds if feed.name in newest])
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, resumed + reports)
+
+
+def _finish_stopped(files: DataFrame, feeds: Sequence[Feed], lake: Lake, warehouse: Warehouse) -> list[DataFrame]:
+    """Load the files that stopped runs began and newer ones have overtaken, and report those that gave rows."""
+    named = landing.with_file_id(files)
+    return [
+        load_files(named.where(F.col("file_id") == file_id), feed, lake, warehouse).where("status = 'loaded'")
+        for file_id in lake.unfinished()
+        for feed in feeds
+        if file_id.startswith(f"{feed.name}-{feed.folder}-")
+    ]
 
 
 def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -128,16 +140,23 @@ def _load(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> Dat
         load = _summarize(documents, feed)
         if load.id is None:
             return empty_table(spark, SIDE_TABLES["load_log"])
+        if load.files_with_rows == 1 and feed.snapshot_per_file:
+            lake.note_begun(load.id, load.newest)
         run_together(spark, _lake_writes(documents, rows, feed, lake, load))
-        published = documents.where("file_rows > 0")
-        if load.files_with_rows:
-            if feed.is_full_history:
-                is_newest = F.col("file_id") == _newest_full_history(published, feed, lake)
-                rows, published = rows.where(is_newest), published.where(is_newest)
-            published = publish_files(rows, published.select("file_id"), load.id, feed, warehouse)
+        published = _publish(parsed, load, feed, lake, warehouse)
         return lake.record("load_log", load.id, _outcomes(parsed, published, feed))
 
 
+def _publish(parsed: DataFrame, load: Row, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Give the warehouse what it lacks of this load, and return those files."""
+    rows, offered = parsed.where("is_row"), parsed.where("NOT is_row AND file_rows > 0").select(*FILE_ORDER, "file_id")
+    if load.newest is None or feed.is_full_history and _is_superseded(offered, load.newest, feed, lake):
+        return offered.limit(0)
+    if feed.is_full_history:
+        rows, offered = (table.where(F.col("file_id") == load.newest) for table in (rows, offered))
+    return publish_files(rows, offered, load.id, feed, warehouse)
+
+
 def _parsed(files: DataFrame, feed: Feed) -> DataFrame:
     """The files' flat rows, and one row more for each file, so that empty and rejected ones leave a trace."""
     documents = with_typed_records(files, feed.record_schema, feed.name)
@@ -154,30 +173,31 @@ def _summarize(documents: DataFrame, feed: Feed) -> Row:
         feed.load_id().alias("id"),
         F.count("problem").alias("rejected_files"),
         F.count_if(F.col("file_rows") > 0).alias("files_with_rows"),
+        F.max_by("file_id", F.when(F.col("file_rows") > 0, F.struct(*FILE_ORDER))).alias("newest"),
     ).first()
 
 
-def _newest_full_history(arrived: DataFrame, feed: Feed, lake: Lake) -> str:
-    """The id of the newest file in the lake. An older one that turns up late must not replace it."""
-    files, log = arrived.select(*FILE_ORDER, "file_id"), lake.log_of(feed.name, feed.folder)
-    if log is not None:
-        others = log.where("status = 'loaded'").join(arrived, "path", "left_anti")
-        files = files.unionByName(others.select(*files.columns))
-    return files.agg(F.max_by("file_id", F.struct(*FILE_ORDER))).first()[0]
+def _is_superseded(arrived: DataFrame, newest: str, feed: Feed, lake: Lake) -> bool:
+    """Whether the lake has a newer file than all that ``arrived``. An older full history must not replace it."""
+    log = lake.log_of(feed.name, feed.folder)
+    if log is None:
+        return False
+    others = log.where("status = 'loaded'").join(arrived, "path", "left_anti").select(*arrived.columns)
+    return arrived.union(others).agg(F.max_by("file_id", F.struct(*FILE_ORDER))).first()[0] != newest
 
 
 def _outcomes(parsed: DataFrame, published: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its status, the number and time span of its flat rows, and whether this load published it."""
-    marks = published.selectExpr("file_id", "true AS was_published")
     row_count = F.count_if("is_row")
     status = F.when(F.count("problem") > 0, "rejected").when(row_count == 0, "empty").otherwise("loaded")
-    files = parsed.groupBy(F.lit(feed.name).alias("feed"), *FILE_ORDER, "file_id").agg(
+    marked = parsed.unionByName(published.withColumn("was_published", F.lit(True)), allowMissingColumns=True)
+    return marked.groupBy(F.lit(feed.name).alias("feed"), *FILE_ORDER, "file_id").agg(
         status.alias("status"),
         row_count.alias("row_count"),
         F.min(feed.time()).alias("first_time"),
         F.max(feed.time()).alias("last_time"),
+        (F.count("was_published") > 0).alias("was_published"),
     )
-    return files.join(marks, "file_id", "left").fillna(False, "was_published")
 
 
 def _as_snapshots(rows: DataFrame, feed: Feed, load_id: str) -> DataFrame:

@@ -16,13 +16,13 @@ from coinweir.workspace import checkpoint
 
 
 def publish_files(rows: DataFrame, files: DataFrame, load_id: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Publish the lake ``rows`` of those ``files`` that the warehouse lacks, and return their ``file_id``."""
+    """Of one or more ``files``, publish the lake ``rows`` of those that the warehouse lacks, and return those."""
     held = warehouse.published(feed.table)
     if not held.isEmpty() and not files.join(held, "file_id", "left_semi").isEmpty():
         files = checkpoint(files.join(held, "file_id", "left_anti"))
-        rows = lookup_join(rows, files, ["file_id"])
-    if files.isEmpty():
-        return files
+        if files.isEmpty():
+            return files
+        rows = lookup_join(rows, files.select("file_id"), ["file_id"])
     if feed.is_full_history:
         warehouse.replace(feed.table, feed.mart(rows), files)
     else:

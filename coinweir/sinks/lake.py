@@ -5,6 +5,7 @@ Below its root lie::
     <feed>/<folder>/snapshot_name=<stem>/   flat rows; those of many ingested files as batch-<id>
     quarantine/load_id=<id>/                rejected files, each with its reason
     incomplete/load_id=<id>/                loaded rows that lack a field
+    begun/<id>@<file id>                    an empty marker for each load of a single file
     load_log/load_id=<id>/                  what became of each file
     exports/<feed>/<folder>/quoted/<id>/    CSV copies of history loads
     exports/news/<folder>/plain/latest/     the news rows of the latest load, as CSV
@@ -211,6 +212,18 @@ class Lake:
             return None
         return self.spark.read.schema(SIDE_TABLES["load_log"]).parquet(f"{folders.escape_glob(self.root)}/{parts}")
 
+    def note_begun(self, load_id: str, file_id: str) -> None:
+        """Mark that a single file's load is about to write, so that a later run can finish it after a stop."""
+        marker = f"{self.root}/begun/{load_id}@{file_id}"
+        if not folders.exists(self.spark, marker):
+            folders.create_marker(self.spark, marker)
+
+    def unfinished(self) -> list[str]:
+        """The ids of the files whose marked load never reached the log."""
+        begun = [marker.rpartition("/")[2].split("@") for marker in folders.matching(self.spark, self.root, "begun/*")]
+        logged = {part.split("/")[-2] for part in folders.matching(self.spark, self.root, "load_log/*/part-00000*")}
+        return [file_id for load_id, file_id in begun if f"load_id={load_id}" not in logged]
+
     def quoted_csv_folder(self, feed: str, folder: str, load_id: str) -> str:
         """Where one load's fully quoted CSV copy goes."""
         return f"{self.root}/exports/{feed}/{folder}/quoted/{load_id}"

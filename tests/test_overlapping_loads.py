@@ -105,6 +105,14 @@ def test_a_stopped_run_is_made_good_after_more_files_have_landed(site, monkeypat
     assert site.values() == [1, 2, 3]
 
 
+def test_a_stopped_daily_run_is_finished_though_a_newer_file_has_landed(site, monkeypatch):
+    site.land("daily/1", 1)
+    stopped(monkeypatch, FolderWarehouse, "append", lambda: site.run(loads.run_daily))
+    site.land("daily/2", 2, day=2)
+    assert site.run(loads.run_daily) == {"1": ("loaded", 1), "2": ("loaded", 1)}
+    assert site.values() == [1, 2] and not site.lake.unfinished()
+
+
 def test_a_rerun_opens_only_the_changed_files(site):
     site.land("daily/1", 1)
     site.run(loads.load_all, MOOD)

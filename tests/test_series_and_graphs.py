@@ -1,6 +1,7 @@
 """The distributed algorithms against brute force."""
 
 import random
+from bisect import bisect
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, permutations
@@ -8,6 +9,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from coinweir.analytics.index import monthly_weights
 from coinweir.operators import graph, selection, series
 from tests.builders import frame
 from tests.compare import assert_same_rows, bag, tuples
@@ -119,3 +121,11 @@ def test_a_basket_of_20_000_counts_in_full_though_each_item_has_a_partner_outsid
     ranked = graph.page_rank(frame(spark, "items array<int>, weight bigint", baskets), iterations=2, damping=0.85)
     assert bag(ranked.select("neighbour_count", "link_weight")) == {(20_000, 20_000): 20_000, (1, 1): 20_000}
     assert ranked.groupBy().sum("score").first()[0] == pytest.approx(1)
+
+
+def test_ranks_in_a_very_long_list_count_the_strictly_heavier_coins(spark):
+    coins = [{"id": coin, "weight": coin // 3 if coin % 10 else None} for coin in range(30_000)]
+    snapshots = frame(spark, "index_snapshots", [{"last_update": "20250101T000000", "constituents": coins}])
+    weights = sorted(coin["weight"] for coin in coins if coin["weight"] is not None)
+    expected = {coin: 1 + len(weights) - bisect(weights, coin // 3) for coin in range(30_000) if coin % 10}
+    assert dict(tuples(monthly_weights(snapshots).select("coin_id", "best_rank"))) == expected
