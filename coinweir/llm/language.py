@@ -28,6 +28,8 @@ ITERATIONS = 3
 MAX_LANGUAGES = 512
 
 _ADDED_COUNT = 0.01
+# The share of a text's words that may come from any language, as names and quotations do.
+_FOREIGN_SHARE = 0.1
 _LATTICE_BYTES = 32 * 1024
 
 
@@ -42,6 +44,12 @@ def letter_words(texts: pa.Array) -> Words:
     return Words(trimmed.dictionary, indices[indices >= 0], bounds_without(indices < 0, bounds))
 
 
+def _with_foreign_words(by_word: np.ndarray) -> np.ndarray:
+    """Bound what one word can say, or a short quotation in another alphabet would outweigh all the rest."""
+    relative = np.exp(by_word - by_word.max(axis=1, keepdims=True))
+    return np.log((1 - _FOREIGN_SHARE) * relative + _FOREIGN_SHARE * relative.mean(axis=1, keepdims=True))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
@@ -137,7 +145,8 @@ class LanguageIdentifier:
             lattices = (Lattice(self.trie.value, distinct[part]) for part in text_slices(distinct, _LATTICE_BYTES))
             chances = self.log_chances.value
             by_word = np.vstack([lattice.log_likelihoods(chances.take(lattice.pieces, axis=0)) for lattice in lattices])
-            by_text = np.column_stack([sum_by_text(column.take(indices), bounds) for column in by_word.T])
+            by_language = _with_foreign_words(by_word).T
+            by_text = np.column_stack([sum_by_text(words.take(indices), bounds) for words in by_language])
             has_letters = np.diff(bounds) > 0
             joint = by_text[has_letters] + self.log_priors
             best[has_letters] = joint.argmax(axis=1)

@@ -90,6 +90,12 @@ def test_unseen_texts_are_identified_by_all_their_words(spark, identifier):
     assert all(0.99 < score <= 1 for _, score in found)
 
 
+def test_a_quotation_in_another_alphabet_does_not_outweigh_the_rest(spark, identifier):
+    pick = random.Random(3)
+    quoting = f"{prose(pick, 30, WORDS['open'])} {prose(pick, 20, WORDS['cyrl'])}"
+    assert identified(spark, identifier, quoting)[0][0] == "open"
+
+
 def test_a_saved_identifier_answers_alike(spark, identifier, pieces, tmp_path):
     identifier.save(str(tmp_path / "languages"))
     loaded = LanguageIdentifier.load(spark, str(tmp_path / "languages"), pieces)
