@@ -13,8 +13,8 @@ from coinweir.sinks.warehouse import FolderWarehouse
 from coinweir.sources.landing import feed_files, read_landing, stream_landing
 from coinweir.sources.tables import read_table
 from coinweir.streaming.ingest import IncrementalIngest
-from tests.builders import at, database_url, land, landed
-from tests.compare import bag, tuples
+from tests.builders import database_url, land, landed
+from tests.compare import tuples
 
 ARTICLE = {
     "url": "u",
