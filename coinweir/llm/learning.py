@@ -45,7 +45,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, counts=1) -> np.ndarray:
-    """The weights with the least logistic loss, over rows seen ``counts`` times, plus ridge penalty; by Newton steps."""
+    """Newton steps to the least sum of a ridge penalty and the logistic loss of rows seen ``counts`` times."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights

@@ -62,6 +62,10 @@ def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordB
     return pa.record_batch({"shard": present, **packed})
 
 
+def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.repartition(task_count(rows, shards // _SHARDS_PER_TASK), "shard")
+
+
 def _unpacked(parts: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts.to_numpy(zero_copy_only=False)), dtype)
 
@@ -143,7 +147,7 @@ class NgramModel:
             blocks = build_shard(keys, np.bincount(which, _unpacked(partial["counts"], np.uint32)), bits_per_entry)
             return pa.table({"shard": partial["shard"][:1], "size": [len(blocks)], "blocks": [blocks.tobytes()]})
 
-        partial = _partial_counts(docs, order, shards).repartition(task_count(docs, shards // _SHARDS_PER_TASK), "shard")
+        partial = _to_shards(_partial_counts(docs, order, shards), shards)
         table = partial.groupBy("shard").applyInArrow(build, "shard bigint, size bigint, blocks binary")
         smoothing = _Smoothing(order, prior_weight, tokens.smoothed_total, tokens.texts)
         return cls(tokens, stage(table, "ngram-filter"), shards, smoothing)
@@ -218,8 +222,7 @@ class NgramModel:
         bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
         questions = map_batches(bundles.select("bundle", "texts"), ask, "shard bigint, keys binary, bundle bigint")
         queued = self.table.drop("size").unionByName(questions, allowMissingColumns=True)
-        dealt = queued.repartition(task_count(docs, shards // _SHARDS_PER_TASK), "shard")
-        queued = dealt.sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+        queued = _to_shards(queued, shards).sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
         answers = map_batches(queued, _answer, "bundle bigint, shard bigint, levels binary")
         in_order = F.array_sort(F.collect_list(F.struct("shard", "levels")))["levels"]
         answered = bundles.hint("merge").join(answers.groupBy("bundle").agg(in_order.alias("answers")), "bundle")
