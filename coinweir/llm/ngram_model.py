@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh3_64_intdigest
 
 from coinweir.folders import escape_glob
@@ -29,6 +29,7 @@ from coinweir.llm.tasks import (
 )
 from coinweir.llm.unigrams import ADDED_COUNT, TokenCounts, split_tokens
 from coinweir.llm.words import ngram_hashes, preceding, sum_by_text
+from coinweir.session import defaults
 from coinweir.workspace import stage
 
 ORDER = 2
@@ -66,6 +67,12 @@ def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
     return rows.repartition(task_count(rows, shards // _SHARDS_PER_TASK), "shard")
 
 
+def _stage_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows``, and let Spark free their shuffle, twice the size of the corpus, straight away."""
+    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return stage(rows, label)
+
+
 def _unpacked(parts: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts.to_numpy(zero_copy_only=False)), dtype)
 
@@ -150,7 +157,7 @@ class NgramModel:
         partial = _to_shards(_partial_counts(docs, order, shards), shards)
         table = partial.groupBy("shard").applyInArrow(build, "shard bigint, size bigint, blocks binary")
         smoothing = _Smoothing(order, prior_weight, tokens.smoothed_total, tokens.texts)
-        return cls(tokens, stage(table, "ngram-filter"), shards, smoothing)
+        return cls(tokens, _stage_and_release(table, "ngram-filter"), shards, smoothing)
 
     def save(self, folder: str) -> None:
         """Keep the model in a new ``folder``."""
@@ -196,40 +203,45 @@ class NgramModel:
     def _score_by_routing(self, docs: DataFrame) -> DataFrame:
         """Bundle the rows, send each bundle's distinct n-grams to their shards, and score it from the answers."""
         smoothing, shards = self.smoothing, self.shards
-        rows = docs.select(carried(docs, "score"), readable("text").alias("text"))
-        row_type = rows.schema["row"].dataType
+        # Each text travels once: beside its row only if it had to be made readable.
+        mended = F.when(~F.is_valid_utf8("text").eqNullSafe(True), readable("text")).alias("mended")
+        rows = docs.select(carried(docs, "score"), mended)
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bounds = np.array([0, *(part.stop for part in text_slices(batch["text"], _SCORED_BYTES))])
-                yield pa.record_batch([as_lists(column, bounds) for column in batch.columns], ["rows", "texts"])
+            for own in map(pa.RecordBatch.to_struct_array, batches):
+                bounds = np.array([0, *(part.stop for part in text_slices(_texts_of(own)))])
+                yield pa.record_batch({"rows": as_lists(own, bounds)})
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, texts in zip(batch["bundle"], batch["texts"]):
-                    asked = _by_shard(_distinct_ngrams(texts.values, smoothing.order), shards)
+                for number, own in zip(batch["bundle"], batch["rows"]):
+                    asked = _by_shard(_distinct_ngrams(_texts_of(own.values), smoothing.order), shards)
                     yield asked.append_column("bundle", pa.repeat(number, len(asked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for own, texts, answers in zip(batch["rows"], batch["texts"], batch["answers"]):
-                    scores = _score_from_answers(smoothing, texts.values, answers.values)
-                    yield pa.record_batch({"row": own.values, "score": scores})
+                for own, answers in zip(batch["rows"], batch["answers"]):
+                    scores = _score_from_answers(smoothing, _texts_of(own.values), answers.values)
+                    yield pa.record_batch({"row": own.values.field("row"), "score": scores})
 
-        bundle_type = StructType().add("rows", ArrayType(row_type)).add("texts", ArrayType(StringType()))
-        bundles = map_batches(rows, bundle, bundle_type)
+        bundles = map_batches(rows, bundle, StructType().add("rows", ArrayType(rows.schema)))
         # Stored, so that a retried task sees the same numbers.
         bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
-        questions = map_batches(bundles.select("bundle", "texts"), ask, "shard bigint, keys binary, bundle bigint")
+        questions = map_batches(bundles, ask, "shard bigint, keys binary, bundle bigint")
         queued = self.table.drop("size").unionByName(questions, allowMissingColumns=True)
         queued = _to_shards(queued, shards).sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
         answers = map_batches(queued, _answer, "bundle bigint, shard bigint, levels binary")
+        answers = _stage_and_release(answers, "answers")
         in_order = F.array_sort(F.collect_list(F.struct("shard", "levels")))["levels"]
         answered = bundles.hint("merge").join(answers.groupBy("bundle").agg(in_order.alias("answers")), "bundle")
-        scored = map_batches(answered, score, StructType().add("row", row_type).add("score", "double"))
+        scored = map_batches(answered, score, StructType([rows.schema["row"]]).add("score", "double"))
         return scored.select("row.*", "score")
 
 
+def _texts_of(rows: pa.StructArray) -> pa.Array:
+    return pc.coalesce(rows.field("mended"), rows.field("row").field("text"))
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Probe each shard, which arrives just ahead of the questions for it."""
     shard = None
