@@ -40,7 +40,7 @@ MAX_BROADCAST_BYTES = 128 * 1024**2
 
 _NGRAMS_COUNTED_AT_ONCE = 4_000_000
 _SHARDS_PER_TASK = 4
-_SCORED_BYTES = SLICE_BYTES // 2
+_SCORED_BYTES = SLICE_BYTES // 4
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:

@@ -39,6 +39,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in text_slices(batch["text"], 2 * SLICE_BYTES):
             tokens = split_tokens(batch["text"][part])
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.indices)})
+    # The worker goes on to hold the model, and shouldn't keep these buffers beside it.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class TokenCounts:
             listed = as_lists(distinct.take(indices[rest]), np.searchsorted(rest, bounds))
             return pa.StructArray.from_arrays([np.diff(bounds), gains, listed], ["n_tokens", "gain", "rest"])
 
-        found = map_texts(look_up, "struct<n_tokens:bigint, gain:double, rest:array<string>>", "text")
+        found = map_texts(look_up, "struct<n_tokens:bigint, gain:double, rest:array<string>>", "text", SLICE_BYTES // 2)
         partly = docs.select(carried(docs, "text", "n_tokens", "n_known", "base_score"), found.alias("found"))
         # Stored, so that a retried task sees the same numbers.
         partly = stage(partly.select("row", "found.*", F.monotonically_increasing_id().alias("number")), "lookups")
