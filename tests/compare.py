@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coinweir.catalog import PACKAGES, queries_of
-from coinweir.schemas import TABLES
 
 
 def stated_results() -> dict[str, str]:
@@ -26,11 +25,10 @@ def stated_results() -> dict[str, str]:
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            location = Path(data_dir) / f"{name}.parquet"
-            if location.exists():
+        for location in Path(data_dir).glob("*.parquet"):
+            if location.stem in sql:
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
