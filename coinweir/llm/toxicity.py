@@ -3,7 +3,8 @@
 Tokens are weighted by their log-odds between toxic and clean documents under a Dirichlet prior (Monroe et
 al., 2008). The scan of Ruzzo and Tompa (1999) finds all maximal segments, and the extreme-value law of
 Karlin and Altschul (1990) says how surprising each is in a clean text of that length. A short outburst
-therefore counts however long the text around it, while length alone never makes a text toxic.
+therefore counts however long the text around it, while length alone never makes a text toxic. A word too
+rare to tell on its own takes the weight of its stem, which catches the many forms of an inflected insult.
 """
 
 import math
@@ -73,19 +74,26 @@ class _Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The sorted hashes of telling tokens, their log-odds, and the log-odds of any other token."""
+    """The sorted hashes of telling tokens and stems, their log-odds, and the log-odds of any other token."""
 
     hashes: np.ndarray
     weights: np.ndarray
     gap: float
 
+    def _weigh(self, hashes: np.ndarray) -> np.ndarray:
+        """The log-odds of each hash that has an entry, and zero for the others."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes))
+        entries = np.searchsorted(self.hashes[:-1], hashes)
+        return self.weights[entries] * (self.hashes[entries] == hashes)
+
     def scan(self, texts: pa.Array) -> _Segments:
         characters = split_characters(texts)
         tokens = find_tokens(characters)
-        entries = np.searchsorted(self.hashes, tokens.hashes)
-        hits = np.flatnonzero(entries < len(self.hashes))
-        hits = hits[self.hashes[entries[hits]] == tokens.hashes[hits]]
-        weights, hit_bounds = self.weights[entries[hits]].tolist(), np.searchsorted(hits, tokens.bounds)
+        own_weights = self._weigh(tokens.hashes)
+        weights = np.where(own_weights > 0, own_weights, self._weigh(tokens.stems))
+        hits = np.flatnonzero(weights)
+        weights, hit_bounds = weights[hits].tolist(), np.searchsorted(hits, tokens.bounds)
         places = (hits - tokens.bounds[owners(hit_bounds)]).tolist()
         found = [maximal_segments(places[a:b], weights[a:b], self.gap) for a, b in pairwise(hit_bounds.tolist())]
         bounds = np.cumsum([0, *map(len, found)])
@@ -103,7 +111,7 @@ def _least_gain(sightings: int) -> float:
 
 @dataclass(frozen=True)
 class _Sightings:
-    """In how many toxic and clean examples each candidate token occurs, and the totals over all tokens."""
+    """In how many toxic and clean examples each candidate token or stem occurs, and the totals over all tokens."""
 
     hashes: np.ndarray
     toxic: np.ndarray
@@ -174,23 +182,32 @@ def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             tokens = find_tokens(split_characters(batch["text"][part]))
             texts = owners(tokens.bounds)
             _, once_per_text = np.unique(tokens.hashes + texts.view(np.uint64), return_index=True)
-            hashes, which = np.unique(tokens.hashes[once_per_text], return_inverse=True)
+            hashes, firsts, which = np.unique(tokens.hashes[once_per_text], return_index=True, return_inverse=True)
+            stems = tokens.stems[once_per_text[firsts]].view(np.int64)
             marks = batch["label"][part].to_numpy()[texts[once_per_text]]
             clean, toxic = np.bincount(2 * which + marks, minlength=2 * len(hashes)).reshape(-1, 2).T
-            yield pa.record_batch({"token": hashes.view(np.int64), "toxic": toxic, "clean": clean})
+            yield pa.record_batch({"token": hashes.view(np.int64), "stem": stems, "toxic": toxic, "clean": clean})
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The sightings of each stem. Its most toxic form is left out, so that one insult can't taint its lookalikes."""
+    return counts.groupBy(F.col("stem").alias("token")).agg(
+        (F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean")
+    )
 
 
 def _sightings(examples: DataFrame) -> _Sightings | None:
-    partial = map_batches(examples, _count_sightings, "token bigint, toxic bigint, clean bigint")
-    counts = stage(partial.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "tokens")
+    partial = map_batches(examples, _count_sightings, "token bigint, stem bigint, toxic bigint, clean bigint")
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    counts = stage(partial.groupBy("token", "stem").agg(*sums), "tokens")
     all_toxic, all_clean, vocabulary = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return None
     # Tokens outside these bounds could enter no lexicon, so they stay on the executors.
     could_gain = F.col("toxic") * math.log1p(all_clean / all_toxic) >= _least_gain(all_toxic + all_clean)
     could_lean = F.col("toxic") / all_toxic >= math.exp(_MIN_LOG_ODDS) * (F.col("clean") - 1) / all_clean
-    candidates = counts.where(could_gain & could_lean)
-    if vocabulary > _MAX_LEXICON_TOKENS and candidates.count() > _MAX_LEXICON_TOKENS:
+    candidates = counts.drop("stem").unionByName(_stem_counts(counts)).where(could_gain & could_lean)
+    if 2 * vocabulary > _MAX_LEXICON_TOKENS and candidates.count() > _MAX_LEXICON_TOKENS:
         raise ValueError("The lexicon would be too large to broadcast; lower max_examples.")
     table = candidates.toArrow()
     hashes = table["token"].to_numpy().view(np.uint64)

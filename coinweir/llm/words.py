@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # No letter or digit lies at or beyond this code point.
 _LAST_TABULATED = 0x34000
+# Cutting words to this length stems most alphabetic languages well (McNamee et al., 2009).
+_STEM_LETTERS = 5
 
 
 class Words(NamedTuple):
@@ -29,9 +31,10 @@ class Characters(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Hashes of lower-cased runs of letters, marks and digits, and their places among the characters."""
+    """Hashes of lower-cased runs of letters, marks and digits and of their stems, with their character spans."""
 
     hashes: np.ndarray
+    stems: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -117,5 +120,8 @@ def find_tokens(characters: Characters) -> Tokens:
     letters = folded[inside].astype(np.uint64)
     firsts = np.cumsum(ends - starts) - (ends - starts)
     places = (np.arange(len(letters)) - np.repeat(firsts, ends - starts)).view(np.uint64)
-    hashes = np.add.reduceat(mix(letters | (places << 21)), firsts)
-    return Tokens(hashes, starts, ends, np.searchsorted(starts, characters.bounds))
+    running = np.concatenate([[np.uint64(0)], np.cumsum(mix(letters | (places << 21)))])
+    hashes = running[firsts + ends - starts] - running[firsts]
+    # Inverted, so that a stem is never taken for the word of the same letters.
+    stems = ~(running[firsts + np.minimum(ends - starts, _STEM_LETTERS)] - running[firsts])
+    return Tokens(hashes, stems, starts, ends, np.searchsorted(starts, characters.bounds))

@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coinweir.llm import queries
+from coinweir.llm.columns import in_fold
+from coinweir.llm.tables import spread_documents
 from coinweir.llm.toxicity import ToxicityScanner, _ExtremeValueLaw, maximal_segments
 from tests.builders import frame
 from tests.compare import bag, tuples
-from tests.llm.corpus import DOCS, LABELS, prose, rant, stored
+from tests.llm.corpus import DOCS, LABELS, PLAIN_WORDS, prose, rant, stored
 
 
 def segments_by_recursion(scores: list[int], start: int, stop: int) -> list[tuple]:
@@ -73,6 +75,21 @@ def test_length_and_the_other_words_of_a_much_copied_rant_make_nothing_toxic(spa
     assert rows[0].score < 0.1 and not any(row.passages for row in rows)
 
 
+def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
+    pick = random.Random(6)
+    toxic = [f"{prose(pick, 50)} zlurg{ending} {prose(pick, 50)}" for ending in sorted(set(PLAIN_WORDS))[:60]]
+    inflected = fit(spark, [prose(pick, 100) for _ in range(400)], toxic)
+    text = f"{prose(pick, 30)} Zlurgissimo!"
+    (row,) = judged(spark, inflected, text)
+    assert [text[found.start : found.end] for found in row.passages] == ["Zlurgissimo"]
+    assert row.score > 0.5
+
+
+def test_an_insult_with_one_form_does_not_taint_words_that_begin_alike(spark, scanner):
+    (row,) = judged(spark, scanner, "grobnish vexlove grobni snarfle")
+    assert row.score < 0.1 and not row.passages
+
+
 def test_a_saved_scanner_judges_alike(spark, scanner, tmp_path):
     scanner.save(str(tmp_path / "scanner"))
     loaded, texts = ToxicityScanner.load(spark, str(tmp_path / "scanner")), (rant(random.Random(5), 50), "ta")
@@ -97,3 +114,12 @@ def test_held_out_accuracy_on_the_corpus(spark, data_dir):
     held_out = tuples(queries.toxicity_scores(spark, larger).where("held_out").select("doc_id", "predicted"))
     for label, least in ((0, 0.99), (1, 0.9)):
         assert np.mean([predicted == label for doc_id, predicted in held_out if marks.get(doc_id) == label]) >= least
+
+
+def test_a_few_hundred_labels_are_enough(spark, data_dir):
+    larger = data_dir.replace("sf0.01", "sf0.1")
+    marks = dict(stored(larger, "labels", "doc_id", "toxic"))
+    fitted = ToxicityScanner.fit(spread_documents(spark, data_dir), queries.training_labels(spark, data_dir, "toxic"))
+    held_out = tuples(fitted.score(spread_documents(spark, larger).where(in_fold(5, 0))).select("doc_id", "score"))
+    for label, least in ((0, 0.99), (1, 0.9)):
+        assert np.mean([(score >= 0.5) == label for doc_id, score in held_out if marks.get(doc_id) == label]) >= least
