@@ -1,6 +1,6 @@
 """The payload archive: one nested JSON document per feed and day, for replay and audits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweir.folders import holds, read_folder
@@ -11,14 +11,26 @@ from coinweir.operators.latest import newest_per
 from coinweir.sources.landing import FILE_ORDER
 from coinweir.workspace import checkpoint
 
-_SCHEMA = "path string, folder string, payload variant, feed string, snapshot_date date"
+_SCHEMA = "path string, folder string, payload variant, body string, feed string, snapshot_date date"
+
+# JSON that parsing may alter: a number with an exponent of three digits or more, and half a surrogate pair.
+_EXTREME_NUMBER = r"\d[eE][+-]?\d{3,}+\s*+[,\]}]"
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
+_LONE_SURROGATE = f"{_HIGH_HALF}(?!{_LOW_HALF})|{_LOW_HALF}(?<!{_HIGH_HALF}{_LOW_HALF})"
+
+
+def _body_if_parsing_alters_it() -> Column:
+    body = F.col("body")
+    has_surrogates = body.contains("\\ud") | body.contains("\\uD")
+    return F.when(body.rlike(_EXTREME_NUMBER) | (has_surrogates & body.rlike(_LONE_SURROGATE)), body).alias("body")
 
 
 def write_archive(files: DataFrame, root: str) -> None:
     """Archive each day's newest sound file at ``<root>/feed=<feed>/snapshot_date=<day>/``.
 
     Only the days that ``files`` has a sound file for are replaced, so an error reply never wipes
-    out good data. A day's other files are examined only if its newest one isn't sound.
+    out good data. A day's other files are examined only if its newest one isn't sound. Where the
+    parsed ``payload`` may differ from what was delivered, as for ``1e999``, the ``body`` is kept beside it.
     """
     day = ["feed", "snapshot_date"]
     listing = files.select(*FILE_ORDER, "feed", utc_day(F.col("modified_at")).alias("snapshot_date"))
@@ -29,7 +41,7 @@ def write_archive(files: DataFrame, root: str) -> None:
         examined = examined.unionByName(documents.inspect_chosen(files, others))
     chosen = checkpoint(newest_per(examined.where("problem IS NULL"), day, ["path"], FILE_ORDER).drop("feed"))
     payloads = documents.with_payload(lookup_join(files, chosen, ["path"]))
-    writer = payloads.select("path", "folder", "payload", "feed", "snapshot_date").write
+    writer = payloads.select("path", "folder", "payload", _body_if_parsing_alters_it(), *day).write
     if holds(files.sparkSession, root, "feed=*"):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -233,3 +233,15 @@ def test_archive_replaces_only_the_days_with_a_new_sound_file(spark, tmp_path):
         write_archive(read_landing(spark, str(tmp_path / arrival)), str(tmp_path / "archive"))
     archived = read_archive(spark, str(tmp_path / "archive")).orderBy("snapshot_date").selectExpr("to_json(payload)")
     assert tuples(archived) == [('[{"date":"one"}]',), ("[]",)]
+
+
+def test_archive_keeps_the_body_only_where_parsing_would_alter_it(spark, tmp_path):
+    # Made-up values that no double or UTF-8 text can hold, and harmless ones that look like them.
+    altered = ["1e999", "-2.5E-400 ", r'"\ud83d"', r'"a\uDE00"']
+    harmless = ["1e99", '"0x1e999"', r'"\ud83d\ude00"']
+    bodies = [f'{{"data": [{{"note": {value}}}]}}' for value in altered + harmless]
+    for day, body in enumerate(bodies, 1):
+        land(tmp_path / "raw", f"etf/daily/{day}.json", body, f"2025-01-0{day}")
+    write_archive(read_landing(spark, str(tmp_path / "raw")), str(tmp_path / "archive"))
+    archived = read_archive(spark, str(tmp_path / "archive")).where("payload IS NOT NULL").orderBy("snapshot_date")
+    assert [row.body for row in archived.collect()] == bodies[: len(altered)] + [None] * len(harmless)
