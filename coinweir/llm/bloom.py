@@ -3,6 +3,9 @@
 A count c is quantised to the level ``1 + floor(log2(c))`` and stored by inserting the pairs (key, 1) up
 to (key, level). It is read by probing upwards until a pair is absent. Levels are therefore never too
 low, and each level too many takes another false positive.
+
+The upper half of a 64-bit key chooses its shard. There it is known by its lower half, the *tag*, which is all
+that has to travel. In a shard of a million keys one in four thousand shares its tag, and can only read too high.
 """
 
 from dataclasses import dataclass
@@ -30,9 +33,14 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
+def tags_of(keys: np.ndarray) -> np.ndarray:
+    """What tells keys apart within their shard. A tag is its own tag."""
+    return keys.astype(np.uint32)
+
+
 def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All bits of a pair lie in one 64-bit block, so a probe costs one memory access."""
-    hashes = mix(keys + np.uint64(level))
+    hashes = mix(tags_of(keys) | np.uint64(level << 32))
     bits = np.zeros_like(hashes)
     for number in range(_BITS_SET):
         bits |= np.uint64(1) << ((hashes >> 6 * number) & 63)

@@ -11,10 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
-from xxhash import xxh3_64_intdigest
 
 from coinweir.folders import escape_glob
-from coinweir.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shard_of
+from coinweir.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shard_of, tags_of
 from coinweir.llm.columns import carried, columns_except
 from coinweir.llm.saving import load_arrays, save_arrays
 from coinweir.llm.tasks import (
@@ -27,7 +26,7 @@ from coinweir.llm.tasks import (
     task_count,
     text_slices,
 )
-from coinweir.llm.unigrams import ADDED_COUNT, TokenCounts, split_tokens
+from coinweir.llm.unigrams import ADDED_COUNT, TokenCounts, split_tokens, token_hashes
 from coinweir.llm.words import ngram_hashes, preceding, sum_by_text
 from coinweir.session import defaults
 from coinweir.workspace import stage
@@ -45,21 +44,25 @@ _SCORED_BYTES = SLICE_BYTES // 4
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     distinct, indices, bounds = split_tokens(texts)
-    encoded = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-    return ngram_hashes(hashes[indices], bounds, order), bounds
+    return ngram_hashes(token_hashes(distinct).take(indices), bounds, order), bounds
 
 
-def _distinct_ngrams(texts: pa.Array, order: int) -> np.ndarray:
-    keys = np.sort(np.concatenate(_ngrams(texts, order)[0]))
+def _distinct(grams: list[np.ndarray]) -> np.ndarray:
+    keys = np.sort(np.concatenate(grams))
     return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
+def _once_each(levels_of: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Ask for the distinct keys only. The commonest are also the dearest, at one probe per level."""
+    encoded = pa.array(keys).dictionary_encode()
+    return levels_of(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy())
+
+
 def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its part of the sorted ``keys`` and of their values, packed as bytes."""
+    """One row per shard with the tags of its part of the sorted ``keys``, and their values, packed as bytes."""
     present, firsts = np.unique(shard_of(keys, shards), return_index=True)
     bounds = np.append(firsts, len(keys))
-    packed = {name: as_binaries(column, bounds) for name, column in {"keys": keys, **values}.items()}
+    packed = {name: as_binaries(column, bounds) for name, column in {"tags": tags_of(keys), **values}.items()}
     return pa.record_batch({"shard": present, **packed})
 
 
@@ -68,7 +71,7 @@ def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def _stage_and_release(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows``, and let Spark free their shuffle, twice the size of the corpus, straight away."""
+    """Store ``rows``, and let Spark free their shuffle, about the size of the corpus, straight away."""
     with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return stage(rows, label)
 
@@ -94,7 +97,7 @@ def _partial_counts(docs: DataFrame, order: int, shards: int) -> DataFrame:
         if pending:
             yield counted(pending)
 
-    return map_batches(docs.select(readable("text").alias("text")), count, "shard bigint, keys binary, counts binary")
+    return map_batches(docs.select(readable("text").alias("text")), count, "shard bigint, tags binary, counts binary")
 
 
 @dataclass(frozen=True)
@@ -106,18 +109,15 @@ class _Smoothing:
     smoothed_total: float
     texts: int
 
-    def log_probabilities(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
-        def counts_of(keys: np.ndarray) -> np.ndarray:
-            encoded = pa.array(keys).dictionary_encode()
-            return expected_counts(levels_of(encoded.dictionary.to_numpy()))[encoded.indices.to_numpy()]
-
-        (unigrams, *longer), bounds = _ngrams(texts, self.order)
-        counts = counts_of(unigrams)
+    def log_probabilities(
+        self, grams: list[np.ndarray], bounds: np.ndarray, levels_of: Callable[[np.ndarray], np.ndarray]
+    ) -> pa.Array:
+        counts, *longer = (expected_counts(_once_each(levels_of, keys)) for keys in grams)
         chances = np.minimum((counts + ADDED_COUNT) / self.smoothed_total, 1)
-        for keys in longer:
+        for stored in longer:
             contexts = preceding(counts, bounds, self.texts)
             # An n-gram is no commoner than its two parts, which cancels many false positives.
-            counts = np.minimum(counts_of(keys), np.minimum(contexts, counts))
+            counts = np.minimum(stored, np.minimum(contexts, counts))
             chances = (counts + self.prior_weight * chances) / (contexts + self.prior_weight)
         return pa.array(sum_by_text(np.log10(chances), bounds))
 
@@ -150,8 +150,8 @@ class NgramModel:
         shards = max(1, math.ceil(order * tokens.total / ngrams_per_shard))
 
         def build(partial: pa.Table) -> pa.Table:
-            keys, which = np.unique(_unpacked(partial["keys"], np.uint64), return_inverse=True)
-            blocks = build_shard(keys, np.bincount(which, _unpacked(partial["counts"], np.uint32)), bits_per_entry)
+            tags, which = np.unique(_unpacked(partial["tags"], np.uint32), return_inverse=True)
+            blocks = build_shard(tags, np.bincount(which, _unpacked(partial["counts"], np.uint32)), bits_per_entry)
             return pa.table({"shard": partial["shard"][:1], "size": [len(blocks)], "blocks": [blocks.tobytes()]})
 
         partial = _to_shards(_partial_counts(docs, order, shards), shards)
@@ -187,7 +187,7 @@ class NgramModel:
         whole, smoothing = docs.sparkSession.sparkContext.broadcast(self._whole_filter()), self.smoothing
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            return smoothing.log_probabilities(texts, whole.value.levels)
+            return smoothing.log_probabilities(*_ngrams(texts, smoothing.order), whole.value.levels)
 
         score = map_texts(of_texts, "double", "text", _SCORED_BYTES)
         return docs.select(*columns_except(docs, "score"), score.alias("score"))
@@ -209,13 +209,14 @@ class NgramModel:
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for own in map(pa.RecordBatch.to_struct_array, batches):
-                bounds = np.array([0, *(part.stop for part in text_slices(_texts_of(own)))])
+                bounds = np.array([0, *(part.stop for part in text_slices(_texts_of(own), _SCORED_BYTES))])
                 yield pa.record_batch({"rows": as_lists(own, bounds)})
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, own in zip(batch["bundle"], batch["rows"]):
-                    asked = _by_shard(_distinct_ngrams(_texts_of(own.values), smoothing.order), shards)
+                    grams, _ = _ngrams(_texts_of(own.values), smoothing.order)
+                    asked = _by_shard(_distinct(grams), shards)
                     yield asked.append_column("bundle", pa.repeat(number, len(asked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +228,7 @@ class NgramModel:
         bundles = map_batches(rows, bundle, StructType().add("rows", ArrayType(rows.schema)))
         # Stored, so that a retried task sees the same numbers.
         bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
-        questions = map_batches(bundles, ask, "shard bigint, keys binary, bundle bigint")
+        questions = map_batches(bundles, ask, "shard bigint, tags binary, bundle bigint")
         queued = self.table.drop("size").unionByName(questions, allowMissingColumns=True)
         queued = _to_shards(queued, shards).sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
         answers = map_batches(queued, _answer, "bundle bigint, shard bigint, levels binary")
@@ -252,11 +253,13 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blocks = _unpacked(batch["blocks"][start:stop].drop_null(), np.uint64)
                 shard, held = numbers[start], LogFrequencyFilter(blocks, np.array([0, len(blocks)]))
             asked = batch[start:stop].drop_columns("blocks").drop_null()
-            bounds = np.concatenate([[0], np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)])
-            levels = as_binaries(held.levels(_unpacked(asked["keys"], np.uint64)), bounds)
-            yield asked.select(["bundle", "shard"]).append_column("levels", levels)
+            bounds = np.concatenate([[0], np.cumsum(pc.binary_length(asked["tags"]).to_numpy() // 4)])
+            levels = _once_each(held.levels, _unpacked(asked["tags"], np.uint32).astype(np.uint64))
+            yield asked.select(["bundle", "shard"]).append_column("levels", as_binaries(levels, bounds))
 
 
 def _score_from_answers(smoothing: _Smoothing, texts: pa.Array, answers: pa.Array) -> pa.Array:
-    asked, levels = pa.array(_distinct_ngrams(texts, smoothing.order)), _unpacked(answers, np.uint8)
-    return smoothing.log_probabilities(texts, lambda keys: levels[pc.index_in(keys, asked).to_numpy()])
+    """The ``answers`` hold the levels of the texts' distinct n-grams, in the order of their keys."""
+    grams, bounds = _ngrams(texts, smoothing.order)
+    asked, levels = _distinct(grams), _unpacked(answers, np.uint8)
+    return smoothing.log_probabilities(grams, bounds, lambda keys: levels[np.searchsorted(asked, keys)])

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from coinweir.llm.columns import carried
 from coinweir.llm.tasks import SLICE_BYTES, as_lists, map_batches, map_texts, readable, text_slices
@@ -34,6 +35,29 @@ def split_tokens(texts: pa.Array) -> Words:
     return Words(distinct, np.insert(indices, bounds[1:], len(words)), bounds + np.arange(len(bounds)))
 
 
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each token."""
+    encoded = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+class _CommonTokens:
+    """Tokens and their counts in the order of their hashes, so that workers search them without building a table."""
+
+    def __init__(self, table: pa.Table):
+        tokens = table["token"].combine_chunks()
+        hashes = token_hashes(tokens)
+        order = np.argsort(hashes)
+        self._hashes, self._tokens, self._counts = hashes[order], tokens.take(order), table["count"].to_numpy()[order]
+
+    def counts_of(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's count, or zero if it wasn't found here. A match of hashes is confirmed by spelling."""
+        if not len(self._hashes):
+            return np.zeros(len(tokens), np.int64)
+        entries = np.searchsorted(self._hashes[:-1], token_hashes(tokens))
+        return self._counts[entries] * pc.equal(self._tokens.take(entries), tokens).to_numpy(zero_copy_only=False)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], 2 * SLICE_BYTES):
@@ -87,12 +111,11 @@ class TokenCounts:
         with the table, which is then free of hot keys; the limit doesn't affect the result. Null text is
         empty, and every row is scored on its own, whatever its id.
         """
-        commonest = docs.sparkSession.sparkContext.broadcast(self._commonest(broadcast_tokens).combine_chunks())
+        commonest = docs.sparkSession.sparkContext.broadcast(_CommonTokens(self._commonest(broadcast_tokens)))
 
         def look_up(texts: pa.Array) -> pa.Array:
             distinct, indices, bounds = split_tokens(texts)
-            entries = pc.index_in(distinct, commonest.value["token"].combine_chunks())
-            counts = commonest.value["count"].take(entries).fill_null(0).to_numpy()
+            counts = commonest.value.counts_of(distinct)
             rest = np.flatnonzero(counts[indices] == 0)
             gains = sum_by_text(np.log10(1 + counts / ADDED_COUNT)[indices], bounds)
             listed = as_lists(distinct.take(indices[rest]), np.searchsorted(rest, bounds))

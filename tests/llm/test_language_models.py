@@ -60,6 +60,14 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert (stored.levels(absent) > 0).mean() < 0.025
 
 
+def test_a_shard_answers_a_tag_as_it_does_the_whole_key():
+    keys = np.random.default_rng(2).integers(0, 2**64, 5000, np.uint64)
+    blocks = bloom.build_shard(bloom.tags_of(keys), np.arange(1, len(keys) + 1), bits_per_entry=10)
+    stored = bloom.LogFrequencyFilter(blocks, np.array([0, len(blocks)]))
+    assert stored.levels(keys).min() >= 1
+    assert stored.levels(keys).tolist() == stored.levels(bloom.tags_of(keys).astype(np.uint64)).tolist()
+
+
 def test_a_level_stands_for_the_middle_of_its_counts():
     assert bloom.expected_counts(bloom.quantise(np.array([0, 1, 2, 3, 4, 7]))).tolist() == [0, 1, 2.5, 2.5, 5.5, 5.5]
 
