@@ -4,11 +4,15 @@ Spark's defaults would escape quotes with a backslash and trim outer spaces; bot
 An export is a folder of part files, as a rule with a header each, and replaces the export before it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinweir import folders
+from coinweir.concurrency import in_turn
 from coinweir.functions.times import utc_text
 
 _DIALECT = {
@@ -24,9 +28,12 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 
 
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    folders.require_replaceable(rows.sparkSession, folder)
-    return rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+@contextmanager
+def _replacing(rows: DataFrame, folder: str) -> Iterator[DataFrameWriter]:
+    """Exports to one folder take turns, since each begins by clearing it, another's unfinished files included."""
+    with in_turn(folders.qualified(rows.sparkSession, folder)):
+        folders.require_replaceable(rows.sparkSession, folder)
+        yield rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
 
 
 def _times_as_text(rows: DataFrame) -> DataFrame:
@@ -35,12 +42,14 @@ def _times_as_text(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export with quotes only where needed. Null and empty text are both an empty cell."""
-    _replacing(_times_as_text(rows), folder).options(**_DIALECT, emptyValue="").csv(folder)
+    with _replacing(_times_as_text(rows), folder) as writer:
+        writer.options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def write_quoted_csv(rows: DataFrame, folder: str) -> None:
     """Export with every cell in quotes, and times like ``2025-03-04 05:06:07+00:00``."""
-    _replacing(_times_as_text(rows), folder).options(**_DIALECT, emptyValue="", quoteAll=True).csv(folder)
+    with _replacing(_times_as_text(rows), folder) as writer:
+        writer.options(**_DIALECT, emptyValue="", quoteAll=True).csv(folder)
 
 
 def write_ragged_csv(rows: DataFrame, folder: str) -> None:
@@ -55,7 +64,9 @@ def write_ragged_csv(rows: DataFrame, folder: str) -> None:
         return F.when(text.rlike('[,"]'), in_quotes).otherwise(one_line)
 
     leading = F.array(*(F.col(name).cast("string") for name in rows.columns if name != "cells"))
-    _replacing(rows.select(F.array_join(F.transform(F.concat(leading, "cells"), quoted), ",")), folder).text(folder)
+    lines = rows.select(F.array_join(F.transform(F.concat(leading, "cells"), quoted), ","))
+    with _replacing(lines, folder) as writer:
+        writer.text(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,11 +1,15 @@
 """Full loads, daily runs, backfills and ingest on one lasting lake and warehouse. The files are made up."""
 
 import csv
+from functools import partial
 from pathlib import Path
+from threading import Barrier, BrokenBarrierError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from coinweir.concurrency import run_together
 from coinweir.plans import feeds, loads, publish
 from coinweir.plans.status import pending_files
 from coinweir.quality.files import unloaded
@@ -166,3 +170,23 @@ def test_the_latest_news_rows_are_kept_at_one_named_place(site, tmp_path):
         site.run(job)
         parts = [csv.DictReader(part.read_text().split()) for part in (tmp_path / "news").glob("*.csv")]
         assert [record["url"] for part in parts for record in part] == [name]
+
+
+def test_news_loads_side_by_side_take_turns_at_the_named_place(site, tmp_path, monkeypatch):
+    site.lake = Lake(site.spark, site.lake.root, news_csv=str(tmp_path / "news"))
+    names, both_writing, write = ["daily/1", "history/historical"], Barrier(2), DataFrameWriter.csv
+    for name in names:
+        land(site.raw, f"news/{name}.json", {"feed": [{"title": name, "topics": [{}]}]})
+
+    def write_alone(writer, folder):
+        if folder == site.lake.news_csv:
+            with pytest.raises(BrokenBarrierError):
+                both_writing.wait(timeout=5)
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", write_alone)
+    run_together(site.spark, [partial(site.run, job) for job in (loads.run_daily, loads.run_backfill)])
+
+    parts = [csv.DictReader(part.read_text().split()) for part in (tmp_path / "news").glob("*.csv")]
+    assert [record["title"] for part in parts for record in part] in ([name] for name in names)
+    assert site.values(feeds.NEWS) == names
