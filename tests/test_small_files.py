@@ -68,3 +68,15 @@ def test_a_rebuild_does_not_open_the_snapshots_again_for_each_pass(spark, lake,
     assert stored(lake, feeds.FEAR_GREED, "value") == [(name, 1) for name in "01234"]
     assert tuples(warehouse.read("fear_greed", feeds.FEAR_GREED.table_schema(spark)).select("value")) == [(1,)] * 5
     assert warehouse.published("fear_greed").count() == 5
+
+
+def test_a_full_news_load_makes_just_one_file_per_stem(spark, lake, warehouse):
+    pages = [{"feed": [{"url": url, "topics": [{"topic": "t"}], "ticker_sentiment": [{}]}]} for url in "ab"]
+    loads.load_all(landed(spark, "news", *pages, {"feed": []}), feeds.NEWS, lake, warehouse)
+    assert files_per_snapshot(lake, "news") == one_file_each(2)
+    assert stored(lake, feeds.NEWS, "url", "type") == [
+        ("0", "a", "ticker"),
+        ("0", "a", "topic"),
+        ("1", "b", "ticker"),
+        ("1", "b", "topic"),
+    ]
