@@ -80,3 +80,12 @@ def test_a_full_news_load_makes_just_one_file_per_stem(spark, lake, warehouse):
         ("1", "b", "ticker"),
         ("1", "b", "topic"),
     ]
+
+
+def test_an_index_snapshot_is_one_file_however_its_rows_are_batched(spark, lake, warehouse, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    poll = {"data": {"value_24h_percentage_change": 2.5, "constituents": [{"id": coin} for coin in range(7)]}}
+    loads.load_all(landed(spark, "index", poll, poll), feeds.INDEX, lake, warehouse)
+    assert files_per_snapshot(lake, "index") == one_file_each(2)
+    expected = [(name, coin, 2.5) for name in "01" for coin in range(7)]
+    assert stored(lake, feeds.INDEX, "id", "percent_change_24h") == expected
