@@ -89,3 +89,14 @@ def test_an_index_snapshot_is_one_file_however_its_rows_are_batched(spark, lake,
     assert files_per_snapshot(lake, "index") == one_file_each(2)
     expected = [(name, coin, 2.5) for name in "01" for coin in range(7)]
     assert stored(lake, feeds.INDEX, "id", "percent_change_24h") == expected
+
+
+def test_a_coin_snapshot_is_one_file_with_its_nested_fields(spark, lake, warehouse):
+    token = {"tag-names": ["A", None], "urls": {"chat": []}, "contract_address": [{"platform": {"coin": {"id": "7"}}}]}
+    files = landed(spark, "coins", {"data": {"1": token}}, {"data": {"2": {"id": 2}}})
+    loads.load_all(files, feeds.COINS, lake, warehouse)
+    assert files_per_snapshot(lake, "coins") == one_file_each(2)
+    assert stored(lake, feeds.COINS, "tag-names", "urls.chat", "contract_address.platform.coin.id") == [
+        ("0", ["A", None], [], ["7"]),
+        ("1", None, None, None),
+    ]
