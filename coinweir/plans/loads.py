@@ -8,7 +8,7 @@ may therefore follow each other in any order, and be stopped and retried, withou
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coinweir.concurrency import run_together
@@ -89,7 +89,8 @@ def load_files(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -
     files, done = landing.with_file_id(files), settled(feed, lake, warehouse)
     if done is None:
         return as_report(_load(files, feed, lake, warehouse))
-    listing = checkpoint(files.select(*FILE_ORDER, "file_id").join(done.drop(*FILE_ORDER), "file_id", "left"))
+    done = done.drop(*FILE_ORDER).hint("merge")
+    listing = checkpoint(files.select(*FILE_ORDER, "file_id").join(done, "file_id", "left"))
     is_open = F.isnull("status")
     outcomes = listing.where(~is_open).withColumn("was_published", F.lit(False))
     if not listing.where(is_open).isEmpty():
@@ -114,15 +115,21 @@ def as_report(log: DataFrame) -> DataFrame:
 
 
 def settled(feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame | None:
-    """The log entry of each file version that needs no more work; None before the feed's first load."""
+    """The log entry of each file version that needs no more work; None before the feed's first load.
+
+    The log and the warehouse's list grow with every file, so they meet in one shuffle and are never broadcast.
+    """
     log = lake.log_of(feed.name, feed.folder)
     if log is None:
         return None
     owed = log.where("status = 'loaded'")
     if feed.is_full_history:
         owed = owed.orderBy(*map(F.desc, FILE_ORDER)).limit(1)
-    lacking = owed.select("file_id").join(warehouse.published(feed.table), "file_id", "left_anti")
-    return log.dropDuplicates(["file_id"]).join(lacking, "file_id", "left_anti")
+    held = warehouse.published(feed.table).select("file_id", F.lit(True).alias("is_held"))
+    marks = held.union(owed.select("file_id", F.lit(False)))
+    is_settled = F.coalesce(F.max("is_held").over(Window.partitionBy("file_id")), F.lit(True))
+    marked = log.unionByName(marks, allowMissingColumns=True).withColumn("is_settled", is_settled)
+    return marked.where("is_settled AND is_held IS NULL").select(*log.columns).dropDuplicates(["file_id"])
 
 
 def _load(files: DataFrame, feed: Feed, lake: Lake, warehouse: Warehouse) -> DataFrame:

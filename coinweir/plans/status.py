@@ -21,7 +21,7 @@ def pending_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFra
     feeds = (find_feed(name, folder) for name in landing.FEED_NAMES for folder in landing.FOLDERS)
     logs = (log.select("file_id", "status") for feed in feeds if (log := settled(feed, lake, warehouse)) is not None)
     done = reduce(DataFrame.union, logs, empty_table(lake.spark, "file_id string, status string"))
-    listing = checkpoint(files.select(*landing.FILE_ORDER, "file_id").join(done, "file_id", "left"))
+    listing = checkpoint(files.select(*landing.FILE_ORDER, "file_id").join(done.hint("merge"), "file_id", "left"))
     return with_data(landing.pick(files, listing, F.isnull("status")))
 
 

@@ -190,3 +190,15 @@ def test_news_loads_side_by_side_take_turns_at_the_named_place(site, tmp_path, m
     parts = [csv.DictReader(part.read_text().split()) for part in (tmp_path / "news").glob("*.csv")]
     assert [record["title"] for part in parts for record in part] in ([name] for name in names)
     assert site.values(feeds.NEWS) == names
+
+
+def test_settled_files_are_found_in_one_shuffle_without_a_broadcast(site, capsys):
+    site.land("daily/1", 1)
+    land(site.raw, "fear_greed/daily/bad.json", "{")
+    site.run(loads.load_all, MOOD)
+    for warehouse, statuses in ((site.warehouse, ["loaded", "rejected"]), (site.spare, ["rejected"])):
+        done = loads.settled(MOOD, site.lake, warehouse)
+        done.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Broadcast" not in plan
+        assert sorted(row.status for row in done.collect()) == statuses

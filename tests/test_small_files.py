@@ -31,7 +31,7 @@ def test_snapshots_written_by_tasks_are_those_of_sparks_writer(spark, tmp_path,
     setting("spark.sql.parquet.outputTimestampType", "INT96")
     rows = spark.range(0, 36, 1, 2).selectExpr(
         "timestamp_micros((id - 20) * 1000000000000001) AS time",
-        "if(id % 5 = 0, NULL, named_struct('tags', array(string(id), NULL))) AS nested",
+        "if(id % 5 = 0, NULL, named_struct('tags', if(id % 7 = 0, NULL, array(string(id), NULL)))) AS nested",
         "array('b 50%+[x]=y', 'a/b:#?*{}^%41', '007', '..', '', NULL)[int(id % 6)] AS snapshot_name",
     )
     by_tasks, by_spark = (Lake(spark, str(tmp_path / name)) for name in ("by tasks", "by spark"))
@@ -100,3 +100,13 @@ def test_a_coin_snapshot_is_one_file_with_its_nested_fields(spark, lake, warehou
         ("0", ["A", None], [], ["7"]),
         ("1", None, None, None),
     ]
+
+
+def test_a_load_into_a_filled_lake_adds_one_file_per_new_stem_and_leaves_the_others(spark, lake, warehouse):
+    readings = [{"value": value} for value in range(4)]
+    loads.load_all(landed(spark, "fear_greed", *readings[:2]), feeds.FEAR_GREED, lake, warehouse)
+    earlier = list(Path(lake.root).glob("fear_greed/daily/*/*"))
+    loads.load_all(landed(spark, "fear_greed", *readings), feeds.FEAR_GREED, lake, warehouse)
+    assert files_per_snapshot(lake, "fear_greed") == one_file_each(4)
+    assert all(path.exists() for path in earlier)
+    assert stored(lake, feeds.FEAR_GREED, "value") == [(str(value), value) for value in range(4)]
