@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinweir.catalog import all_queries
 from coinweir.operators.joins import lookup_join, salted_join, salts_of, skew_join
 from coinweir.operators.series import scan_series, total_before
-from coinweir.sources.landing import read_landing
+from coinweir.sources.landing import files_of, read_landing
 from tests.builders import land
 
 QUERIES = all_queries()
@@ -73,6 +73,27 @@ def test_choosing_one_landed_file_opens_no_other(spark, tmp_path):
     assert [row.body for row in chosen.collect()] == ["b"]
 
 
+def files_in_many_splits(spark, is_news: str):
+    """Made-up files, 400 in each of four splits per core."""
+    splits = 4 * spark.sparkContext.defaultParallelism
+    return spark.range(0, 400 * splits, 1, splits).selectExpr(
+        "concat(id, '.json') AS path", f"if({is_news}, 'news', 'index') AS feed", "'daily' AS folder"
+    )
+
+
+def test_a_feed_that_lies_in_one_of_many_splits_is_shared_among_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    news = files_of(files_in_many_splits(spark, "id < 400"), "news", "daily")
+    shares = news.select("path").rdd.glom().collect()
+    assert sorted(row.path for share in shares for row in share) == sorted(f"{name}.json" for name in range(400))
+    assert max(map(len, shares)) <= 400 / cores + 30
+
+
+@pytest.mark.parametrize("is_news", ["id % 2 = 0", "id < 0"])
+def test_a_feed_without_a_crowded_split_is_not_shuffled(spark, is_news):
+    assert "Exchange" not in plan_of(files_of(files_in_many_splits(spark, is_news), "news", "daily"))
+
+
 def test_a_hot_join_key_is_split_over_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
