@@ -222,8 +222,8 @@ def _lake_writes(documents: DataFrame, rows: DataFrame, feed: Feed, lake: Lake,
         writes.append(partial(lake.record, "quarantine", load.id, quarantine_rows(labelled)))
     if not load.files_with_rows:
         return writes
-    many = feed.snapshot_per_file and load.files_with_rows > 1
-    writes.append(partial(lake.write, feed.name, feed.folder, _as_snapshots(rows, feed, load.id), many))
+    many = in_runs = feed.snapshot_per_file and load.files_with_rows > 1
+    writes.append(partial(lake.write, feed.name, feed.folder, _as_snapshots(rows, feed, load.id), many, in_runs))
     if feed.exports_plain_csv:
         as_delivered = rows.withColumn(feed.time_column, F.col("time_text")).drop(*_ABOUT_FILE)
         writes.append(partial(exports.write_csv, as_delivered, lake.plain_csv_folder(feed.name, feed.folder)))

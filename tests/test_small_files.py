@@ -91,6 +91,23 @@ def test_an_index_snapshot_is_one_file_however_its_rows_are_batched(spark, lake,
     assert stored(lake, feeds.INDEX, "id", "percent_change_24h") == expected
 
 
+def test_a_full_index_load_fills_the_lake_without_sorting_its_rows(spark, lake, warehouse, monkeypatch):
+    polls = [{"data": {"constituents": [{"id": coin}, {"id": coin + 10}]}} for coin in range(3)]
+    paths = {"0.json": "a/same.json", "1.json": "other.json", "2.json": "b/same.json"}
+    files = landed(spark, "index", *polls).replace(paths, subset="path").coalesce(1)
+    plans, map_in_arrow = [], type(files).mapInArrow
+
+    def watched(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    loads.load_files(files, feeds.INDEX, lake, warehouse)
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    expected = [("other", 1), ("other", 11), ("same", 0), ("same", 2), ("same", 10), ("same", 12)]
+    assert stored(lake, feeds.INDEX, "id") == expected
+
+
 def test_a_coin_snapshot_is_one_file_with_its_nested_fields(spark, lake, warehouse):
     token = {"tag-names": ["A", None], "urls": {"chat": []}, "contract_address": [{"platform": {"coin": {"id": "7"}}}]}
     files = landed(spark, "coins", {"data": {"1": token}}, {"data": {"2": {"id": 2}}})
