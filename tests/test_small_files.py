@@ -3,6 +3,7 @@
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from coinweir import folders
@@ -119,6 +120,22 @@ def test_a_coin_snapshot_is_one_file_with_its_nested_fields(spark, lake, warehou
     ]
 
 
+def test_only_large_coin_snapshots_pay_for_dictionaries_and_text_ranges(spark, lake, warehouse, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    token = {"name": "A", "date_added": "2020-01-01T00:00:00Z", "urls": {"chat": ["c"]}}
+    sizes = {"0": 3, "1": 300}
+    bodies = [{"data": {coin: {"id": coin, **token} for coin in range(size)}} for size in sizes.values()]
+    loads.load_all(landed(spark, "coins", *bodies), feeds.COINS, lake, warehouse)
+    for name, is_large in (("0", False), ("1", True)):
+        [part] = Path(lake.root, f"coins/daily/snapshot_name={name}").iterdir()
+        group = pq.read_metadata(part).row_group(0)
+        columns = {column.path_in_schema: column for column in map(group.column, range(group.num_columns))}
+        assert columns["name"].has_dictionary_page == columns["name"].is_stats_set == is_large
+        assert columns["id"].is_stats_set and columns["date_added"].is_stats_set
+    expected = [(name, coin, "A", ["c"]) for name, size in sizes.items() for coin in range(size)]
+    assert stored(lake, feeds.COINS, "id", "name", "urls.chat") == expected
+
+
 def test_a_load_into_a_filled_lake_adds_one_file_per_new_stem_and_leaves_the_others(spark, lake, warehouse):
     readings = [{"value": value} for value in range(4)]
     loads.load_all(landed(spark, "fear_greed", *readings[:2]), feeds.FEAR_GREED, lake, warehouse)
